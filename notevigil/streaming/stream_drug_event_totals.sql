@@ -1,0 +1,3 @@
+-- The totals that the stream ends with: those of the current notes.
+-- uses: drug_event_counts
+SELECT drug_code, event_code, n_pairs, n_notes FROM drug_event_counts
