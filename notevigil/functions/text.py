@@ -17,11 +17,11 @@ WHITE_SPACE = " \t\r\n"
 # A token is a word, which may hold hyphens, apostrophes and decimal points, or any other single
 # character. The quantifiers are possessive, which keeps Java's matcher from recursing on long text.
 SPACE_PATTERN = r"[ \t\r\n]"
-SENTENCE_PATTERN = r"(?!\z)[^.!?]*+(?:\.[0-9][^.!?]*+)*+[.!?]*+"
+SENTENCE_PATTERN = r"[^.!?]*+(?:\.[0-9][^.!?]*+)*+[.!?]*+"
 TOKEN_PATTERN = r"[\p{L}\p{N}]++(?:[-'][\p{L}\p{N}]++|\.[0-9][\p{L}\p{N}]*+)*+|[^ \t\r\n]"
 
-# Above this many tokens, a sentence's offsets are worked out once in advance.
-LONG_SENTENCE = 64
+# Up to this many pieces, work that is quadratic in their number is still the cheapest way.
+FEW_PIECES = 64
 
 
 def strip(text: str) -> str:
@@ -40,14 +40,14 @@ def fold_wording(text: str) -> str:
 
 
 def sentence_pieces(text: str) -> str:
-    """The sentences of a note as pieces; none if the note is blank."""
-    body = f"trim(TRAILING {literal(WHITE_SPACE)} FROM {text})"
-    return f"regexp_extract_all({body}, {literal(SENTENCE_PATTERN)}, 0)"
+    """The sentences of a note as pieces. One without a full stop may end in white space."""
+    pattern = rf"\G{SPACE_PATTERN}*+(?!\z){SENTENCE_PATTERN}"
+    return f"regexp_extract_all({text}, {literal(pattern)}, 0)"
 
 
 def token_pieces(sentence: str) -> str:
     """The tokens of a sentence as pieces."""
-    pattern = f"{SPACE_PATTERN}*+(?:{TOKEN_PATTERN})"
+    pattern = rf"\G{SPACE_PATTERN}*+(?:{TOKEN_PATTERN})"
     return f"regexp_extract_all({sentence}, {literal(pattern)}, 0)"
 
 
@@ -59,13 +59,13 @@ def bare_tokens(text: str) -> str:
 def long_bounds(pieces: str) -> str:
     """For a long array of pieces, where each starts and where the last stops; else null."""
     lengths = f"transform({pieces}, piece -> length(piece))"
-    return f"if(size({pieces}) > {LONG_SENTENCE}, {running_totals(lengths)}, NULL)"
+    return f"if(size({pieces}) > {FEW_PIECES}, {running_totals(lengths)}, NULL)"
 
 
 def length_of_first(count: str, pieces: str, bounds: str) -> str:
     """The length of the first `count` pieces, given their `long_bounds`.
 
-    Measuring them afresh is quickest in a short sentence but would be quadratic in a long one.
+    Measuring them afresh is quickest when they are few, but would be quadratic for many.
     """
     measured = f"length(array_join(slice({pieces}, 1, {count}), ''))"
     return f"coalesce(get({bounds}, {count}), {measured})"

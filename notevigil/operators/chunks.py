@@ -16,7 +16,7 @@ from notevigil.functions.sql import literal
 from notevigil.functions.text import bare_tokens, strip, unpad
 from notevigil.labels import ADE
 from notevigil.operators.frames import collect_bounded, compute_once, scalar_columns
-from notevigil.operators.segmentation import CARRIER_ROW, gather_tokens
+from notevigil.operators.segmentation import FIRST_ROW, gather_tokens
 
 CHUNK_FIELDS = ("tok_begin", "tok_end", "begin", "end", "chunk", "model", "source_label", "entity")
 
@@ -72,7 +72,7 @@ def chunks_from_tags(
             {_entity(profiles, literal(model), label)} AS entity))""")
     inside = f"({' OR '.join(map(is_chunk_tag, tags.values()))})"
     fields = ["tok_id", "begin", "end", "piece", *tags.values()]
-    rows = tokens.where(f"{CARRIER_ROW} OR {inside}")
+    rows = tokens.where(f"{FIRST_ROW} OR {inside}")
     return gather_tokens(rows, sentences, "tagged", fields, where=inside).selectExpr(
         "* EXCEPT (tagged)", f"sort_array(concat({', '.join(layers)})) AS chunks"
     )

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notevigil.functions.spans import without_overlaps
-from notevigil.functions.text import bare_tokens, fold_wording, length_of_first, strip
+from notevigil.functions.text import bare_tokens, fold_wording, strip
 from notevigil.operators.chunks import CHUNK_FIELDS, LONGEST_FIRST, LabelProfiles, replace_labels
 from notevigil.operators.frames import scalar_columns
 from notevigil.operators.joins import Lookup
 from notevigil.operators.segmentation import (
-    CARRIER_ROW,
+    FIRST_ROW,
+    IS_SHORT,
     carried_columns,
     gather_tokens,
     spread_tokens,
+    token_end,
 )
 
 # First words are hashed into this many buckets of two integers each. That bounds the broadcast
@@ -53,44 +55,46 @@ class TermMatcher:
         self._phrases = Lookup(replace_labels(labelled, profiles or {}), "phrase", "n_tokens")
         self.lookups = [self._openings, self._phrases]
 
-    def find(self, sentences: DataFrame, use_model: str = "true", bare: bool = False) -> DataFrame:
+    def find(
+        self, sentences: DataFrame, use_model: str = "true", keep_all: bool = False
+    ) -> DataFrame:
         """Add the layer `chunks` to a sentence frame.
 
         `use_model` is a condition on `model` and the sentence's scalar columns, for notes that
-        each choose their own models. With `bare`, the other layers and the sentences without a
-        match are left out, which is cheaper.
+        each choose their own models. Sentences without a match may be left out unless `keep_all`.
         """
         found = f"source_label IS NOT NULL AND ({use_model})"
-        kept = sentences.selectExpr(*scalar_columns(sentences)) if bare else sentences
-        rows = self._phrases.join(self._candidate_phrases(sentences))
-        rows = rows.where(found if bare else f"{CARRIER_ROW} OR {found}")
+        rows = self._phrases.join(self._candidate_phrases(sentences, keep_all))
+        rows = rows.where(f"stands_in OR {found}")
         winners = without_overlaps("chunks", LONGEST_FIRST, within="model")
-        gathered = gather_tokens(rows, kept, "chunks", CHUNK_FIELDS, where=found)
+        gathered = gather_tokens(rows, sentences, "chunks", CHUNK_FIELDS, where=found)
         return gathered.withColumn("chunks", F.expr(winners))
 
-    def _candidate_phrases(self, sentences: DataFrame) -> DataFrame:
-        """The runs of tokens that start like some term and have a length that it could have."""
+    def _candidate_phrases(self, sentences: DataFrame, keep_all: bool) -> DataFrame:
+        """The runs of tokens that start like some term and have a length that it could have.
+
+        The matches of a short sentence carry its layers themselves. For a long one, or if all
+        must be kept, the first token `stands_in` for the sentence whether it matches or not.
+        """
+        stands_in = f"({FIRST_ROW} AND ({keep_all} OR NOT {IS_SHORT}))"
         room = "size(pieces) - tok_id"
         lengths = f"if(shortest <= {room}, sequence(shortest, least(longest, {room})), NULL)"
         run = "slice(pieces, tok_id + 1, n_tokens)"
-        written, spaced = strip(f"array_join({run}, '')"), strip(f"array_join({run}, ' ')")
-        stop = length_of_first("tok_id + n_tokens", "pieces", "bounds")
+        written, spaced = strip(f"array_join({run}, '')"), fold_wording(f"array_join({run}, ' ')")
         return (
             self._openings.join(spread_tokens(sentences).selectExpr("*", _bucket("token")))
-            .where(f"{CARRIER_ROW} OR shortest IS NOT NULL")
+            .where(f"shortest IS NOT NULL OR {stands_in}")
             .selectExpr("*", f"explode_outer({lengths}) AS n_tokens")
             .selectExpr(
-                *carried_columns(sentences),
+                *carried_columns(sentences, f"{IS_SHORT} OR {FIRST_ROW}"),
+                f"{stands_in} AS stands_in",
                 "tok_id",
                 "n_tokens",
-                f"if(n_tokens = 1, lower(token), {fold_wording(spaced)}) AS phrase",
-                f"if(n_tokens = 1, token, {written}) AS chunk",
-                f"sent_begin + {stop} - 1 AS end",
-            )
-            .selectExpr(
-                "*",
-                "end + 1 - length(chunk) AS begin",
                 "tok_id AS tok_begin",
                 "tok_id + n_tokens - 1 AS tok_end",
+                f"if(n_tokens = 1, lower(token), ltrim({spaced})) AS phrase",
+                f"if(n_tokens = 1, token, {written}) AS chunk",
+                f"{token_end('tok_id + n_tokens - 1')} AS end",
             )
+            .selectExpr("*", "end + 1 - length(chunk) AS begin")
         )

@@ -1,7 +1,7 @@
 """From notes to documents, sentences and tokens.
 
-Offsets count code points from 0 and include the end. Columns other than `text` pass through and
-must together identify the note. Notes that are partitioned by id are not shuffled again.
+Offsets count code points from 0 and include the end. Columns other than `text` pass through, and
+no step shuffles.
 """
 
 from __future__ import annotations
@@ -9,14 +9,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from notevigil.functions.sql import quoted
-from notevigil.functions.text import bare_tokens, long_bounds, sentence_pieces, token_pieces, unpad
-from notevigil.operators.frames import scalar_columns
-
-# Holds for the one token row of each sentence that carries the sentence's layers.
-CARRIER_ROW = "coalesce(tok_id, 0) = 0"
+from notevigil.functions.text import (
+    FEW_PIECES,
+    bare_tokens,
+    length_of_first,
+    long_bounds,
+    sentence_pieces,
+    strip,
+    token_pieces,
+    unpad,
+)
+from notevigil.operators.frames import scalar_columns, summarise
+
+# The token rows of a sentence that may carry its layers: the first, or any if they are few.
+FIRST_ROW = "coalesce(tok_id, 0) = 0"
+IS_SHORT = f"size(pieces) <= {FEW_PIECES}"
 
 
 def assemble_documents(notes: DataFrame) -> DataFrame:
@@ -26,66 +35,59 @@ def assemble_documents(notes: DataFrame) -> DataFrame:
     )
 
 
-def _running_length(notes: DataFrame, order: str) -> str:
-    """The length of a note's pieces up to and including this row's."""
-    note = ", ".join(scalar_columns(notes.drop("text")))
-    frame = f"PARTITION BY {note} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
-    return f"int(sum(length(piece)) OVER ({frame}))"
+def _spread(rows: DataFrame, number: str, only: str = "true") -> DataFrame:
+    measured = rows.selectExpr("*", f"{long_bounds('pieces')} AS bounds")
+    each = f"posexplode_outer(if({only}, pieces, NULL)) AS ({number}, piece)"
+    return measured.selectExpr("*", each)
 
 
 def _sentence_pieces(notes: DataFrame) -> DataFrame:
-    return notes.selectExpr(
-        "* EXCEPT (text)", f"posexplode({sentence_pieces('text')}) AS (sent_id, piece)"
-    )
-
-
-def _located(pieces: DataFrame, stop: str, name: str) -> DataFrame:
-    return pieces.selectExpr(
-        "* EXCEPT (piece)", f"{stop} AS stop", f"{unpad('piece')} AS {name}"
-    ).selectExpr(
-        f"* EXCEPT (stop, {name})", f"stop - length({name}) AS begin", "stop - 1 AS end", name
+    cut = notes.selectExpr("* EXCEPT (text)", f"{sentence_pieces('text')} AS pieces")
+    start = length_of_first("sent_id", "pieces", "bounds")
+    return (
+        _spread(cut, "sent_id")
+        .where("sent_id IS NOT NULL")
+        .selectExpr("* EXCEPT (pieces, bounds)", f"{start} AS sent_begin")
     )
 
 
 def split_sentences(notes: DataFrame) -> DataFrame:
     """One row per sentence, with `sent_id`, `begin`, `end` and `text`."""
-    return _located(_sentence_pieces(notes), _running_length(notes, "sent_id"), "text")
-
-
-def tokenize(notes: DataFrame) -> DataFrame:
-    """One row per token, with `sent_id`, `tok_id`, `begin`, `end` and `token`."""
-    pieces = _sentence_pieces(notes).selectExpr(
-        "* EXCEPT (piece)", f"posexplode({token_pieces('piece')}) AS (tok_id, token_piece)"
-    )
-    renamed = pieces.withColumnRenamed("token_piece", "piece")
-    return _located(renamed, _running_length(notes, "sent_id, tok_id"), "token")
-
-
-def numbered_tokens(notes: DataFrame) -> DataFrame:
-    """`tokenize` without the offsets, which saves a sort."""
-    return _sentence_pieces(notes).selectExpr(
-        "* EXCEPT (piece)", f"posexplode({bare_tokens('piece')}) AS (tok_id, token)"
+    begin = f"sent_begin + length(piece) - length({unpad('piece')})"
+    return (
+        _sentence_pieces(notes)
+        .selectExpr("* EXCEPT (piece, sent_begin)", f"{begin} AS begin", f"{strip('piece')} AS text")
+        .selectExpr("* EXCEPT (text)", "begin + length(text) - 1 AS end", "text")
     )
 
 
 def sentence_frame(notes: DataFrame) -> DataFrame:
-    """One row per sentence, with `sent_id`, `sent_begin` and its tokens as `pieces`."""
-    return split_sentences(notes).selectExpr(
-        "* EXCEPT (begin, end, text)", "begin AS sent_begin", f"{token_pieces('text')} AS pieces"
-    )
+    """One row per sentence, with `sent_id`, its tokens as `pieces` and their offset `sent_begin`."""
+    sentences = _sentence_pieces(notes)
+    return sentences.selectExpr("* EXCEPT (piece)", f"{token_pieces('piece')} AS pieces")
 
 
 def spread_tokens(sentences: DataFrame, only: str = "true") -> DataFrame:
-    """One row per token of a sentence frame, with `tok_id`, `token` and the sentence's `bounds`.
+    """One row per token of a sentence frame, with `tok_id`, `piece` and `token`.
 
     A sentence that fails the condition `only` gives a single row with a null `tok_id`. The rows
     refer to the sentence's layers without copying them, as long as the generated code that made
-    them runs on: select `carried_columns` before any shuffle, aggregate, lambda or UDF.
+    them runs on: drop the layers, or select `carried_columns`, before any shuffle, lambda or UDF.
     """
+    return _spread(sentences, "tok_id", only).selectExpr("*", f"{unpad('piece')} AS token")
+
+
+def token_end(tok_id: str) -> str:
+    """In the rows of `spread_tokens`, the offset of the last character of any token."""
+    return f"sent_begin + {length_of_first(f'{tok_id} + 1', 'pieces', 'bounds')} - 1"
+
+
+def tokenize(notes: DataFrame) -> DataFrame:
+    """One row per token, with `sent_id`, `tok_id`, `begin`, `end` and `token`."""
     return (
-        sentences.selectExpr("*", f"{long_bounds('pieces')} AS bounds")
-        .selectExpr("*", f"posexplode_outer(if({only}, pieces, NULL)) AS (tok_id, piece)")
-        .selectExpr("*", f"{unpad('piece')} AS token")
+        spread_tokens(sentence_frame(notes))
+        .selectExpr("* EXCEPT (sent_begin, pieces, bounds, piece)", f"{token_end('tok_id')} AS end")
+        .selectExpr("* EXCEPT (token, end)", "end + 1 - length(token) AS begin", "end", "token")
     )
 
 
@@ -101,13 +103,13 @@ def layer_columns(sentences: DataFrame) -> list[str]:
     return [name for name in map(quoted, sentences.columns) if name not in scalars]
 
 
-def carried_columns(sentences: DataFrame) -> list[str]:
+def carried_columns(sentences: DataFrame, carrier: str = FIRST_ROW) -> list[str]:
     """What token rows must select for `gather_tokens` to rebuild `sentences` from them.
 
-    The layers ride on one row only. On every row they would make a long sentence cost the
-    square of its length.
+    The layers ride only on the rows that satisfy `carrier`. On every row they would make a long
+    sentence cost the square of its length.
     """
-    layers = [f"if({CARRIER_ROW}, {name}, NULL) AS {name}" for name in layer_columns(sentences)]
+    layers = [f"if({carrier}, {name}, NULL) AS {name}" for name in layer_columns(sentences)]
     return scalar_columns(sentences) + layers
 
 
@@ -116,10 +118,10 @@ def gather_tokens(
 ) -> DataFrame:
     """Rebuild `sentences` from their token rows, with one more layer.
 
-    The layer lists `fields`, in sorted order, for the rows that satisfy `where`. A group is one
-    sentence, and no shuffle is needed while the rows are still partitioned by note.
+    The layer lists `fields`, ordered by the first of them, for the rows that satisfy `where`. A
+    group is one sentence, and no shuffle is needed while the rows are still partitioned by note.
     """
     entry = f"if(tok_id IS NOT NULL AND {where}, struct({', '.join(fields)}), NULL)"
+    listed = f"array_sort(collect_list({entry}), (a, b) -> a.{fields[0]} - b.{fields[0]})"
     carried = [f"any_value({name}, true) AS {name}" for name in layer_columns(sentences)]
-    aggregates = [*carried, f"sort_array(collect_list({entry})) AS {layer}"]
-    return tokens.groupBy(*scalar_columns(sentences)).agg(*map(F.expr, aggregates))
+    return summarise(tokens, scalar_columns(sentences), *carried, f"{listed} AS {layer}")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from notevigil.functions.arrays import dot
 from notevigil.functions.sql import literal
-from notevigil.functions.text import length_of_first, shape, unpad
+from notevigil.functions.text import shape, unpad
 from notevigil.operators.frames import collect_bounded
 from notevigil.operators.joins import Lookup
-from notevigil.operators.segmentation import carried_columns, spread_tokens
+from notevigil.operators.segmentation import carried_columns, spread_tokens, token_end
 
 # A feature is 'bias' or 'kind=value', where each kind is a column of `token_contexts`. The
 # lexical kinds take as many values as there are words; shape takes only four.
@@ -60,7 +60,7 @@ def token_contexts(sentences: DataFrame, *extra: str, only: str = "true") -> Dat
             "tok_id",
             "piece",
             "token",
-            f"sent_begin + {length_of_first('tok_id + 1', 'pieces', 'bounds')} - 1 AS end",
+            f"{token_end('tok_id')} AS end",
             "lower(token) AS word",
             f"coalesce(lower({before}), '<s>') AS prev",
             f"coalesce(lower({after}), '</s>') AS next",

@@ -128,10 +128,10 @@ class Analyser:
         concurrently(spark, *(lookup.pin for owner in owners for lookup in owner.lookups))
         return self
 
-    def sentences(self, notes: DataFrame, bare: bool = False) -> DataFrame:
+    def sentences(self, notes: DataFrame, keep_all: bool = False) -> DataFrame:
         """A sentence frame with `chunks`, as each model found them, and the merged `mentions`.
 
-        With `bare`, the tokens and the sentences without a match may be left out.
+        Sentences without a match may be left out unless `keep_all`.
         """
         sentences = sentence_frame(notes)
         if self.tagger == "weighted":
@@ -140,12 +140,12 @@ class Analyser:
         else:
             own_models = f"model IN ({literal(EVENT_MODEL)}, drug_model)"
             use_model = own_models if self.drug_model is None else "true"
-            found = self.entity_finder.find(sentences, use_model, bare)
+            found = self.entity_finder.find(sentences, use_model, keep_all)
         return merge_chunks(keep_labels(found))
 
     def mentions(self, notes: DataFrame) -> DataFrame:
         """One row per mention."""
-        return chunk_rows(self.sentences(notes, bare=True), "mentions")
+        return chunk_rows(self.sentences(notes), "mentions")
 
     def coded_mentions(self, notes: DataFrame) -> DataFrame:
         """One row per mention, with its `code`, the `term` it was matched to and the `distance`."""

@@ -66,7 +66,7 @@ def _entity_layers(analyser: Analyser, notes: DataFrame, layers: set[str]) -> It
         analyser.prepare(notes.sparkSession, codes=with_codes)
         sentences = analyser.parsed(notes, "size(mentions) > 0")
     elif with_chunks or with_codes:
-        sentences = analyser.sentences(notes, bare=True)
+        sentences = analyser.sentences(notes)
     else:
         return
     if with_chunks + with_codes + with_relations > 1:

@@ -38,7 +38,7 @@ IS_EVENT_MODEL = f"model = {literal(EVENT_MODEL)}"
 
 
 def _unmerged_chunks(notes: DataFrame, lexicon: DataFrame, profiles: LabelProfiles) -> DataFrame:
-    found = TermMatcher(lexicon, profiles).find(sentence_frame(notes), bare=True)
+    found = TermMatcher(lexicon, profiles).find(sentence_frame(notes))
     return chunk_rows(keep_labels(found), "chunks")
 
 
@@ -51,14 +51,15 @@ def tag_adverse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token with its tag from the adverse-event term list."""
     data, notes = open_notes(spark, data_dir)
     matcher = TermMatcher(data["lexicon"].where(IS_EVENT_MODEL))
-    return token_tags(matcher.find(sentence_frame(notes)), "chunks").drop("sent_begin")
+    sentences = matcher.find(sentence_frame(notes), keep_all=True)
+    return token_tags(sentences, "chunks").drop("sent_begin")
 
 
 def tag_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that each drug term list matches, under every label that it knows."""
     data, notes = open_notes(spark, data_dir)
     matcher = TermMatcher(data["lexicon"].where(f"NOT {IS_EVENT_MODEL}"))
-    tagged = chunk_tokens(matcher.find(sentence_frame(notes), bare=True))
+    tagged = chunk_tokens(matcher.find(sentence_frame(notes)))
     return tagged.select("model", "doc_id", "sent_id", "tok_id", "token", "tag")
 
 
@@ -91,7 +92,7 @@ def merge_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which terms displace which when drugs and events are merged."""
     analyser, notes = open_analysis(spark, data_dir)
-    return term_lists.merge_conflicts(analyser.sentences(notes, bare=True))
+    return term_lists.merge_conflicts(analyser.sentences(notes))
 
 
 def drug_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def misspelt_drug_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     analyser, notes = open_analysis(spark, data_dir)
     is_drug = f"model = {literal(DEFAULT_DRUG_MODEL)} AND label = 'DRUG'"
     drugs = analyser.models["lexicon"].where(is_drug)
-    return term_lists.misspelt_candidates(analyser.sentences(notes), drugs)
+    return term_lists.misspelt_candidates(analyser.sentences(notes, keep_all=True), drugs)
 
 
 def expand_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:

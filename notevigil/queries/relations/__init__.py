@@ -19,7 +19,7 @@ def _flat(pairs: DataFrame, *measures: str) -> DataFrame:
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every drug and event that share a sentence."""
     analyser, notes = open_analysis(spark, data_dir)
-    return _flat(relations.candidate_pairs(analyser.sentences(notes, bare=True)))
+    return _flat(relations.candidate_pairs(analyser.sentences(notes)))
 
 
 def within_syntactic_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,19 +65,19 @@ def drugs_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_sentence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested drug for each event whose own sentence names none."""
     analyser, notes = open_analysis(spark, data_dir)
-    return cooccurrence.cross_sentence_pairs(analyser.sentences(notes, bare=True))
+    return cooccurrence.cross_sentence_pairs(analyser.sentences(notes))
 
 
 def drug_event_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each drug wording shares a sentence with each event wording."""
     analyser, notes = open_analysis(spark, data_dir)
-    return cooccurrence.count_cooccurrences(analyser.sentences(notes, bare=True))
+    return cooccurrence.count_cooccurrences(analyser.sentences(notes))
 
 
 def frequent_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drug and event wordings that make up a thousandth of all pairs, in bounded memory."""
     analyser, notes = open_analysis(spark, data_dir)
-    return cooccurrence.frequent_pairs(analyser.sentences(notes, bare=True), min_share=0.001)
+    return cooccurrence.frequent_pairs(analyser.sentences(notes), min_share=0.001)
 
 
 def relation_path_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token with its word vector, or with zeros and a flag if it has none."""
     data, notes = open_notes(spark, data_dir)
-    return tagging.embed_tokens(segmentation.numbered_tokens(notes), data["word_vectors"])
+    tokens = segmentation.tokenize(notes).drop("begin", "end")
+    return tagging.embed_tokens(tokens, data["word_vectors"])
 
 
 def tag_pos(spark: SparkSession, data_dir: str) -> DataFrame:

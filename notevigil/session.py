@@ -19,6 +19,7 @@ TUNING = {
 # Settings that can only be chosen before the session starts.
 STARTUP = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
