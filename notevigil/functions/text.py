@@ -30,8 +30,9 @@ def strip(text: str) -> str:
 
 
 def unpad(piece: str) -> str:
-    """The sentence or token that a piece holds. Plain spaces, the usual padding, trim fastest."""
-    return f"if(ltrim({piece}) > ' ', ltrim({piece}), {strip(piece)})"
+    """A piece without the white space before it. Plain spaces, the usual padding, trim fastest."""
+    in_general = f"trim(LEADING {literal(WHITE_SPACE)} FROM {piece})"
+    return f"if(ltrim({piece}) > ' ', ltrim({piece}), {in_general})"
 
 
 def fold_wording(text: str) -> str:

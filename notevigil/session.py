@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import shutil
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
+from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Text costs far more CPU per shuffled byte than Spark's defaults assume, so small shuffles
@@ -29,20 +33,36 @@ STARTUP = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_shipping = threading.Lock()
+
 
 def session_builder(app_name: str = "notevigil") -> SparkSession.Builder:
     """A session builder with the settings that suit the library; the master is left open."""
     return SparkSession.builder.appName(app_name).config(map=STARTUP)
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply each setting of `TUNING` that the user has not set. None changes a result."""
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Apply each setting of `TUNING` that the user has not set, and ship the library.
+
+    No setting changes a result. Shipping lets the executors import the library's few Arrow
+    functions wherever it is not installed.
+    """
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    with _shipping:
+        _ship_library(spark.sparkContext)
     return spark
 
 
+@lru_cache(maxsize=1)
+def _ship_library(context: SparkContext) -> None:
+    package = Path(__file__).parent
+    if package.is_dir():
+        archive = Path(SparkFiles.getRootDirectory(), "library", f"{package.name}-shipped")
+        context.addPyFile(shutil.make_archive(archive, "zip", package.parent, package.name))
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run tasks that each start Spark jobs side by side, and return their results in order."""
     inherit = inheritable_thread_target(spark)

@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notevigil.session import concurrently
+from notevigil.session import concurrently, prepare_session
 from notevigil.sources.files import find_paths
 from notevigil.sources.schemas import MODEL_SCHEMAS, conform
 from notevigil.sources.tables import Tables, read_checked
@@ -49,7 +49,7 @@ class ModelStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, lang: str = DEFAULT_LANG):
-        self.spark = spark
+        self.spark = prepare_session(spark)
         self.root = root
         self.lang = lang
 

@@ -6,7 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notevigil.session import tune
+from notevigil.session import prepare_session
 from notevigil.sources.schemas import SCHEMAS, conform
 
 
@@ -29,7 +29,7 @@ class DataFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str, check: bool = False):
-        self.spark = tune(spark)
+        self.spark = prepare_session(spark)
         self.path = path
         self.check = check
         self._opened: dict[str, DataFrame] = {}
