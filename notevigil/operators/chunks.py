@@ -59,20 +59,21 @@ def chunks_from_tags(
 ) -> DataFrame:
     """Add `chunks` to `sentences` from their tagged token rows; `tags` names each model's column."""
     layers = []
-    for model, tag in tags.items():
-        label = f"substring(run[0].{tag}, 3)"
-        layers.append(f"""transform({tag_runs("tagged", tag)}, run -> struct(
+    for model, column in tags.items():
+        label = f"substring(run[0].tags.{column}, 3)"
+        layers.append(f"""transform({tag_runs("tagged", f"tags.{column}")}, run -> struct(
             run[0].tok_id AS tok_begin,
             element_at(run, -1).tok_id AS tok_end,
-            run[0].begin AS begin,
+            run[0].end + 1 - length(run[0].token) AS begin,
             element_at(run, -1).end AS end,
             {strip("array_join(run.piece, '')")} AS chunk,
             {literal(model)} AS model,
             {label} AS source_label,
             {_entity(profiles, literal(model), label)} AS entity))""")
-    inside = f"({' OR '.join(map(is_chunk_tag, tags.values()))})"
-    fields = ["tok_id", "begin", "end", "piece", *tags.values()]
-    rows = tokens.where(f"{FIRST_ROW} OR {inside}")
+    inside = f"({' OR '.join(is_chunk_tag(f'tags.{column}') for column in tags.values())})"
+    rows = compute_once(tokens, "tags", f"struct({', '.join(tags.values())})")
+    rows = rows.where(f"{FIRST_ROW} OR {inside}")
+    fields = ["tok_id", "end", "piece", "token", "tags"]
     return gather_tokens(rows, sentences, "tagged", fields, where=inside).selectExpr(
         "* EXCEPT (tagged)", f"sort_array(concat({', '.join(layers)})) AS chunks"
     )

@@ -65,12 +65,7 @@ def token_contexts(sentences: DataFrame, *extra: str, only: str = "true") -> Dat
             f"coalesce(lower({before}), '<s>') AS prev",
             f"coalesce(lower({after}), '</s>') AS next",
         )
-        .selectExpr(
-            "*",
-            "end + 1 - length(token) AS begin",
-            "right(word, 3) AS suffix",
-            f"{shape('token')} AS shape",
-        )
+        .selectExpr("*", "right(word, 3) AS suffix", f"{shape('token')} AS shape")
     )
 
 

@@ -19,10 +19,10 @@ TEXTS = [
     " \t\r\n",
     "...",
     "?!.5 ..5 .5. 5.",
-    " ",
+    "\u00a0",
     "\x0b\x0c zorvex \x01 qrash",
     "Took 2.5 mg.Then slept.  \n",
-    "  💊 β-zorvex, Zorvex caused qrash́ and QRASH/dry\r\n\tmouth \t ",
+    "  💊 β-zorvex, Zorvex\u00a0caused qrash\u0301 and QRASH/dry\r\n\tmouth \t ",
     "zorvex's qrash didn’t 7-KQ - 'quoted' a--b [qrash](ADE)",
     "No zorvex flush was seen with Melbin. Melbin and zorvex caused qrash",
     "qq caused qq and QQ",
