@@ -71,9 +71,10 @@ def nearest_coded_vectors(embeddings: DataFrame, dimensions: int) -> DataFrame:
     a large group of copies costs no more than a pair.
     """
     is_finite = "coalesce(abs(x) < float('inf'), false)"
-    usable = embeddings.where(
-        f"size(embedding) = {dimensions} AND forall(embedding, x -> {is_finite})"
-    ).selectExpr("vec_id", "label", "embedding AS vector", "md5(string(embedding)) AS digest")
+    is_usable = f"size(embedding) = {dimensions} AND forall(embedding, x -> {is_finite})"
+    digest = "xxhash64(embedding) || ':' || xxhash64(1, embedding) AS digest"
+    usable = embeddings.where(is_usable).selectExpr("vec_id", "label", "embedding AS vector", digest)
+    usable = stage(usable)
     entries = top_ranked(usable.dropna(subset="label"), 2, "digest", "label, vec_id").selectExpr(
         "'given' AS space", "label AS code", "vec_id AS nearest_id", "vector"
     )

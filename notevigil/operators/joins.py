@@ -32,17 +32,24 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def _files_are_small(table: DataFrame) -> bool | None:
+    on_disk = stored_bytes(table)
+    if on_disk is None:
+        return None
+    return on_disk * DECODING_GROWTH <= broadcast_limit(table.sparkSession)
+
+
+def _measures_small(table: DataFrame) -> bool:
+    size = f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD}), 0)"
+    return table.selectExpr(size).first()[0] <= broadcast_limit(table.sparkSession)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table, made by filtering or aggregating its input, is within the broadcast limit.
 
     Small source files settle it without a Spark job. Any other table is measured.
     """
-    limit = broadcast_limit(table.sparkSession)
-    on_disk = stored_bytes(table)
-    if on_disk is not None and on_disk * DECODING_GROWTH <= limit:
-        return True
-    size = f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD}), 0)"
-    return table.selectExpr(size).first()[0] <= limit
+    return _files_are_small(table) or _measures_small(table)
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -62,9 +69,11 @@ class Lookup:
 
     def __init__(self, table: DataFrame, *keys: str, bounded: bool = False):
         """`bounded` skips the size check, for a table whose construction limits its size."""
-        self.table = table
+        is_small = bounded or _files_are_small(table)
+        # A table made from large files is computed once, for the measuring and all its joins.
+        self.table = stage(table) if is_small is False else table
         self.keys = list(keys)
-        self.is_broadcast = bounded or fits_broadcast(table)
+        self.is_broadcast = is_small or _measures_small(self.table)
 
     def pin(self) -> None:
         """Compute the table now, so that later jobs neither repeat the work nor see changes."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from notevigil.functions.spans import without_overlaps
 from notevigil.functions.text import bare_tokens, fold_wording, strip
 from notevigil.operators.chunks import CHUNK_FIELDS, LONGEST_FIRST, LabelProfiles, replace_labels
-from notevigil.operators.frames import scalar_columns
+from notevigil.operators.frames import summarise
 from notevigil.operators.joins import Lookup
 from notevigil.operators.segmentation import (
     FIRST_ROW,
@@ -19,13 +19,15 @@ from notevigil.operators.segmentation import (
     token_end,
 )
 
-# First words are hashed into this many buckets of two integers each. That bounds the broadcast
-# for a lexicon of any size; words that share a bucket only cause a few needless lookups.
-FIRST_WORD_BUCKETS = 1 << 21
+# First words are hashed to one of the 64 bits of one of this many buckets. That bounds the
+# broadcast for a lexicon of any size; words that share a bit only cause a few needless lookups.
+FIRST_WORD_BUCKETS = 1 << 20
 
 
-def _bucket(token: str) -> str:
-    return f"pmod(xxhash64(lower({token})), {FIRST_WORD_BUCKETS}) AS bucket"
+def _slot(token: str) -> tuple[str, str]:
+    hashed = f"xxhash64(lower({token}))"
+    bit = f"shiftleft(1L, int(shiftrightunsigned({hashed}, 58)))"
+    return f"pmod({hashed}, {FIRST_WORD_BUCKETS}) AS bucket", f"{bit} AS bit"
 
 
 class TermMatcher:
@@ -41,16 +43,13 @@ class TermMatcher:
         terms = terms.where("size(tokens) > 0").selectExpr(
             "model",
             "label",
-            _bucket("tokens[0]"),
+            *_slot("tokens[0]"),
             "lower(array_join(tokens, ' ')) AS phrase",
             "size(tokens) AS n_tokens",
         )
-        openings = terms.groupBy("bucket").agg(
-            F.expr("min(n_tokens) AS shortest"), F.expr("max(n_tokens) AS longest")
-        )
-        labelled = terms.groupBy("phrase", "n_tokens", "model").agg(
-            F.expr("min(label) AS source_label")
-        )
+        lengths = ("min(n_tokens) AS shortest", "max(n_tokens) AS longest")
+        openings = summarise(terms, ["bucket"], "bit_or(bit) AS bits", *lengths)
+        labelled = summarise(terms, ["phrase", "n_tokens", "model"], "min(label) AS source_label")
         self._openings = Lookup(openings, "bucket", bounded=True)
         self._phrases = Lookup(replace_labels(labelled, profiles or {}), "phrase", "n_tokens")
         self.lookups = [self._openings, self._phrases]
@@ -82,8 +81,8 @@ class TermMatcher:
         run = "slice(pieces, tok_id + 1, n_tokens)"
         written, spaced = strip(f"array_join({run}, '')"), fold_wording(f"array_join({run}, ' ')")
         return (
-            self._openings.join(spread_tokens(sentences).selectExpr("*", _bucket("token")))
-            .where(f"shortest IS NOT NULL OR {stands_in}")
+            self._openings.join(spread_tokens(sentences).selectExpr("*", *_slot("token")))
+            .where(f"(bits & bit) != 0 OR {stands_in}")
             .selectExpr("*", f"explode_outer({lengths}) AS n_tokens")
             .selectExpr(
                 *carried_columns(sentences, f"{IS_SHORT} OR {FIRST_ROW}"),

@@ -33,7 +33,8 @@ BROADCAST_ENTRIES = 32_768
 
 # Rows on each side of a tile, and distances that a task holds at one time.
 TILE_ROWS = 16_384
-DISTANCES_AT_ONCE = 1 << 20
+DISTANCES_AT_ONCE = 1 << 21
+STRETCHES_PER_NEIGHBOUR = 8
 
 # Bounds on the cell centres and on the sample that they are fitted to.
 MAX_SPACES = 32
@@ -74,6 +75,7 @@ class EntryBlock:
         self.vectors = to_matrix(ordered["vector"])
         self.norms = (self.vectors * self.vectors).sum(1)
         self.groups = np.asarray(self.ids[0].combine_chunks().dictionary_encode().indices)
+        self.group_starts = np.unique(self.groups, return_index=True)[1]
 
     def search(self, queries: pa.Table, wanted: Wanted) -> Iterator[pa.Table]:
         """The neighbours of the queries: both ids, `squared_distance` and `rank`."""
@@ -93,17 +95,13 @@ class EntryBlock:
         rough = (-2 * queries) @ self.vectors.T
         rough += self.norms
         cutoff = wanted.squared_radius - own_norms
-        if wanted.k == 1:
-            cutoff = np.minimum(cutoff, rough.min(1))
-        elif wanted.k is not None:
-            counted = rough
-            if wanted.distinct_first:
-                firsts = np.unique(self.groups, return_index=True)[1]
-                counted = np.minimum.reduceat(rough, firsts, axis=1)
-            if counted.shape[1] >= wanted.k:
-                cutoff = np.minimum(cutoff, np.partition(counted, wanted.k - 1)[:, wanted.k - 1])
+        if wanted.k is not None and len(self.group_starts) >= wanted.k:
+            # The nearest entries of k different stretches show that k codes lie within reach.
+            stride = max(1, len(self.group_starts) // (STRETCHES_PER_NEIGHBOUR * wanted.k))
+            nearest = np.minimum.reduceat(rough, self.group_starts[::stride], axis=1)
+            cutoff = np.minimum(cutoff, np.sort(nearest)[:, wanted.k - 1])
         slack = 2e-9 + 1e-12 * (own_norms + self.norms.max())
-        return np.nonzero(rough <= (cutoff + slack)[:, None])
+        return np.divmod(np.flatnonzero(rough <= (cutoff + slack)[:, None]), len(self.vectors))
 
     def _best(self, queries: np.ndarray, wanted: Wanted) -> tuple[np.ndarray, ...]:
         rows, entries = self._shortlist(queries, wanted)
@@ -180,11 +178,14 @@ class Centres:
         vector's own, so a cell whose plane is out of reach cannot hold anything within reach.
         """
         distances = _squared_distances(vectors, self.points)
-        nearest = np.argsort(distances, kind="stable")[:, :probes]
-        lead = distances - distances.min(1, keepdims=True)
-        slack = 1e-6 * (1 + np.sqrt((vectors * vectors).sum(1) + distances.max(1)))[:, None]
-        visit = lead <= 2 * (self.gaps[nearest[:, 0]] + slack) * (reach[:, None] + slack)
+        home = distances.argmin(1)
+        visit = np.zeros(distances.shape, bool)
+        nearest = home[:, None] if probes == 1 else np.argsort(distances)[:, :probes]
         np.put_along_axis(visit, nearest, True, axis=1)
+        if not np.isnan(reach).all():
+            lead = distances - distances.min(1, keepdims=True)
+            slack = 1e-6 * (1 + np.sqrt((vectors * vectors).sum(1) + distances.max(1)))[:, None]
+            visit |= lead <= 2 * (self.gaps[home] + slack) * (reach[:, None] + slack)
         return visit
 
 

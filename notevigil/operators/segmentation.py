@@ -36,9 +36,10 @@ def assemble_documents(notes: DataFrame) -> DataFrame:
 
 
 def _spread(rows: DataFrame, number: str, only: str = "true") -> DataFrame:
-    measured = rows.selectExpr("*", f"{long_bounds('pieces')} AS bounds")
-    each = f"posexplode_outer(if({only}, pieces, NULL)) AS ({number}, piece)"
-    return measured.selectExpr("*", each)
+    """Lambdas go before the generator: in it they would stop Spark from generating its code."""
+    measured = rows.selectExpr("*", f"{long_bounds('pieces')} AS bounds", f"{only} AS is_spread")
+    each = f"posexplode_outer(if(is_spread, pieces, NULL)) AS ({number}, piece)"
+    return measured.selectExpr("* EXCEPT (is_spread)", each)
 
 
 def _sentence_pieces(notes: DataFrame) -> DataFrame:
@@ -123,5 +124,6 @@ def gather_tokens(
     """
     entry = f"if(tok_id IS NOT NULL AND {where}, struct({', '.join(fields)}), NULL)"
     listed = f"array_sort(collect_list({entry}), (a, b) -> a.{fields[0]} - b.{fields[0]})"
-    carried = [f"any_value({name}, true) AS {name}" for name in layer_columns(sentences)]
+    # Unlike any_value, collect_list does not copy what it holds for every further row.
+    carried = [f"get(collect_list({name}), 0) AS {name}" for name in layer_columns(sentences)]
     return summarise(tokens, scalar_columns(sentences), *carried, f"{listed} AS {layer}")

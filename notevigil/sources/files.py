@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from urllib.parse import unquote
 
@@ -23,11 +24,11 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in system.globStatus(path) or [])
 
 
-def stored_bytes(rows: DataFrame) -> int | None:
-    """The size of the files that `rows` are read from; None if there are none, or very many."""
+def stored_bytes(rows: DataFrame) -> float | None:
+    """The size of the files that `rows` are read from: None without any, infinite if very many."""
     files = rows.inputFiles()
     if not 0 < len(files) <= MAX_FILES_SIZED:
-        return None
+        return math.inf if files else None
     opened = (_open(rows.sparkSession, unquote(file)) for file in files)
     return sum(system.getFileStatus(path).getLen() for system, path in opened)
 
