@@ -26,6 +26,13 @@ MAX_EDITS = 2
 SPREADING_RADIUS = 0.25
 
 
+def label_usage(chunks: DataFrame) -> DataFrame:
+    """How many chunks and notes each model finds per label; `entity` is null where it is dropped."""
+    label = ["model", "source_label", "entity"]
+    per_note = summarise(chunks, ["doc_id", *label], "count(*) AS n")
+    return summarise(per_note, label, "sum(n) AS n", "count(*) AS n_notes")
+
+
 def merge_conflicts(sentences: DataFrame) -> DataFrame:
     """How often each wording is dropped in the merge, and by which winning wording."""
     rivals = f"filter(winners, kept -> {overlap('kept', 'dropped')})"

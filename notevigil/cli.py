@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,7 @@ OPTIONS = {
     "lang": {"default": DEFAULT_LANG, "help": "language of the models in a store"},
     "drug-model": {"default": DEFAULT_DRUG_MODEL},
     "tagger": {"choices": TAGGERS, "default": TAGGERS[0]},
+    "code-index": {"help": "output folder of the index job, to use in place of the terminology"},
     "layout": {"choices": LAYOUTS, "default": LAYOUTS[0]},
     "id-column": {"default": "doc_id"},
     "text-column": {"default": "text"},
@@ -66,8 +68,13 @@ def _models(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return store if store.addresses() else DataFolder(spark, args.models, check=True)
 
 
+def _analysis_options(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
+    index = None if args.code_index is None else ingest.read_code_index(spark, args.code_index)
+    return {"drug_model": args.drug_model, "tagger": args.tagger, "code_index": index}
+
+
 def _analyser(spark: SparkSession, args: argparse.Namespace) -> Analyser:
-    return Analyser(_models(spark, args), args.drug_model, args.tagger)
+    return Analyser(_models(spark, args), **_analysis_options(spark, args))
 
 
 def _desk(spark: SparkSession, args: argparse.Namespace) -> ReviewDesk:
@@ -76,8 +83,8 @@ def _desk(spark: SparkSession, args: argparse.Namespace) -> ReviewDesk:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Analyse a table of notes and save the mention report."""
-    notes = ingest.read_notes(spark, args.notes)
-    run_report(notes, _models(spark, args), args.output, args.drug_model, args.tagger, args.layout)
+    notes, options = ingest.read_notes(spark, args.notes), _analysis_options(spark, args)
+    run_report(notes, _models(spark, args), args.output, layout=args.layout, **options)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,16 +140,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     save_table(QUERIES[args.name](spark, args.data), f"{args.output}/{args.name}")
 
 
+ANALYSIS = "notes models lang drug-model tagger code-index output"
+REVIEW = "requests notes models lang output"
+TRIGGER = "every files-per-batch"
+
 JOBS: dict[str, tuple[Job, str]] = {
-    "report": (_report, "notes models lang output drug-model tagger layout"),
+    "report": (_report, f"{ANALYSIS} layout"),
     "ingest": (_ingest, "notes output id-column text-column"),
-    "update": (_update, "notes models lang output load drug-model tagger"),
-    "answer": (_answer, "requests notes models lang output"),
-    "stream-notes": (
-        _stream_notes,
-        "job notes models lang output drug-model tagger every files-per-batch",
-    ),
-    "stream-requests": (_stream_requests, "requests notes models lang output every files-per-batch"),
+    "update": (_update, f"{ANALYSIS} load"),
+    "answer": (_answer, REVIEW),
+    "stream-notes": (_stream_notes, f"job {ANALYSIS} {TRIGGER}"),
+    "stream-requests": (_stream_requests, f"{REVIEW} {TRIGGER}"),
     "publish": (_publish, "data output lang"),
     "refit": (_refit, "data output lang"),
     "index": (_index, "models lang output"),

@@ -12,6 +12,9 @@ from notevigil.operators.joins import fits_broadcast
 from notevigil.operators.segmentation import split_sentences
 from notevigil.sources.scratch import stage
 
+# Up to this many wanted ids are written into a filter.
+LISTED_IDS = 2_000
+
 
 def current_notes(notes: DataFrame, *columns: str) -> DataFrame:
     """`doc_id` and the given columns of each note's highest revision.
@@ -27,11 +30,15 @@ def current_notes(notes: DataFrame, *columns: str) -> DataFrame:
 def select_notes(notes: DataFrame, wanted: DataFrame | Iterable[int], *columns: str) -> DataFrame:
     """`current_notes` for the ids in a list, or in the `doc_id` column of a table.
 
-    Ids that are few enough to broadcast filter the notes before any text is shuffled.
+    A short list of ids is pushed into the scan, and a table small enough to broadcast still
+    filters the notes before any text is shuffled.
     """
     if not isinstance(wanted, DataFrame):
-        return current_notes(notes.where(F.col("doc_id").isin(list(wanted))), *columns)
-    ids = wanted.select("doc_id").distinct()
+        listed = ", ".join(str(int(doc_id)) for doc_id in wanted) or "NULL"
+        return current_notes(notes.where(f"doc_id IN ({listed})"), *columns)
+    ids = wanted.select("doc_id").dropna().distinct()
+    if len(few := ids.limit(LISTED_IDS + 1).collect()) <= LISTED_IDS:
+        return select_notes(notes, [row.doc_id for row in few], *columns)
     if fits_broadcast(ids):
         return current_notes(notes.join(F.broadcast(ids), "doc_id", "left_semi"), *columns)
     return current_notes(notes, *columns).join(ids, "doc_id", "left_semi")

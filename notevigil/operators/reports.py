@@ -1,4 +1,4 @@
-"""The mention report, and the counts, pages, edges and marked-up text made from its parts."""
+"""The mention report, and the counts, pages and edges made from its parts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notevigil.functions.sql import let, quoted
+from notevigil.functions.sql import quoted
 from notevigil.labels import ADE, DRUG
 from notevigil.sources.scratch import stage
 
@@ -57,33 +57,6 @@ def relation_edges(pairs: DataFrame) -> DataFrame:
     return edges.groupBy(*edges.columns).agg(F.expr("count(*) AS n"))
 
 
-def marked_text(text: str, mentions: str) -> str:
-    """`text` with each of `mentions`, an array in text order, written as [chunk](entity).
-
-    The text is split into characters once, since `substring` would walk it from the start for
-    every mention.
-    """
-    resume = "coalesce(get(marks, i - 1).end + 1, 0)"
-    gap = f"array_join(slice(chars, {resume} + 1, mark.begin - {resume}), '')"
-    own = "array_join(slice(chars, mark.begin + 1, mark.end - mark.begin + 1), '')"
-    parts = f"transform(marks, (mark, i) -> {gap} || '[' || {own} || '](' || mark.entity || ')')"
-    rest = f"substring({text}, element_at(marks, -1).end + 2)"
-    marked = let("chars", f"split({text}, '')", f"array_join({parts}, '') || {rest}")
-    return let("marks", mentions, f"if(size(marks) > 0, {marked}, {text})")
-
-
-def mark_entities(notes: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Each note's text with its mentions `marked` inline, and their number `n_marks`."""
-    marks = mentions.groupBy("doc_id").agg(
-        F.expr("sort_array(collect_list(struct(begin, end, entity))) AS spans")
-    )
-    return notes.join(marks.hint("merge"), "doc_id", "left").selectExpr(
-        "doc_id",
-        f"{marked_text('text', 'spans')} AS marked",
-        "bigint(coalesce(array_size(spans), 0)) AS n_marks",
-    )
-
-
 def page_report(report: DataFrame, page: int, size: int, top_k_rows: int = TOP_K_ROWS) -> DataFrame:
     """Page `page`, from 0, of the report in `REPORT_ORDER`, with each row's `row_no`."""
     if page < 0 or size < 1:

@@ -25,14 +25,17 @@ TOKEN_FEATURES = "array({})".format(
 
 MAX_TAGS = 512
 
+# The size of word vectors where nothing says otherwise.
+DEFAULT_DIMENSIONS = 32
+
 # The number of a vector component in a feature name. Four digits bound how many there can be.
 COMPONENT = "[0-9]{1,4}"
 
 
 def vector_size(word_vectors: DataFrame) -> int:
-    """The number of components of the word vectors; 0 if there are none."""
+    """The number of components of the word vectors."""
     example = word_vectors.selectExpr("size(vector)").first()
-    return example[0] if example else 0
+    return example[0] if example else DEFAULT_DIMENSIONS
 
 
 def embed_tokens(tokens: DataFrame, word_vectors: DataFrame) -> DataFrame:
@@ -118,33 +121,41 @@ class LinearTagger:
     def _score_vectors(self, word_vectors: DataFrame) -> Lookup:
         """What each word's vector adds to each tag, worked out per word rather than per token."""
         matrix = literal([vector_weights(own, "vec") for own in self._dense.values()])
-        scores = f"transform({matrix}, row -> {dot('vector', 'row')}) AS by_vector"
+        scores = f"transform({matrix}, row -> {dot('vector', 'row')}) AS weights"
         return Lookup(word_vectors.selectExpr("token AS word", scores), "word")
 
     def tag(self, tokens: DataFrame) -> DataFrame:
         """Add each model's tag to the rows of `token_contexts`."""
         parts = [f"by_{kind}" for kind in LEXICAL_KINDS]
+        settled = ["*"]
         for part, kind in zip(parts, LEXICAL_KINDS):
-            weighted = self._lexical.join(tokens.selectExpr("*", f"'{kind}=' || {kind} AS feature"))
-            tokens = weighted.selectExpr("* EXCEPT (feature, weights)", f"weights AS {part}")
+            asking = tokens.selectExpr(*settled, f"'{kind}=' || {kind} AS feature")
+            tokens = self._lexical.join(asking)
+            settled = ["* EXCEPT (feature, weights)", f"nvl(weights, {self._zeros}) AS {part}"]
         if self._vectors is not None:
-            tokens = self._vectors.join(tokens)
+            tokens = self._vectors.join(tokens.selectExpr(*settled))
+            settled = ["* EXCEPT (weights)", f"nvl(weights, {self._zeros}) AS by_vector"]
             parts.append("by_vector")
-
-        dense = self._dense.values()
-        by_shape = {
-            name: [own.get("bias", 0.0) + own.get(f"shape={name}", 0.0) for own in dense]
-            for name in SHAPES
-        }
-        zeros = literal([0.0] * len(self._dense))
-        filled = [f"coalesce({part}, {zeros}) AS {part}" for part in parts]
-        tokens = tokens.selectExpr(
-            f"* EXCEPT ({', '.join(parts)})", *filled, f"{literal(by_shape)}[shape] AS by_shape"
-        )
+        tokens = tokens.selectExpr(*settled, f"{self._by_shape}[shape] AS by_shape")
         parts.append("by_shape")
         best = [f"{self._best_tag(model, parts)} AS {name}" for model, name in self.outputs.items()]
         return tokens.selectExpr(f"* EXCEPT ({', '.join(parts)})", *best)
 
+    @property
+    def _zeros(self) -> str:
+        return literal([0.0] * len(self._dense))
+
+    @property
+    def _by_shape(self) -> str:
+        """For each shape, what it and the bias add to each tag."""
+        dense = self._dense.values()
+        return literal(
+            {
+                name: [own.get("bias", 0.0) + own.get(f"shape={name}", 0.0) for own in dense]
+                for name in SHAPES
+            }
+        )
+
     def _best_tag(self, model: str, parts: list[str]) -> str:
         slots = {tag: slot for slot, (owner, tag) in enumerate(self._dense) if owner == model}
         sums = [" + ".join(f"get({part}, {slot})" for part in parts) for slot in slots.values()]

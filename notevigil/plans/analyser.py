@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 
 from notevigil.functions.encoders import Encoder, encode_trigrams
 from notevigil.functions.sql import literal
-from notevigil.labels import (
-    ADE,
-    DEFAULT_DRUG_MODEL,
-    DRUG,
-    EVENT_MODEL,
-    MAX_SYNTACTIC_DISTANCE,
-)
+from notevigil.labels import ADE, DEFAULT_DRUG_MODEL, DRUG, EVENT_MODEL, MAX_SYNTACTIC_DISTANCE
 from notevigil.operators import relations
 from notevigil.operators.chunks import (
     LabelProfiles,
@@ -39,6 +33,9 @@ from notevigil.sources.tables import Tables
 
 TAGGERS = ("lexicon", "weighted")
 
+# The attributes of an analyser that hold its prepared models.
+PARTS = ("entity_finder", "pos_tagger", "parser", "relation_weights", "coder")
+
 # The two statistical entity taggers: the column that each fills, and the labels that it keeps.
 WEIGHTED_TAGS = {"ade": "ade_tag", "drug": "drug_tag"}
 WEIGHTED_PROFILES = {"ade": {"ADE": ADE}, "drug": {"DRUG": DRUG}}
@@ -56,6 +53,7 @@ class Analyser:
         drug_model: The lexicon model for drugs. None takes it from each note's `drug_model`.
         tagger: "lexicon" finds entities with term lists, "weighted" with statistical taggers.
         encoder: Turns wordings and terms into the vectors that codes are chosen by.
+        code_index: A saved index made with the same encoder, used in place of the terminology.
         max_distance: The most tree edges that may separate a drug from a related event.
     """
 
@@ -65,6 +63,7 @@ class Analyser:
         drug_model: str | None = DEFAULT_DRUG_MODEL,
         tagger: Literal["lexicon", "weighted"] = "lexicon",
         encoder: Encoder = encode_trigrams,
+        code_index: DataFrame | None = None,
         max_distance: int = MAX_SYNTACTIC_DISTANCE,
     ):
         if tagger not in TAGGERS:
@@ -73,6 +72,7 @@ class Analyser:
         self.drug_model = drug_model
         self.tagger = tagger
         self.encoder = encoder
+        self.code_index = code_index
         self.max_distance = max_distance
 
     @cached_property
@@ -112,20 +112,21 @@ class Analyser:
 
     @cached_property
     def coder(self) -> Coder:
+        if self.code_index is not None:
+            return Coder(self.code_index, self.encoder)
         return Coder(index_terminology(self.models["terminology"], self.encoder), self.encoder)
 
-    def prepare(self, spark: SparkSession, scores: bool = True, codes: bool = True) -> Analyser:
-        """Prepare the models side by side rather than one by one as they are first used."""
-        names = ["entity_finder", "pos_tagger", "parser"]
-        names += ["relation_weights"] * scores + ["coder"] * codes
-        concurrently(spark, *(partial(getattr, self, name) for name in names))
+    def prepare(self, spark: SparkSession, *parts: str) -> Analyser:
+        """Prepare some of the `PARTS`, by default all, side by side rather than on first use."""
+        concurrently(spark, *(partial(getattr, self, part) for part in parts or PARTS))
         return self
 
-    def pin(self, spark: SparkSession) -> Analyser:
-        """Load all models now, so that a stream or a series of loads reads them only once."""
-        self.prepare(spark)
-        owners = (self.entity_finder, self.pos_tagger, self.relation_weights)
-        concurrently(spark, *(lookup.pin for owner in owners for lookup in owner.lookups))
+    def pin(self, spark: SparkSession, *parts: str) -> Analyser:
+        """`prepare`, and also load the tables, so that a stream of batches reads them only once."""
+        self.prepare(spark, *parts)
+        owners = [getattr(self, part) for part in parts or PARTS]
+        lookups = [lookup for owner in owners for lookup in getattr(owner, "lookups", [])]
+        concurrently(spark, *(lookup.pin for lookup in lookups))
         return self
 
     def sentences(self, notes: DataFrame, keep_all: bool = False) -> DataFrame:
@@ -147,19 +148,18 @@ class Analyser:
         """One row per mention."""
         return chunk_rows(self.sentences(notes), "mentions")
 
-    def coded_mentions(self, notes: DataFrame) -> DataFrame:
-        """One row per mention, with its `code`, the `term` it was matched to and the `distance`."""
-        mentions, coder = concurrently(
-            notes.sparkSession, partial(self.mentions, notes), lambda: self.coder
-        )
-        return coder.attach_codes(mentions)
+    def coded_mentions(self, notes: DataFrame, keep: str = "true") -> DataFrame:
+        """The mentions that satisfy `keep`, with their `code`, its `term` and the `distance`."""
+        self.prepare(notes.sparkSession, "entity_finder", "coder")
+        return self.coder.attach_codes(self.mentions(notes).where(keep))
 
     def parsed(self, notes: DataFrame, keep: str = "true", scores: bool = True) -> DataFrame:
         """The sentences that satisfy `keep`, with their mentions ready to be paired.
 
         Only sentences that hold both a drug and an event are tagged and parsed.
         """
-        self.prepare(notes.sparkSession, scores, codes=False)
+        scorer = ["relation_weights"] if scores else []
+        self.prepare(notes.sparkSession, "entity_finder", "pos_tagger", "parser", *scorer)
         weights = self.relation_weights if scores else None
         sentences = self.sentences(notes).where(keep)
         tagged = relations.read_context(sentences, self.pos_tagger, weights, relations.HAS_PAIRS)

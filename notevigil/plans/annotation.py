@@ -63,7 +63,6 @@ def _entity_layers(analyser: Analyser, notes: DataFrame, layers: set[str]) -> It
     with_chunks, with_codes = bool(layers & set(CHUNK_LAYERS)), bool(layers & set(CODE_LAYERS))
     with_relations = "relations" in layers
     if with_relations:
-        analyser.prepare(notes.sparkSession, codes=with_codes)
         sentences = analyser.parsed(notes, "size(mentions) > 0")
     elif with_chunks or with_codes:
         sentences = analyser.sentences(notes)

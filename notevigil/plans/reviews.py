@@ -8,8 +8,9 @@ from notevigil.functions.sql import literal
 from notevigil.labels import ADE, DEFAULT_DRUG_MODEL, DRUG
 from notevigil.operators.frames import summarise
 from notevigil.operators.joins import join_skewed
+from notevigil.operators.markup import marked_text
 from notevigil.operators.notes import select_notes
-from notevigil.operators.reports import REPORT_COLUMNS, marked_text
+from notevigil.operators.reports import REPORT_COLUMNS
 from notevigil.plans.analyser import Analyser
 from notevigil.sources.files import save_table
 from notevigil.sources.scratch import stage

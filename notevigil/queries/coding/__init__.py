@@ -26,7 +26,7 @@ MATCH_COLUMNS = ("code", "term", "distance")
 
 def _resolve(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     analyser, notes = open_analysis(spark, data_dir)
-    coded = analyser.coded_mentions(notes).where(f"entity = {literal(entity)}")
+    coded = analyser.coded_mentions(notes, keep=f"entity = {literal(entity)}")
     return coded.select(*MENTION_COLUMNS, *MATCH_COLUMNS)
 
 

@@ -83,6 +83,13 @@ def apply_label_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunks.select("model", *CHUNK_COLUMNS)
 
 
+def label_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each model finds under each label, and whether its profile keeps or drops it."""
+    analyser, notes = open_analysis(spark, data_dir)
+    found = TermMatcher(analyser.models["lexicon"], analyser.profiles).find(sentence_frame(notes))
+    return term_lists.label_usage(chunk_rows(found, "chunks"))
+
+
 def merge_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drug and event mentions of every note, without overlaps."""
     analyser, notes = open_analysis(spark, data_dir)

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notevigil.operators import reports
+from notevigil.operators import markup, reports
 from notevigil.plans import annotation, reporting
 from notevigil.plans.analyser import Analyser
 from notevigil.plans.reviews import ReviewDesk
@@ -92,7 +92,13 @@ def page_report(spark: SparkSession, data_dir: str, page: int = 2, size: int = 1
 def mark_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every note's text with its mentions marked inline."""
     analyser, notes = open_analysis(spark, data_dir)
-    return reports.mark_entities(notes, analyser.mentions(notes))
+    return markup.mark_entities(notes, analyser.mentions(notes))
+
+
+def highlight_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every note as HTML in which each mention is highlighted with its code and partners."""
+    analyser, notes = open_analysis(spark, data_dir)
+    return markup.highlight_notes(notes, analyser.report(notes))
 
 
 def code_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Settings that can only be chosen before the session starts.
+# For a session of the library's own: plan large queries cheaply and reuse their generated code,
+# clear staged results once nothing refers to them, and keep stream state on disk.
 STARTUP = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -29,6 +30,10 @@ STARTUP = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 MAX_CONCURRENT_JOBS = 8

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from notevigil.sources.schemas import SCHEMAS
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -20,6 +25,22 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
+def first_arrivals(arrivals: DataFrame, *key: str) -> DataFrame:
+    """Each row the first time that its key arrives.
+
+    Stream deduplication has no partial step, so each task first drops the copies that it sees
+    itself. Otherwise a row that is sent over and over would flood the task that owns its key.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return arrivals.mapInArrow(drop_copies, arrivals.schema).dropDuplicates(list(key))
+
+
 class StreamJob(ABC):
     """A job that folds a stream into tables under `output`, where it also keeps its progress."""
 
@@ -59,9 +80,17 @@ class StreamJob(ABC):
         return self.read()
 
     def _update_once(self, batch: DataFrame, batch_id: int) -> None:
-        """Read the batch in full and once, as the state behind `admit` requires."""
+        """Read the batch in full and once, as the state behind `admit` requires.
+
+        A stateful stream turns adaptive execution off in its private session. Once the batch is
+        read that no longer matters, and the update needs it to size and split its shuffles.
+        """
         batch.persist().count()
+        settings = batch.sparkSession.conf
+        was_adaptive = settings.get(ADAPTIVE)
+        settings.set(ADAPTIVE, "true")
         try:
             self.update(batch, batch_id)
         finally:
+            settings.set(ADAPTIVE, was_adaptive)
             batch.unpersist()

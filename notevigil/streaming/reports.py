@@ -8,7 +8,7 @@ from notevigil.operators.reports import REPORT_FIELDS
 from notevigil.plans.analyser import Analyser
 from notevigil.plans.reviews import ANSWER_SCHEMA, ReviewDesk
 from notevigil.sources.batch_table import BatchTable
-from notevigil.streaming.job import StreamJob
+from notevigil.streaming.job import StreamJob, first_arrivals
 
 
 class ReportStream(StreamJob):
@@ -21,7 +21,7 @@ class ReportStream(StreamJob):
         self._report = BatchTable(spark, f"{output}/report", schema)
 
     def admit(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select("doc_id", "revision", "text").dropDuplicates(["doc_id", "revision"])
+        return first_arrivals(arrivals.select("doc_id", "revision", "text"), "doc_id", "revision")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self._report.write(self._analyser.report(batch), batch_id)
@@ -42,7 +42,7 @@ class ReviewStream(StreamJob):
         self._rejected = BatchTable(spark, f"{output}/rejected", schema)
 
     def admit(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select("request_id", "doc_id", "model").dropDuplicates(["request_id"])
+        return first_arrivals(arrivals.select("request_id", "doc_id", "model"), "request_id")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         answers = self._answers.write(self._desk.answer(batch), batch_id)

@@ -25,7 +25,7 @@ TEXTS = [
     "  💊 β-zorvex, Zorvex\u00a0caused qrash\u0301 and QRASH/dry\r\n\tmouth \t ",
     "zorvex's qrash didn’t 7-KQ - 'quoted' a--b [qrash](ADE)",
     "No zorvex flush was seen with Melbin. Melbin and zorvex caused qrash",
-    "qq caused qq and QQ",
+    'qq caused qq and QQ <b title="100%s">&amp;',
     "aaaaa bb ccc d ee aaaaa bb ccc",
     " ".join(["ha"] * 301),
     ", ".join(["Zorvex caused qrash", "no dry mouth with melbin"] * 40),

@@ -133,11 +133,16 @@ def test_a_delivery_with_missing_or_mistyped_columns_is_refused(spark, clinic_da
         ingest.read_notes(spark, f"{tmp_path}/raw", text_column="body")
 
 
-def test_the_code_index_has_a_folder_per_system(spark, clinic_data, tmp_path):
+def test_a_saved_code_index_stands_in_for_the_terminology(spark, clinic_data, tmp_path):
     assert ingest.save_code_index(clinic_data["terminology"], str(tmp_path)).count() == 5
     assert folders(tmp_path / "index") == ["code_system=icd10cm", "code_system=rxnorm"]
     assert spark.read.parquet(f"{tmp_path}/without_term").first().code == "E4"
 
+    models = {name: clinic_data[name] for name in ("lexicon", "label_profiles")}
+    analyser = Analyser(models, code_index=ingest.read_code_index(spark, str(tmp_path)))
+    coded = analyser.coded_mentions(current_notes(clinic_data["notes"], "text"))
+    assert dict(coded.select("chunk", "code").collect()) == {row[1]: row[5] for row in REPORT}
+
 
 def test_loads_can_be_repeated_and_resumed(spark, clinic_data, tmp_path, monkeypatch):
     analyser, report = Analyser(clinic_data).pin(spark), LiveReport(spark, str(tmp_path))

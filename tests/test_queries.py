@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import html
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -94,3 +96,23 @@ def test_answers_equal_the_report_under_the_requested_model(spark, awkward_dir):
         own = [answer for answer in answers if (answer["model"], answer["status"]) == (model, "ok")]
         assert own
         assert_same_rows(pa.Table.from_pylist(own, expected.schema), expected)
+
+
+def test_highlighted_notes_give_back_their_text_and_report(spark, awkward_dir, awkward_db):
+    pages = dict(QUERIES["highlight_notes"](spark, awkward_dir).collect())
+    notes = awkward_db.result("current_notes").to_pylist()
+    plain = {
+        doc_id: page and html.unescape(re.sub("<[^>]*>", "", page)) for doc_id, page in pages.items()
+    }
+    assert plain == {note["doc_id"]: note["text"] for note in notes}
+
+    mark = re.compile('<mark class="(.*?)" data-code="(.*?)" title="(.*?)">(.*?)</mark>', re.DOTALL)
+    shown = [
+        (doc_id, *map(html.unescape, fields))
+        for doc_id, page in pages.items()
+        for fields in mark.findall(page or "")
+    ]
+    assert sorted(shown) == sorted(
+        (row["doc_id"], row["entity"], row["code"], ", ".join(row["relations"]), row["chunks"])
+        for row in awkward_db.result("entity_report").to_pylist()
+    )
