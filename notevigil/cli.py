@@ -54,6 +54,7 @@ OPTIONS = {
     "id-column": {"default": "doc_id"},
     "text-column": {"default": "text"},
     "load": {"required": True, "type": int, "help": "number of this load, counting up from 0"},
+    "compact": {"action": "store_true", "help": "also save the current rows as one plain table"},
     "job": {"required": True, "choices": NOTE_STREAMS},
     "every": {"help": "keep running at this interval, e.g. '1 minute', instead of catching up"},
     "files-per-batch": {"type": int},
@@ -95,8 +96,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a load of new, amended and withdrawn notes into a live report."""
-    notes = ingest.read_notes(spark, args.notes)
-    LiveReport(spark, args.output).apply(_analyser(spark, args), notes, args.load)
+    report = LiveReport(spark, args.output)
+    report.apply(_analyser(spark, args), ingest.read_notes(spark, args.notes), args.load)
+    if args.compact:
+        report.compact()
 
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,7 +150,7 @@ TRIGGER = "every files-per-batch"
 JOBS: dict[str, tuple[Job, str]] = {
     "report": (_report, f"{ANALYSIS} layout"),
     "ingest": (_ingest, "notes output id-column text-column"),
-    "update": (_update, f"{ANALYSIS} load"),
+    "update": (_update, f"{ANALYSIS} load compact"),
     "answer": (_answer, REVIEW),
     "stream-notes": (_stream_notes, f"job {ANALYSIS} {TRIGGER}"),
     "stream-requests": (_stream_requests, f"{REVIEW} {TRIGGER}"),

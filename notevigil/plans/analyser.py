@@ -27,7 +27,7 @@ from notevigil.operators.parsing import HeadParser
 from notevigil.operators.reports import entity_report, link_partners
 from notevigil.operators.segmentation import sentence_frame
 from notevigil.operators.tagging import LinearTagger, token_contexts
-from notevigil.session import concurrently
+from notevigil.session import concurrently, prepare_session
 from notevigil.sources.model_store import UnknownModelError
 from notevigil.sources.tables import Tables
 
@@ -118,6 +118,7 @@ class Analyser:
 
     def prepare(self, spark: SparkSession, *parts: str) -> Analyser:
         """Prepare some of the `PARTS`, by default all, side by side rather than on first use."""
+        prepare_session(spark)
         concurrently(spark, *(partial(getattr, self, part) for part in parts or PARTS))
         return self
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notevigil.operators.coding import Coder, index_terminology
 from notevigil.operators.notes import newer_notes
-from notevigil.operators.reports import REPORT_COLUMNS, REPORT_FIELDS
+from notevigil.operators.reports import REPORT_FIELDS
 from notevigil.plans.analyser import Analyser
 from notevigil.sources.batch_table import BatchTable
 from notevigil.sources.scratch import stage
@@ -18,12 +18,14 @@ class LiveReport:
     A load adds the rows of the revisions that it brings, and records which revisions they
     replace; `read` leaves the rows of those out. So a load costs in proportion to its own size,
     and nothing saved earlier is rewritten. The record is written last and commits the load.
+    `compact` carries the deletions out, giving a plain table that later loads build on.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         note = "doc_id bigint, revision int"
         self._rows = BatchTable(spark, f"{path}/rows", f"{note}, {REPORT_FIELDS}")
         self._revisions = BatchTable(spark, f"{path}/revisions", f"{note}, replaces int")
+        self._compacted = BatchTable(spark, f"{path}/report", f"{note}, load_no int, {REPORT_FIELDS}")
 
     def apply(self, analyser: Analyser, notes: DataFrame, load_no: int) -> None:
         """Merge one load. Repeating it changes nothing, and an interrupted one can be rerun."""
@@ -38,10 +40,18 @@ class LiveReport:
 
     def read(self) -> DataFrame:
         """The current report, with the `revision` and the `load_no` that each row comes from."""
-        applied = self._revisions.batches()
-        deleted = self._revisions.read(applied).selectExpr("doc_id", "replaces AS revision")
-        current = self._rows.read(applied).join(deleted.dropna(), deleted.columns, "left_anti")
-        return current.selectExpr("doc_id", "revision", "batch AS load_no", *REPORT_COLUMNS)
+        base = self._compacted.batches()[-1:]
+        loads = [number for number in self._revisions.batches() if number > max(base, default=-1)]
+        added = self._rows.read(loads).withColumnRenamed("batch", "load_no")
+        rows = self._compacted.read(base).drop("batch").unionByName(added)
+        deleted = self._revisions.read(loads).selectExpr("doc_id", "replaces AS revision")
+        return rows.join(deleted.dropna(), deleted.columns, "left_anti")
+
+    def compact(self) -> None:
+        """Save the current rows, and no others, as `<path>/report/batch=<last load>`."""
+        last = self._revisions.batches()[-1:]
+        if last != self._compacted.batches()[-1:]:
+            self._compacted.write(self.read(), *last)
 
 
 class CodedMentions:

@@ -49,6 +49,7 @@ def update_report(
     load_of = " + ".join(["0", *(f"int(date(received_at) >= DATE '{day}')" for day in cutoffs)])
     for load_no in range(len(cutoffs) + 1):
         report.apply(analyser, data["notes"].where(f"{load_of} = {load_no}"), load_no)
+    report.compact()
     return report.read()
 
 

@@ -1,7 +1,8 @@
 """The plain SQL statement of each query, for checking results with DuckDB.
 
-Each `.sql` file holds one SELECT over the input tables. Its `-- uses:` line names the other files
-that it reads as if they were tables.
+Each `.sql` file holds one SELECT over the input tables. A line `-- uses: a, b` names the other
+files that it reads as if they were tables. A line `-- replaces: a with b` makes all of those read
+`b` wherever they ask for `a`, which applies the same rules to other notes or other chunks.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parents[1].rglob("*.sql")}
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
 def is_specified(name: str) -> bool:
@@ -22,14 +23,28 @@ def statement(name: str) -> str:
     return _FILES[name].read_text(encoding="utf-8")
 
 
-def prerequisites(name: str) -> list[str]:
-    """All the files that one file builds on, each listed after those that it uses itself."""
-    used = " ".join(re.findall(r"^-- uses: (.*)$", statement(name), re.MULTILINE))
-    needed = [step for own in re.findall(r"\w+", used) for step in (*prerequisites(own), own)]
-    return list(dict.fromkeys(needed))
+def steps(sql: str) -> dict[str, str]:
+    """The statement for each name that `sql` builds on, each after those that it uses itself."""
+    stand_ins = dict(re.findall(r"^-- replaces: (\w+) with (\w+)$", sql, re.MULTILINE))
+    found: dict[str, str] = {}
 
+    def add_needs(text: str) -> None:
+        for name in re.findall(r"\w+", " ".join(re.findall(r"^-- uses: (.*)", text, re.MULTILINE))):
+            if name not in found:
+                own = statement(stand_ins.get(name, name))
+                add_needs(own)
+                found[name] = own
 
-def standalone_sql(name: str) -> str:
-    """One statement over the input tables alone."""
-    steps = [f"{step} AS (\n{statement(step)})" for step in (*prerequisites(name), name)]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    add_needs(sql)
+    return found
+
+
+def standalone(sql: str) -> str:
+    """`sql` with all that it builds on, as one statement over the input tables alone."""
+    parts = [f"{name} AS (\n{own})" for name, own in {**steps(sql), "result": sql}.items()]
+    return "WITH " + ",\n".join(parts) + "\nSELECT * FROM result"
+
+
+def sql_of(name: str) -> str:
+    """The standalone statement of a query."""
+    return standalone(statement(name))

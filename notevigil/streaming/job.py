@@ -14,6 +14,9 @@ from notevigil.sources.schemas import SCHEMAS
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
 
+# A batch comes in as many partitions as the state has, however few its rows.
+ROWS_PER_TASK = 20_000
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -85,12 +88,13 @@ class StreamJob(ABC):
         A stateful stream turns adaptive execution off in its private session. Once the batch is
         read that no longer matters, and the update needs it to size and split its shuffles.
         """
-        batch.persist().count()
+        n_rows = batch.persist().count()
+        n_tasks = max(batch.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
         settings = batch.sparkSession.conf
         was_adaptive = settings.get(ADAPTIVE)
         settings.set(ADAPTIVE, "true")
         try:
-            self.update(batch, batch_id)
+            self.update(batch.coalesce(n_tasks), batch_id)
         finally:
             settings.set(ADAPTIVE, was_adaptive)
             batch.unpersist()

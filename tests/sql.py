@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -15,28 +14,24 @@ from notevigil.sources.schemas import SCHEMAS
 class Database:
     """DuckDB over a data folder. Each statement is computed once and kept as a table."""
 
-    def __init__(self, folder: str, **replacements: str):
-        """A replacement is a SELECT that takes the place of the table or statement of its name."""
+    def __init__(self, folder: str):
         self.connection = duckdb.connect(config={"threads": 4, "temp_directory": ""})
-        self._replacements = replacements
-        self._computed: set[str] = set()
         for table in SCHEMAS:
-            if Path(path := f"{folder}/{table}.parquet").exists():
-                self.connection.execute(f"CREATE VIEW given_{table} AS FROM '{path}'")
-                shown = replacements.get(table, f"FROM given_{table}")
-                self.connection.execute(f"CREATE VIEW {table} AS {shown}")
+            self.connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        self._kept: set[str] = set()
 
     def result(self, name: str) -> pa.Table:
-        for step in (*specification.prerequisites(name), name):
-            if step not in self._computed:
-                statement = self._replacements.get(step) or specification.statement(step)
-                self.connection.execute(f"CREATE TABLE {step} AS\n{statement}")
-                self._computed.add(step)
-        return self.select(f"FROM {name}")
+        """The rows of a query's statement."""
+        if "-- replaces:" in specification.statement(name):
+            return self.select(specification.sql_of(name))
+        return self.select(f"FROM {name}", name)
 
     def select(self, sql: str, *uses: str) -> pa.Table:
-        for name in uses:
-            self.result(name)
+        """The rows of any SQL over the input tables and the named statements."""
+        for name, statement in specification.steps(f"-- uses: {', '.join(uses)}").items():
+            if name not in self._kept:
+                self.connection.execute(f"CREATE TABLE {name} AS\n{statement}")
+                self._kept.add(name)
         return self.connection.sql(sql).to_arrow_table()
 
 

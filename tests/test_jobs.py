@@ -1,4 +1,7 @@
-"""The batch jobs: what they save, what they refuse, and what a rerun does."""
+"""The batch jobs: what they save, what they refuse, and what a rerun does.
+
+The notes, drugs and patients are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -172,6 +175,11 @@ def test_loads_can_be_repeated_and_resumed(spark, clinic_data, tmp_path, monkeyp
     for load_no in (1, 1, 2):
         assert apply(load_no, *amendments) == [(1, 1, "zorvex")]
 
+    for _ in range(2):
+        report.compact()
+        assert spark.read.parquet(f"{tmp_path}/report").select("chunks").collect() == [("zorvex",)]
+    assert apply(3, note(1, "melbin", revision=3)) == [(1, 3, "melbin")]
+
 
 def test_a_release_recodes_saved_mentions_once(spark, clinic_data, tmp_path):
     terminology = clinic_data["terminology"]

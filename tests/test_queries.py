@@ -6,31 +6,15 @@ import html
 import re
 from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
 import pytest
 from pyspark import inheritable_thread_target
 
 from notevigil.cli import QUERIES
 from notevigil.queries import specification
-from tests.sql import Database, assert_same_rows
+from tests.sql import assert_same_rows
 
 SPECIFIED = sorted(filter(specification.is_specified, QUERIES))
 
-# Chunks from the statistical taggers, put in the place of the term lists' matches.
-TAGGED_MATCHES = """
-    WITH tags AS (
-        SELECT *, unnest(['ade', 'dosing_large']) AS model, unnest([ade_tag, drug_tag]) AS tag
-        FROM tag_entities_weighted JOIN tokenize USING (doc_id, sent_id, tok_id)
-    ), starts AS (
-        SELECT *, tag NOT LIKE 'I-%' OR lag(tag, 1, 'O') OVER sentence = 'O' AS is_start FROM tags
-        WINDOW sentence AS (PARTITION BY model, doc_id, sent_id ORDER BY tok_id)
-    )
-    SELECT model, doc_id, sent_id, min("begin") AS "begin", max("end") AS "end",
-           min(tok_id) AS tok_begin, max(tok_id) AS tok_end, min(tag)[3:] AS source_label
-    FROM (SELECT *, sum(is_start::INT) OVER (PARTITION BY model, doc_id ORDER BY "begin") AS run
-          FROM starts)
-    WHERE tag <> 'O' GROUP BY model, doc_id, sent_id, run"""
-
 
 @pytest.fixture(scope="module")
 def results(request, spark, awkward_dir):
@@ -59,45 +43,6 @@ def test_models_too_large_to_broadcast_give_the_same_rows(
     assert_same_rows(QUERIES[name](spark, awkward_dir).toArrow(), awkward_db.result(name))
 
 
-def test_a_standalone_statement_equals_its_steps(awkward_dir, awkward_db):
-    standalone = Database(awkward_dir).select(specification.standalone_sql("entity_report"))
-    assert_same_rows(standalone, awkward_db.result("entity_report"))
-
-
-def test_weighted_report_follows_the_same_rules_from_tagged_chunks(spark, awkward_dir):
-    database = Database(awkward_dir, term_matches=TAGGED_MATCHES)
-    database.result("tag_entities_weighted")
-    actual = QUERIES["weighted_tagger_report"](spark, awkward_dir).toArrow()
-    assert_same_rows(actual, database.result("entity_report"))
-
-
-def test_answers_equal_the_report_under_the_requested_model(spark, awkward_dir):
-    answers = QUERIES["answer_review_requests"](spark, awkward_dir).toArrow().to_pylist()
-    assert len({answer["request_id"] for answer in answers}) == len(answers)
-    for model in ("dosing_large", "drugs_large", "broad_enriched"):
-        renamed = {
-            table: f"""SELECT * REPLACE (if(model = 'ade', model, 'dosing_large') AS model)
-                FROM given_{table} WHERE model IN ('ade', '{model}')"""
-            for table in ("lexicon", "label_profiles")
-        }
-        expected = Database(awkward_dir, **renamed).select(
-            f"""SELECT request_id, doc_id, '{model}' AS model, 'ok' AS status,
-                    coalesce(list(struct_pack(chunks, "begin", "end", entity, code, relations)
-                        ORDER BY entity, "begin") FILTER (chunks IS NOT NULL), []) AS report,
-                    count(*) FILTER (entity = 'ADE') AS n_ade,
-                    count(*) FILTER (entity <> 'ADE') AS n_drug, marked
-                FROM (SELECT DISTINCT * FROM review_requests) JOIN mark_entities USING (doc_id)
-                LEFT JOIN entity_report USING (doc_id)
-                WHERE coalesce(model, 'dosing_large') = '{model}'
-                GROUP BY request_id, doc_id, marked""",
-            "entity_report",
-            "mark_entities",
-        )
-        own = [answer for answer in answers if (answer["model"], answer["status"]) == (model, "ok")]
-        assert own
-        assert_same_rows(pa.Table.from_pylist(own, expected.schema), expected)
-
-
 def test_highlighted_notes_give_back_their_text_and_report(spark, awkward_dir, awkward_db):
     pages = dict(QUERIES["highlight_notes"](spark, awkward_dir).collect())
     notes = awkward_db.result("current_notes").to_pylist()

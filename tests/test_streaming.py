@@ -1,4 +1,7 @@
-"""The streaming jobs, delivery by delivery, with restarts and a replayed batch."""
+"""The streaming jobs, delivery by delivery, with restarts and a replayed batch.
+
+The notes, drugs and patients are made up for the tests.
+"""
 
 from __future__ import annotations
 

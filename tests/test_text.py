@@ -1,4 +1,7 @@
-"""Sentences, tokens, chunks and trees, on cases that can be checked by hand or by brute force."""
+"""Sentences, tokens, chunks and trees, on cases that can be checked by hand or by brute force.
+
+The notes, drugs and patients are made up for the tests.
+"""
 
 from __future__ import annotations
 
