@@ -73,8 +73,8 @@ def nearest_coded_vectors(embeddings: DataFrame, dimensions: int) -> DataFrame:
     is_finite = "coalesce(abs(x) < float('inf'), false)"
     is_usable = f"size(embedding) = {dimensions} AND forall(embedding, x -> {is_finite})"
     digest = "xxhash64(embedding) || ':' || xxhash64(1, embedding) AS digest"
-    usable = embeddings.where(is_usable).selectExpr("vec_id", "label", "embedding AS vector", digest)
-    usable = stage(usable)
+    usable = embeddings.where(is_usable)
+    usable = stage(usable.selectExpr("vec_id", "label", "embedding AS vector", digest))
     entries = top_ranked(usable.dropna(subset="label"), 2, "digest", "label, vec_id").selectExpr(
         "'given' AS space", "label AS code", "vec_id AS nearest_id", "vector"
     )
@@ -147,7 +147,9 @@ def cohort_prevalence(coded: DataFrame, members: DataFrame, n_all_notes: int) ->
     )
 
 
-def stratified_sample(mentions: DataFrame, strata: list[str], size: int, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    mentions: DataFrame, strata: list[str], size: int, seed: int = 0
+) -> DataFrame:
     """Up to `size` mentions per stratum, numbered by `draw`, with the stratum's `n_stratum`.
 
     Mentions are drawn in the order of a hash of their position, so the sample is repeatable.

@@ -20,9 +20,8 @@ def _wording_pairs(sentences: DataFrame) -> DataFrame:
 
     Repeats are counted on each side and multiplied, rather than paired up one by one.
     """
-    drugs, events = (
-        value_counts(f"transform({side}, m -> {fold_wording('m.chunk')})") for side in (DRUGS, EVENTS)
-    )
+    wording = f"m -> {fold_wording('m.chunk')}"
+    drugs, events = (value_counts(f"transform({side}, {wording})") for side in (DRUGS, EVENTS))
     return (
         sentences.where(HAS_PAIRS)
         .selectExpr("doc_id", f"{drugs} AS drugs", f"{events} AS events")

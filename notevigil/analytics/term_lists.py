@@ -27,7 +27,7 @@ SPREADING_RADIUS = 0.25
 
 
 def label_usage(chunks: DataFrame) -> DataFrame:
-    """How many chunks and notes each model finds per label; `entity` is null where it is dropped."""
+    """The chunks and notes per model and label; `entity` is null where the label is dropped."""
     label = ["model", "source_label", "entity"]
     per_note = summarise(chunks, ["doc_id", *label], "count(*) AS n")
     return summarise(per_note, label, "sum(n) AS n", "count(*) AS n_notes")

@@ -173,5 +173,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(session_builder().getOrCreate(), args)
-    except (SchemaError, UnknownModelError) as refusal:
+    except (FileExistsError, SchemaError, UnknownModelError) as refusal:
         parser.exit(2, f"notevigil: {refusal}\n")

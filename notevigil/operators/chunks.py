@@ -57,7 +57,7 @@ def keep_labels(sentences: DataFrame) -> DataFrame:
 def chunks_from_tags(
     tokens: DataFrame, sentences: DataFrame, tags: Mapping[str, str], profiles: LabelProfiles
 ) -> DataFrame:
-    """Add `chunks` to `sentences` from their tagged token rows; `tags` names each model's column."""
+    """Add `chunks` to `sentences` from their tagged tokens; `tags` names each model's column."""
     layers = []
     for model, column in tags.items():
         label = f"substring(run[0].tags.{column}, 3)"

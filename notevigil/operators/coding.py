@@ -125,7 +125,9 @@ class Coder:
             pairs, of_drug=("drug.entity", "drug.chunk"), of_event=("event.entity", "event.chunk")
         )
         return matched.selectExpr(
-            "* EXCEPT (of_drug, of_event)", "of_drug.code AS drug_code", "of_event.code AS event_code"
+            "* EXCEPT (of_drug, of_event)",
+            "of_drug.code AS drug_code",
+            "of_event.code AS event_code",
         )
 
     def _with_matches(self, rows: DataFrame, **sources: tuple[str, str]) -> DataFrame:
@@ -148,8 +150,9 @@ class Coder:
         )
         known = Lookup(stage(matches), "asked_entity", "asked_text")
         for name, (entity, chunk) in sources.items():
-            keyed = rows.selectExpr("*", f"{entity} AS asked_entity", f"lower({chunk}) AS asked_text")
-            rows = known.join(keyed).drop(*known.keys).withColumnRenamed("found", name)
+            keys = (f"{entity} AS asked_entity", f"lower({chunk}) AS asked_text")
+            rows = known.join(rows.selectExpr("*", *keys))
+            rows = rows.drop(*known.keys).withColumnRenamed("found", name)
         return rows
 
     def _in_task(self, entity: str, chunk: str) -> Column:

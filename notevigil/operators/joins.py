@@ -19,8 +19,9 @@ DEFAULT_BROADCAST_LIMIT = 256 << 20
 DECODING_GROWTH = 32
 ROW_OVERHEAD = 48
 
-# The number of tasks that share the rows of one key when a model table is too large to broadcast.
-SALTS = 16
+# When a model table is too large to broadcast, a quarter of all tasks share the rows of each key,
+# within these bounds. Adaptive execution splits whatever is still skewed.
+MIN_SALTS, MAX_SALTS = 8, 512
 
 # A key of a growing table is hot, and split, above this many rows.
 HOT_KEY_ROWS = 100_000
@@ -33,6 +34,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def _files_are_small(table: DataFrame) -> bool | None:
+    """None if the table is not read from files."""
     on_disk = stored_bytes(table)
     if on_disk is None:
         return None
@@ -83,8 +85,10 @@ class Lookup:
         """Add the table's other columns to `rows`, which must hold the key columns."""
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        salt = f"int(pmod(xxhash64({', '.join(scalar_columns(rows))}), {SALTS})) AS salt"
-        copies = self.table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_salts = min(max(n_tasks // 4, MIN_SALTS), MAX_SALTS)
+        salt = f"int(pmod(xxhash64({', '.join(scalar_columns(rows))}), {n_salts})) AS salt"
+        copies = self.table.selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS salt")
         salted = rows.selectExpr("*", salt)
         return salted.join(copies.hint("merge"), [*self.keys, "salt"], how).drop("salt")
 

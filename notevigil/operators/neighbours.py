@@ -96,7 +96,7 @@ class EntryBlock:
         rough += self.norms
         cutoff = wanted.squared_radius - own_norms
         if wanted.k is not None and len(self.group_starts) >= wanted.k:
-            # The nearest entries of k different stretches show that k codes lie within reach.
+            # The nearest entries of k different stretches are k answers, so none lies further.
             stride = max(1, len(self.group_starts) // (STRETCHES_PER_NEIGHBOUR * wanted.k))
             nearest = np.minimum.reduceat(rough, self.group_starts[::stride], axis=1)
             cutoff = np.minimum(cutoff, np.sort(nearest)[:, wanted.k - 1])
@@ -243,20 +243,22 @@ class CellIndex:
 
     def search(self, queries: DataFrame, wanted: Wanted = Wanted()) -> DataFrame:
         """One row per query and neighbour, with both ids, `squared_distance` and `rank`."""
-        if not self._is_exact:
-            return self._visit(queries.withColumn("cells", self._cells("NULL", self._probes)), wanted)
+
+        def visit(rows: DataFrame, squared_reach: str) -> DataFrame:
+            cells = self._cells(squared_reach, self._probes).alias("cells")
+            return self._visit(rows.select(*queries.columns, cells), wanted)
+
         radius = f"double('{wanted.squared_radius}')"
+        if not self._is_exact:
+            return visit(queries, "NULL")
         if wanted.k is None:
-            return self._visit(queries.withColumn("cells", self._cells(radius, 1)), wanted)
+            return visit(queries, radius)
 
         # The k-th neighbour in a query's own cell shows how far it has to look in the others.
         queries = stage(queries)
         ids = queries.drop("vector").columns
-        at_home = self._visit(queries.withColumn("cells", self._cells("NULL", 1)), wanted)
-        kth = at_home.where(f"rank = {wanted.k}").select(*ids, "squared_distance")
-        reach = self._cells(f"coalesce(squared_distance, {radius})", 1)
-        routed = queries.join(kth, ids, "left").select(*queries.columns, reach.alias("cells"))
-        return self._visit(routed, wanted)
+        kth = visit(queries, "NULL").where(f"rank = {wanted.k}").select(*ids, "squared_distance")
+        return visit(queries.join(kth, ids, "left"), f"coalesce(squared_distance, {radius})")
 
     def _visit(self, routed: DataFrame, wanted: Wanted) -> DataFrame:
         """Search the `cells` of each query, splitting crowded and popular cells into tiles."""
@@ -298,6 +300,7 @@ VectorIndex = BroadcastIndex | CellIndex
 def build_index(entries: DataFrame) -> VectorIndex:
     """An exact index over `entries`: broadcast if they prove small enough, in cells otherwise."""
     fetched = entries.limit(BROADCAST_ENTRIES + 1).toArrow()
-    if len(fetched) <= BROADCAST_ENTRIES and fetched.nbytes <= broadcast_limit(entries.sparkSession):
+    is_whole = len(fetched) <= BROADCAST_ENTRIES
+    if is_whole and fetched.nbytes <= broadcast_limit(entries.sparkSession):
         return BroadcastIndex(entries, fetched)
     return CellIndex(entries)

@@ -54,16 +54,16 @@ def _sentence_pieces(notes: DataFrame) -> DataFrame:
 
 def split_sentences(notes: DataFrame) -> DataFrame:
     """One row per sentence, with `sent_id`, `begin`, `end` and `text`."""
-    begin = f"sent_begin + length(piece) - length({unpad('piece')})"
+    begin = f"sent_begin + length(piece) - length({unpad('piece')}) AS begin"
     return (
         _sentence_pieces(notes)
-        .selectExpr("* EXCEPT (piece, sent_begin)", f"{begin} AS begin", f"{strip('piece')} AS text")
+        .selectExpr("* EXCEPT (piece, sent_begin)", begin, f"{strip('piece')} AS text")
         .selectExpr("* EXCEPT (text)", "begin + length(text) - 1 AS end", "text")
     )
 
 
 def sentence_frame(notes: DataFrame) -> DataFrame:
-    """One row per sentence, with `sent_id`, its tokens as `pieces` and their offset `sent_begin`."""
+    """One row per sentence, with `sent_id`, its tokens as `pieces`, starting at `sent_begin`."""
     sentences = _sentence_pieces(notes)
     return sentences.selectExpr("* EXCEPT (piece)", f"{token_pieces('piece')} AS pieces")
 

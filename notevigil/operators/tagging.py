@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notevigil.functions.arrays import dot
-from notevigil.functions.sql import literal
+from notevigil.functions.sql import let, literal
 from notevigil.functions.text import shape, unpad
-from notevigil.operators.frames import collect_bounded
+from notevigil.operators.frames import collect_bounded, summarise
 from notevigil.operators.joins import Lookup
 from notevigil.operators.segmentation import carried_columns, spread_tokens, token_end
 
@@ -23,7 +23,10 @@ TOKEN_FEATURES = "array({})".format(
     ", ".join(f"'{kind}=' || {kind}" for kind in ("shape", *LEXICAL_KINDS))
 )
 
+# The largest tag set, and the largest whose scores are written out one by one. That is faster
+# than a lambda, but only while the generated method is short enough for the JVM to compile.
 MAX_TAGS = 512
+UNROLLED_TAGS = 12
 
 # The size of word vectors where nothing says otherwise.
 DEFAULT_DIMENSIONS = 32
@@ -93,21 +96,43 @@ class LinearTagger:
         self.outputs = dict(outputs)
         weights = weights.where(F.col("model").isin(list(outputs)))
         self._dense = self._dense_weights(weights)
-        for model in set(outputs) - {model for model, _ in self._dense}:
-            raise ValueError(f"no tagger weights for model {model!r}")
+        if missing := set(outputs) - {model for model, _ in self._dense}:
+            raise ValueError(f"no tagger weights for {sorted(missing)}")
 
-        self._lexical = self._pack_lexical(weights)
-        self._vectors = None if word_vectors is None else self._score_vectors(word_vectors)
-        self.lookups = [lookup for lookup in (self._lexical, self._vectors) if lookup]
+        # Each part of a score is found by looking one expression up in one table.
+        lexical = self._pack_lexical(weights)
+        self.lookups = [lexical]
+        self._parts = {f"by_{kind}": (f"'{kind}=' || {kind}", lexical) for kind in LEXICAL_KINDS}
+        if word_vectors is not None:
+            self.lookups.append(self._score_vectors(word_vectors))
+            self._parts["by_vector"] = ("word", self.lookups[-1])
+
+    def tag(self, tokens: DataFrame) -> DataFrame:
+        """Add each model's tag to the rows of `token_contexts`."""
+        found = f"nvl(weights, {literal([0.0] * len(self._dense))})"
+        for part, (feature, lookup) in self._parts.items():
+            weighted = lookup.join(tokens.selectExpr("*", f"{feature} AS feature"))
+            tokens = weighted.selectExpr("* EXCEPT (feature, weights)", f"{found} AS {part}")
+        tokens = tokens.selectExpr("*", f"{literal(self._shape_weights())}[shape] AS by_shape")
+        parts = [*self._parts, "by_shape"]
+        best = [f"{self._best_tag(model, parts)} AS {name}" for model, name in self.outputs.items()]
+        return tokens.selectExpr(f"* EXCEPT ({', '.join(parts)})", *best)
 
     @staticmethod
     def _dense_weights(weights: DataFrame) -> dict[tuple[str, str], dict[str, float]]:
         """Every (model, tag) in sorted order, with its bias, shape and vector weights."""
         dense = f"feature RLIKE '^(bias|shape=({'|'.join(SHAPES)})|vec={COMPONENT})$'"
         entries = f"map_from_entries(collect_set(if({dense}, struct(feature, weight), NULL)))"
-        tags = weights.groupBy("model", "tag").agg(F.expr(entries))
-        found = sorted(collect_bounded(tags, MAX_TAGS, "tags"), key=lambda row: row[:2])
-        return {(model, tag): own for model, tag, own in found}
+        tags = collect_bounded(summarise(weights, ["model", "tag"], entries), MAX_TAGS, "tags")
+        return {(model, tag): own for model, tag, own in sorted(tags, key=lambda row: row[:2])}
+
+    def _shape_weights(self) -> dict[str, list[float]]:
+        """For each shape, what it and the bias add to each tag."""
+        dense = self._dense.values()
+        return {
+            name: [own.get("bias", 0.0) + own.get(f"shape={name}", 0.0) for own in dense]
+            for name in SHAPES
+        }
 
     def _pack_lexical(self, weights: DataFrame) -> Lookup:
         """One row per feature, with its weights for all tags."""
@@ -115,50 +140,25 @@ class LinearTagger:
             f"sum(if(model = {literal(model)} AND tag = {literal(tag)}, weight, 0D))"
             for model, tag in self._dense
         )
-        packed = weights.groupBy("feature").agg(F.expr(f"array({per_tag}) AS weights"))
-        return Lookup(packed, "feature")
+        return Lookup(summarise(weights, ["feature"], f"array({per_tag}) AS weights"), "feature")
 
     def _score_vectors(self, word_vectors: DataFrame) -> Lookup:
         """What each word's vector adds to each tag, worked out per word rather than per token."""
         matrix = literal([vector_weights(own, "vec") for own in self._dense.values()])
         scores = f"transform({matrix}, row -> {dot('vector', 'row')}) AS weights"
-        return Lookup(word_vectors.selectExpr("token AS word", scores), "word")
-
-    def tag(self, tokens: DataFrame) -> DataFrame:
-        """Add each model's tag to the rows of `token_contexts`."""
-        parts = [f"by_{kind}" for kind in LEXICAL_KINDS]
-        settled = ["*"]
-        for part, kind in zip(parts, LEXICAL_KINDS):
-            asking = tokens.selectExpr(*settled, f"'{kind}=' || {kind} AS feature")
-            tokens = self._lexical.join(asking)
-            settled = ["* EXCEPT (feature, weights)", f"nvl(weights, {self._zeros}) AS {part}"]
-        if self._vectors is not None:
-            tokens = self._vectors.join(tokens.selectExpr(*settled))
-            settled = ["* EXCEPT (weights)", f"nvl(weights, {self._zeros}) AS by_vector"]
-            parts.append("by_vector")
-        tokens = tokens.selectExpr(*settled, f"{self._by_shape}[shape] AS by_shape")
-        parts.append("by_shape")
-        best = [f"{self._best_tag(model, parts)} AS {name}" for model, name in self.outputs.items()]
-        return tokens.selectExpr(f"* EXCEPT ({', '.join(parts)})", *best)
+        return Lookup(word_vectors.selectExpr("token AS feature", scores), "feature")
 
-    @property
-    def _zeros(self) -> str:
-        return literal([0.0] * len(self._dense))
+    def _best_tag(self, model: str, parts: list[str]) -> str:
+        def score(slot: int | str) -> str:
+            return f"rint(({' + '.join(f'get({part}, {slot})' for part in parts)}) * 1e9D)"
 
-    @property
-    def _by_shape(self) -> str:
-        """For each shape, what it and the bias add to each tag."""
-        dense = self._dense.values()
-        return literal(
-            {
-                name: [own.get("bias", 0.0) + own.get(f"shape={name}", 0.0) for own in dense]
-                for name in SHAPES
-            }
-        )
+        def first_best(scores: str) -> str:
+            return f"int(array_position({scores}, array_max({scores}))) - 1"
 
-    def _best_tag(self, model: str, parts: list[str]) -> str:
         slots = {tag: slot for slot, (owner, tag) in enumerate(self._dense) if owner == model}
-        sums = [" + ".join(f"get({part}, {slot})" for part in parts) for slot in slots.values()]
-        scores = f"array({', '.join(f'rint(({total}) * 1e9D)' for total in sums)})"
-        best = f"int(array_position({scores}, array_max({scores}))) - 1"
+        if len(self._dense) <= UNROLLED_TAGS:
+            best = first_best(f"array({', '.join(map(score, slots.values()))})")
+        else:
+            scores = f"transform({literal(slots.values())}, slot -> {score('slot')})"
+            best = let("scores", scores, first_best("scores"))
         return f"get({literal(list(slots))}, {best})"

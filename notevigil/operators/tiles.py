@@ -1,4 +1,4 @@
-"""Comparing two sets of rows in tiles of bounded size, for searches that keep only a few results."""
+"""Comparing two sets of rows in tiles of bounded size, for searches that keep few results."""
 
 from __future__ import annotations
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from notevigil.functions.encoders import Encoder, encode_trigrams
 from notevigil.functions.sql import literal
 from notevigil.labels import ADE, DEFAULT_DRUG_MODEL, DRUG, EVENT_MODEL, MAX_SYNTACTIC_DISTANCE
-from notevigil.operators import relations
 from notevigil.operators.chunks import (
     LabelProfiles,
     chunk_rows,
@@ -24,6 +23,18 @@ from notevigil.operators.coding import Coder, index_terminology
 from notevigil.operators.frames import compute_once
 from notevigil.operators.lexicon import TermMatcher
 from notevigil.operators.parsing import HeadParser
+from notevigil.operators.relations import (
+    DRUGS,
+    HAS_PAIRS,
+    RelationWeights,
+    candidate_pairs,
+    describe_mentions,
+    list_partners,
+    name_relations,
+    read_context,
+    score_pairs,
+    within_syntactic_distance,
+)
 from notevigil.operators.reports import entity_report, link_partners
 from notevigil.operators.segmentation import sentence_frame
 from notevigil.operators.tagging import LinearTagger, token_contexts
@@ -106,9 +117,9 @@ class Analyser:
         return HeadParser(self.models["pos_ranks"], self.models["arc_weights"])
 
     @cached_property
-    def relation_weights(self) -> relations.RelationWeights:
+    def relation_weights(self) -> RelationWeights:
         weights, vectors = self.models["relation_weights"], self.models["word_vectors"]
-        return relations.RelationWeights(weights, vectors)
+        return RelationWeights(weights, vectors)
 
     @cached_property
     def coder(self) -> Coder:
@@ -163,22 +174,20 @@ class Analyser:
         self.prepare(notes.sparkSession, "entity_finder", "pos_tagger", "parser", *scorer)
         weights = self.relation_weights if scores else None
         sentences = self.sentences(notes).where(keep)
-        tagged = relations.read_context(sentences, self.pos_tagger, weights, relations.HAS_PAIRS)
-        return relations.describe_mentions(tagged, self.parser, self.max_distance, scores)
+        tagged = read_context(sentences, self.pos_tagger, weights, HAS_PAIRS)
+        return describe_mentions(tagged, self.parser, self.max_distance, scores)
 
     def nearby_pairs(self, parsed: DataFrame) -> DataFrame:
         """The pair rows of parsed sentences that are within `max_distance`, with `distance`."""
-        pairs = relations.candidate_pairs(parsed)
-        return relations.within_syntactic_distance(pairs, self.max_distance)
+        return within_syntactic_distance(candidate_pairs(parsed), self.max_distance)
 
     def classify(self, parsed: DataFrame) -> DataFrame:
         """The nearby pairs of parsed sentences, with `score` and `relation`."""
-        scored = relations.score_pairs(self.nearby_pairs(parsed), self.relation_weights)
-        return relations.name_relations(scored)
+        return name_relations(score_pairs(self.nearby_pairs(parsed), self.relation_weights))
 
     def relations(self, notes: DataFrame) -> DataFrame:
         """One pair row per nearby drug and event, with `distance`, `score` and `relation`."""
-        return self.classify(self.parsed(notes, relations.HAS_PAIRS))
+        return self.classify(self.parsed(notes, HAS_PAIRS))
 
     def coded_pairs(self, notes: DataFrame, related_only: bool = True) -> DataFrame:
         """The classified pairs that have both a `drug_code` and an `event_code`."""
@@ -190,11 +199,11 @@ class Analyser:
     def partners(self, notes: DataFrame, of: str = "mentions") -> DataFrame:
         """One row per mention, or per one of `DRUGS` or `EVENTS`, with its related `partners`."""
         parsed = self.parsed(notes, f"size({of}) > 0")
-        return relations.list_partners(parsed, self.relation_weights, self.max_distance, of)
+        return list_partners(parsed, self.relation_weights, self.max_distance, of)
 
     def drug_links(self, notes: DataFrame) -> DataFrame:
         """Each drug mention's `drug_code` with each related `event_code`, or once with null."""
-        links = link_partners(self.prepare(notes.sparkSession).partners(notes, relations.DRUGS))
+        links = link_partners(self.prepare(notes.sparkSession).partners(notes, DRUGS))
         pairs = links.selectExpr(
             "*",
             "struct(entity, chunk) AS drug",

@@ -40,7 +40,7 @@ class ReviewDesk:
         `status` is unknown_model, unknown_note or ok; the answer is null unless it is ok.
         """
         model = f"coalesce(model, {literal(DEFAULT_DRUG_MODEL)}) AS model"
-        requests = requests.selectExpr("request_id", "doc_id", model).distinct()
+        requests = stage(requests.selectExpr("request_id", "doc_id", model).distinct())
         is_known = f"array_contains({literal(self.analyser.drug_models)}::array<string>, model)"
         asked = requests.where(is_known).selectExpr("doc_id", "model AS drug_model").distinct()
         answers = self._answer_distinct(asked)

@@ -15,14 +15,16 @@ from notevigil.sources.tables import Tables
 class EntityReporter(Transformer):
     """Transforms notes with `doc_id` and `text` into the mention report.
 
-    If the notes have a `revision`, only the highest of each is analysed. The models are tables,
-    so they are saved with `ModelStore` rather than with the pipeline.
+    If the notes have a `revision`, only the highest of each is analysed; otherwise their ids must
+    be unique. The models are tables, so they are saved with `ModelStore`, not with the pipeline.
     """
 
-    def __init__(self, models: Tables, drugModel: str = DEFAULT_DRUG_MODEL, tagger: str = "lexicon"):
+    def __init__(
+        self, models: Tables, drugModel: str = DEFAULT_DRUG_MODEL, tagger: str = "lexicon"
+    ):
         super().__init__()
         self.models = models
-        self.drugModel = Param(self, "drugModel", "lexicon model for drugs", TypeConverters.toString)
+        self.drugModel = Param(self, "drugModel", "term list for drugs", TypeConverters.toString)
         self.tagger = Param(self, "tagger", "'lexicon' or 'weighted'", TypeConverters.toString)
         self._set(drugModel=drugModel, tagger=tagger)
 

@@ -25,7 +25,8 @@ class LiveReport:
         note = "doc_id bigint, revision int"
         self._rows = BatchTable(spark, f"{path}/rows", f"{note}, {REPORT_FIELDS}")
         self._revisions = BatchTable(spark, f"{path}/revisions", f"{note}, replaces int")
-        self._compacted = BatchTable(spark, f"{path}/report", f"{note}, load_no int, {REPORT_FIELDS}")
+        whole = f"{note}, load_no int, {REPORT_FIELDS}"
+        self._compacted = BatchTable(spark, f"{path}/report", whole)
 
     def apply(self, analyser: Analyser, notes: DataFrame, load_no: int) -> None:
         """Merge one load. Repeating it changes nothing, and an interrupted one can be rerun."""

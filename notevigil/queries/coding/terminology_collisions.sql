@@ -5,4 +5,5 @@ FROM (SELECT code_system, a.code AS code_a, b.code AS code_b, a.term AS term_a,
              round(list_distance(a.vector, b.vector) ** 2, 9) AS squared
       FROM index_terminology a JOIN index_terminology b USING (code_system) WHERE a.code < b.code)
 WHERE squared <= 0.25
-QUALIFY row_number() OVER (PARTITION BY code_system, code_a, code_b ORDER BY squared, term_a, term_b) = 1
+QUALIFY row_number() OVER (PARTITION BY code_system, code_a, code_b
+                           ORDER BY squared, term_a, term_b) = 1

@@ -6,7 +6,8 @@ WITH hashed AS (
         lambda i: ('0x' || md5(substr('#' || text || '#', i, 3))[:8])::BIGINT % 64) AS buckets
     FROM (SELECT term AS text FROM clean_terms UNION SELECT text FROM wordings)
 ), counted AS (
-    SELECT text, list(len(list_filter(buckets, lambda b: b = bucket))::DOUBLE ORDER BY bucket) AS counts
+    SELECT text, list(len(list_filter(buckets, lambda b: b = bucket))::DOUBLE
+                      ORDER BY bucket) AS counts
     FROM hashed, range(64) AS all_buckets(bucket) GROUP BY text
 )
 SELECT text, list_transform(counts, lambda n: n / norm) AS vector

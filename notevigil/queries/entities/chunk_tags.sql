@@ -4,11 +4,13 @@ WITH tags AS (
     SELECT *, unnest(['ade_tag', 'drug_tag']) AS layer, unnest([ade_tag, drug_tag]) AS tag
     FROM labelled_tokens
 ), marked AS (
-    SELECT *, coalesce(tag LIKE 'I-%' AND lag(tag) OVER (PARTITION BY sentence_id, layer ORDER BY tok_id)
+    SELECT *, coalesce(tag LIKE 'I-%'
+                       AND lag(tag) OVER (PARTITION BY sentence_id, layer ORDER BY tok_id)
                            IN (tag, 'B' || tag[2:]), false) AS continues
     FROM tags
 ), numbered AS (
-    SELECT *, sum((NOT continues)::INT) OVER (PARTITION BY sentence_id, layer ORDER BY tok_id) AS run
+    SELECT *,
+           sum((NOT continues)::INT) OVER (PARTITION BY sentence_id, layer ORDER BY tok_id) AS run
     FROM marked
 )
 SELECT sentence_id, layer, min(tok_id) AS tok_begin, max(tok_id) AS tok_end,

@@ -18,7 +18,8 @@ WITH names AS (
     WHERE levenshtein(word, term) <= 2 + strlen(word || term) - length(word || term)
 )
 SELECT word, term,
-       levenshtein(translate(word, alphabet, bytes), translate(term, alphabet, bytes))::INT AS edits,
+       levenshtein(translate(word, alphabet, bytes),
+                   translate(term, alphabet, bytes))::INT AS edits,
        n, n_notes
 FROM compared WHERE edits <= 2
 QUALIFY row_number() OVER (PARTITION BY word ORDER BY edits, term) = 1

@@ -15,7 +15,8 @@ WITH terms AS (
     SELECT model, doc_id, sent_id, term, source_label, (tok_id - place + 1)::INT AS tok_begin,
            max(tok_id) AS tok_end, min("begin") AS start, max("end") AS stop
     FROM tokens
-    JOIN (SELECT *, unnest(term) AS word, generate_subscripts(term, 1) AS place FROM terms) USING (word)
+    JOIN (SELECT *, unnest(term) AS word, generate_subscripts(term, 1) AS place
+          FROM terms) USING (word)
     GROUP BY ALL HAVING count(*) = len(term)
 )
 SELECT model, doc_id, sent_id, unnest(list_reduce(contenders, lambda kept, next: if(

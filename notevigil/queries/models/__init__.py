@@ -133,8 +133,8 @@ def evaluate_syntax_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_relation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relation classifier against the labelled pairs, at thresholds from -4 to 4."""
     data = DataFolder(spark, data_dir)
-    analyser, weights = Analyser(data), data["relation_weights"]
-    scored = relations.classify_labelled(data["labelled_pairs"], _sentences(data), analyser, weights)
+    analyser, pairs, weights = Analyser(data), data["labelled_pairs"], data["relation_weights"]
+    scored = relations.classify_labelled(pairs, _sentences(data), analyser, weights)
     return evaluation.threshold_sweep(scored, range(-4, 5), analyser.max_distance)
 
 

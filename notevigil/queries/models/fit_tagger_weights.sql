@@ -1,7 +1,8 @@
 -- Naive Bayes weights of the three taggers.
 -- uses: labelled_tokens, token_features
 WITH examples AS (
-    SELECT unnest(['pos', 'ade', 'drug']) AS model, unnest([pos, ade_tag, drug_tag]) AS tag, features
+    SELECT unnest(['pos', 'ade', 'drug']) AS model,
+           unnest([pos, ade_tag, drug_tag]) AS tag, features
     FROM labelled_tokens t
     JOIN token_features f ON f.doc_id = sentence_id AND f.sent_id = -1 AND f.tok_id = t.tok_id
     WHERE fold = 'train'

@@ -17,5 +17,6 @@ SELECT sentence_id, n_tokens,
             ELSE 'ok' END AS status,
        if(status = 'ok', deepest, NULL) AS depth
 FROM heads
-LEFT JOIN (SELECT sentence_id, count(*) AS reached, max(depth) AS deepest FROM descents GROUP BY ALL)
+LEFT JOIN (SELECT sentence_id, count(*) AS reached, max(depth) AS deepest
+           FROM descents GROUP BY ALL)
     USING (sentence_id)

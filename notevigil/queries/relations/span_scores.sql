@@ -1,7 +1,8 @@
 -- The classifier's score for the pairs of span_distances that are at most ten edges apart.
 -- uses: span_distances, token_tags
 WITH pairs AS (
-    SELECT row_number() OVER (ORDER BY doc_id, sent_id, from1, to1, from2, to2, drug_first) AS pair, *
+    SELECT *,
+           row_number() OVER (ORDER BY doc_id, sent_id, from1, to1, from2, to2, drug_first) AS pair
     FROM span_distances WHERE distance <= 10
 ), around AS (
     SELECT * FROM (SELECT *, unnest(range(from1 - 3, to2 + 1)) AS tok_id FROM pairs)

@@ -18,17 +18,17 @@ WITH spans AS (
     FROM classify_relations GROUP BY ALL
 )
 SELECT doc_id,
-    coalesce((SELECT listed FROM spans WHERE doc_id = n.doc_id AND layer = 'document'), []) AS document,
-    coalesce((SELECT listed FROM spans WHERE doc_id = n.doc_id AND layer = 'sentence'), []) AS sentence,
-    coalesce((SELECT listed FROM spans WHERE doc_id = n.doc_id AND layer = 'token'), []) AS token,
-    coalesce((SELECT listed FROM chunks WHERE doc_id = n.doc_id AND layer = 'ade_ner_chunk'), [])
-        AS ade_ner_chunk,
-    coalesce((SELECT listed FROM chunks WHERE doc_id = n.doc_id AND layer = 'clinical_ner_chunk'), [])
-        AS clinical_ner_chunk,
-    coalesce((SELECT listed FROM chunks WHERE doc_id = n.doc_id AND layer = 'final_ner_chunk'), [])
-        AS final_ner_chunk,
-    coalesce((SELECT listed FROM pairs WHERE doc_id = n.doc_id), []) AS relations,
-    coalesce((SELECT listed FROM spans WHERE doc_id = n.doc_id AND layer = 'ADE'), []) AS icd10cm_code,
-    coalesce((SELECT listed FROM spans WHERE doc_id = n.doc_id AND layer = 'Drug_BrandName'), [])
-        AS rxnorm_code
-FROM current_notes n
+       coalesce(any_value(span) FILTER (layer = 'document'), []) AS document,
+       coalesce(any_value(span) FILTER (layer = 'sentence'), []) AS sentence,
+       coalesce(any_value(span) FILTER (layer = 'token'), []) AS token,
+       coalesce(any_value(chunk) FILTER (layer = 'ade_ner_chunk'), []) AS ade_ner_chunk,
+       coalesce(any_value(chunk) FILTER (layer = 'clinical_ner_chunk'), []) AS clinical_ner_chunk,
+       coalesce(any_value(chunk) FILTER (layer = 'final_ner_chunk'), []) AS final_ner_chunk,
+       coalesce(any_value(pair), []) AS relations,
+       coalesce(any_value(span) FILTER (layer = 'ADE'), []) AS icd10cm_code,
+       coalesce(any_value(span) FILTER (layer = 'Drug_BrandName'), []) AS rxnorm_code
+FROM (SELECT doc_id FROM current_notes
+      UNION ALL BY NAME SELECT doc_id, layer, listed AS span FROM spans
+      UNION ALL BY NAME SELECT doc_id, layer, listed AS chunk FROM chunks
+      UNION ALL BY NAME SELECT doc_id, listed AS pair FROM pairs)
+GROUP BY doc_id

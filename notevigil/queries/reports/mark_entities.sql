@@ -5,7 +5,8 @@ WITH marks AS (
     FROM merge_chunks
 )
 SELECT doc_id,
-       coalesce(string_agg(text[previous_end + 2:"begin"] || '[' || chunk || '](' || entity || ')', ''
+       coalesce(string_agg(text[previous_end + 2:"begin"]
+                           || '[' || chunk || '](' || entity || ')', ''
                            ORDER BY "begin"), '') || text[coalesce(max("end"), -1) + 2:] AS marked,
        count(chunk) AS n_marks
 FROM current_notes LEFT JOIN marks USING (doc_id)

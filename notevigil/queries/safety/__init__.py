@@ -23,7 +23,7 @@ def drug_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_partners(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The events most often related to each drug, and the drugs most often related to each event."""
+    """Each drug's most often related events, and each event's most often related drugs."""
     return safety.top_partners(_related_pairs(spark, data_dir), k)
 
 

@@ -13,5 +13,6 @@ SELECT c.*, n_drug_notes, c.n_notes / n_drug_notes AS rate,
        coalesce(max(e.n_notes) FILTER (e.quarter + INTERVAL 3 MONTH = c.quarter), 0) AS previous_n,
        sum(e.n_notes)::BIGINT AS total_n
 FROM counts c JOIN drugs USING (drug_code, quarter)
-JOIN counts e ON e.drug_code = c.drug_code AND e.event_code = c.event_code AND e.quarter <= c.quarter
+JOIN counts e
+    ON e.drug_code = c.drug_code AND e.event_code = c.event_code AND e.quarter <= c.quarter
 GROUP BY ALL

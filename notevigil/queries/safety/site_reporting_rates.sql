@@ -2,7 +2,8 @@
 -- uses: current_notes, classify_relations
 WITH flags AS (
     SELECT site, note_type,
-           (doc_id IN (SELECT doc_id FROM classify_relations WHERE relation = 'is_related'))::INT AS flag
+           (doc_id IN (SELECT doc_id FROM classify_relations WHERE relation = 'is_related'))::INT
+               AS flag
     FROM current_notes
 )
 SELECT site, count(*) AS n_notes, sum(flag)::BIGINT AS n_flagged, avg(flag) AS rate,

@@ -1,14 +1,16 @@
 -- The best tag of each tagger for every token of token_features.
 -- uses: token_features
 WITH contexts AS (
-    SELECT row_number() OVER () AS context, * FROM (SELECT DISTINCT word, features FROM token_features)
+    SELECT row_number() OVER () AS context, *
+    FROM (SELECT DISTINCT word, features FROM token_features)
 ), by_vector AS (
     SELECT token AS word, model, tag, sum(vector[substr(feature, 5)::INT + 1] * weight) AS weight
     FROM word_vectors, (SELECT * FROM tagger_weights WHERE feature LIKE 'vec=%')
     GROUP BY ALL
 ), terms AS (
     SELECT context, model, tag, weight
-    FROM (SELECT context, unnest(features) AS feature FROM contexts) JOIN tagger_weights USING (feature)
+    FROM (SELECT context, unnest(features) AS feature FROM contexts)
+    JOIN tagger_weights USING (feature)
     UNION ALL
     SELECT context, model, tag, weight FROM contexts JOIN by_vector USING (word)
     UNION ALL

@@ -33,8 +33,25 @@ def stored_bytes(rows: DataFrame) -> float | None:
     return sum(system.getFileStatus(path).getLen() for system, path in opened)
 
 
+def _claim(spark: SparkSession, location: str) -> None:
+    """Mark a folder as one of the library's tables, unless it holds someone else's files.
+
+    The mark lies beside the folder, so that it also outlives a write that fails half-way.
+    """
+    system, folder = _open(spark, location)
+    mark = _open(spark, f"{folder.getParent().toString() or '.'}/.{folder.getName()}.notevigil")[1]
+    if not system.exists(mark):
+        if system.exists(folder) and len(system.listStatus(folder)):
+            raise FileExistsError(f"{location} was not written by notevigil and is left as it is")
+        system.create(mark).close()
+
+
 def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write `rows` as the whole Parquet table at `path`, and return that table as saved."""
+    """Write `rows` as the whole Parquet table at `path`, and return that table as saved.
+
+    Only an earlier table from this function is ever replaced.
+    """
+    _claim(rows.sparkSession, path)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

@@ -116,7 +116,7 @@ def path_patterns(labelled_pairs: DataFrame, trees: DataFrame) -> DataFrame:
         usable_pairs(labelled_pairs, sentences, "size(heads)")
         .selectExpr("related", "words", f"{drug} AS from_drug", f"{event} AS from_event")
         .selectExpr("related", "words", f"{path_between(*ends, meeting_point(*ends))} AS path")
-        .selectExpr("related", f"array_join({passed}, ' ') AS pattern", "size(path) - 1 AS distance")
+        .selectExpr("*", f"array_join({passed}, ' ') AS pattern", "size(path) - 1 AS distance")
     )
     return summarise(
         paths,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -113,13 +114,14 @@ def _pairs(rng: random.Random) -> list[tuple]:
     for pair_id in range(FIRST_ID, FIRST_ID + 300):
         starts = [rng.choice([*range(-1, 13), 60, 85]) for _ in range(2)]
         ranges = [end for start in starts for end in (start, start + rng.choice([-1, 0, 0, 0, 2]))]
-        rows.append((pair_id, FIRST_ID + rng.randrange(34), *ranges, rng.choice([0, 1, 1, 2, None])))
+        sentence_id = FIRST_ID + rng.randrange(34)
+        rows.append((pair_id, sentence_id, *ranges, rng.choice([0, 1, 1, 2, None])))
     return rows + rows[::3]
 
 
 def _embeddings() -> list[tuple]:
     plain = [0.125] * 64
-    broken = [None, [], plain[1:], *([odd, *plain[1:]] for odd in (None, float("nan"), float("-inf")))]
+    broken = [None, [], plain[1:], *([odd, *plain[1:]] for odd in (None, math.nan, -math.inf))]
     vectors = [*broken, *[plain] * 6, [0.0] * 64, [-0.0] * 64, [1000.0] * 64, [1000.5] * 64]
     labels = [3, None, 1]
     return [(FIRST_ID + i, vector, labels[i % 3]) for i, vector in enumerate(vectors)]

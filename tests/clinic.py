@@ -8,7 +8,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TEXT, INT, LONG, DOUBLE, TIME = pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.timestamp("us")
+TEXT, INT, LONG, DOUBLE = pa.string(), pa.int32(), pa.int64(), pa.float64()
+TIME = pa.timestamp("us")
 
 COLUMNS = {
     "notes": {

@@ -57,6 +57,5 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if actual[name].equals(expected[name]):
             continue
         for row, values in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert values[0] == values[1] or _close(*values), (
-                f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
-            )
+            if values[0] != values[1] and not _close(*values):
+                assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist(), name

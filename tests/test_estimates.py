@@ -37,7 +37,8 @@ def test_another_encoder_finds_its_own_nearest_term(spark, awkward_dir, awkward_
     assert len(coded) == len(awkward_db.result("merge_chunks"))
     terms = awkward_db.select("FROM clean_terms WHERE code_system = 'rxnorm'", "clean_terms")
     vectors = encode_subwords(terms["term"].to_pylist())
-    for text, distance in {(row.chunk.lower(), row.distance) for row in coded if row.entity != "ADE"}:
+    drugs = {(row.chunk.lower(), row.distance) for row in coded if row.entity != "ADE"}
+    for text, distance in drugs:
         nearest = np.linalg.norm(vectors - encode_subwords([text]), axis=1).min()
         assert distance == pytest.approx(nearest, abs=1e-4)
 

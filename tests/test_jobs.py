@@ -49,6 +49,13 @@ def test_the_report_is_saved_by_entity_and_replaced_by_a_rerun(spark, clinic_dir
     assert (tmp_path / "mine.txt").exists()
 
 
+def test_a_folder_of_someone_elses_files_is_never_replaced(clinic_data, tmp_path):
+    theirs = clinic.write_table("notes", [note(1, "keep me")], tmp_path / "notes" / "raw.parquet")
+    with pytest.raises(FileExistsError):
+        ingest.ingest_notes(clinic_data["notes"], str(tmp_path))
+    assert [str(path) for path in (tmp_path / "notes").iterdir()] == [theirs]
+
+
 def test_the_compatibility_layout_shifts_codes_and_lists_unrelated_partners(clinic_data, tmp_path):
     report = run_report(clinic_data["notes"], clinic_data, str(tmp_path), layout="compat")
     assert sorted(report.select("doc_id", "row_no", "chunks", "code", "relations").collect()) == [
@@ -128,7 +135,7 @@ def test_a_delivery_may_name_its_id_and_text_columns(spark, clinic_data, tmp_pat
 
 
 def test_a_delivery_with_missing_or_mistyped_columns_is_refused(spark, clinic_data, tmp_path):
-    delivery = clinic_data["notes"].selectExpr("* EXCEPT (site, doc_id)", "string(doc_id) AS doc_id")
+    delivery = clinic_data["notes"].selectExpr("* EXCEPT (site, doc_id)", "'7' AS doc_id")
     delivery.write.parquet(f"{tmp_path}/raw")
     with pytest.raises(SchemaError, match="doc_id should be bigint but is string; site .* missing"):
         ingest.read_notes(spark, f"{tmp_path}/raw")
@@ -189,8 +196,8 @@ def test_a_release_recodes_saved_mentions_once(spark, clinic_data, tmp_path):
     saved.create(early.coded_mentions(current_notes(clinic_data["notes"], "text")))
     for _ in range(2):
         saved.apply_release(terminology.where("code = 'E3'"))
-        second_note = saved.read().where("doc_id = 2").select("chunk", "old_code", "code", "changed")
-        assert sorted(second_note.collect()) == [
+        recoded = saved.read().where("doc_id = 2").select("chunk", "old_code", "code", "changed")
+        assert sorted(recoded.collect()) == [
             ("Melbin", None, None, False),
             ("zorvex flush", "E1", "E3", True),
         ]
@@ -211,8 +218,9 @@ def test_stored_models_come_back_exactly_and_are_replaced_one_by_one(spark, clin
     store = ModelStore(spark, str(tmp_path))
     store.publish(clinic_data)
     for kind in MODEL_SCHEMAS:
-        assert store[kind].dtypes == clinic_data[kind].dtypes
-        assert sorted(store[kind].collect(), key=str) == sorted(clinic_data[kind].collect(), key=str)
+        loaded, given = store[kind], clinic_data[kind]
+        assert loaded.dtypes == given.dtypes
+        assert sorted(loaded.collect(), key=str) == sorted(given.collect(), key=str)
 
     rows = [("brands", None, "X"), ("brands", None, "X"), ("a/b c=%", "x", "X"), ("", "x", "X")]
     store.save("lexicon", spark.createDataFrame(rows, MODEL_SCHEMAS["lexicon"]))

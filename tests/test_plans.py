@@ -7,8 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from notevigil import Analyser
+from notevigil import Analyser, DataFolder
 from notevigil.operators.notes import current_notes
+from notevigil.plans.analyser import TAGGERS
 from notevigil.queries import entities, reports, safety
 from notevigil.sources.scratch import scratch_root
 
@@ -37,6 +38,19 @@ def test_the_report_reads_the_notes_once_and_runs_each_udf_once(clinic_data, pla
     assert plan.count("ArrowEvalPython") == 2
 
 
+@pytest.mark.parametrize("tagger", TAGGERS)
+def test_token_rows_share_their_sentence_inside_generated_code(spark, clinic_dir, plan_of, tagger):
+    # Outside generated code, which "*" marks, each row would get its own copy of the sentence.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    data = DataFolder(session, clinic_dir)
+    plan = plan_of(Analyser(data, tagger=tagger).report(current_notes(data["notes"], "text")))
+    operators = re.split(r"\n[ :]*[+:]- ", plan)
+    spreads = [i for i, text in enumerate(operators) if re.search("explode.*pieces#", text)]
+    assert len(spreads) >= 3
+    assert all(operators[i][0] == operators[i - 1][0] == "*" for i in spreads)
+
+
 def test_coded_pairs_need_no_cross_join_and_no_row_udf(spark, small_dir, plan_of):
     plan = plan_of(safety.drug_event_counts(spark, small_dir))
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython|SinglePartition", plan)

@@ -44,17 +44,15 @@ def test_models_too_large_to_broadcast_give_the_same_rows(
 
 
 def test_highlighted_notes_give_back_their_text_and_report(spark, awkward_dir, awkward_db):
-    pages = dict(QUERIES["highlight_notes"](spark, awkward_dir).collect())
+    pages = QUERIES["highlight_notes"](spark, awkward_dir).collect()
     notes = awkward_db.result("current_notes").to_pylist()
-    plain = {
-        doc_id: page and html.unescape(re.sub("<[^>]*>", "", page)) for doc_id, page in pages.items()
-    }
+    plain = {key: page and html.unescape(re.sub("<[^>]*>", "", page)) for key, page in pages}
     assert plain == {note["doc_id"]: note["text"] for note in notes}
 
     mark = re.compile('<mark class="(.*?)" data-code="(.*?)" title="(.*?)">(.*?)</mark>', re.DOTALL)
     shown = [
         (doc_id, *map(html.unescape, fields))
-        for doc_id, page in pages.items()
+        for doc_id, page in pages
         for fields in mark.findall(page or "")
     ]
     assert sorted(shown) == sorted(

@@ -49,7 +49,7 @@ def points():
 @pytest.fixture(scope="module", params=["broadcast", "cells"])
 def index(request, spark, points):
     entries = spark.createDataFrame(points[0], ENTRY_SCHEMA)
-    return build_index(entries) if request.param == "broadcast" else CellIndex(entries, tile_rows=32)
+    return CellIndex(entries, tile_rows=32) if request.param == "cells" else build_index(entries)
 
 
 @pytest.mark.parametrize(
@@ -102,7 +102,7 @@ def test_similar_profiles_across_tiles_equal_brute_force(spark):
 def test_components_of_long_chains_stars_and_loops(spark):
     rng = random.Random(5)
     chain, star = rng.sample(range(100), 100), range(100, 160)
-    edges = [*zip(chain, chain[1:]), *((130, leaf) for leaf in star), (200, 200), (chain[0], chain[1])]
+    edges = [*zip(chain, chain[1:]), *((130, leaf) for leaf in star), (200, 200), tuple(chain[:2])]
     rng.shuffle(edges)
     found = connected_components(spark.createDataFrame(edges, "a int, b int"), edges_at_once=8)
     assert dict(found.collect()) == {node: node // 100 * 100 for node in range(160) if node % 100}

@@ -15,7 +15,9 @@ from notevigil.functions.spans import tag_runs, without_overlaps
 from notevigil.functions.sql import literal
 from notevigil.operators.notes import current_notes, select_notes
 from notevigil.operators.parsing import HeadParser
-from notevigil.operators.segmentation import split_sentences, tokenize
+from notevigil.operators.segmentation import sentence_frame, split_sentences, tokenize
+from notevigil.operators.tagging import LinearTagger, token_contexts
+from notevigil.sources.schemas import MODEL_SCHEMAS
 
 
 def notes_of(spark, *texts):
@@ -75,8 +77,9 @@ def test_running_totals_across_block_boundaries(spark, length):
 
 def test_an_inside_tag_without_a_beginning_starts_a_chunk(spark):
     tags = ["O", "I-ADE", "I-ADE", "B-ADE", None, "I-ADE", "I-DRUG"]
-    rows = spark.createDataFrame([(list(enumerate(tags)),)], "t array<struct<tok_id:int,tag:string>>")
-    runs = rows.selectExpr(tag_runs("t", "tag")).first()[0]
+    schema = "tagged array<struct<tok_id: int, tag: string>>"
+    rows = spark.createDataFrame([(list(enumerate(tags)),)], schema)
+    runs = rows.selectExpr(tag_runs("tagged", "tag")).first()[0]
     assert [[token.tok_id for token in run] for run in runs] == [[1, 2], [3], [5], [6]]
 
 
@@ -102,6 +105,28 @@ def test_overlaps_are_settled_like_a_plain_greedy_pass(spark, within):
         assert kept == greedy(spans)
 
 
+@pytest.mark.parametrize("n_tags", [3, 60])
+def test_tags_match_a_token_by_token_sum(spark, n_tags):
+    rng = random.Random(n_tags)
+    words, tags = rng.choices(["a", "bb", "cccc", "dcccc"], k=200), [f"T{n}" for n in range(n_tags)]
+    edged = ["<s>", *words, "</s>"]
+    features = [
+        ["bias", "shape=lower", f"word={word}", f"suffix={word[-3:]}", f"prev={a}", f"next={z}"]
+        for a, word, z in zip(edged, words, edged[2:])
+    ]
+    named = sorted({feature for own in features for feature in own})
+    weights = {(feature, tag): rng.randrange(-2, 3) / 10 for feature in named for tag in tags}
+    table = spark.createDataFrame(
+        [("m", *key, weight) for key, weight in weights.items()], MODEL_SCHEMAS["tagger_weights"]
+    )
+    tokens = token_contexts(sentence_frame(notes_of(spark, " ".join(words))))
+    tagged = LinearTagger(table, {"m": "tag"}).tag(tokens).orderBy("tok_id").collect()
+    assert [row.tag for row in tagged] == [
+        min(tags, key=lambda tag: (-round(sum(weights[feature, tag] for feature in own), 9), tag))
+        for own in features
+    ]
+
+
 def test_heads_match_a_token_by_token_search(spark):
     rng = random.Random(2)
     ranks = {"A": 5, "B": 5, "C": -1}
@@ -129,12 +154,13 @@ def test_heads_match_a_token_by_token_search(spark):
         ),
     )
     sentences = [(rng.choices([*"AAABBBCDE", None], k=n % 45),) for n in range(200)]
-    parsed = spark.createDataFrame(sentences, "pos array<string>").select("pos", parser.heads("pos"))
-    for tags, heads in parsed.collect():
+    tagged = spark.createDataFrame(sentences, "pos array<string>")
+    for tags, heads in tagged.select("pos", parser.heads("pos")).collect():
         assert heads == heads_of(tags)
 
 
 def test_a_pair_ten_edges_apart_is_kept_and_one_eleven_apart_is_not(spark, clinic_data):
     # Nouns without arc weights each attach to their left neighbour, so the tree is a chain.
     notes = notes_of(spark, "zorvex " + "x " * 9 + "rash", "zorvex " + "x " * 10 + "rash")
-    assert Analyser(clinic_data).relations(notes).select("doc_id", "distance").collect() == [(0, 10)]
+    pairs = Analyser(clinic_data).relations(notes)
+    assert pairs.select("doc_id", "distance").collect() == [(0, 10)]
