@@ -8,6 +8,13 @@ from notevigil.functions.sql import let
 _BLOCK = 128
 
 
+def ordered_by(structs: str, *fields: str) -> str:
+    """An array sorted by integer fields. For structs this is much faster than `sort_array`."""
+    gaps = [f"a.{field} - b.{field}" for field in fields]
+    first_gap = ", ".join([*(f"nullif({gap}, 0)" for gap in gaps[:-1]), gaps[-1]])
+    return f"array_sort({structs}, (a, b) -> coalesce({first_gap}))"
+
+
 def total(values: str) -> str:
     """The sum of an array of numbers as a double, 0 if the array is empty."""
     return f"aggregate({values}, 0D, (so_far, addend) -> so_far + addend)"

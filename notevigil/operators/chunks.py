@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notevigil.functions.arrays import ordered_by
 from notevigil.functions.spans import is_chunk_tag, tag_runs, without_overlaps
 from notevigil.functions.sql import literal
 from notevigil.functions.text import bare_tokens, strip, unpad
@@ -57,7 +58,10 @@ def keep_labels(sentences: DataFrame) -> DataFrame:
 def chunks_from_tags(
     tokens: DataFrame, sentences: DataFrame, tags: Mapping[str, str], profiles: LabelProfiles
 ) -> DataFrame:
-    """Add `chunks` to `sentences` from their tagged tokens; `tags` names each model's column."""
+    """Add `chunks` to `sentences` from their tagged tokens; `tags` names each model's column.
+
+    Sentences without a chunk are left out.
+    """
     layers = []
     for model, column in tags.items():
         label = f"substring(run[0].tags.{column}, 3)"
@@ -74,9 +78,9 @@ def chunks_from_tags(
     rows = compute_once(tokens, "tags", f"struct({', '.join(tags.values())})")
     rows = rows.where(f"{FIRST_ROW} OR {inside}")
     fields = ["tok_id", "end", "piece", "token", "tags"]
-    return gather_tokens(rows, sentences, "tagged", fields, where=inside).selectExpr(
-        "* EXCEPT (tagged)", f"sort_array(concat({', '.join(layers)})) AS chunks"
-    )
+    chunks = ordered_by(f"concat({', '.join(layers)})", "tok_begin")
+    gathered = gather_tokens(rows, sentences, "tagged", fields, where=inside)
+    return gathered.where("size(tagged) > 0").selectExpr("* EXCEPT (tagged)", f"{chunks} AS chunks")
 
 
 def merge_chunks(sentences: DataFrame) -> DataFrame:

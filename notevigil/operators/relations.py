@@ -212,6 +212,15 @@ def name_relations(scored: DataFrame, yes: str = RELATED, no: str = NOT_RELATED)
     return scored.withColumn("relation", F.expr(f"if(score > 0, {literal(yes)}, {literal(no)})"))
 
 
+def without_descriptions(pairs: DataFrame) -> DataFrame:
+    """Reduce `drug` and `event` to their `SPAN_FIELDS`, so that scored pairs are cheap to keep."""
+    spans = {
+        side: F.expr(f"struct({', '.join(f'{side}.{name}' for name in SPAN_FIELDS)})")
+        for side in ("drug", "event")
+    }
+    return pairs.withColumns(spans)
+
+
 def in_text_order(pairs: DataFrame) -> DataFrame:
     """Replace `drug` and `event` by `begin1` to `entity1` for the earlier mention, and so on."""
     sides = [

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from notevigil.functions.arrays import ordered_by
 from notevigil.functions.sql import quoted
 from notevigil.functions.text import (
     FEW_PIECES,
@@ -123,7 +124,7 @@ def gather_tokens(
     group is one sentence, and no shuffle is needed while the rows are still partitioned by note.
     """
     entry = f"if(tok_id IS NOT NULL AND {where}, struct({', '.join(fields)}), NULL)"
-    listed = f"array_sort(collect_list({entry}), (a, b) -> a.{fields[0]} - b.{fields[0]})"
+    listed = ordered_by(f"collect_list({entry})", fields[0])
     # Unlike any_value, collect_list does not copy what it holds for every further row.
     carried = [f"get(collect_list({name}), 0) AS {name}" for name in layer_columns(sentences)]
     return summarise(tokens, scalar_columns(sentences), *carried, f"{listed} AS {layer}")

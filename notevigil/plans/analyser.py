@@ -34,6 +34,7 @@ from notevigil.operators.relations import (
     read_context,
     score_pairs,
     within_syntactic_distance,
+    without_descriptions,
 )
 from notevigil.operators.reports import entity_report, link_partners
 from notevigil.operators.segmentation import sentence_frame
@@ -191,7 +192,7 @@ class Analyser:
 
     def coded_pairs(self, notes: DataFrame, related_only: bool = True) -> DataFrame:
         """The classified pairs that have both a `drug_code` and an `event_code`."""
-        pairs = self.prepare(notes.sparkSession).relations(notes)
+        pairs = without_descriptions(self.prepare(notes.sparkSession).relations(notes))
         coded = self.coder.attach_pair_codes(pairs.where("score > 0") if related_only else pairs)
         checked = compute_once(coded, "is_coded", "drug_code || event_code IS NOT NULL")
         return checked.where("is_coded").drop("is_coded")

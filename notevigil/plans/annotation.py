@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
+from notevigil.functions.arrays import ordered_by
 from notevigil.functions.sql import literal
 from notevigil.labels import CODE_SYSTEMS, EVENT_MODEL
 from notevigil.operators.chunks import chunk_rows
@@ -44,8 +45,8 @@ def flatten_mentions(annotated: DataFrame, layers: Sequence[str] = CHUNK_LAYERS)
     )
 
 
-def _listed(name: str, fields: str, where: str = "true") -> str:
-    return f"sort_array(collect_list(if({where}, struct({fields}), NULL))) AS {name}"
+def _listed(name: str, fields: str, where: str = "true", by: Sequence[str] = ("begin",)) -> str:
+    return ordered_by(f"collect_list(if({where}, struct({fields}), NULL))", *by) + f" AS {name}"
 
 
 def _text_layers(notes: DataFrame, layers: Sequence[str]) -> Iterator[DataFrame]:
@@ -81,7 +82,8 @@ def _entity_layers(analyser: Analyser, notes: DataFrame, layers: set[str]) -> It
         ]
         yield summarise(coded, ["doc_id"], *lists)
     if with_relations:
-        listed = _listed("relations", "begin1, begin2, chunk1, chunk2, relation AS result")
+        fields = "begin1, begin2, chunk1, chunk2, relation AS result"
+        listed = _listed("relations", fields, by=("begin1", "begin2"))
         yield summarise(in_text_order(analyser.classify(sentences)), ["doc_id"], listed)
 
 
@@ -91,5 +93,5 @@ def _chunk_layers(sentences: DataFrame) -> DataFrame:
     lists = []
     for name, source in zip(CHUNK_LAYERS, (*sources, "mentions")):
         shown = f"transform({source}, c -> struct(c.begin, c.end, c.chunk AS result, c.entity))"
-        lists.append(f"sort_array(flatten(collect_list({shown}))) AS {name}")
+        lists.append(ordered_by(f"flatten(collect_list({shown}))", "begin") + f" AS {name}")
     return summarise(sentences, ["doc_id"], *lists)

@@ -18,9 +18,14 @@ def _open(spark: SparkSession, location: str):
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def unglobbed(path: str) -> str:
+    """A path escaped so that Spark's readers, which take patterns, match it literally."""
+    return re.sub(r"[*?\[\]{}]", r"\\\g<0>", path)
+
+
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, in sorted order."""
-    system, path = _open(spark, re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder) + "/" + pattern)
+    system, path = _open(spark, f"{unglobbed(folder)}/{pattern}")
     return sorted(match.getPath().toString() for match in system.globStatus(path) or [])
 
 
@@ -59,4 +64,4 @@ def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(unglobbed(path)).select(*rows.columns)

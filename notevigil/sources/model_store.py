@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notevigil.session import concurrently, prepare_session
-from notevigil.sources.files import find_paths
+from notevigil.sources.files import find_paths, unglobbed
 from notevigil.sources.schemas import MODEL_SCHEMAS, conform
 from notevigil.sources.tables import Tables, read_checked
 
@@ -93,7 +93,7 @@ class ModelStore:
         folders = self.addresses(kind) if kind in MODEL_SCHEMAS else {}
         if address not in folders:
             raise UnknownModelError(f"no model at {address}; the store has {list(folders)}")
-        return read_checked(self.spark, folders[address], kind)
+        return read_checked(self.spark, unglobbed(folders[address]), kind)
 
     def __getitem__(self, kind: str) -> DataFrame:
         if kind not in NAME_COLUMNS:

@@ -11,9 +11,6 @@ from notevigil.operators.joins import BROADCAST_LIMIT
 from tests import awkward, clinic
 from tests.sql import Database
 
-# The tests are many short jobs, for which the JVM's optimising compiler costs more than it saves.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,7 +19,7 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.buffer.pageSize", "2m")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -154,6 +154,18 @@ def test_a_saved_code_index_stands_in_for_the_terminology(spark, clinic_data, tm
     assert dict(coded.select("chunk", "code").collect()) == {row[1]: row[5] for row in REPORT}
 
 
+def test_only_complete_batches_count_and_a_repeated_one_replaces_itself(spark, tmp_path):
+    table = BatchTable(spark, f"{tmp_path}/odd name [1]", "id bigint")
+    assert table.latest().count() == 0
+    for number, size in [(2, 5), (10, 1), (10, 3)]:
+        assert table.write(spark.range(size), number).count() == size
+    with pytest.raises(Exception, match="half-way"):
+        table.write(spark.range(9).selectExpr("if(id < 8, id, raise_error('half-way')) AS id"), 11)
+    assert table.batches() == [2, 10]
+    views = (table.history(), table.latest(), table.latest(before=10))
+    assert [rows.count() for rows in views] == [8, 3, 5]
+
+
 def test_loads_can_be_repeated_and_resumed(spark, clinic_data, tmp_path, monkeypatch):
     analyser, report = Analyser(clinic_data).pin(spark), LiveReport(spark, str(tmp_path))
 
