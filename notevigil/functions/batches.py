@@ -30,6 +30,15 @@ def to_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), values)
 
 
+def list_totals(lists: ArrowColumn) -> np.ndarray:
+    """The running total within each list, end to end; no list affects another's rounding."""
+    totals = flat_values(lists)
+    position = np.arange(len(totals)) - np.repeat(list_starts(lists), list_sizes(lists))
+    for power in range(int(position.max(initial=0)).bit_length()):
+        totals = totals + np.where(position >> power, np.roll(totals, 1 << power), 0)
+    return totals
+
+
 def to_matrix(vectors: ArrowColumn) -> np.ndarray:
     """One or more lists of equal length as the rows of a matrix of doubles."""
     return flat_values(vectors).astype(np.float64).reshape(len(vectors), -1)

@@ -2,6 +2,6 @@
 
 Most steps work on a *sentence frame*, which has one row per sentence. Its scalar columns identify
 the sentence and carry any attributes of the note. Its array columns are the layers found so far:
-`pieces` (the tokens), `chunks`, `mentions`, `pos` and `heads`. A step that needs a model table
+`pieces` (the tokens), `chunks`, `mentions` and `context`. A step that needs a model table
 spreads a sentence into token rows, joins the table, and gathers the result into a new layer.
 """

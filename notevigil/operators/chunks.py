@@ -1,4 +1,4 @@
-"""Chunks, the labelled spans of a sentence: locating, relabelling, merging and listing them.
+"""Chunks, the labelled spans of a sentence: building, relabelling, merging and listing them.
 
 A chunk has the fields of `CHUNK_FIELDS`. `source_label` is the label its model gave it and
 `entity` the label it is reported under. A *mention* is a chunk that survives the merge.
@@ -56,11 +56,15 @@ def keep_labels(sentences: DataFrame) -> DataFrame:
 
 
 def chunks_from_tags(
-    tokens: DataFrame, sentences: DataFrame, tags: Mapping[str, str], profiles: LabelProfiles
+    tokens: DataFrame,
+    sentences: DataFrame,
+    tags: Mapping[str, str],
+    profiles: LabelProfiles,
+    keep_all: bool = False,
 ) -> DataFrame:
     """Add `chunks` to `sentences` from their tagged tokens; `tags` names each model's column.
 
-    Sentences without a chunk are left out.
+    Sentences without a chunk are left out unless `keep_all`.
     """
     layers = []
     for model, column in tags.items():
@@ -80,7 +84,8 @@ def chunks_from_tags(
     fields = ["tok_id", "end", "piece", "token", "tags"]
     chunks = ordered_by(f"concat({', '.join(layers)})", "tok_begin")
     gathered = gather_tokens(rows, sentences, "tagged", fields, where=inside)
-    return gathered.where("size(tagged) > 0").selectExpr("* EXCEPT (tagged)", f"{chunks} AS chunks")
+    kept = gathered if keep_all else gathered.where("size(tagged) > 0")
+    return kept.selectExpr("* EXCEPT (tagged)", f"{chunks} AS chunks")
 
 
 def merge_chunks(sentences: DataFrame) -> DataFrame:

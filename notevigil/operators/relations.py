@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from notevigil.functions.arrays import dot
-from notevigil.functions.batches import flat_values, list_sizes, list_starts, to_lists
+from notevigil.functions.batches import flat_values, list_sizes, list_starts, list_totals, to_lists
 from notevigil.functions.sql import literal
 from notevigil.functions.trees import meeting_point, steps_apart
 from notevigil.labels import DRUG_SIDE, EVENT_SIDE, NOT_RELATED, RELATED
-from notevigil.operators.frames import collect_bounded, compute_once, scalar_columns
+from notevigil.operators.frames import collect_bounded, compute_once, scalar_columns, summarise
 from notevigil.operators.joins import Lookup
 from notevigil.operators.parsing import HeadParser
 from notevigil.operators.segmentation import gather_tokens
@@ -32,6 +32,7 @@ WORDS_BEFORE = 3
 # A sentence with more mentions than this is cut into blocks that different tasks pair up.
 MENTIONS_PER_BLOCK = 32
 
+# The most weights that may belong to a tag or a vector component rather than to a word.
 MAX_DENSE_WEIGHTS = 50_000
 
 SPAN_FIELDS = ("begin", "end", "chunk", "entity")
@@ -44,6 +45,7 @@ def _on_side(mention: str, labels: Sequence[str]) -> str:
     return f"array_contains({literal(labels)}, lower({mention}.entity))"
 
 
+# Expressions on a sentence frame.
 DRUGS = f"filter(mentions, m -> {_on_side('m', DRUG_SIDE)})"
 EVENTS = f"filter(mentions, m -> {_on_side('m', EVENT_SIDE)})"
 HAS_PAIRS = f"""(size(mentions) > 1
@@ -70,8 +72,8 @@ class RelationWeights:
             f"{dot('vector', literal(vector_weights(self._dense, 'vec2')))} AS if_in_second",
         )
         words = by_word.unionByName(by_vector, allowMissingColumns=True)
-        sums = [F.expr(f"sum({role}) AS {role}") for role in ROLES]
-        self.words = Lookup(words.groupBy("word").agg(*sums), "word")
+        sums = [f"sum({role}) AS {role}" for role in ROLES]
+        self.words = Lookup(summarise(words, ["word"], *sums), "word")
         self.lookups = [self.words]
 
     def token_weights(self) -> list[str]:
@@ -117,10 +119,10 @@ def _score_shares(
     """
     base = np.repeat(list_starts(between), list_sizes(firsts))
     start, stop = base + flat_values(firsts), base + flat_values(lasts) + 1
+    between, before, in_first, in_second = map(list_totals, (between, before, in_first, in_second))
 
-    def summed(weights: pa.Array, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        totals = np.r_[0, np.cumsum(flat_values(weights), dtype=np.longdouble)]
-        return (totals[high] - totals[low]).astype(np.float64)
+    def summed(totals: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return np.where(high > base, totals[high - 1], 0) - np.where(low > base, totals[low - 1], 0)
 
     as_first = summed(in_first, start, stop) / (stop - start) - summed(between, base, stop)
     as_first += summed(before, np.maximum(start - WORDS_BEFORE, base), start)

@@ -147,10 +147,12 @@ class Analyser:
 
         Sentences without a match may be left out unless `keep_all`.
         """
+        if notes.columns == ["text"]:
+            raise ValueError("notes need a column that identifies them, such as doc_id")
         sentences = sentence_frame(notes)
         if self.tagger == "weighted":
             tagged = self.entity_finder.tag(token_contexts(sentences))
-            found = chunks_from_tags(tagged, sentences, WEIGHTED_TAGS, WEIGHTED_PROFILES)
+            found = chunks_from_tags(tagged, sentences, WEIGHTED_TAGS, WEIGHTED_PROFILES, keep_all)
         else:
             own_models = f"model IN ({literal(EVENT_MODEL)}, drug_model)"
             use_model = own_models if self.drug_model is None else "true"
@@ -194,7 +196,7 @@ class Analyser:
         """The classified pairs that have both a `drug_code` and an `event_code`."""
         pairs = without_descriptions(self.prepare(notes.sparkSession).relations(notes))
         coded = self.coder.attach_pair_codes(pairs.where("score > 0") if related_only else pairs)
-        checked = compute_once(coded, "is_coded", "drug_code || event_code IS NOT NULL")
+        checked = compute_once(coded, "is_coded", "isnotnull(drug_code) AND isnotnull(event_code)")
         return checked.where("is_coded").drop("is_coded")
 
     def partners(self, notes: DataFrame, of: str = "mentions") -> DataFrame:

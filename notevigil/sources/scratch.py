@@ -6,6 +6,7 @@ import re
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +22,13 @@ def scratch_root(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _choosing_root:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get(CHECKPOINT_DIR, None)
-            if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+        shared, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+        if shared and (in_use is None or urlparse(shared).path.strip("./") not in in_use):
+            context.setCheckpointDir(shared)
+        elif in_use is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="notevigil-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="notevigil-"))
         return context.getCheckpointDir()
 
 

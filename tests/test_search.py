@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 
@@ -9,10 +10,13 @@ import numpy as np
 import pytest
 
 from notevigil.analytics.profiles import similar_profiles
+from notevigil.analytics.term_lists import expand_lexicon
 from notevigil.functions.encoders import encode_subwords, encode_trigrams
 from notevigil.operators.graphs import connected_components, reachable
 from notevigil.operators.joins import Lookup, join_skewed
 from notevigil.operators.neighbours import BroadcastIndex, CellIndex, Wanted, build_index
+from notevigil.queries import entities
+from notevigil.sources.schemas import MODEL_SCHEMAS
 
 ENTRY_SCHEMA = "space string, code int, term int, vector array<double>"
 QUERY_SCHEMA = "space string, query int, vector array<double>"
@@ -99,6 +103,48 @@ def test_similar_profiles_across_tiles_equal_brute_force(spark):
     assert sorted(similar_profiles(pairs, 3, tile_profiles=16).collect()) == sorted(expected)
 
 
+def spread_by_brute_force(labels, vectors):
+    added = []
+    for round_no in itertools.count(1):
+        known = sorted(labels)
+        matrix = np.array([vectors[word] for word in known])
+        for word in vectors.keys() - labels.keys():
+            squared = ((matrix - vectors[word]) ** 2).sum(1).round(9)
+            if squared.min() <= 0.25:
+                via = known[squared.argmin()]
+                added.append((word, labels[via], round_no, via, math.sqrt(squared.min())))
+        labels = labels | {word: entity for word, entity, *_ in added}
+        if len(labels) == len(known):
+            return sorted(added)
+
+
+def test_labels_spread_step_by_step_and_ties_go_to_the_smaller_word(spark):
+    vectors = {f"w{n}": [n / 2, 0.0] for n in range(7)} | {"twin": [0.5, 0.0], "far": [0.0, 9.0]}
+    labels = {"w0": "left", "w6": "right"}
+    seeds = [*labels.items(), ("unknown", "left")]
+    found = expand_lexicon(
+        spark.createDataFrame(seeds, "word string, entity string"),
+        spark.createDataFrame(list(vectors.items()), MODEL_SCHEMAS["word_vectors"]),
+    ).collect()
+    assert ("w3", "left", 3, "w2", 0.5) in found
+    assert sorted(found) == spread_by_brute_force(labels, vectors)
+
+
+def test_suggested_terms_equal_brute_force(spark, awkward_dir, awkward_db):
+    def pairs(sql, *uses):
+        return dict(zip(*awkward_db.select(sql, *uses).to_pydict().values()))
+
+    labels = pairs(
+        """SELECT token, max(if(model = 'ade', 'ADE', 'Drug_BrandName'))
+        FROM word_vectors JOIN lexicon ON token = lower(trim(term))
+        WHERE (model, label) IN (('ade', 'ADE'), ('dosing_large', 'DRUG')) GROUP BY token"""
+    )
+    counts = pairs("SELECT lower(token), count(*) FROM tokenize GROUP BY ALL", "tokenize")
+    expected = spread_by_brute_force(labels, pairs("FROM word_vectors"))
+    found = entities.expand_lexicon(spark, awkward_dir).collect()
+    assert sorted(found) == [(*row, counts.get(row[0], 0)) for row in expected]
+
+
 def test_components_of_long_chains_stars_and_loops(spark):
     rng = random.Random(5)
     chain, star = rng.sample(range(100), 100), range(100, 160)
