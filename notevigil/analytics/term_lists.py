@@ -95,9 +95,10 @@ def model_agreement(chunks: DataFrame, models: list[str]) -> DataFrame:
         )
     )
     own = counts.where("model_a = model_b").select("model_a", "n_same")
-    couples = list(combinations(sorted(models), 2))
+    couples = f"{literal(combinations(sorted(models), 2))}::array<array<string>>"
     return (
-        chunks.sparkSession.createDataFrame(couples, "model_a string, model_b string")
+        chunks.sparkSession.sql(f"SELECT col[0], col[1] FROM explode({couples})")
+        .toDF("model_a", "model_b")
         .join(own.toDF("model_a", "n_a"), "model_a", "left")
         .join(own.toDF("model_b", "n_b"), "model_b", "left")
         .join(counts, ["model_a", "model_b"], "left")
