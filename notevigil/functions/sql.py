@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _NEEDS_ESCAPE = re.compile(r"[\\'$\x00-\x1f]")
 
 
@@ -21,6 +25,11 @@ def literal(value: str | int | float | Mapping | Iterable) -> str:
     return f"array({', '.join(literal(item) for item in value)})"
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested value as one constant, which stays cheap to plan however many elements it has."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

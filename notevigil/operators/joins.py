@@ -25,7 +25,6 @@ MIN_SALTS, MAX_SALTS = 8, 512
 
 # A key of a growing table is hot, and split, above this many rows.
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 10_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -100,23 +99,30 @@ def join_skewed(
     row_id: str,
     how: str = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join two growing tables where a few keys may hold much of `rows`.
 
     The rows of a hot key are split by `row_id` into parts of about `hot_key_rows`, and only that
-    key's rows of `table` are copied to each part. `rows` is read twice.
+    key's rows of `table` are copied to each part. `rows` is read twice, unless `sizes` already
+    gives each key's `n_rows`.
     """
     keys = list(keys)
-    hot_keys = F.broadcast(
-        rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.expr(f"ceil(count(*) / {hot_key_rows}) AS parts"))
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    counted = rows.withColumn("n_rows", F.lit(1)) if sizes is None else sizes
+    hot_keys = stage(
+        counted.groupBy(key_hash)
+        .agg(F.expr(f"ceil(sum(n_rows) / {hot_key_rows}) AS parts"))
         .where("parts > 1")
-        .orderBy(F.desc("parts"), "key_hash")
-        .limit(MAX_HOT_KEYS)
     )
+    n_hot = hot_keys.count()
+    if not n_hot:
+        return rows.join(table, keys, how)
+    if n_hot * ROW_OVERHEAD <= broadcast_limit(rows.sparkSession):
+        hot_keys = F.broadcast(hot_keys)
 
     def with_part(side: DataFrame, part: str) -> DataFrame:
-        marked = side.withColumn("key_hash", F.xxhash64(*keys)).join(hot_keys, "key_hash", "left")
+        marked = side.select("*", key_hash).join(hot_keys, "key_hash", "left")
         return marked.selectExpr("* EXCEPT (key_hash, parts)", f"{part} AS part")
 
     split = with_part(rows, f"pmod(xxhash64({row_id}), coalesce(parts, 1))")

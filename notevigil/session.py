@@ -15,9 +15,11 @@ from pyspark.sql import SparkSession
 
 # Text costs far more CPU per shuffled byte than Spark's defaults assume, so small shuffles
 # should still use every core. A skewed join is worth splitting even if a shuffle must follow.
+# Small Arrow batches keep the Python workers small when the rows are long texts.
 TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # For a session of the library's own: plan large queries cheaply and reuse their generated code,
