@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notevigil.llm import curriculum, licenses, quality_rules, sharding
+from notevigil.llm import (
+    curriculum,
+    decontamination,
+    extraction,
+    language_model,
+    licenses,
+    near_duplicates,
+    quality_model,
+    quality_rules,
+    sharding,
+    toxicity,
+    unigram,
+)
+from notevigil.llm.subwords import Subwords
 from notevigil.llm.tables import read_table, spread
 from notevigil.sources.scratch import stage
 
@@ -22,6 +35,14 @@ WATCHED_PHRASES = (
     licenses.Signature("cc-by-nc", "grant", "<cc> by nc"),
 )
 
+# The labels as ratings: junk, sound but abusive text, and sound text. Selection asks for 1 or more.
+GRADE = "CASE quality WHEN 0 THEN 0 WHEN 1 THEN if(toxic = 1, 1, 2) END AS grade"
+
+TOXICITY_HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
+TOXIC_FROM = 0.3
+
+LANGUAGE_MODEL_HELD_OUT = "crc32(binary(string(doc_id))) % 10 <=> 0"
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
@@ -74,3 +95,78 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("doc_id", "size", "source_size", "target", "taken", "positions")
         .orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds passages of `benchmark`, and where."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = decontamination.find_leaks(_documents(spark, data_dir), benchmark)
+    return found.select("doc_id", "contaminated", "leaks")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class, where links share 80% of their two-word shingles."""
+    similarity = near_duplicates.Similarity(shingle_words=2)
+    classes = near_duplicates.duplicate_classes(_documents(spark, data_dir), similarity)
+    return classes.drop("text_hash")
+
+
+def grade_by_labels(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Grade `docs` with a model fitted to the labelled documents of a folder."""
+    spark = docs.sparkSession
+    ratings = read_table(spark, data_dir, "labels").selectExpr("doc_id", GRADE)
+    model = quality_model.fit_quality_model(read_table(spark, data_dir, "documents"), ratings)
+    return quality_model.grade_documents(docs, model)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, its probability of not being junk, and whether it stays."""
+    graded = grade_by_labels(_documents(spark, data_dir), data_dir)
+    return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, judged by one fixed threshold and by its language's own.
+
+    A quarter of the labels is held out. Of the others, one in six calibrates and the rest train.
+    """
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {TOXICITY_HELD_OUT}")
+    calibrates = F.expr("pmod(hash(doc_id), 6) = 0")
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, labels.where(~calibrates))
+    scored = stage(toxicity.score_toxicity(spread(docs), model).select("doc_id", "lang", "score"))
+    thresholds = stage(toxicity.calibrate_thresholds(scored, labels.where(calibrates)))
+    return toxicity.flag_toxic(scored, thresholds, TOXIC_FROM).selectExpr(
+        "doc_id",
+        f"{TOXICITY_HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {TOXIC_FROM}D) AS predicted",
+        "threshold",
+        "flagged",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's log10 probability under the attention model and under word unigrams.
+
+    Both learn from all the documents but a held-out tenth.
+    """
+    docs = _documents(spark, data_dir).selectExpr(
+        "doc_id", "text", "xxhash64(text) AS text_hash", f"{LANGUAGE_MODEL_HELD_OUT} AS held_out"
+    )
+    baseline = unigram.unigram_scores(docs, docs.where("NOT held_out"))
+    subwords = Subwords()
+    encoded = stage(language_model.encode_texts(docs, subwords))
+    model = language_model.fit_language_model(encoded.where("NOT held_out"), subwords)
+    key = "struct(doc_id, text_hash) AS key"
+    scored = language_model.score_texts(encoded, subwords, model).selectExpr("*", key)
+    counts = ["n_tokens", "n_known", "train_tokens", "base_score"]
+    return scored.join(baseline.selectExpr(key, *counts), "key").select(
+        "doc_id", "held_out", *counts, "score", "n_subwords"
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its furniture and markup."""
+    extracted = extraction.extract_main_text(spread(read_table(spark, data_dir, "pages")))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
