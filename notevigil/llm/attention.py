@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -25,7 +26,7 @@ class Shape:
     """
 
     embedding: int = 16
-    hidden: int = 24
+    hidden: int = 16
     context: int = 8
     stride: int = 16
     branching: int = 32
@@ -47,6 +48,18 @@ class Shape:
         return windows, np.arange(self.stride) < (n_targets[owner] - done)[:, None], owner
 
 
+class Level(NamedTuple):
+    """The targets that reach one level of the tree, sorted by their node there."""
+
+    picked: np.ndarray
+    """Their rows in the level above."""
+    states: np.ndarray
+    taken: np.ndarray
+    """Where the branch that each takes lies in the flattened (target, branch) array."""
+    groups: dict[int, slice]
+    """The targets of each node."""
+
+
 def huffman_paths(counts: np.ndarray, branching: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A Huffman tree over the ids, so that frequent ones take few and small softmaxes.
 
@@ -102,9 +115,11 @@ class AttentionModel:
         """The natural logarithm of each target's probability, as a (window, stride) array."""
         hidden = self._attend(windows)[-1]
         total = np.zeros(len(hidden))
-        for rows, branches, groups in self._levels(self._targets(windows), np.arange(len(hidden))):
-            odds, sums = self._choose(hidden.take(rows, axis=0), groups)
-            total[rows] += np.log(odds[np.arange(len(rows)), branches] / sums)
+        rows = np.arange(len(hidden))
+        for picked, states, taken, groups in self._levels(hidden, self._targets(windows), rows):
+            odds, sums = self._choose(states, groups)
+            rows = rows.take(picked)
+            total[rows] += np.log(odds.take(taken) / sums)
         return total.reshape(len(windows), -1)
 
     def learn(self, windows: np.ndarray, real: np.ndarray, optimiser: Adagrad) -> None:
@@ -148,42 +163,54 @@ class AttentionModel:
         np.tanh(hidden, out=hidden)[:, -1] = 1
         return inputs, tokens, queries, attention, context, hidden
 
-    def _levels(self, targets: np.ndarray, rows: np.ndarray):
-        """For each level of the tree: the rows still under way, sorted by node; the branches that
-        they take; and each node with its slice of those rows."""
-        for nodes, branches in zip(self.nodes, self.branches):
-            passed = nodes.take(targets[rows])
-            order = np.argsort(passed, kind="stable")[np.count_nonzero(passed < 0) :]
-            if not len(order):
+    def _levels(self, states: np.ndarray, targets: np.ndarray, picked: np.ndarray) -> Iterator[Level]:
+        """Follow the `picked` targets down the tree."""
+        for level, (nodes, branches) in enumerate(zip(self.nodes, self.branches)):
+            passed = nodes.take(targets)
+            if level:
+                picked = np.argsort(passed, kind="stable")[np.count_nonzero(passed < 0) :]
+            if not len(picked):
                 return
-            rows, passed = rows[order], passed[order]
-            edges = [0, *(np.flatnonzero(np.diff(passed)) + 1).tolist(), len(rows)]
-            runs = [slice(start, stop) for start, stop in pairwise(edges)]
-            yield rows, branches.take(targets[rows]), dict(zip(passed[edges[:-1]].tolist(), runs))
+            states, targets, passed = (own.take(picked, axis=0) for own in (states, targets, passed))
+            edges = [0, *(np.flatnonzero(np.diff(passed)) + 1).tolist(), len(picked)]
+            groups = dict(zip(passed[edges[:-1]].tolist(), map(slice, edges, edges[1:])))
+            taken = np.arange(len(picked)) * self.shape.branching + branches.take(targets)
+            yield Level(picked, states, taken, groups)
 
     def _choose(self, hidden: np.ndarray, groups: dict[int, slice]) -> tuple[np.ndarray, np.ndarray]:
         logits = np.empty((len(hidden), self.shape.branching), hidden.dtype)
         choices = self.weights["choices"]
         for node, run in groups.items():
-            np.dot(hidden[run], choices[node], out=logits[run])
+            hidden[run].dot(choices[node], logits[run])
         odds = _exp(logits)
         return odds, _row_sums(odds)
 
     def _learn_choices(self, hidden, targets, real, optimiser: Adagrad) -> np.ndarray:
         """Update the nodes on the targets' paths, and return the gradient by hidden state."""
-        by_hidden = np.zeros_like(hidden)
-        for rows, branches, groups in self._levels(targets, np.flatnonzero(real)):
-            states, nodes = hidden.take(rows, axis=0), np.array(list(groups))
+        levels = list(self._levels(hidden, targets, np.flatnonzero(real)))
+        from_below = np.float32(0)
+        above = [hidden, *(level.states for level in levels)]
+        for source, (picked, states, taken, groups) in reversed(list(zip(above, levels))):
             errors, sums = self._choose(states, groups)
             errors /= sums[:, None]
-            errors[np.arange(len(rows)), branches] -= 1
-            backwards = self.weights["choices"][nodes].transpose(0, 2, 1).copy()
-            by_choice = np.stack([np.dot(states[run].T, errors[run]) for run in groups.values()])
-            for matrix, run in zip(backwards, groups.values()):
-                np.dot(errors[run], matrix, out=states[run])
-            by_hidden[rows] = states + by_hidden.take(rows, axis=0)
+            errors.ravel()[taken] -= 1
+            nodes = np.array(list(groups))
+            by_choice = self.weights["choices"].take(nodes, axis=0)
+            backwards = by_choice.transpose(0, 2, 1).copy()
+            for gradient, matrix, run in zip(by_choice, backwards, groups.values()):
+                own_states, own_errors = states[run], errors[run]
+                own_states.T.dot(own_errors, gradient)
+                own_errors.dot(matrix, own_states)
             optimiser.step("choices", by_choice, nodes)
-        return by_hidden
+            states += from_below
+            from_below = np.zeros_like(source)
+            _whole_rows(from_below).put(picked, _whole_rows(states))
+        return from_below
+
+
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view with one element per row, which NumPy scatters much faster than a row of numbers."""
+    return matrix.view(f"V{matrix.strides[0]}")
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
