@@ -98,7 +98,7 @@ class Adagrad:
 def minimise(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
     point: np.ndarray,
-    tolerance: float = 1e-5,
+    tolerance: float = 1e-4,
 ) -> np.ndarray:
     """L-BFGS on a function that gives its value and gradient, until the value stops falling."""
     value, gradient = objective(point)

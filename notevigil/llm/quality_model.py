@@ -22,6 +22,9 @@ from notevigil.llm.words import Words, buckets, chain, folding, per_text, scramb
 
 FEATURE_BITS = 18
 
+# About how sharply one example's loss bends near the optimum; it only affects the speed of fitting.
+TYPICAL_CURVATURE = 0.01
+
 _AS_WRITTEN = folding(lower=False)
 
 
@@ -67,7 +70,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def fit_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
-    penalty: float = 0.1,
+    penalty: float = 0.03,
     max_rows: int = 4_000,
     max_bytes: int = 12 << 20,
 ) -> OrdinalModel | None:
@@ -89,8 +92,12 @@ def fit_quality_model(
         first, gaps = point[n_features : n_features + 1], np.exp(point[n_features + 1 :])
         return np.cumsum(np.r_[first, gaps]), np.r_[np.ones_like(first), gaps]
 
+    # The optimiser sees each weight in units that even out how common the features are.
+    energy = sum(np.bincount(feature, value**2, n_features) for _, _, feature, value in parts)
+    units = (penalty + TYPICAL_CURVATURE * energy) ** -0.5
+
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, (thresholds, slopes) = point[:n_features], thresholds_of(point)
+        weights, (thresholds, slopes) = point[:n_features] * units, thresholds_of(point)
         latent = np.concatenate([np.bincount(t, v * weights[f], n) for n, t, f, v in parts])
         loss, by_latent, by_threshold = ordinal_loss(latent, thresholds, ranks)
         by_weight, done = penalty * weights, 0
@@ -98,10 +105,11 @@ def fit_quality_model(
             by_weight += np.bincount(feature, value * by_latent[done + text], n_features)
             done += n_texts
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * slopes
-        return loss + penalty / 2 * (weights @ weights), np.r_[by_weight, by_gap]
+        return loss + penalty / 2 * (weights @ weights), np.r_[by_weight * units, by_gap]
 
     best = minimise(objective, np.zeros(n_features + len(grades) - 1))
-    return OrdinalModel(grades, best[:n_features].astype(np.float32), thresholds_of(best)[0])
+    weights = (best[:n_features] * units).astype(np.float32)
+    return OrdinalModel(grades, weights, thresholds_of(best)[0])
 
 
 def ordinal_loss(
@@ -118,7 +126,7 @@ def ordinal_loss(
 
 
 def grade_documents(
-    docs: DataFrame, model: OrdinalModel | None, min_grade: int = 1, min_probability: float = 0.5
+    docs: DataFrame, model: OrdinalModel | None, min_grade: int, min_probability: float = 0.5
 ) -> DataFrame:
     """Add `expected_grade`, `tail_probability` (of `min_grade` or better) and `kept`.
 

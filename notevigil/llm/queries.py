@@ -35,8 +35,9 @@ WATCHED_PHRASES = (
     licenses.Signature("cc-by-nc", "grant", "<cc> by nc"),
 )
 
-# The labels as ratings: junk, sound but abusive text, and sound text. Selection asks for 1 or more.
-GRADE = "CASE quality WHEN 0 THEN 0 WHEN 1 THEN if(toxic = 1, 1, 2) END AS grade"
+# The labels as ratings, from worst to best: abusive junk, other junk, and sound text.
+SOUND = 2
+GRADE = f"CASE quality WHEN 0 THEN if(toxic = 1, 0, 1) WHEN 1 THEN {SOUND} END AS grade"
 
 TOXICITY_HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
 TOXIC_FROM = 0.3
@@ -116,11 +117,11 @@ def grade_by_labels(docs: DataFrame, data_dir: str) -> DataFrame:
     spark = docs.sparkSession
     ratings = read_table(spark, data_dir, "labels").selectExpr("doc_id", GRADE)
     model = quality_model.fit_quality_model(read_table(spark, data_dir, "documents"), ratings)
-    return quality_model.grade_documents(docs, model)
+    return quality_model.grade_documents(docs, model, min_grade=SOUND)
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's expected grade, its probability of not being junk, and whether it stays."""
+    """Every document's expected grade, its probability of being sound, and whether it stays."""
     graded = grade_by_labels(_documents(spark, data_dir), data_dir)
     return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
 
