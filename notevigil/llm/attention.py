@@ -64,9 +64,9 @@ def huffman_paths(counts: np.ndarray, branching: int) -> tuple[np.ndarray, np.nd
     """A Huffman tree over the ids, so that frequent ones take few and small softmaxes.
 
     Gives (level, id) arrays of the node passed (-1 past the end) and the branch taken, and each
-    branch's log share of its node's count. Spare branches get the least count.
+    branch's log share of its node's count. Spare branches get a share that is as good as nothing.
     """
-    spare = [counts.min()] * (-(len(counts) - 1) % (branching - 1))
+    spare = [1e-100] * (-(len(counts) - 1) % (branching - 1))
     heap = [(count, [leaf]) for leaf, count in enumerate([*counts.tolist(), *spare])]
     heapq.heapify(heap)
     paths: list[list[tuple[int, int]]] = [[] for _ in heap]
