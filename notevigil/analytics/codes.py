@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notevigil.operators.close_pairs import close_pairs
 from notevigil.operators.coding import encoded
 from notevigil.operators.frames import summarise, top_ranked
 from notevigil.operators.graphs import connected_components
@@ -24,11 +25,13 @@ QUANTILE_ACCURACY = 2_000
 
 
 def terminology_collisions(index: DataFrame, squared_radius: float = COLLISION_RADIUS) -> DataFrame:
-    """Every two codes of a system that have terms within the radius, with their closest terms."""
-    terms = stage(index.selectExpr("code_system AS space", "code", "term", "vector"))
-    near = build_index(terms.toDF("space", "code_b", "term_b", "vector")).search(
-        terms.toDF("space", "code_a", "term_a", "vector"), Wanted(None, squared_radius)
-    )
+    """Every two codes of a system that have terms within the radius, with their closest terms.
+
+    The index must hold vectors of length 1, as the built-in text encoders give.
+    """
+    terms = index.selectExpr("code_system AS space", "struct(code, term) AS id", "vector")
+    near = close_pairs(terms, squared_radius).select("space", "one.*", "other.*", "squared_distance")
+    near = near.toDF("space", "code_a", "term_a", "code_b", "term_b", "squared_distance")
     closest = summarise(
         near.where("code_a < code_b"),
         ["space", "code_a", "code_b"],
@@ -50,10 +53,8 @@ def variant_clusters(wordings: DataFrame, squared_radius: float = VARIANT_RADIUS
     Adds the family's most used text as `canonical`, and its number of wordings as `family_size`.
     """
     named = stage(wordings.selectExpr("*", "entity || ' ' || text AS node"))
-    points = named.select(F.col("entity").alias("space"), "node", encoded("text").alias("vector"))
-    index = build_index(points.withColumnRenamed("node", "other"))
-    links = index.search(points, Wanted(None, squared_radius)).where("other < node")
-    roots = connected_components(links.select("node", "other"))
+    points = named.select("entity", "node", encoded("text")).toDF("space", "id", "vector")
+    roots = connected_components(close_pairs(points, squared_radius).select("one", "other"))
     members = named.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     families = summarise(
         members,

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from notevigil.functions.arrays import value_counts
@@ -12,7 +15,8 @@ from notevigil.functions.text import fold_wording
 from notevigil.labels import ADE, DRUG
 from notevigil.operators.chunks import chunk_rows
 from notevigil.operators.frames import summarise
-from notevigil.operators.relations import DRUGS, EVENTS, HAS_PAIRS
+from notevigil.operators.relations import DRUGS, EVENTS, HAS_PAIRS, in_blocks
+from notevigil.sources.scratch import stage
 
 
 def _wording_pairs(sentences: DataFrame) -> DataFrame:
@@ -23,9 +27,8 @@ def _wording_pairs(sentences: DataFrame) -> DataFrame:
     wording = f"m -> {fold_wording('m.chunk')}"
     drugs, events = (value_counts(f"transform({side}, {wording})") for side in (DRUGS, EVENTS))
     return (
-        sentences.where(HAS_PAIRS)
-        .selectExpr("doc_id", f"{drugs} AS drugs", f"{events} AS events")
-        .selectExpr("doc_id", "events", "inline_outer(drugs) AS (drug, n_drug)")
+        in_blocks(sentences.where(HAS_PAIRS), drugs, events=events)
+        .selectExpr("doc_id", "events", "inline_outer(own) AS (drug, n_drug)")
         .selectExpr("*", "inline_outer(events) AS (ade, n_ade)")
         .selectExpr("doc_id", "drug", "ade", "bigint(n_drug) * n_ade AS n_pairs")
     )
@@ -51,29 +54,36 @@ def count_cooccurrences(sentences: DataFrame) -> DataFrame:
 def frequent_pairs(sentences: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The wordings that make up at least `min_share` of all pairs, from a fixed-size sketch.
 
-    The sketch is sized so that an `estimate` is off by under a quarter of `min_share` times the
-    `total`. Cutting at three quarters therefore keeps every frequent pair, and none that falls
-    short of half the share.
+    Each task keeps a weighted Misra-Gries summary, so that together they miss under a quarter of
+    `min_share` times the `total` of any count. Cutting at three quarters therefore keeps every
+    frequent pair, and none that falls short of half the share.
     """
-    counters = math.ceil(16 / min_share)
-    pairs = _wording_pairs(sentences).selectExpr(
-        r"drug || '\t' || ade AS wording", "explode(sequence(1, n_pairs))"
-    )
-    sketched = pairs.selectExpr(
-        f"approx_top_k(wording, {counters // 8}, {counters}) AS top", "count(*) AS total"
-    )
+    pairs, counters = _wording_pairs(sentences).drop("doc_id"), math.ceil(16 / min_share)
+    schema = "drug string, ade string, n_pairs bigint"
+    summaries = stage(pairs.mapInArrow(lambda batches: _heavy_hitters(batches, counters), schema))
+    total = summaries.selectExpr("coalesce(sum(n_pairs), 0)").first()[0]
     return (
-        sketched.selectExpr("total", "inline(top) AS (wording, estimate)")
+        summarise(summaries.dropna(), ["drug", "ade"], "sum(n_pairs) AS estimate")
+        .selectExpr("*", f"{total}L AS total")
         .where(f"estimate >= {literal(0.75 * min_share)} * total")
-        .selectExpr(
-            r"split_part(wording, '\t', 1) AS drug",
-            r"split_part(wording, '\t', 2) AS ade",
-            "estimate",
-            "total",
-        )
     )
 
 
+def _heavy_hitters(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
+    """At most `counters` counts, and a row of nulls with all that was taken off to make room."""
+    schema = pa.schema({"drug": pa.string(), "ade": pa.string(), "n_pairs": pa.int64()})
+    held, taken_off = schema.empty_table(), 0
+    for batch in batches:
+        both = pa.concat_tables([held, pa.table(batch).cast(schema)])
+        summed = both.group_by(["drug", "ade"], use_threads=False).aggregate([("n_pairs", "sum")])
+        counts = np.asarray(summed["n_pairs_sum"])
+        left = np.maximum(counts - np.sort(counts)[:-counters].max(initial=0), 0)
+        taken_off += int((counts - left).sum())
+        held = pa.table([summed["drug"], summed["ade"], left], schema=schema).filter(left > 0)
+    yield from held.to_batches()
+    yield pa.RecordBatch.from_pylist([{"n_pairs": taken_off}], schema)
+
+
 def cross_sentence_pairs(sentences: DataFrame) -> DataFrame:
     """Each event whose sentence names no drug, with the last drug before it in the note, if any."""
     has_drug = f"array_contains(mentions.entity, {literal(DRUG)}) AS has_drug"

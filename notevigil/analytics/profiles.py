@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from notevigil.functions.batches import list_sizes
 from notevigil.operators.frames import summarise, top_ranked
-from notevigil.operators.joins import join_skewed
+from notevigil.operators.joins import Lookup, join_skewed
 from notevigil.operators.tiles import compare_in_tiles
 from notevigil.sources.scratch import stage
 
@@ -22,35 +21,82 @@ TILE_PROFILES = 1_024
 EVENTS_AT_ONCE = 2_048
 
 _MATCH_SCHEMA = "profile string, other_code string, n_shared bigint, similarity double"
+_ORDER = "similarity DESC, other_code"
+_EVERYONE = "0L"
 
 
 def similar_profiles(pairs: DataFrame, k: int, tile_profiles: int = TILE_PROFILES) -> DataFrame:
     """For each drug code, the `k` others with the highest Jaccard `similarity` of event codes.
 
-    Joining drugs on shared events would list every two drugs that cause a common event. Instead,
-    overlaps are counted by matrix products in tiles, and only each tile's best matches leave it.
-    Drugs with equal profiles are searched for once.
+    A drug is first compared with those that have its rarest events, which bounds its k-th best
+    similarity from below. A rival that has none of its i rarest of n events reaches (n - i) / n at
+    most, so the common events need no visit. Overlaps are counted by matrix products in tiles, and
+    drugs with equal profiles are searched for once.
     """
     drugs = summarise(pairs, ["drug_code"], "sort_array(collect_set(event_code)) AS events")
     drugs = stage(drugs.selectExpr("*", "md5(to_json(events)) AS profile"))
-    queries = summarise(drugs, ["profile"], "any_value(events) AS events")
-    entries = top_ranked(drugs, k + 1, "profile", "drug_code").select("drug_code", "events")
-
-    parts = max(1, math.ceil(entries.count() / tile_profiles))
-    layout = ("*", "0 AS cell", f"{parts} AS lanes", f"{parts} AS shards")
-    matches = compare_in_tiles(
-        queries.selectExpr(*layout),
-        entries.selectExpr(*layout),
-        partial(_best_matches, k=k + 1),
-        StructType.fromDDL(_MATCH_SCHEMA),
-    )
-    order = "similarity DESC, other_code"
-    best = top_ranked(matches, k + 1, "profile", order)
+    search = ProfileSearch(drugs, k + 1, tile_profiles)
+    best = stage(search.best_matches(search.needed_visits()))
     others = join_skewed(drugs, best, ["profile"], "drug_code").where("other_code != drug_code")
-    ranked = top_ranked(others, k, "drug_code", order)
+    ranked = top_ranked(others, k, "drug_code", _ORDER)
     return ranked.select("drug_code", "rank", "other_code", "n_shared", "similarity")
 
 
+class ProfileSearch:
+    """The `k` best drugs for each profile. A cell holds the drugs with one event, or all drugs."""
+
+    def __init__(self, drugs: DataFrame, k: int, tile_profiles: int):
+        self.k, self.tile_profiles = k, tile_profiles
+        entries = stage(top_ranked(drugs, k, "profile", "drug_code"))
+        self.n_entries = entries.count()
+        self.queries = entries.where("rank = 1").select("profile", "events")
+        cells = f"explode(array_union(transform(events, e -> xxhash64(e)), array({_EVERYONE}))) AS cell"
+        self.placed = entries.selectExpr("drug_code", "events", cells)
+        self.sizes = stage(summarise(self.placed, ["cell"], "count(*) AS n_rows"))
+
+        own = self.queries.selectExpr("profile", "size(events) AS n", "explode(events) AS event")
+        own = own.selectExpr("*", "xxhash64(event) AS cell")
+        rarest_first = "OVER (PARTITION BY profile ORDER BY n_rows, event)"
+        self.options = stage(
+            join_skewed(own, self.sizes, ["cell"], "profile", sizes=self.sizes).selectExpr(
+                "*",
+                f"(n + 1 - row_number() {rarest_first}) / n AS ceiling",
+                f"lag(n_rows, 1, 0) {rarest_first} < {k} AS is_rarest",
+            )
+        )
+
+    def needed_visits(self) -> DataFrame:
+        """The `cells` that can hold a profile's best matches, and how many `rivals` those are."""
+        first = self.best_matches(self._visits(self.options.where("is_rarest")))
+        kth = first.where(f"rank = {self.k}").select("profile", "similarity")
+        options = self.options.join(kth, "profile", "left")
+        return self._visits(options.where("ceiling >= coalesce(similarity, 0)"))
+
+    def _visits(self, options: DataFrame) -> DataFrame:
+        """Where the chosen cells overlap so much that all drugs once are fewer, take those."""
+        return summarise(
+            options,
+            ["profile"],
+            f"if(sum(n_rows) < {self.n_entries}, collect_list(cell), array({_EVERYONE})) AS cells",
+            f"least(sum(n_rows), {self.n_entries}) AS rivals",
+        )
+
+    def best_matches(self, visits: DataFrame) -> DataFrame:
+        """Each profile's best matches in the cells that it visits, with their `rank`."""
+        asked = stage(self.queries.join(visits, "profile"))
+        asked = asked.selectExpr("profile", "events", "explode(cells) AS cell")
+        lanes = summarise(asked, ["cell"], f"ceil(count(*) / {self.tile_profiles}) AS lanes")
+        shards = self.sizes.selectExpr("cell", f"ceil(n_rows / {self.tile_profiles}) AS shards")
+        layout = Lookup(stage(lanes.join(shards, "cell")), "cell")
+        matches = compare_in_tiles(
+            layout.join(asked, "inner"),
+            layout.join(self.placed, "inner"),
+            partial(_best_matches, k=self.k),
+            StructType.fromDDL(_MATCH_SCHEMA),
+        )
+        return top_ranked(matches.distinct(), self.k, "profile", _ORDER)
+
+
 def _indicators(profiles: pa.Table, events: pa.Array) -> np.ndarray:
     lists = profiles["events"].combine_chunks()
     column = np.asarray(pc.index_in(lists.flatten(), events).fill_null(-1))

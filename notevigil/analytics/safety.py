@@ -162,7 +162,7 @@ def combination_events(pairs: DataFrame) -> DataFrame:
     """
     note = ["doc_id", "patient_id"]
     blamed = summarise(
-        pairs.selectExpr(*note, "event.begin", *CODE_PAIR).repartition("doc_id", "event_code"),
+        pairs.selectExpr(*note, "event.begin", *CODE_PAIR),
         [*note, "event_code", "begin"],
         "sort_array(collect_set(drug_code)) AS drugs",
     ).where("size(drugs) > 1")

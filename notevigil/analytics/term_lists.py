@@ -161,13 +161,14 @@ def expand_lexicon(
     each pass only searches the words that the pass before it added.
     """
     vectors = word_vectors.selectExpr("'words' AS space", "token AS word", "vector")
-    words, added = stage(vectors.join(seeds, "word", "left")), []
-    while not added or not added[-1].isEmpty():
-        fresh = words.dropna(subset="entity").selectExpr("space", "word AS via", "entity", "vector")
-        unlabelled = words.where("entity IS NULL").select(*vectors.columns)
-        found = build_index(fresh).search(unlabelled, Wanted(1, squared_radius))
-        words = stage(unlabelled.join(found, ["space", "word"], "left"))
-        added.append(words.dropna(subset="entity").withColumn("round_no", F.lit(len(added) + 1)))
+    fresh, labelled, added = seeds, seeds.select("word"), []
+    while not added or not fresh.isEmpty():
+        sources = vectors.join(fresh.select("word", "entity"), "word")
+        index = build_index(sources.selectExpr("space", "word AS via", "entity", "vector"))
+        found = index.search(vectors.join(labelled, "word", "left_anti"), Wanted(1, squared_radius))
+        fresh = stage(found.withColumn("round_no", F.lit(len(added) + 1)))
+        labelled = stage(labelled.union(fresh.select("word")))
+        added.append(fresh)
     return reduce(DataFrame.union, added).selectExpr(
         "word", "entity", "round_no", "via", "sqrt(squared_distance) AS distance"
     )

@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from notevigil.labels import DEFAULT_DRUG_MODEL
-from notevigil.plans import ingest
+from notevigil.functions.encoders import encode_subwords, encode_trigrams
+from notevigil.operators.coding import AnyEncoder, WordVectorEncoder
+from notevigil.operators.notes import current_notes
+from notevigil.operators.reports import REPORT_ORDER
+from notevigil.plans import annotation, ingest, reporting
 from notevigil.plans.analyser import TAGGERS, Analyser
-from notevigil.plans.reporting import LAYOUTS, run_report
 from notevigil.plans.reviews import ReviewDesk
+from notevigil.plans.transformer import SETTINGS, EntityReporter
 from notevigil.plans.upkeep import LiveReport
 from notevigil.queries import coding, entities, models, relations, reports, safety, text
 from notevigil.session import session_builder
 from notevigil.sources.files import save_table
-from notevigil.sources.model_store import DEFAULT_LANG, ModelStore, UnknownModelError
-from notevigil.sources.schemas import SchemaError
+from notevigil.sources.model_store import DEFAULT_LANG, ModelStore
 from notevigil.sources.tables import DataFolder, Tables, read_checked
 from notevigil.streaming.job import read_arrivals
 from notevigil.streaming.monitors import DailyCounts, PairTotals, SignalAlerts
@@ -40,6 +44,8 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+ENCODERS = {"trigrams": encode_trigrams, "subwords": encode_subwords}
+
 OPTIONS = {
     "notes": {"required": True, "help": "Parquet file or folder of notes"},
     "requests": {"required": True, "help": "Parquet file or folder of review requests"},
@@ -47,10 +53,22 @@ OPTIONS = {
     "output": {"required": True, "help": "folder for the job's tables"},
     "models": {"required": True, "help": "data folder or model store with the model tables"},
     "lang": {"default": DEFAULT_LANG, "help": "language of the models in a store"},
-    "drug-model": {"default": DEFAULT_DRUG_MODEL},
-    "tagger": {"choices": TAGGERS, "default": TAGGERS[0]},
+    "drug-model": {"help": "term list or tagger for drugs"},
+    "tagger": {"choices": TAGGERS},
+    "event-tagger": {"help": "statistical tagger for events"},
+    "label-profile": {"help": "profile that keeps and renames the statistical tagger's labels"},
+    "label-pairs": {"nargs": "+", "help": "allowed labels in text order, e.g. Drug_BrandName-ADE"},
+    "case-sensitive": {"action": "store_true", "help": "label pairs must match in case"},
+    "max-distance": {"type": int, "help": "most tree edges between a drug and its event"},
+    "relation-names": {"nargs": 2, "metavar": ("RELATED", "UNRELATED")},
+    "encoder": {"default": "trigrams", "help": "trigrams, subwords, word-vectors or module:function"},
     "code-index": {"help": "output folder of the index job, to use in place of the terminology"},
-    "layout": {"choices": LAYOUTS, "default": LAYOUTS[0]},
+    "layout": {"choices": reporting.LAYOUTS},
+    "layers": {"nargs": "+", "choices": annotation.ALL_LAYERS, "default": annotation.ALL_LAYERS},
+    "report": {"required": True, "help": "output folder of the report job"},
+    "sort-by": {"nargs": "+", "default": REPORT_ORDER},
+    "page-size": {"type": int, "default": 100},
+    "pipeline": {"required": True, "help": "folder of a saved pipeline"},
     "id-column": {"default": "doc_id"},
     "text-column": {"default": "text"},
     "load": {"required": True, "type": int, "help": "number of this load, counting up from 0"},
@@ -69,9 +87,17 @@ def _models(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return store if store.addresses() else DataFolder(spark, args.models, check=True)
 
 
+def _encoder(spark: SparkSession, args: argparse.Namespace) -> AnyEncoder:
+    if args.encoder == "word-vectors":
+        return WordVectorEncoder(_models(spark, args)["word_vectors"])
+    return ENCODERS.get(args.encoder) or pkgutil.resolve_name(args.encoder)
+
+
 def _analysis_options(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
+    """The settings that this job offers and that were given, with the encoder and code index."""
     index = None if args.code_index is None else ingest.read_code_index(spark, args.code_index)
-    return {"drug_model": args.drug_model, "tagger": args.tagger, "code_index": index}
+    given = {name: value for name in SETTINGS if (value := vars(args).get(name)) is not None}
+    return {**given, "encoder": _encoder(spark, args), "code_index": index}
 
 
 def _analyser(spark: SparkSession, args: argparse.Namespace) -> Analyser:
@@ -79,13 +105,38 @@ def _analyser(spark: SparkSession, args: argparse.Namespace) -> Analyser:
 
 
 def _desk(spark: SparkSession, args: argparse.Namespace) -> ReviewDesk:
-    return ReviewDesk(ingest.read_notes(spark, args.notes), _models(spark, args))
+    notes = ingest.read_notes(spark, args.notes)
+    return ReviewDesk(notes, _models(spark, args), **_analysis_options(spark, args))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Analyse a table of notes and save the mention report."""
     notes, options = ingest.read_notes(spark, args.notes), _analysis_options(spark, args)
-    run_report(notes, _models(spark, args), args.output, layout=args.layout, **options)
+    reporting.run_report(notes, _models(spark, args), args.output, **options)
+
+
+def _annotate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the chosen annotation layers of every note as one table."""
+    notes = current_notes(ingest.read_notes(spark, args.notes), "text")
+    annotation.export_annotations(_analyser(spark, args), notes, args.output, args.layers)
+
+
+def _page(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut a saved report into numbered pages."""
+    report = reporting.read_report(spark, args.report)
+    reporting.publish_pages(report, args.output, args.sort_by, args.page_size)
+
+
+def _save_pipeline(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the analysis, with its settings, models and code index, as a Spark ML pipeline."""
+    reporter = EntityReporter(_models(spark, args), **_analysis_options(spark, args))
+    PipelineModel([reporter]).save(args.pipeline)
+
+
+def _run_pipeline(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Analyse a table of notes with a saved pipeline and save the report."""
+    report = PipelineModel.load(args.pipeline).transform(ingest.read_notes(spark, args.notes))
+    reporting.write_report(report, args.output)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,7 +186,7 @@ def _refit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build and save the searchable index of a terminology."""
-    ingest.save_code_index(_models(spark, args)["terminology"], args.output)
+    ingest.save_code_index(_models(spark, args)["terminology"], args.output, _encoder(spark, args))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,12 +194,18 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     save_table(QUERIES[args.name](spark, args.data), f"{args.output}/{args.name}")
 
 
-ANALYSIS = "notes models lang drug-model tagger code-index output"
-REVIEW = "requests notes models lang output"
+RULES = """models lang tagger event-tagger label-profile label-pairs case-sensitive max-distance
+    relation-names encoder code-index"""
+ANALYSIS = f"notes output drug-model {RULES}"
+REVIEW = f"requests notes output {RULES}"
 TRIGGER = "every files-per-batch"
 
 JOBS: dict[str, tuple[Job, str]] = {
     "report": (_report, f"{ANALYSIS} layout"),
+    "annotate": (_annotate, f"{ANALYSIS} layers"),
+    "page": (_page, "report output sort-by page-size"),
+    "save-pipeline": (_save_pipeline, f"pipeline drug-model {RULES} layout"),
+    "run-pipeline": (_run_pipeline, "pipeline notes output"),
     "ingest": (_ingest, "notes output id-column text-column"),
     "update": (_update, f"{ANALYSIS} load compact"),
     "answer": (_answer, REVIEW),
@@ -156,7 +213,7 @@ JOBS: dict[str, tuple[Job, str]] = {
     "stream-requests": (_stream_requests, f"{REVIEW} {TRIGGER}"),
     "publish": (_publish, "data output lang"),
     "refit": (_refit, "data output lang"),
-    "index": (_index, "models lang output"),
+    "index": (_index, "models lang encoder output"),
     "query": (_query, "name data output"),
 }
 
@@ -173,5 +230,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(session_builder().getOrCreate(), args)
-    except (FileExistsError, SchemaError, UnknownModelError) as refusal:
+    except (FileExistsError, ValueError) as refusal:
         parser.exit(2, f"notevigil: {refusal}\n")

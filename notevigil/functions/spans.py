@@ -9,6 +9,8 @@ from __future__ import annotations
 from notevigil.functions.arrays import split_runs
 from notevigil.functions.sql import let
 
+_BLOCK = 128
+
 
 def overlap(left: str, right: str) -> str:
     """Whether two spans of one sentence share a token."""
@@ -47,16 +49,24 @@ def by_priority(spans: str, priority: str) -> str:
 
 
 def settle(spans: str, priority: str, within: str | None = None) -> str:
-    """Go through a few spans by priority, keeping each that overlaps none kept before it.
+    """Go through spans by priority, keeping each that overlaps none kept before it.
 
-    The result is in text order. With `within`, only spans that agree in that field compete.
+    The result is in text order. With `within`, only spans that agree in that field compete. Spans
+    take their turns in blocks, and a block only meets the kept spans of its own stretch of text,
+    so a long chain of overlaps does not cost the square of its length.
     """
     rivals = "true" if within is None else f"kept.{within} = span.{within}"
     clashes = f"exists(so_far, kept -> {rivals} AND {overlap('kept', 'span')})"
-    return f"""sort_array(aggregate(
-        {by_priority(spans, priority)},
-        slice({spans}, 1, 0),
+    stretch = "struct(array_min(block.tok_begin) AS tok_begin, array_max(block.tok_end) AS tok_end)"
+    is_near = overlap("kept", "stretch")
+    after_block = f"""concat(filter(settled, kept -> NOT {is_near}), aggregate(
+        block,
+        filter(settled, kept -> {is_near}),
         (so_far, span) -> if({clashes}, so_far, array_append(so_far, span))))"""
+    turn = let("block", f"slice(queue, start, {_BLOCK})", let("stretch", stretch, after_block))
+    turns = f"""aggregate(
+        sequence(1, size(queue) + 1, {_BLOCK}), slice(queue, 1, 0), (settled, start) -> {turn})"""
+    return f"sort_array({let('queue', by_priority(spans, priority), turns)})"
 
 
 def without_overlaps(spans: str, priority: str, within: str | None = None) -> str:

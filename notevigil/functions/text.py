@@ -8,7 +8,7 @@ gives back any span as it was written.
 from __future__ import annotations
 
 from notevigil.functions.arrays import running_totals
-from notevigil.functions.sql import literal
+from notevigil.functions.sql import let, literal
 
 # Only these four characters are white space; a no-break space is a token of its own.
 WHITE_SPACE = " \t\r\n"
@@ -57,6 +57,16 @@ def bare_tokens(text: str) -> str:
     return f"regexp_extract_all({text}, {literal(TOKEN_PATTERN)}, 0)"
 
 
+def piece_spans(pieces: str, start: str, trailing_space: bool = False) -> str:
+    """For pieces that begin at the offset `start`, each one's `begin`, `end` and bare `result`."""
+    begin = f"{start} + stops[i + 1] - length(bare)"
+    result = strip("bare") if trailing_space else "bare"
+    span = f"struct({begin} AS begin, {begin} + length({result}) - 1 AS end, {result} AS result)"
+    spans = f"transform(transform(cut, piece -> {unpad('piece')}), (bare, i) -> {span})"
+    stops = running_totals("transform(cut, piece -> length(piece))")
+    return let("cut", pieces, let("stops", stops, spans))
+
+
 def long_bounds(pieces: str) -> str:
     """For a long array of pieces, where each starts and where the last stops; else null."""
     lengths = f"transform({pieces}, piece -> length(piece))"

@@ -18,9 +18,13 @@ CODE_SYSTEMS = {ADE: "icd10cm", DRUG: "rxnorm"}
 # The columns that name a coded drug and event pair.
 CODE_PAIR = ["drug_code", "event_code"]
 
-# The lexicon model for adverse events, and the drug model used when none is chosen.
+# The term list or tagger for adverse events.
 EVENT_MODEL = "ade"
+
+# The drug model that each way of finding entities uses when it is left on `AUTOMATIC`.
+AUTOMATIC = "auto"
 DEFAULT_DRUG_MODEL = "dosing_large"
+DEFAULT_DRUG_MODELS = {"lexicon": DEFAULT_DRUG_MODEL, "weighted": "drug"}
 
 # A drug and an event further apart than this in the dependency tree are not classified.
 MAX_SYNTACTIC_DISTANCE = 10

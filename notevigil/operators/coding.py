@@ -7,18 +7,20 @@ wording is encoded and searched for once, however often it occurs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notevigil.functions.arrays import mean_vector, ordered_by
 from notevigil.functions.batches import from_matrix
 from notevigil.functions.encoders import Encoder, encode_trigrams
-from notevigil.functions.sql import literal
-from notevigil.functions.text import strip
+from notevigil.functions.sql import literal, quoted
+from notevigil.functions.text import bare_tokens, strip
 from notevigil.labels import CODE_SYSTEMS
+from notevigil.operators.frames import summarise
 from notevigil.operators.joins import Lookup
 from notevigil.operators.neighbours import (
     BroadcastIndex,
@@ -27,6 +29,7 @@ from notevigil.operators.neighbours import (
     build_index,
     search_blocks,
 )
+from notevigil.operators.tagging import embed_tokens
 from notevigil.sources.scratch import stage
 
 HAS_TERM = f"coalesce({strip('term')}, '') != ''"
@@ -40,6 +43,57 @@ APPROXIMATE_PROBE_SHARE = 2.0
 REMEMBERED_WORDINGS = 200_000
 
 
+class EncoderMismatchError(ValueError):
+    """Vectors or distances of one encoder were about to be compared with those of another."""
+
+
+class WordVectorEncoder:
+    """Encodes a text as the mean of its tokens' word vectors, unknown words counting as zeros.
+
+    The vectors are joined, so their table may be of any size.
+    """
+
+    def __init__(self, word_vectors: DataFrame):
+        self.word_vectors = word_vectors
+
+    @cached_property
+    def name(self) -> str:
+        """A name that changes whenever the vectors do."""
+        digest = self.word_vectors.selectExpr("hex(bit_xor(xxhash64(token, vector)))").first()[0]
+        return f"word vectors {digest}"
+
+    def embed(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the `vector` of a text expression that is not blank, to rows that are distinct."""
+        tokens = rows.selectExpr("*", f"posexplode({bare_tokens(text)}) AS (nth, token)")
+        vectors = ordered_by("collect_list(struct(nth, vector))", "nth") + ".vector"
+        embedded = embed_tokens(tokens, self.word_vectors)
+        return summarise(embedded, list(map(quoted, rows.columns)), f"{mean_vector(vectors)} AS vector")
+
+
+AnyEncoder = Encoder | WordVectorEncoder
+
+
+def encoder_name(encoder: AnyEncoder) -> str:
+    """What an encoder's saved results are marked with: its `name`, or else where it is defined."""
+    if isinstance(encoder, partial) and not hasattr(encoder, "name"):
+        return f"{encoder_name(encoder.func)}{encoder.args}{encoder.keywords}"
+    defined = encoder if hasattr(encoder, "__qualname__") else type(encoder)
+    return getattr(encoder, "name", f"{defined.__module__}:{defined.__qualname__}")
+
+
+def refuse_other_encoder(made_by: str | None, encoder: AnyEncoder) -> None:
+    """Raise unless results marked `made_by` come from `encoder`; unmarked ones are trusted."""
+    if made_by not in (None, encoder_name(encoder)):
+        raise EncoderMismatchError(f"made by the encoder {made_by}, not by {encoder_name(encoder)}")
+
+
+def with_vectors(rows: DataFrame, text: str, encoder: AnyEncoder) -> DataFrame:
+    """Add the `vector` of a text expression to distinct rows."""
+    if isinstance(encoder, WordVectorEncoder):
+        return encoder.embed(rows, text)
+    return rows.withColumn("vector", encoded(text, encoder))
+
+
 def encoded(text: str, encoder: Encoder = encode_trigrams) -> Column:
     """The vector of a non-null text expression. Repeats within a batch are encoded once."""
 
@@ -74,27 +128,29 @@ def count_wordings(mentions: DataFrame) -> DataFrame:
     return wordings.agg(F.expr("count(*) AS n_mentions"))
 
 
-def embed_chunks(mentions: DataFrame, encoder: Encoder = encode_trigrams) -> DataFrame:
+def embed_chunks(mentions: DataFrame, encoder: AnyEncoder = encode_trigrams) -> DataFrame:
     """Add each mention's `code_system` and the `vector` of its wording."""
     documents = route_by_label(chunks_to_documents(mentions))
-    return documents.withColumn("vector", encoded("text", encoder)).drop("text")
+    return with_vectors(documents, "text", encoder).drop("text")
 
 
-def index_terminology(terminology: DataFrame, encoder: Encoder = encode_trigrams) -> DataFrame:
+def index_terminology(terminology: DataFrame, encoder: AnyEncoder = encode_trigrams) -> DataFrame:
     """Each distinct `code_system`, `code` and stripped, lower-cased `term`, with its `vector`."""
     terms = terminology.where(HAS_TERM).selectExpr(
         "code_system", "code", f"lower({strip('term')}) AS term"
     )
-    return terms.distinct().withColumn("vector", encoded("term", encoder))
+    index = with_vectors(terms.distinct(), "term", encoder)
+    return index.withMetadata("vector", {"encoder": encoder_name(encoder)})
 
 
 class Coder:
     """Finds the nearest terms in an index; ties go to the smaller code, then the smaller term."""
 
     def __init__(
-        self, index: DataFrame, encoder: Encoder = encode_trigrams, approximate: bool = False
+        self, index: DataFrame, encoder: AnyEncoder = encode_trigrams, approximate: bool = False
     ):
         """`index` is the result of `index_terminology` with the same encoder, fresh or saved."""
+        refuse_other_encoder(index.schema["vector"].metadata.get("encoder"), encoder)
         entries = index.selectExpr("code_system AS space", "code", "term", "vector")
         self._encoder = encoder
         self._index = (
@@ -106,9 +162,8 @@ class Coder:
 
         Adds `rank`, `code`, `term` and `distance`. A wording without candidates gives no row.
         """
-        queries = wordings.withColumns(
-            {"space": F.expr(code_system_of("entity")), "vector": encoded("text", self._encoder)}
-        )
+        routed = wordings.withColumn("space", F.expr(code_system_of("entity")))
+        queries = with_vectors(routed, "text", self._encoder)
         found = self._index.search(queries, Wanted(k, distinct_first=k > 1))
         return found.selectExpr(
             "* EXCEPT (space, squared_distance)", "sqrt(squared_distance) AS distance"
@@ -117,7 +172,8 @@ class Coder:
     def attach_codes(self, mentions: DataFrame) -> DataFrame:
         """Add `code`, `term` and `distance` by `entity` and `chunk`; null without candidates."""
         matched = self._with_matches(mentions, match=("entity", "chunk"))
-        return matched.selectExpr("* EXCEPT (match)", "match.*")
+        coded = matched.selectExpr("* EXCEPT (match)", "match.*")
+        return coded.withMetadata("distance", {"encoder": encoder_name(self._encoder)})
 
     def attach_pair_codes(self, pairs: DataFrame) -> DataFrame:
         """Add `drug_code` and `event_code` by the structs `drug` and `event`, which may be null."""

@@ -27,11 +27,9 @@ def reachable(links: DataFrame) -> DataFrame:
     paths, length = stage(links.selectExpr(*ends, "1L AS steps").distinct()), 1
     while not (longest := paths.where(f"steps = {length}")).isEmpty():
         onward = paths.selectExpr("scope", "source AS middle", "target", "steps")
-        extended = (
-            longest.selectExpr("scope", "source", "target AS middle")
-            .join(onward.hint("merge"), ["scope", "middle"])
-            .selectExpr(*ends, f"steps + {length} AS steps")
-        )
+        so_far = longest.selectExpr("scope", "source", "target AS middle")
+        joined = join_skewed(so_far, onward, ["scope", "middle"], "source")
+        extended = joined.selectExpr(*ends, f"steps + {length} AS steps")
         paths = stage(summarise(paths.union(extended), ends, "min(steps) AS steps"))
         length *= 2
     return paths.select(*ends)

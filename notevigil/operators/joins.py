@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType, StructField
 
+from notevigil.functions.sql import quoted
 from notevigil.operators.frames import scalar_columns
 from notevigil.sources.files import stored_bytes
 from notevigil.sources.scratch import stage
@@ -19,10 +21,6 @@ DEFAULT_BROADCAST_LIMIT = 256 << 20
 DECODING_GROWTH = 32
 ROW_OVERHEAD = 48
 
-# When a model table is too large to broadcast, a quarter of all tasks share the rows of each key,
-# within these bounds. Adaptive execution splits whatever is still skewed.
-MIN_SALTS, MAX_SALTS = 8, 512
-
 # A key of a growing table is hot, and split, above this many rows.
 HOT_KEY_ROWS = 100_000
 
@@ -32,16 +30,22 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def _files_are_small(table: DataFrame) -> bool | None:
+def _files_are_small(table: DataFrame, widening: int = 1) -> bool | None:
     """None if the table is not read from files."""
     on_disk = stored_bytes(table)
     if on_disk is None:
         return None
-    return on_disk * DECODING_GROWTH <= broadcast_limit(table.sparkSession)
+    return on_disk * DECODING_GROWTH * widening <= broadcast_limit(table.sparkSession)
 
 
 def _measures_small(table: DataFrame) -> bool:
-    size = f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD}), 0)"
+    def width(field: StructField) -> str:
+        name, kind = quoted(field.name), field.dataType
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            return f"8L * coalesce(array_size({name}), 0)"
+        return "8L" if isinstance(kind, NumericType) else f"octet_length(to_json(struct({name})))"
+
+    size = f"coalesce(sum({' + '.join(map(width, table.schema))} + {ROW_OVERHEAD}), 0)"
     return table.selectExpr(size).first()[0] <= broadcast_limit(table.sparkSession)
 
 
@@ -65,12 +69,15 @@ class Lookup:
     """A model table that very many rows look keys up in, some keys far more often than others.
 
     A table within the broadcast limit is broadcast, and the rows stay where they are. A larger
-    one is copied once per salt, so that a word like "the" does not land on a single task.
+    one is joined with its hot keys split, so that a word like "the" does not land on one task.
     """
 
-    def __init__(self, table: DataFrame, *keys: str, bounded: bool = False):
-        """`bounded` skips the size check, for a table whose construction limits its size."""
-        is_small = bounded or _files_are_small(table)
+    def __init__(self, table: DataFrame, *keys: str, bounded: bool = False, widening: int = 1):
+        """`bounded` skips the size check, for a table whose construction limits its size.
+
+        `widening` is how many times larger than its source files' rows the table's can be.
+        """
+        is_small = bounded or _files_are_small(table, widening)
         # A table made from large files is computed once, for the measuring and all its joins.
         self.table = stage(table) if is_small is False else table
         self.keys = list(keys)
@@ -84,12 +91,7 @@ class Lookup:
         """Add the table's other columns to `rows`, which must hold the key columns."""
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_salts = min(max(n_tasks // 4, MIN_SALTS), MAX_SALTS)
-        salt = f"int(pmod(xxhash64({', '.join(scalar_columns(rows))}), {n_salts})) AS salt"
-        copies = self.table.selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS salt")
-        salted = rows.selectExpr("*", salt)
-        return salted.join(copies.hint("merge"), [*self.keys, "salt"], how).drop("salt")
+        return join_skewed(stage(rows), self.table, self.keys, ", ".join(scalar_columns(rows)), how)
 
 
 def join_skewed(

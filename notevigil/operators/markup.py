@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from notevigil.functions.sql import let, literal
 from notevigil.operators.frames import summarise
+from notevigil.operators.notes import for_self_join
 
 # The characters that HTML text and attributes cannot hold; the ampersand must go first.
 HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
@@ -32,7 +33,8 @@ def _rewritten(
 
 def _with_spans(notes: DataFrame, mentions: DataFrame, fields: str) -> DataFrame:
     spans = f"sort_array(collect_list(struct(begin, end, {fields}))) AS spans"
-    return notes.join(summarise(mentions, ["doc_id"], spans).hint("merge"), "doc_id", "left")
+    listed = summarise(mentions, ["doc_id"], spans)
+    return for_self_join(notes).join(listed.hint("merge"), "doc_id", "left")
 
 
 def _escaped(text: str) -> str:

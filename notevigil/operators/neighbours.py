@@ -23,24 +23,21 @@ from pyspark.sql.types import StructType
 
 from notevigil.functions.batches import rank_within, to_lists, to_matrix
 from notevigil.functions.sql import quoted
+from notevigil.operators.cells import DISTANCES_AT_ONCE, Centres, fit_centres
 from notevigil.operators.frames import collect_bounded
-from notevigil.operators.joins import broadcast_limit
+from notevigil.operators.joins import Lookup, broadcast_limit
 from notevigil.operators.tiles import compare_in_tiles
 from notevigil.sources.scratch import stage
 
 # The most entries that an index may have and still be broadcast.
 BROADCAST_ENTRIES = 32_768
 
-# Rows on each side of a tile, and distances that a task holds at one time.
+# Rows on each side of a tile.
 TILE_ROWS = 16_384
-DISTANCES_AT_ONCE = 1 << 21
 STRETCHES_PER_NEIGHBOUR = 8
 
-# Bounds on the cell centres and on the sample that they are fitted to.
+# An index with more spaces than this is refused.
 MAX_SPACES = 32
-MAX_CELLS = 2_048
-SAMPLE_PER_CELL = 24
-LLOYD_PASSES = 6
 
 
 @dataclass(frozen=True)
@@ -58,13 +55,6 @@ def _id_columns(names: list[str]) -> list[str]:
     return [name for name in names if name not in ("space", "vector")]
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    distances = left @ (-2 * right.T)
-    distances += (left * left).sum(1)[:, None]
-    distances += (right * right).sum(1)
-    return distances
-
-
 class EntryBlock:
     """Some entries of one space, held in a task's memory."""
 
@@ -159,36 +149,6 @@ class BroadcastIndex:
         return queries.mapInArrow(search_batches, _result_schema(queries, self._entries))
 
 
-class Centres:
-    """The cell centres of one space; its cells are numbered from `first_cell`."""
-
-    def __init__(self, sample: np.ndarray, n_cells: int, first_cell: int):
-        self.first_cell = first_cell
-        self.points = sample[:n_cells]
-        for _ in range(LLOYD_PASSES):
-            home = _squared_distances(sample, self.points).argmin(1)
-            self.points = np.array([sample[home == cell].mean(0) for cell in np.unique(home)])
-        self.points = self.points[np.unique(_squared_distances(sample, self.points).argmin(1))]
-        self.gaps = np.sqrt(np.maximum(_squared_distances(self.points, self.points), 0))
-
-    def visits(self, vectors: np.ndarray, reach: np.ndarray, probes: int) -> np.ndarray:
-        """For each vector and cell, whether it is one of the `probes` nearest or within reach.
-
-        All points of another cell lie beyond the plane halfway between its centre and the
-        vector's own, so a cell whose plane is out of reach cannot hold anything within reach.
-        """
-        distances = _squared_distances(vectors, self.points)
-        home = distances.argmin(1)
-        visit = np.zeros(distances.shape, bool)
-        nearest = home[:, None] if probes == 1 else np.argsort(distances)[:, :probes]
-        np.put_along_axis(visit, nearest, True, axis=1)
-        if not np.isnan(reach).all():
-            lead = distances - distances.min(1, keepdims=True)
-            slack = 1e-6 * (1 + np.sqrt((vectors * vectors).sum(1) + distances.max(1)))[:, None]
-            visit |= lead <= 2 * (self.gaps[home] + slack) * (reach[:, None] + slack)
-        return visit
-
-
 class CellIndex:
     """An index of any size, spread over the cluster in cells of nearby entries.
 
@@ -210,15 +170,13 @@ class CellIndex:
 
     def _fit_centres(self) -> dict[str, Centres]:
         """Exact search may have to visit every cell, so it gets few, large ones."""
-        centres = {}
+        centres, first_cell = {}, 0
         sizes = self._entries.dropna(subset="space").groupBy("space").count()
+        cell_rows = self._tile_rows if self._is_exact else 0
         for space, size in sorted(collect_bounded(sizes, MAX_SPACES, "spaces")):
-            n_cells = size / self._tile_rows if self._is_exact else math.sqrt(size)
-            n_cells = min(math.ceil(n_cells), MAX_CELLS)
             own = self._entries.where(F.col("space") == space)
-            drawn = own.orderBy(F.xxhash64(*own.columns)).limit(n_cells * SAMPLE_PER_CELL)
-            sample = to_matrix(drawn.select("vector").toArrow()["vector"])
-            centres[space] = Centres(sample, n_cells, first_cell=len(centres) * MAX_CELLS)
+            centres[space] = fit_centres(own, size, cell_rows, first_cell)
+            first_cell += len(centres[space].points)
         return centres
 
     def _cells(self, squared_reach: str, probes: int) -> Column:
@@ -232,9 +190,8 @@ class CellIndex:
             for space, own in centres.value.items():
                 rows = np.flatnonzero(pc.equal(spaces, space).fill_null(False))
                 if len(rows):
-                    visit = own.visits(to_matrix(vectors.take(rows)), reach[rows], probes)
-                    row, cell = np.nonzero(visit)
-                    visits.append(np.column_stack([rows[row], own.first_cell + cell]))
+                    row, cell = own.visits(to_matrix(vectors.take(rows)), reach[rows], probes).T
+                    visits.append(np.column_stack([rows[row], cell]))
             row, cell = np.concatenate(visits).T
             in_order = cell[np.argsort(row, kind="stable")].astype(np.int32)
             return to_lists(in_order, np.bincount(row, minlength=len(spaces)))
@@ -267,15 +224,14 @@ class CellIndex:
         def parts(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {self._tile_rows}) AS {name}"))
 
-        # One row per cell, of which there are at most MAX_SPACES * MAX_CELLS.
-        layout = F.broadcast(parts(visits, "lanes").join(parts(self._placed, "shards"), "cell"))
+        layout = Lookup(stage(parts(visits, "lanes").join(parts(self._placed, "shards"), "cell")), "cell")
         schema = _result_schema(routed.drop("cells"), self._entries)
 
         def search_tile(queries: pa.Table, entries: pa.Table) -> pa.Table:
             return pa.concat_tables(EntryBlock(entries).search(queries, wanted))
 
         found = compare_in_tiles(
-            visits.join(layout, "cell"), self._placed.join(layout, "cell"), search_tile, schema
+            layout.join(visits, "inner"), layout.join(self._placed, "inner"), search_tile, schema
         )
         return self._merge(found, routed.drop("vector", "cells").columns, wanted)
 

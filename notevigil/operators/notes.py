@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notevigil.functions.sql import quoted
+from notevigil.operators.frames import summarise
 from notevigil.operators.joins import fits_broadcast
 from notevigil.operators.segmentation import split_sentences
 from notevigil.sources.scratch import stage
 
-# Up to this many wanted ids are written into a filter.
-LISTED_IDS = 2_000
+# Up to this many wanted ids are written into a filter; more are covered by up to so many ranges.
+LISTED_IDS, ID_RANGES = 2_000, 128
 
 
 def current_notes(notes: DataFrame, *columns: str) -> DataFrame:
@@ -27,11 +28,36 @@ def current_notes(notes: DataFrame, *columns: str) -> DataFrame:
     return notes.groupBy("doc_id").agg(*latest)
 
 
+def for_self_join(notes: DataFrame) -> DataFrame:
+    """Notes that are about to be joined, by `doc_id`, with something computed from themselves.
+
+    Spark filters null keys out of only one side of an outer join. Doing it for both keeps their
+    plans equal, so that the text is scanned and shuffled once and that shuffle is read twice.
+    """
+    return notes.where("doc_id IS NOT NULL")
+
+
+def covering_ranges(ids: DataFrame) -> str:
+    """A condition that every value of a table's one integer column meets, and a scan can skip by."""
+    name = quoted(ids.columns[0])
+    low, high = ids.selectExpr(f"min({name})", f"max({name})").first()
+    if low is None:
+        return "false"
+    width = (high - low) // ID_RANGES + 1
+    stretches = ids.dropna().selectExpr("*", f"{name} DIV {width} AS stretch")
+    ranges = [[low, low]]
+    for _, first, last in sorted(summarise(stretches, ["stretch"], f"min({name})", f"max({name})").collect()):
+        if first - ranges[-1][1] > width // 4 + 1:
+            ranges.append([first, last])
+        ranges[-1][1] = last
+    return " OR ".join(f"{name} BETWEEN {first} AND {last}" for first, last in ranges)
+
+
 def select_notes(notes: DataFrame, wanted: DataFrame | Iterable[int], *columns: str) -> DataFrame:
     """`current_notes` for the ids in a list, or in the `doc_id` column of a table.
 
-    A short list of ids is pushed into the scan, and a table small enough to broadcast still
-    filters the notes before any text is shuffled.
+    The ids, or else ranges that cover them, are pushed into the scan, and a table small enough to
+    broadcast filters the notes before any text is shuffled.
     """
     if not isinstance(wanted, DataFrame):
         listed = ", ".join(str(int(doc_id)) for doc_id in wanted) or "NULL"
@@ -39,6 +65,8 @@ def select_notes(notes: DataFrame, wanted: DataFrame | Iterable[int], *columns:
     ids = wanted.select("doc_id").dropna().distinct()
     if len(few := ids.limit(LISTED_IDS + 1).collect()) <= LISTED_IDS:
         return select_notes(notes, [row.doc_id for row in few], *columns)
+    ids = stage(ids)
+    notes = notes.where(covering_ranges(ids))
     if fits_broadcast(ids):
         return current_notes(notes.join(F.broadcast(ids), "doc_id", "left_semi"), *columns)
     return current_notes(notes, *columns).join(ids, "doc_id", "left_semi")

@@ -66,8 +66,8 @@ class HeadParser:
 
         return heads(F.expr(pos))
 
-    def lineages(self, pos: str, spans: str, steps: int) -> Column:
-        """For each span, its anchor and up to `steps` ancestors, nearest first.
+    def lineages(self, pos: str, spans: str, steps: int | None) -> Column:
+        """For each span, its anchor and up to `steps` ancestors, or all of them, nearest first.
 
         The anchor is the leftmost token whose head lies outside the span.
         """
@@ -77,22 +77,25 @@ class HeadParser:
         def lineages(tagged: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
             base = np.repeat(list_starts(tagged), list_sizes(firsts))
             paths = _climb(parse(tagged), base, flat_values(firsts), flat_values(lasts), steps)
-            return to_lists(to_lists(paths[paths >= 0], (paths >= 0).sum(1)), list_sizes(firsts))
+            return to_lists(paths, list_sizes(firsts))
 
         return lineages(F.expr(pos), F.expr(f"{spans}.tok_begin"), F.expr(f"{spans}.tok_end"))
 
 
 def _climb(
-    heads: np.ndarray, base: np.ndarray, first: np.ndarray, last: np.ndarray, steps: int
-) -> np.ndarray:
-    """A row of nodes per span, padded with -1; `base` is where the span's sentence starts."""
+    heads: np.ndarray, base: np.ndarray, first: np.ndarray, last: np.ndarray, steps: int | None
+) -> pa.Array:
+    """A list of nodes per span; `base` is where the span's sentence starts."""
     anchor = first
     while (inside := (first <= heads[base + anchor]) & (heads[base + anchor] <= last)).any():
         anchor = anchor + inside
-    nodes = [anchor]
-    for _ in range(steps):
-        nodes.append(np.where(nodes[-1] < 0, -1, heads[base + nodes[-1]]))
-    return np.column_stack(nodes).astype(np.int32)
+    spans, nodes = [np.arange(len(anchor))], [anchor]
+    while len(spans[-1]) and (steps is None or len(nodes) <= steps):
+        above = heads[base[spans[-1]] + nodes[-1]]
+        spans.append(spans[-1][above >= 0])
+        nodes.append(above[above >= 0])
+    span, node = np.concatenate(spans), np.concatenate(nodes).astype(np.int32)
+    return to_lists(node[np.argsort(span, kind="stable")], np.bincount(span))
 
 
 def _choose_heads(

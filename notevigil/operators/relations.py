@@ -24,7 +24,13 @@ from notevigil.operators.frames import collect_bounded, compute_once, scalar_col
 from notevigil.operators.joins import Lookup
 from notevigil.operators.parsing import HeadParser
 from notevigil.operators.segmentation import gather_tokens
-from notevigil.operators.tagging import COMPONENT, LinearTagger, token_contexts, vector_weights
+from notevigil.operators.tagging import (
+    LinearTagger,
+    is_component,
+    token_contexts,
+    vector_size,
+    vector_weights,
+)
 
 # How many tokens before the first mention serve as features.
 WORDS_BEFORE = 3
@@ -57,8 +63,9 @@ class RelationWeights:
     """A linear classifier of pairs, from a table of relation weights and the word vectors."""
 
     def __init__(self, weights: DataFrame, word_vectors: DataFrame):
-        pattern = f"^(bias$|distance$|order=|between_pos=|vec[12]={COMPONENT}$)"
-        dense = weights.where(f"feature RLIKE {literal(pattern)}").select("feature", "weight")
+        is_named = f"feature RLIKE {literal('^(bias$|distance$|order=|between_pos=)')}"
+        is_dense = f"{is_named} OR {is_component('vec[12]', vector_size(word_vectors))}"
+        dense = weights.where(is_dense).select("feature", "weight")
         self._dense = dict(collect_bounded(dense, MAX_DENSE_WEIGHTS, "weights that name no word"))
 
         by_word = weights.where("feature RLIKE '^(between|before)='").selectExpr(
@@ -148,12 +155,13 @@ def read_context(
 
 
 def describe_mentions(
-    sentences: DataFrame, parser: HeadParser, max_distance: int, scores: bool = True
+    sentences: DataFrame, parser: HeadParser, max_distance: int | None, scores: bool = True
 ) -> DataFrame:
     """Fold the layer `context` into the `mentions`.
 
     Each mention keeps its `SPAN_FIELDS` and gains its `lineage` in the dependency tree and, with
     `scores`, its shares `as_first` and `as_second`. These are null where the context is empty.
+    A lineage has up to `max_distance` edges; with None it goes all the way to the root.
     """
     spans = "if(size(context) > 0, mentions, NULL)"
     columns = {"lineages": parser.lineages("context.pos", spans, max_distance)}
@@ -166,7 +174,7 @@ def describe_mentions(
     return described.withColumn("mentions", F.arrays_zip(*map(F.expr, fields))).drop(*columns)
 
 
-def _in_blocks(sentences: DataFrame, own: str, only: str = "true", **others: str) -> DataFrame:
+def in_blocks(sentences: DataFrame, own: str, only: str = "true", **others: str) -> DataFrame:
     """Cut the mentions `own` into blocks, each with all the `others`, and spread the blocks.
 
     A sentence has as many pairs as drugs times events, so one long list without a full stop can
@@ -186,12 +194,30 @@ def _in_blocks(sentences: DataFrame, own: str, only: str = "true", **others: str
 def candidate_pairs(sentences: DataFrame) -> DataFrame:
     """One pair row for every drug and event among the `mentions` of a sentence."""
     return (
-        _in_blocks(sentences, DRUGS, only="size(events) > 0", events=EVENTS)
+        in_blocks(sentences, DRUGS, only="size(events) > 0", events=EVENTS)
         .selectExpr("* EXCEPT (own, block)", "explode_outer(own) AS drug")
         .selectExpr("* EXCEPT (events)", "explode_outer(events) AS event")
     )
 
 
+def is_allowed(label_pairs: Sequence[str] | None, case_sensitive: bool = False) -> str:
+    """Whether a pair's labels, in text order and joined by "-", are listed; None allows all."""
+    if label_pairs is None:
+        return "true"
+    written = """if(drug.begin < event.begin,
+        drug.entity || '-' || event.entity, event.entity || '-' || drug.entity)"""
+    if not case_sensitive:
+        label_pairs, written = [pair.lower() for pair in label_pairs], f"lower({written})"
+    return f"array_contains({literal(label_pairs)}::array<string>, {written})"
+
+
+def keep_label_pairs(
+    pairs: DataFrame, allowed: Sequence[str] | None, case_sensitive: bool = False
+) -> DataFrame:
+    """The pairs whose labels are `allowed`, such as "Drug_BrandName-ADE" for a drug that comes first."""
+    return pairs.where(is_allowed(allowed, case_sensitive))
+
+
 def syntactic_distance(pairs: DataFrame) -> DataFrame:
     """Add `distance`, the tree edges between the anchors; null if their lineages do not meet."""
     lineages = ("drug.lineage", "event.lineage")
@@ -234,17 +260,25 @@ def in_text_order(pairs: DataFrame) -> DataFrame:
 
 
 def list_partners(
-    sentences: DataFrame, weights: RelationWeights, max_distance: int, of: str = "mentions"
+    sentences: DataFrame,
+    weights: RelationWeights,
+    max_distance: int,
+    of: str = "mentions",
+    allowed: str = "true",
+    class_names: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per described mention in `of`, with the `begin` and `chunk` of related `partners`.
 
+    Only pairs that meet the condition `allowed` count. With `class_names`, for related and for
+    unrelated pairs, the list has the partners of both classes, each with its `relation`.
+
     Each pair is scored once from either side. That is cheaper than shuffling pairs, and lets a
     mention's list be put together in the task that holds the mention.
     """
     is_drug, is_event = _on_side("mention", DRUG_SIDE), _on_side("mention", EVENT_SIDE)
     opposite = f"CASE WHEN {is_drug} THEN events WHEN {is_event} THEN drugs END"
     pairs = (
-        _in_blocks(
+        in_blocks(
             sentences,
             of,
             drugs=f"if(size(context) > 0, {DRUGS}, NULL)",
@@ -256,15 +290,19 @@ def list_partners(
             "*", f"if({is_drug}, mention, other) AS drug", f"if({is_drug}, other, mention) AS event"
         )
     )
-    related = f"distance <= {max_distance} AND score > 0"
+    related = f"distance <= {max_distance} AND {allowed}"
+    scored, fields = score_pairs(syntactic_distance(pairs), weights), "other.begin, other.chunk"
+    if class_names:
+        scored, fields = name_relations(scored, *class_names), f"{fields}, relation"
+    else:
+        related += " AND score > 0"
     return (
-        score_pairs(syntactic_distance(pairs), weights)
-        .where(f"coalesce(nth, 0) = 0 OR {related}")
+        scored.where(f"coalesce(nth, 0) = 0 OR {related}")
         .selectExpr(
             *scalar_columns(sentences),
             "block",
             *(f"mention.{name}" for name in SPAN_FIELDS),
-            f"if({related}, struct(other.begin, other.chunk), NULL) AS partner",
+            f"if({related}, struct({fields}), NULL) AS partner",
         )
         .groupBy(*scalar_columns(sentences), "block", *SPAN_FIELDS)
         .agg(F.expr("sort_array(collect_list(partner)) AS partners"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from notevigil.functions.sql import quoted
 from notevigil.labels import ADE, DRUG
+from notevigil.operators.frames import summarise
+from notevigil.operators.ordering import numbered
 from notevigil.sources.scratch import stage
 
 REPORT_COLUMNS = ("chunks", "begin", "end", "entity", "code", "relations")
@@ -33,6 +35,31 @@ def entity_report(mentions: DataFrame, note_columns: Sequence[str] = ("doc_id",)
     return fill_missing(named).select(*map(quoted, note_columns), *REPORT_COLUMNS)
 
 
+def pairs_report(mentions: DataFrame, note_columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """As `entity_report`, with the `pairs` of both classes in place of the related partners."""
+    pairs = "transform(partners, p -> struct(p.begin AS partner_begin, p.chunk AS partner, p.relation))"
+    report = entity_report(mentions.withColumn("pairs", F.expr(pairs)), [*note_columns, "pairs"])
+    return report.selectExpr("* EXCEPT (pairs, relations)", "pairs")
+
+
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every mention of either report with both lists of partners, and the `change` between them."""
+    span = ["doc_id", "begin", "end", "entity"]
+    old, new = (
+        report.selectExpr(*span, f"struct(chunks, code, relations) AS {name}")
+        for report, name in ((old, "old"), (new, "new"))
+    )
+    return old.join(new, span, "full").selectExpr(
+        *span,
+        "coalesce(old, new).chunks AS chunks",
+        "coalesce(old, new).code AS code",
+        "old.relations AS old_relations",
+        "new.relations AS new_relations",
+        """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+            WHEN old.relations != new.relations THEN 'relinked' ELSE 'same' END AS change""",
+    )
+
+
 def link_partners(mentions: DataFrame) -> DataFrame:
     """One row per mention and partner; a mention without partners keeps one row with nulls."""
     return mentions.selectExpr(
@@ -64,20 +91,27 @@ def page_report(report: DataFrame, page: int, size: int, top_k_rows: int = TOP_K
     first, order = page * size, ", ".join(REPORT_ORDER)
     if first + size <= top_k_rows:
         leading = report.orderBy(*REPORT_ORDER).limit(first + size)
-        numbered = leading.selectExpr(f"row_number() OVER (ORDER BY {order}) - 1L AS row_no", "*")
-        return numbered.where(f"row_no >= {first}")
-
-    # Only the row count of each sorted range is added up centrally, and only the ranges that
-    # reach into the page are numbered.
-    ranges = stage(report).repartitionByRange(*REPORT_ORDER)
-    ranges = stage(ranges.withColumn("range_no", F.spark_partition_id()))
-    starts = (
-        ranges.groupBy("range_no")
-        .agg(F.expr("count(*) AS n"))
-        .selectExpr("*", "sum(n) OVER (ORDER BY range_no) - n AS start")
-        .where(f"start < {first + size} AND start + n > {first}")
+        ranked = leading.selectExpr(f"row_number() OVER (ORDER BY {order}) - 1L AS row_no", "*")
+    else:
+        ranked = numbered(stage(report), "row_no", *REPORT_ORDER)
+    on_page = ranked.where(f"row_no >= {first} AND row_no < {first + size}")
+    return on_page.selectExpr("row_no", "* EXCEPT (row_no)")
+
+
+def all_pages(report: DataFrame, sort_by: Sequence[str], size: int) -> DataFrame:
+    """One row per page, with `page_no` from 0, its `rows` in order, `n_total` and `n_pages`.
+
+    The remaining columns break ties, so the pages do not depend on how the report is laid out.
+    """
+    if unknown := set(sort_by) - set(report.columns):
+        raise ValueError(f"unknown sort columns {sorted(unknown)}; choose from {report.columns}")
+    if size < 1:
+        raise ValueError("the page size must be at least 1")
+    ranked = numbered(report, "row_no", *map(quoted, dict.fromkeys([*sort_by, *report.columns])))
+    n_total = ranked.count()
+    placed = ranked.selectExpr(
+        f"row_no DIV {size} AS page_no",
+        f"struct(row_no, struct({', '.join(map(quoted, report.columns))}) AS shown) AS row",
     )
-    row_no = f"start + row_number() OVER (PARTITION BY range_no ORDER BY {order}) - 1 AS row_no"
-    numbered = ranges.join(F.broadcast(starts), "range_no")
-    numbered = numbered.selectExpr(row_no, *map(quoted, report.columns))
-    return numbered.where(f"row_no >= {first} AND row_no < {first + size}")
+    pages = summarise(placed, ["page_no"], "sort_array(collect_list(row)).shown AS rows")
+    return pages.selectExpr("*", f"{n_total}L AS n_total", f"{-(-n_total // size)}L AS n_pages")

@@ -14,6 +14,7 @@ from notevigil.functions.text import shape, unpad
 from notevigil.operators.frames import collect_bounded, summarise
 from notevigil.operators.joins import Lookup
 from notevigil.operators.segmentation import carried_columns, spread_tokens, token_end
+from notevigil.sources.model_store import UnknownModelError
 
 # A feature is 'bias' or 'kind=value', where each kind is a column of `token_contexts`. The
 # lexical kinds take as many values as there are words; shape takes only four.
@@ -31,9 +32,6 @@ UNROLLED_TAGS = 12
 # The size of word vectors where nothing says otherwise.
 DEFAULT_DIMENSIONS = 32
 
-# The number of a vector component in a feature name. Four digits bound how many there can be.
-COMPONENT = "[0-9]{1,4}"
-
 
 def vector_size(word_vectors: DataFrame) -> int:
     """The number of components of the word vectors."""
@@ -75,6 +73,11 @@ def token_contexts(sentences: DataFrame, *extra: str, only: str = "true") -> Dat
     )
 
 
+def is_component(kind: str, size: int) -> str:
+    """Whether `feature` is `kind=i` for a component that vectors of that size have."""
+    return f"try_cast(regexp_extract(feature, '^{kind}=([0-9]+)$') AS bigint) < {size}"
+
+
 def vector_weights(weights: Mapping[str, float], kind: str) -> list[float]:
     """The weights of the features `kind=0`, `kind=1`, ... as a list; missing ones are 0."""
     used = [int(found[1]) for name in weights if (found := re.fullmatch(rf"{kind}=(\d+)", name))]
@@ -95,9 +98,10 @@ class LinearTagger:
         """`outputs` names the column that each model's tag is written to."""
         self.outputs = dict(outputs)
         weights = weights.where(F.col("model").isin(list(outputs)))
-        self._dense = self._dense_weights(weights)
+        n_components = 0 if word_vectors is None else vector_size(word_vectors)
+        self._dense = self._dense_weights(weights, n_components)
         if missing := set(outputs) - {model for model, _ in self._dense}:
-            raise ValueError(f"no tagger weights for {sorted(missing)}")
+            raise UnknownModelError(f"no tagger weights for {sorted(missing)}")
 
         # Each part of a score is found by looking one expression up in one table.
         lexical = self._pack_lexical(weights)
@@ -119,9 +123,12 @@ class LinearTagger:
         return tokens.selectExpr(f"* EXCEPT ({', '.join(parts)})", *best)
 
     @staticmethod
-    def _dense_weights(weights: DataFrame) -> dict[tuple[str, str], dict[str, float]]:
+    def _dense_weights(
+        weights: DataFrame, n_components: int
+    ) -> dict[tuple[str, str], dict[str, float]]:
         """Every (model, tag) in sorted order, with its bias, shape and vector weights."""
-        dense = f"feature RLIKE '^(bias|shape=({'|'.join(SHAPES)})|vec={COMPONENT})$'"
+        named = ["bias", *(f"shape={name}" for name in SHAPES)]
+        dense = f"array_contains({literal(named)}, feature) OR {is_component('vec', n_components)}"
         entries = f"map_from_entries(collect_set(if({dense}, struct(feature, weight), NULL)))"
         tags = collect_bounded(summarise(weights, ["model", "tag"], entries), MAX_TAGS, "tags")
         return {(model, tag): own for model, tag, own in sorted(tags, key=lambda row: row[:2])}
@@ -140,13 +147,15 @@ class LinearTagger:
             f"sum(if(model = {literal(model)} AND tag = {literal(tag)}, weight, 0D))"
             for model, tag in self._dense
         )
-        return Lookup(summarise(weights, ["feature"], f"array({per_tag}) AS weights"), "feature")
+        packed = summarise(weights, ["feature"], f"array({per_tag}) AS weights")
+        return Lookup(packed, "feature", widening=len(self._dense))
 
     def _score_vectors(self, word_vectors: DataFrame) -> Lookup:
         """What each word's vector adds to each tag, worked out per word rather than per token."""
         matrix = literal([vector_weights(own, "vec") for own in self._dense.values()])
         scores = f"transform({matrix}, row -> {dot('vector', 'row')}) AS weights"
-        return Lookup(word_vectors.selectExpr("token AS feature", scores), "feature")
+        scored = word_vectors.selectExpr("token AS feature", scores)
+        return Lookup(scored, "feature", widening=len(self._dense))
 
     def _best_tag(self, model: str, parts: list[str]) -> str:
         def score(slot: int | str) -> str:

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property, partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notevigil.functions.encoders import Encoder, encode_trigrams
+from notevigil.functions.encoders import encode_trigrams
 from notevigil.functions.sql import literal
-from notevigil.labels import ADE, DEFAULT_DRUG_MODEL, DRUG, EVENT_MODEL, MAX_SYNTACTIC_DISTANCE
+from notevigil.labels import (
+    ADE,
+    AUTOMATIC,
+    DEFAULT_DRUG_MODELS,
+    DRUG,
+    EVENT_MODEL,
+    MAX_SYNTACTIC_DISTANCE,
+    NOT_RELATED,
+    RELATED,
+)
 from notevigil.operators.chunks import (
     LabelProfiles,
     chunk_rows,
@@ -19,8 +29,8 @@ from notevigil.operators.chunks import (
     merge_chunks,
     read_profiles,
 )
-from notevigil.operators.coding import Coder, index_terminology
-from notevigil.operators.frames import compute_once
+from notevigil.operators.coding import AnyEncoder, Coder, index_terminology, refuse_other_encoder
+from notevigil.operators.frames import collect_bounded, compute_once
 from notevigil.operators.lexicon import TermMatcher
 from notevigil.operators.parsing import HeadParser
 from notevigil.operators.relations import (
@@ -29,6 +39,8 @@ from notevigil.operators.relations import (
     RelationWeights,
     candidate_pairs,
     describe_mentions,
+    is_allowed,
+    keep_label_pairs,
     list_partners,
     name_relations,
     read_context,
@@ -36,21 +48,21 @@ from notevigil.operators.relations import (
     within_syntactic_distance,
     without_descriptions,
 )
-from notevigil.operators.reports import entity_report, link_partners
+from notevigil.operators.reports import entity_report, link_partners, pairs_report
 from notevigil.operators.segmentation import sentence_frame
-from notevigil.operators.tagging import LinearTagger, token_contexts
+from notevigil.operators.tagging import MAX_TAGS, LinearTagger, token_contexts
 from notevigil.session import concurrently, prepare_session
 from notevigil.sources.model_store import UnknownModelError
 from notevigil.sources.tables import Tables
 
-TAGGERS = ("lexicon", "weighted")
+TAGGERS = tuple(DEFAULT_DRUG_MODELS)
 
 # The attributes of an analyser that hold its prepared models.
 PARTS = ("entity_finder", "pos_tagger", "parser", "relation_weights", "coder")
 
-# The two statistical entity taggers: the column that each fills, and the labels that it keeps.
-WEIGHTED_TAGS = {"ade": "ade_tag", "drug": "drug_tag"}
-WEIGHTED_PROFILES = {"ade": {"ADE": ADE}, "drug": {"DRUG": DRUG}}
+# The labels that the statistical taggers keep unless a label profile is named.
+EVENT_TAGGER_PROFILE = {"ADE": ADE}
+DRUG_TAGGER_PROFILE = {"DRUG": DRUG, "Drug_BrandName": DRUG, "Drug_Ingredient": DRUG}
 
 
 class Analyser:
@@ -62,52 +74,108 @@ class Analyser:
 
     Args:
         models: The model tables by name.
-        drug_model: The lexicon model for drugs. None takes it from each note's `drug_model`.
+        drug_model: The term list or tagger for drugs. None takes it from each note's `drug_model`.
         tagger: "lexicon" finds entities with term lists, "weighted" with statistical taggers.
         encoder: Turns wordings and terms into the vectors that codes are chosen by.
         code_index: A saved index made with the same encoder, used in place of the terminology.
         max_distance: The most tree edges that may separate a drug from a related event.
+        label_pairs: The labels, in text order, that a pair may have, such as "Drug_BrandName-ADE".
+            By default a drug and an event are paired in either order.
+        case_sensitive: Whether `label_pairs` must match in case.
+        relation_names: What related and unrelated pairs are called.
+        event_tagger: The statistical tagger for events.
+        label_profile: The profile in `label_profiles` that keeps and renames the labels of the
+            statistical drug tagger. The event tagger then follows the profile "ade".
     """
 
     def __init__(
         self,
         models: Tables,
-        drug_model: str | None = DEFAULT_DRUG_MODEL,
+        drug_model: str | None = AUTOMATIC,
         tagger: Literal["lexicon", "weighted"] = "lexicon",
-        encoder: Encoder = encode_trigrams,
+        encoder: AnyEncoder = encode_trigrams,
         code_index: DataFrame | None = None,
         max_distance: int = MAX_SYNTACTIC_DISTANCE,
+        label_pairs: Sequence[str] | None = None,
+        case_sensitive: bool = False,
+        relation_names: Sequence[str] = (RELATED, NOT_RELATED),
+        event_tagger: str = EVENT_MODEL,
+        label_profile: str | None = None,
     ):
         if tagger not in TAGGERS:
             raise ValueError(f"unknown tagger {tagger!r}; choose from {TAGGERS}")
+        if tagger == "lexicon" and (event_tagger, label_profile) != (EVENT_MODEL, None):
+            raise ValueError("event_tagger and label_profile only apply to the weighted tagger")
         self.models = models
-        self.drug_model = drug_model
+        self.default_drug_model = DEFAULT_DRUG_MODELS[tagger]
+        self.drug_model = self.default_drug_model if drug_model == AUTOMATIC else drug_model
+        self.event_model = event_tagger
+        self.label_profile = label_profile
         self.tagger = tagger
         self.encoder = encoder
         self.code_index = code_index
         self.max_distance = max_distance
+        self.label_pairs = label_pairs
+        self.case_sensitive = case_sensitive
+        self.relation_names = relation_names
+
+    def model_kinds(self) -> list[str]:
+        """The tables that these settings read, apart from the terminology."""
+        kinds = ["word_vectors", "tagger_weights", "pos_ranks", "arc_weights", "relation_weights"]
+        if self.tagger == "lexicon":
+            return [*kinds, "lexicon", "label_profiles"]
+        return kinds if self.label_profile is None else [*kinds, "label_profiles"]
 
     @cached_property
     def profiles(self) -> LabelProfiles:
         return read_profiles(self.models["label_profiles"])
 
-    @property
+    @cached_property
     def drug_models(self) -> list[str]:
         """The names that `drug_model` may take."""
-        return sorted(set(self.profiles) - {EVENT_MODEL})
+        if self.tagger == "lexicon":
+            return sorted(set(self.profiles) - {EVENT_MODEL})
+        marks_drugs = F.expr("substring(tag, 3)").isin(list(self._drug_tagger_profile()))
+        names = self.models["tagger_weights"].where(marks_drugs).select("model").distinct()
+        return sorted({row.model for row in collect_bounded(names, MAX_TAGS, "taggers")} - {self.event_model})
 
     @cached_property
     def entity_finder(self) -> TermMatcher | LinearTagger:
+        chosen = self.drug_models if self.drug_model is None else [self.drug_model]
+        if unknown := set(chosen) - set(self.drug_models):
+            self._refuse_unless_blank(*unknown)
+        if self.tagger == "lexicon":
+            lexicon = self.models["lexicon"].where(F.col("model").isin(EVENT_MODEL, *chosen))
+            return TermMatcher(lexicon, self.profiles)
+        columns = {model: f"drug_tag{number or ''}" for number, model in enumerate(chosen)}
+        weights, vectors = self.models["tagger_weights"], self.models["word_vectors"]
+        return LinearTagger(weights, {self.event_model: "ade_tag", **columns}, vectors)
+
+    def _refuse_unless_blank(self, model: str) -> None:
+        """A tagger that only knows "O" finds nothing by design; one with other labels, by mistake."""
         if self.tagger == "weighted":
-            weights, vectors = self.models["tagger_weights"], self.models["word_vectors"]
-            return LinearTagger(weights, WEIGHTED_TAGS, vectors)
-        if self.drug_model not in (None, *self.drug_models):
+            own = self.models["tagger_weights"].where(F.col("model") == model)
+            if own.selectExpr("every(tag = 'O')").first()[0]:
+                return
+        raise UnknownModelError(
+            f"no drug model {model!r} with a label that its profile keeps; "
+            f"choose from {self.drug_models}"
+        )
+
+    def _drug_tagger_profile(self) -> dict[str, str]:
+        if self.label_profile is None:
+            return DRUG_TAGGER_PROFILE
+        if self.label_profile not in self.profiles:
             raise UnknownModelError(
-                f"unknown drug model {self.drug_model!r}; choose from {self.drug_models}"
+                f"unknown label profile {self.label_profile!r}; choose from {list(self.profiles)}"
             )
-        chosen = self.drug_models if self.drug_model is None else [self.drug_model]
-        lexicon = self.models["lexicon"].where(F.col("model").isin(EVENT_MODEL, *chosen))
-        return TermMatcher(lexicon, self.profiles)
+        return dict(self.profiles[self.label_profile])
+
+    def _tagger_profiles(self) -> LabelProfiles:
+        is_named = self.label_profile is not None
+        of_events = self.profiles.get(EVENT_MODEL, {}) if is_named else EVENT_TAGGER_PROFILE
+        of_drugs = dict.fromkeys(self.entity_finder.outputs, self._drug_tagger_profile())
+        return of_drugs | {self.event_model: of_events}
 
     @cached_property
     def pos_tagger(self) -> LinearTagger:
@@ -122,11 +190,16 @@ class Analyser:
         weights, vectors = self.models["relation_weights"], self.models["word_vectors"]
         return RelationWeights(weights, vectors)
 
+    def index(self) -> DataFrame:
+        """The code index: the given one, if this encoder made it, or else that of the terminology."""
+        if self.code_index is None:
+            return index_terminology(self.models["terminology"], self.encoder)
+        refuse_other_encoder(self.code_index.schema["vector"].metadata.get("encoder"), self.encoder)
+        return self.code_index
+
     @cached_property
     def coder(self) -> Coder:
-        if self.code_index is not None:
-            return Coder(self.code_index, self.encoder)
-        return Coder(index_terminology(self.models["terminology"], self.encoder), self.encoder)
+        return Coder(self.index(), self.encoder)
 
     def prepare(self, spark: SparkSession, *parts: str) -> Analyser:
         """Prepare some of the `PARTS`, by default all, side by side rather than on first use."""
@@ -142,22 +215,26 @@ class Analyser:
         concurrently(spark, *(lookup.pin for lookup in lookups))
         return self
 
-    def sentences(self, notes: DataFrame, keep_all: bool = False) -> DataFrame:
-        """A sentence frame with `chunks`, as each model found them, and the merged `mentions`.
+    def found(self, notes: DataFrame, keep_all: bool = False) -> DataFrame:
+        """A sentence frame with all the `chunks` that the models find, whatever their labels.
 
         Sentences without a match may be left out unless `keep_all`.
         """
         if notes.columns == ["text"]:
             raise ValueError("notes need a column that identifies them, such as doc_id")
-        sentences = sentence_frame(notes)
-        if self.tagger == "weighted":
-            tagged = self.entity_finder.tag(token_contexts(sentences))
-            found = chunks_from_tags(tagged, sentences, WEIGHTED_TAGS, WEIGHTED_PROFILES, keep_all)
-        else:
-            own_models = f"model IN ({literal(EVENT_MODEL)}, drug_model)"
-            use_model = own_models if self.drug_model is None else "true"
-            found = self.entity_finder.find(sentences, use_model, keep_all)
-        return merge_chunks(keep_labels(found))
+        sentences, finder = sentence_frame(notes), self.entity_finder
+        is_chosen = f"model IN ({literal(self.event_model)}, drug_model)"
+        if self.tagger == "lexicon":
+            return finder.find(sentences, is_chosen if self.drug_model is None else "true", keep_all)
+        tagged = finder.tag(token_contexts(sentences))
+        found = chunks_from_tags(tagged, sentences, finder.outputs, self._tagger_profiles(), keep_all)
+        if self.drug_model is None:
+            return found.withColumn("chunks", F.expr(f"filter(chunks, c -> c.{is_chosen})"))
+        return found
+
+    def sentences(self, notes: DataFrame, keep_all: bool = False) -> DataFrame:
+        """As `found`, with only the `chunks` that the profiles keep, and the merged `mentions`."""
+        return merge_chunks(keep_labels(self.found(notes, keep_all)))
 
     def mentions(self, notes: DataFrame) -> DataFrame:
         """One row per mention."""
@@ -181,12 +258,14 @@ class Analyser:
         return describe_mentions(tagged, self.parser, self.max_distance, scores)
 
     def nearby_pairs(self, parsed: DataFrame) -> DataFrame:
-        """The pair rows of parsed sentences that are within `max_distance`, with `distance`."""
-        return within_syntactic_distance(candidate_pairs(parsed), self.max_distance)
+        """The allowed pairs of parsed sentences that are within `max_distance`, with `distance`."""
+        allowed = keep_label_pairs(candidate_pairs(parsed), self.label_pairs, self.case_sensitive)
+        return within_syntactic_distance(allowed, self.max_distance)
 
     def classify(self, parsed: DataFrame) -> DataFrame:
         """The nearby pairs of parsed sentences, with `score` and `relation`."""
-        return name_relations(score_pairs(self.nearby_pairs(parsed), self.relation_weights))
+        scored = score_pairs(self.nearby_pairs(parsed), self.relation_weights)
+        return name_relations(scored, *self.relation_names)
 
     def relations(self, notes: DataFrame) -> DataFrame:
         """One pair row per nearby drug and event, with `distance`, `score` and `relation`."""
@@ -199,10 +278,15 @@ class Analyser:
         checked = compute_once(coded, "is_coded", "isnotnull(drug_code) AND isnotnull(event_code)")
         return checked.where("is_coded").drop("is_coded")
 
-    def partners(self, notes: DataFrame, of: str = "mentions") -> DataFrame:
-        """One row per mention, or per one of `DRUGS` or `EVENTS`, with its related `partners`."""
+    def partners(self, notes: DataFrame, of: str = "mentions", unrelated: bool = False) -> DataFrame:
+        """One row per mention, or per one of `DRUGS` or `EVENTS`, with its related `partners`.
+
+        With `unrelated`, the partners of both classes are listed, each with its `relation`.
+        """
         parsed = self.parsed(notes, f"size({of}) > 0")
-        return list_partners(parsed, self.relation_weights, self.max_distance, of)
+        allowed = is_allowed(self.label_pairs, self.case_sensitive)
+        names = self.relation_names if unrelated else None
+        return list_partners(parsed, self.relation_weights, self.max_distance, of, allowed, names)
 
     def drug_links(self, notes: DataFrame) -> DataFrame:
         """Each drug mention's `drug_code` with each related `event_code`, or once with null."""
@@ -219,3 +303,8 @@ class Analyser:
         """One row per mention, with its code and the texts of its related partners."""
         partners = self.prepare(notes.sparkSession).partners(notes)
         return entity_report(self.coder.attach_codes(partners), notes.drop("text").columns)
+
+    def pairs_report(self, notes: DataFrame) -> DataFrame:
+        """One row per mention, with its code and all its classified `pairs`, related or not."""
+        partners = self.prepare(notes.sparkSession).partners(notes, unrelated=True)
+        return pairs_report(self.coder.attach_codes(partners), notes.drop("text").columns)

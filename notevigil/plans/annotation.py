@@ -1,38 +1,68 @@
-"""Notes as wide rows that hold their annotation layers as ordered lists, and the way back."""
+"""All the annotation layers of notes: as one wide row per note, or as one row per annotation."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from notevigil.functions.arrays import ordered_by
 from notevigil.functions.sql import literal
-from notevigil.labels import CODE_SYSTEMS, EVENT_MODEL
-from notevigil.operators.chunks import chunk_rows
+from notevigil.functions.text import piece_spans, sentence_pieces, token_pieces
+from notevigil.labels import ADE, CODE_SYSTEMS, DRUG
+from notevigil.operators.chunks import chunk_rows, chunk_tokens
+from notevigil.operators.coding import embed_chunks
 from notevigil.operators.frames import summarise
-from notevigil.operators.relations import in_text_order
-from notevigil.operators.segmentation import assemble_documents, split_sentences, tokenize
+from notevigil.operators.notes import for_self_join
+from notevigil.operators.relations import in_text_order, read_context
+from notevigil.operators.segmentation import (
+    assemble_documents,
+    sentence_frame,
+    split_sentences,
+    tokenize,
+)
+from notevigil.operators.tagging import embed_tokens
 from notevigil.plans.analyser import Analyser
+from notevigil.sources.files import save_table
 from notevigil.sources.scratch import stage
 
+TEXT_LAYERS = {
+    "document": "if(text != '', array(struct(0 AS begin, length(text) - 1 AS end, text AS result)), NULL)",
+    "sentence": piece_spans(sentence_pieces("text"), "0", trailing_space=True),
+    "token": piece_spans(token_pieces("text"), "0"),
+}
 CHUNK_LAYERS = ("ade_ner_chunk", "clinical_ner_chunk", "final_ner_chunk")
 CODE_LAYERS = {f"{system}_code": entity for entity, system in CODE_SYSTEMS.items()}
-LAYERS = ("document", "sentence", "token", *CHUNK_LAYERS, "relations", *CODE_LAYERS)
+LAYERS = (*TEXT_LAYERS, *CHUNK_LAYERS, "relations", *CODE_LAYERS)
+
+# The layers that only the long table has. Those of mention vectors name the entities they cover.
+SYNTAX_LAYERS = ("pos_tags", "dependencies")
+TAG_LAYERS = ("ade_ner", "clinical_ner")
+VECTOR_LAYERS = {
+    "sbert_embeddings": (ADE, DRUG),
+    "ade_embeddings": (ADE,),
+    "drug_brandname_embeddings": (DRUG,),
+}
+ALL_LAYERS = (*LAYERS, "embeddings", *SYNTAX_LAYERS, *TAG_LAYERS, "final_chunk_doc", *VECTOR_LAYERS)
 
 
 def annotate(analyser: Analyser, notes: DataFrame, layers: Sequence[str] = LAYERS) -> DataFrame:
     """One row per note, given by `doc_id` and `text`, with a column for each of `layers`.
 
-    A layer is never null, and only the work that the chosen layers need is done.
+    A layer is never null, and only the work that the chosen layers need is done. The layers of the
+    text are built inside the note's row, and all the others reach it through one join.
     """
-    if unknown := set(layers) - set(LAYERS):
-        raise ValueError(f"unknown layers {sorted(unknown)}; choose from {LAYERS}")
-    notes = notes.select("doc_id", "text")
-    annotated = notes.select("doc_id")
-    for nested in (*_text_layers(notes, layers), *_entity_layers(analyser, notes, set(layers))):
-        annotated = annotated.join(nested.hint("merge"), "doc_id", "left")
-    return annotated.selectExpr("doc_id", *(f"nvl({name}, array()) AS {name}" for name in layers))
+    _refuse_unknown(layers, LAYERS)
+    notes = for_self_join(notes.select("doc_id", "text"))
+    lists = (f"nvl({TEXT_LAYERS.get(name, name)}, array()) AS {name}" for name in layers)
+    if found := list(_entity_layers(analyser, notes, set(layers))):
+        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+        rows = reduce(stack, (rows for rows, _ in found))
+        nested = summarise(rows, ["doc_id"], *(listed for _, own in found for listed in own))
+        notes = notes.join(nested.hint("merge"), "doc_id", "left")
+    return notes.selectExpr("doc_id", *lists)
 
 
 def flatten_mentions(annotated: DataFrame, layers: Sequence[str] = CHUNK_LAYERS) -> DataFrame:
@@ -45,53 +75,140 @@ def flatten_mentions(annotated: DataFrame, layers: Sequence[str] = CHUNK_LAYERS)
     )
 
 
-def _listed(name: str, fields: str, where: str = "true", by: Sequence[str] = ("begin",)) -> str:
-    return ordered_by(f"collect_list(if({where}, struct({fields}), NULL))", *by) + f" AS {name}"
+def export_annotations(
+    analyser: Analyser, notes: DataFrame, output: str, layers: Sequence[str] = ALL_LAYERS
+) -> DataFrame:
+    """Save one row per annotation as `<output>/annotations`, one folder per layer, and return it.
+
+    A row has `doc_id`, `layer`, `begin`, `end`, `result` and, where they apply, `entity` and
+    `vector`. A rerun replaces the table. Unknown layers and models are refused before that.
+    """
+    _refuse_unknown(layers, ALL_LAYERS)
+    analyser.prepare(notes.sparkSession, "entity_finder")
+    notes, wanted = for_self_join(notes.select("doc_id", "text")), set(layers)
+    parts = [*_token_annotations(analyser, notes, wanted), *_mention_annotations(analyser, notes, wanted)]
+    rows = reduce(DataFrame.union, parts).where(F.col("layer").isin(wanted))
+    return save_table(rows, f"{output}/annotations", "layer")
+
+
+def _refuse_unknown(layers: Sequence[str], known: Sequence[str]) -> None:
+    if not layers or set(layers) - set(known):
+        raise ValueError(f"unknown layers {sorted(set(layers) - set(known))}; choose from {known}")
+
 
+def _mention_sentences(analyser: Analyser, notes: DataFrame, parse: bool, n_uses: int) -> DataFrame:
+    sentences = analyser.parsed(notes, "size(mentions) > 0") if parse else analyser.sentences(notes)
+    sentences = sentences.select("doc_id", "sent_id", "chunks", "mentions")
+    return stage(sentences) if n_uses > 1 else sentences
 
-def _text_layers(notes: DataFrame, layers: Sequence[str]) -> Iterator[DataFrame]:
-    cuts = {
-        "document": (assemble_documents, "text"),
-        "sentence": (split_sentences, "text"),
-        "token": (tokenize, "token"),
-    }
-    for name, (cut, text) in cuts.items():
-        if name in layers:
-            yield summarise(cut(notes), ["doc_id"], _listed(name, f"begin, end, {text} AS result"))
 
+def _chunk_lists(analyser: Analyser) -> dict[str, str]:
+    """Each chunk layer within one sentence."""
+    of_events = f"c.model = {literal(analyser.event_model)}"
+    sources = (f"filter(chunks, c -> {of_events})", f"filter(chunks, c -> NOT {of_events})", "mentions")
+    shown = "c -> struct(c.begin, c.end, c.chunk AS result, c.entity)"
+    return {name: f"transform({source}, {shown})" for name, source in zip(CHUNK_LAYERS, sources)}
 
-def _entity_layers(analyser: Analyser, notes: DataFrame, layers: set[str]) -> Iterator[DataFrame]:
+
+def _entity_layers(
+    analyser: Analyser, notes: DataFrame, layers: set[str]
+) -> Iterator[tuple[DataFrame, list[str]]]:
+    """Rows with a `doc_id`, each with the aggregates that turn them into a note's lists."""
     with_chunks, with_codes = bool(layers & set(CHUNK_LAYERS)), bool(layers & set(CODE_LAYERS))
     with_relations = "relations" in layers
-    if with_relations:
-        sentences = analyser.parsed(notes, "size(mentions) > 0")
-    elif with_chunks or with_codes:
-        sentences = analyser.sentences(notes)
-    else:
+    if not (n_uses := with_chunks + with_codes + with_relations):
         return
-    if with_chunks + with_codes + with_relations > 1:
-        sentences = stage(sentences.select("doc_id", "sent_id", "chunks", "mentions"))
+    if with_codes and with_relations:
+        analyser.prepare(notes.sparkSession)
+    sentences = _mention_sentences(analyser, notes, with_relations, n_uses)
 
     if with_chunks:
-        yield _chunk_layers(sentences)
+        own = (f"{listed} AS {name}" for name, listed in _chunk_lists(analyser).items())
+        lists = [f"{ordered_by(f'flatten(collect_list({n}))', 'begin')} AS {n}" for n in CHUNK_LAYERS]
+        yield sentences.selectExpr("doc_id", *own), lists
     if with_codes:
         coded = analyser.coder.attach_codes(chunk_rows(sentences, "mentions"))
-        lists = [
-            _listed(name, "begin, end, code AS result", f"entity = '{entity}' AND code IS NOT NULL")
+        span = "struct(begin, end, code AS result)"
+        own = (
+            f"if(entity = '{entity}' AND code IS NOT NULL, {span}, NULL) AS {name}"
             for name, entity in CODE_LAYERS.items()
-        ]
-        yield summarise(coded, ["doc_id"], *lists)
+        )
+        lists = [f"{ordered_by(f'collect_list({name})', 'begin')} AS {name}" for name in CODE_LAYERS]
+        yield coded.selectExpr("doc_id", *own), lists
+    if with_relations:
+        pair = "struct(begin1, begin2, chunk1, chunk2, relation AS result) AS pair"
+        listed = f"{ordered_by('collect_list(pair)', 'begin1', 'begin2')} AS relations"
+        yield in_text_order(analyser.classify(sentences)).selectExpr("doc_id", pair), [listed]
+
+
+def _annotations(
+    rows: DataFrame, layer: str, result: str, entity: str = "NULL", vector: str = "NULL"
+) -> DataFrame:
+    return rows.selectExpr(
+        "doc_id",
+        f"{layer} AS layer",
+        "begin",
+        "end",
+        f"{result} AS result",
+        f"string({entity}) AS entity",
+        f"{vector}::array<double> AS vector",
+    )
+
+
+def _token_annotations(analyser: Analyser, notes: DataFrame, wanted: set[str]) -> Iterator[DataFrame]:
+    if "document" in wanted:
+        yield _annotations(assemble_documents(notes), "'document'", "text")
+    if "sentence" in wanted:
+        yield _annotations(split_sentences(notes), "'sentence'", "text")
+    if "token" in wanted:
+        yield _annotations(tokenize(notes), "'token'", "token")
+    if "embeddings" in wanted:
+        embedded = embed_tokens(tokenize(notes), analyser.models["word_vectors"])
+        yield _annotations(embedded, "'embeddings'", "token", vector="vector")
+    if wanted & set(SYNTAX_LAYERS):
+        tagged = read_context(sentence_frame(notes), analyser.pos_tagger)
+        spans = F.expr(piece_spans("pieces", "sent_begin")).alias("span")
+        heads = analyser.parser.heads("context.pos").alias("head")
+        arcs = tagged.select("doc_id", spans, "context.pos", heads)
+        arcs = arcs.selectExpr("doc_id", "inline(arrays_zip(span, pos, head))")
+        both = "explode(map('pos_tags', pos, 'dependencies', string(head)))"
+        yield _annotations(arcs.selectExpr("doc_id", "span.*", both), "key", "value")
+    if wanted & set(TAG_LAYERS):
+        token = ["doc_id", "sent_id", "tok_id"]
+        layer = f"if(model = {literal(analyser.event_model)}, 'ade_ner', 'clinical_ner')"
+        inside = summarise(
+            chunk_tokens(analyser.found(notes)),
+            token,
+            f"map_from_entries(collect_list(struct({layer}, tag))) AS tags",
+        )
+        tokens = tokenize(notes).join(inside.hint("merge"), token, "left")
+        both = tokens.selectExpr("*", f"explode({literal(TAG_LAYERS)}) AS layer")
+        yield _annotations(both, "layer", "coalesce(tags[layer], 'O')")
+
+
+def _mention_annotations(analyser: Analyser, notes: DataFrame, wanted: set[str]) -> Iterator[DataFrame]:
+    lists = _chunk_lists(analyser)
+    lists["final_chunk_doc"] = lists["final_ner_chunk"]
+    uses = [bool(wanted & set(own)) for own in (lists, VECTOR_LAYERS, CODE_LAYERS, ["relations"])]
+    if not any(uses):
+        return
+    with_chunks, with_vectors, with_codes, with_relations = uses
+    sentences = _mention_sentences(analyser, notes, with_relations, sum(uses))
+    mentions = chunk_rows(sentences, "mentions").select("doc_id", "begin", "end", "chunk", "entity")
+    if with_chunks:
+        named = ", ".join(f"{literal(name)}, {listed}" for name, listed in lists.items())
+        chunks = sentences.selectExpr("doc_id", f"explode(map({named}))")
+        yield _annotations(chunks.selectExpr("*", "inline(value)"), "key", "result", "entity")
+    if with_vectors:
+        embedded = embed_chunks(mentions, analyser.encoder)
+        routed = embedded.selectExpr("*", f"explode({literal(VECTOR_LAYERS)})")
+        routed = routed.where("array_contains(value, entity)")
+        yield _annotations(routed, "key", "chunk", "entity", "vector")
+    if with_codes:
+        coded = analyser.coder.attach_codes(mentions).dropna(subset="code")
+        layers = {entity: name for name, entity in CODE_LAYERS.items()}
+        yield _annotations(coded, f"{literal(layers)}[entity]", "code")
     if with_relations:
-        fields = "begin1, begin2, chunk1, chunk2, relation AS result"
-        listed = _listed("relations", fields, by=("begin1", "begin2"))
-        yield summarise(in_text_order(analyser.classify(sentences)), ["doc_id"], listed)
-
-
-def _chunk_layers(sentences: DataFrame) -> DataFrame:
-    of_events = f"c.model = {literal(EVENT_MODEL)}"
-    sources = (f"filter(chunks, c -> {of_events})", f"filter(chunks, c -> NOT {of_events})")
-    lists = []
-    for name, source in zip(CHUNK_LAYERS, (*sources, "mentions")):
-        shown = f"transform({source}, c -> struct(c.begin, c.end, c.chunk AS result, c.entity))"
-        lists.append(ordered_by(f"flatten(collect_list({shown}))", "begin") + f" AS {name}")
-    return summarise(sentences, ["doc_id"], *lists)
+        pairs = in_text_order(analyser.classify(sentences))
+        spans = pairs.selectExpr("*", "begin1 AS begin", "end2 AS end")
+        yield _annotations(spans, "'relations'", "relation")

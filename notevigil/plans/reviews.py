@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 
 from notevigil.functions.sql import literal
-from notevigil.labels import ADE, DEFAULT_DRUG_MODEL, DRUG
+from notevigil.labels import ADE, DRUG
 from notevigil.operators.frames import summarise
 from notevigil.operators.joins import join_skewed
 from notevigil.operators.markup import marked_text
-from notevigil.operators.notes import select_notes
+from notevigil.operators.notes import current_notes, select_notes
 from notevigil.operators.reports import REPORT_COLUMNS
 from notevigil.plans.analyser import Analyser
 from notevigil.sources.files import save_table
@@ -26,20 +28,28 @@ ANSWER_SCHEMA = """
 class ReviewDesk:
     """Answers review requests from a table of notes.
 
-    Each distinct note and model is analysed once however often it is asked for, and all drug
-    models share one pass over the text.
+    Each distinct note and model is analysed once however often it is asked for, and the notes are
+    read once for all models. `options`, such as `tagger` or `code_index`, go to the `Analyser`.
     """
 
-    def __init__(self, notes: DataFrame, models: Tables):
+    def __init__(self, notes: DataFrame, models: Tables, **options: Any):
         self.notes = notes
-        self.analyser = Analyser(models, drug_model=None)
+        self.analyser = Analyser(models, drug_model=None, **options)
+
+    def pin(self, path: str) -> None:
+        """Get ready for many batches: load the models, and save the current notes sorted by id.
+
+        A batch then reads only the row groups that hold its notes.
+        """
+        self.analyser.pin(self.notes.sparkSession)
+        self.notes = save_table(current_notes(self.notes, "revision", "text").orderBy("doc_id"), path)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """One row of `ANSWER_SCHEMA` per request.
 
         `status` is unknown_model, unknown_note or ok; the answer is null unless it is ok.
         """
-        model = f"coalesce(model, {literal(DEFAULT_DRUG_MODEL)}) AS model"
+        model = f"coalesce(model, {literal(self.analyser.default_drug_model)}) AS model"
         requests = stage(requests.selectExpr("request_id", "doc_id", model).distinct())
         is_known = f"array_contains({literal(self.analyser.drug_models)}::array<string>, model)"
         asked = requests.where(is_known).selectExpr("doc_id", "model AS drug_model").distinct()
@@ -57,6 +67,7 @@ class ReviewDesk:
     def _answer_distinct(self, asked: DataFrame) -> DataFrame:
         keys = asked.columns
         notes = stage(select_notes(self.notes, asked, "text").join(asked, "doc_id"))
+        notes = notes.where("doc_id IS NOT NULL AND drug_model IS NOT NULL").repartition(*keys)
         row = f"struct(begin, end, entity, struct({', '.join(REPORT_COLUMNS)}) AS shown)"
         reports = summarise(
             self.analyser.report(notes), keys, f"sort_array(collect_list({row})) AS found"

@@ -1,34 +1,120 @@
-"""The whole analysis as one stage of a Spark ML pipeline."""
+"""The whole analysis as one stage of a Spark ML pipeline, which can be saved and loaded."""
 
 from __future__ import annotations
 
+from functools import partial
+from typing import Any
+
+from pyspark import cloudpickle
 from pyspark.ml import Transformer
-from pyspark.ml.param import Param, TypeConverters
+from pyspark.ml.param import Param
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from notevigil.labels import DEFAULT_DRUG_MODEL
+from notevigil.functions.encoders import encode_trigrams
+from notevigil.operators.coding import AnyEncoder, WordVectorEncoder
 from notevigil.operators.notes import current_notes
 from notevigil.plans.analyser import Analyser
-from notevigil.sources.tables import Tables
+from notevigil.plans.ingest import read_code_index, write_code_index
+from notevigil.plans.reporting import report_in_layout
+from notevigil.session import concurrently
+from notevigil.sources.files import save_table, unglobbed
+from notevigil.sources.tables import DataFolder, Tables
+
+SETTINGS = {
+    "drug_model": "the term list or tagger for drugs",
+    "tagger": "'lexicon' or 'weighted'",
+    "event_tagger": "the statistical tagger for events",
+    "label_profile": "the profile of the statistical drug tagger",
+    "label_pairs": "the pairs of labels, in text order, that may be related",
+    "case_sensitive": "whether label pairs must match in case",
+    "max_distance": "the most tree edges between a drug and its event",
+    "relation_names": "what related and unrelated pairs are called",
+    "layout": "the layout of the report",
+}
 
 
-class EntityReporter(Transformer):
+class EntityReporter(Transformer, MLWritable, MLReadable):
     """Transforms notes with `doc_id` and `text` into the mention report.
 
     If the notes have a `revision`, only the highest of each is analysed; otherwise their ids must
-    be unique. The models are tables, so they are saved with `ModelStore`, not with the pipeline.
+    be unique. The `SETTINGS` are the stage's parameters, and mean what they mean to `Analyser`.
+
+    Saving the stage copies its models and code index, so the loaded copy needs nothing else. An
+    encoder function is pickled: load only pipelines that you trust.
     """
 
     def __init__(
-        self, models: Tables, drugModel: str = DEFAULT_DRUG_MODEL, tagger: str = "lexicon"
+        self,
+        models: Tables,
+        *,
+        encoder: AnyEncoder = encode_trigrams,
+        code_index: DataFrame | None = None,
+        **settings: Any,
     ):
         super().__init__()
-        self.models = models
-        self.drugModel = Param(self, "drugModel", "term list for drugs", TypeConverters.toString)
-        self.tagger = Param(self, "tagger", "'lexicon' or 'weighted'", TypeConverters.toString)
-        self._set(drugModel=drugModel, tagger=tagger)
+        if unknown := settings.keys() - SETTINGS.keys():
+            raise ValueError(f"unknown settings {sorted(unknown)}; choose from {list(SETTINGS)}")
+        self.models, self.encoder, self.code_index = models, encoder, code_index
+        for name, meaning in SETTINGS.items():
+            setattr(self, name, Param(self, name, meaning))
+        self._set(**settings)
+
+    def analyser(self) -> Analyser:
+        """An analyser with the stage's models and current settings."""
+        settings = {param.name: value for param, value in self.extractParamMap().items()}
+        settings.pop("layout", None)
+        return Analyser(self.models, encoder=self.encoder, code_index=self.code_index, **settings)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         notes = current_notes(dataset, "text") if "revision" in dataset.columns else dataset
-        drug_model, tagger = self.getOrDefault(self.drugModel), self.getOrDefault(self.tagger)
-        return Analyser(self.models, drug_model, tagger).report(notes.select("doc_id", "text"))
+        layout = self.getOrDefault("layout") if self.isSet("layout") else "standard"
+        return report_in_layout(self.analyser(), notes.select("doc_id", "text"), layout)
+
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader()
+
+
+class _Writer(MLWriter):
+    def __init__(self, reporter: EntityReporter):
+        super().__init__()
+        self.reporter = reporter
+
+    def saveImpl(self, path: str) -> None:
+        spark, encoder = self.sparkSession, self.reporter.encoder
+        analyser = self.reporter.analyser().prepare(spark, "entity_finder")
+        index = analyser.index()
+        tables = {f"models/{kind}.parquet": analyser.models[kind] for kind in analyser.model_kinds()}
+        if isinstance(encoder, WordVectorEncoder):
+            tables["encoder/word_vectors.parquet"], encoder = encoder.word_vectors, None
+        pickled = F.lit(cloudpickle.dumps(encoder)).alias("pickled")
+        tables["encoder/function"] = spark.range(1, numPartitions=1).select(pickled)
+        saves = (partial(save_table, table, f"{path}/{name}") for name, table in tables.items())
+        concurrently(spark, partial(write_code_index, index, f"{path}/codes"), *saves)
+        DefaultParamsWriter.saveMetadata(self.reporter, path, spark)
+
+
+class _Reader(MLReader):
+    def load(self, path: str) -> EntityReporter:
+        spark, folder = self.sparkSession, unglobbed(path)
+        metadata = DefaultParamsReader.loadMetadata(path, spark)
+        encoder = cloudpickle.loads(spark.read.parquet(f"{folder}/encoder/function").first()[0])
+        reporter = EntityReporter(
+            DataFolder(spark, f"{folder}/models"),
+            encoder=encoder or WordVectorEncoder(DataFolder(spark, f"{folder}/encoder")["word_vectors"]),
+            code_index=read_code_index(spark, f"{path}/codes"),
+            **metadata["paramMap"],
+        )
+        return reporter._resetUid(metadata["uid"])

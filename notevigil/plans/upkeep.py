@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from notevigil.operators.coding import Coder, index_terminology
+from pyspark.sql import functions as F
+
+from notevigil.functions.encoders import encode_trigrams
+from notevigil.operators.coding import (
+    AnyEncoder,
+    Coder,
+    encoder_name,
+    index_terminology,
+    refuse_other_encoder,
+)
 from notevigil.operators.notes import newer_notes
 from notevigil.operators.reports import REPORT_FIELDS
 from notevigil.plans.analyser import Analyser
 from notevigil.sources.batch_table import BatchTable
+from notevigil.sources.files import save_table
+from notevigil.sources.ledger import Ledger
 from notevigil.sources.scratch import stage
 
 
@@ -24,9 +34,10 @@ class LiveReport:
     def __init__(self, spark: SparkSession, path: str):
         note = "doc_id bigint, revision int"
         self._rows = BatchTable(spark, f"{path}/rows", f"{note}, {REPORT_FIELDS}")
-        self._revisions = BatchTable(spark, f"{path}/revisions", f"{note}, replaces int")
+        self._revisions = Ledger(spark, f"{path}/revisions", f"{note}, replaces int", "doc_id")
         whole = f"{note}, load_no int, {REPORT_FIELDS}"
-        self._compacted = BatchTable(spark, f"{path}/report", whole)
+        self._compacted = BatchTable(spark, f"{path}/snapshots", whole)
+        self._published = f"{path}/report"
 
     def apply(self, analyser: Analyser, notes: DataFrame, load_no: int) -> None:
         """Merge one load. Repeating it changes nothing, and an interrupted one can be rerun."""
@@ -45,33 +56,42 @@ class LiveReport:
         loads = [number for number in self._revisions.batches() if number > max(base, default=-1)]
         added = self._rows.read(loads).withColumnRenamed("batch", "load_no")
         rows = self._compacted.read(base).drop("batch").unionByName(added)
-        deleted = self._revisions.read(loads).selectExpr("doc_id", "replaces AS revision")
+        recent = self._revisions.history().where(f"entered > {max(base, default=-1)}")
+        deleted = recent.selectExpr("doc_id", "replaces AS revision")
         return rows.join(deleted.dropna(), deleted.columns, "left_anti")
 
     def compact(self) -> None:
-        """Save the current rows, and no others, as `<path>/report/batch=<last load>`."""
+        """Save the current rows, and no others, as the plain table `<path>/report`.
+
+        They first become a snapshot of their own, so a failure on the way loses nothing.
+        """
         last = self._revisions.batches()[-1:]
         if last != self._compacted.batches()[-1:]:
             self._compacted.write(self.read(), *last)
+        save_table(self._compacted.latest(), self._published)
 
 
 class CodedMentions:
     """Saved mentions whose codes follow the releases of a terminology.
 
     Each mention keeps the term it was matched to and the distance, so a release only has to be
-    searched for something nearer. Every release writes a new version of the table.
+    searched for something nearer. Every release writes a new version of the table. Distances mean
+    something only under one encoder, so its name is saved too and any other is refused.
     """
 
     SCHEMA = """
         doc_id bigint, begin int, chunk string, entity string, old_code string,
-        code string, term string, distance double"""
+        code string, term string, distance double, encoder string"""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, encoder: AnyEncoder = encode_trigrams):
         self._versions = BatchTable(spark, path, self.SCHEMA)
+        self._encoder = encoder
 
     def create(self, coded_mentions: DataFrame) -> None:
         """Save mentions with their first codes, which `old_code` will go on showing."""
-        self._add_version(coded_mentions.selectExpr("*", "code AS old_code"))
+        refuse_other_encoder(coded_mentions.schema["distance"].metadata.get("encoder"), self._encoder)
+        marked = coded_mentions.withColumn("encoder", F.lit(encoder_name(self._encoder)))
+        self._add_version(marked.selectExpr("*", "code AS old_code"))
 
     def apply_release(self, added_terms: DataFrame) -> None:
         """Recode where an added term is nearer. Applying a release again changes nothing."""
@@ -81,13 +101,16 @@ class CodedMentions:
         saved = self._versions.latest().selectExpr(
             "* EXCEPT (code, term, distance)", f"{match} AS held"
         )
-        rivals = Coder(index_terminology(added_terms)).attach_codes(saved)
+        for row in saved.select("encoder").take(1):
+            refuse_other_encoder(row.encoder, self._encoder)
+        rivals = Coder(index_terminology(added_terms, self._encoder), self._encoder).attach_codes(saved)
         best = rivals.selectExpr("* EXCEPT (code, term, distance)", f"least(held, {match}) AS best")
         self._add_version(best.selectExpr("*", "best.*"))
 
     def read(self) -> DataFrame:
         """The mentions with their first and current codes, and whether the two differ."""
-        return self._versions.latest().selectExpr("*", "old_code IS DISTINCT FROM code AS changed")
+        changed = "old_code IS DISTINCT FROM code AS changed"
+        return self._versions.latest().selectExpr("* EXCEPT (encoder)", changed)
 
     def _add_version(self, rows: DataFrame) -> None:
         self._versions.write(rows, max(self._versions.batches(), default=-1) + 1)

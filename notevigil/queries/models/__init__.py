@@ -1,7 +1,8 @@
 """Queries that fit, store and score models.
 
 The fitting queries learn from the training fold, save the model, and apply the saved model to the
-held-out fold.
+held-out fold. Those that take `store` publish to the model store at that path, and else to a new
+one in the scratch space.
 """
 
 from __future__ import annotations
@@ -9,43 +10,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from notevigil.operators.parsing import HeadParser
+from notevigil.operators.reports import report_changes
 from notevigil.plans.analyser import Analyser
 from notevigil.plans.reporting import run_report
 from notevigil.queries.inputs import open_notes
+from notevigil.session import concurrently
 from notevigil.sources.files import save_table
 from notevigil.sources.model_store import ModelStore
-from notevigil.sources.scratch import scratch_folder
+from notevigil.sources.schemas import MODEL_SCHEMAS
+from notevigil.sources.scratch import scratch_folder, stage
 from notevigil.sources.tables import DataFolder
 from notevigil.training import corpus, evaluation, parser, relations, taggers, vectors
-from notevigil.training.refit import refit_models
+from notevigil.training.refit import publish_entity_taggers, refit_models
 
 
-def _new_store(spark: SparkSession) -> ModelStore:
-    return ModelStore(spark, scratch_folder(spark, "models"))
+def _open_store(spark: SparkSession, store: str | None) -> ModelStore:
+    return ModelStore(spark, store or scratch_folder(spark, "models"))
 
 
-def _saved(kind: str, model: DataFrame) -> DataFrame:
-    store = _new_store(model.sparkSession)
-    store.save(kind, model)
-    return store[kind]
+def _published(kind: str, model: DataFrame, store: str | None) -> DataFrame:
+    """Compute a model once, save it, and return it with any columns that the store leaves out."""
+    model = stage(model)
+    _open_store(model.sparkSession, store).save(kind, model)
+    return model
+
+
+def _saved(kind: str, model: DataFrame, store: str | None) -> DataFrame:
+    opened = _open_store(model.sparkSession, store)
+    opened.save(kind, model)
+    return opened[kind]
 
 
 def _sentences(data: DataFolder, fold: str | None = None) -> DataFrame:
     return corpus.distinct_sentences(data["labelled_sentences"], fold)
 
 
-def _fit_entity_tagger(data: DataFolder, model: str) -> DataFrame:
+def _fit_entity_tagger(data: DataFolder, model: str, store: str | None) -> DataFrame:
     word_vectors = data["word_vectors"]
     fitted = taggers.fit_entity_tagger(_sentences(data, "train"), word_vectors, model)
-    weights = _saved("tagger_weights", fitted)
+    weights = _saved("tagger_weights", fitted, store)
     return taggers.tag_labelled(_sentences(data, "test"), weights, model, word_vectors)
 
 
-def store_and_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_and_load_models(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Publish all model tables to a store, and count the rows that each model loads back."""
-    store = _new_store(spark)
-    store.publish(DataFolder(spark, data_dir, check=True))
-    return store.inventory()
+    models = _open_store(spark, store)
+    models.publish(DataFolder(spark, data_dir, check=True))
+    return models.inventory()
 
 
 def validate_treebank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,67 +66,91 @@ def validate_treebank(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select("sentence_id", "n_tokens", "status", "depth")
 
 
-def fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_word_vectors(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Learn and save word vectors from the notes."""
     fitted = vectors.fit_word_vectors(open_notes(spark, data_dir)[1])
-    _new_store(spark).save("word_vectors", fitted)
-    return fitted
+    return _published("word_vectors", fitted, store)
 
 
-def fit_tagger_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_tagger_weights(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fit and save naive Bayes weights for the part-of-speech, event and drug taggers."""
     fitted = taggers.fit_naive_bayes(_sentences(DataFolder(spark, data_dir), "train"))
-    _new_store(spark).save("tagger_weights", fitted)
-    return fitted
+    return _published("tagger_weights", fitted, store)
 
 
-def fit_pos_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_pos_tagger(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each held-out token's labelled part of speech, and the one a fitted tagger predicts."""
     data = DataFolder(spark, data_dir)
-    weights = _saved("tagger_weights", taggers.fit_pos_tagger(_sentences(data, "train")))
+    weights = _saved("tagger_weights", taggers.fit_pos_tagger(_sentences(data, "train")), store)
     return taggers.tag_labelled(_sentences(data, "test"), weights, "pos")
 
 
-def fit_ade_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_ade_tagger(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each held-out token's labelled event tag, and the one a fitted tagger predicts."""
-    return _fit_entity_tagger(DataFolder(spark, data_dir), "ade")
+    return _fit_entity_tagger(DataFolder(spark, data_dir), "ade", store)
 
 
-def fit_drug_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_drug_tagger(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each held-out token's labelled drug tag, and the one a fitted tagger predicts."""
-    return _fit_entity_tagger(DataFolder(spark, data_dir), "drug")
+    return _fit_entity_tagger(DataFolder(spark, data_dir), "drug", store)
 
 
-def fit_arc_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_arc_weights(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count the arcs of the labelled trees, and save them as the parser's weights."""
     fitted = parser.count_arcs(corpus.valid_trees(_sentences(DataFolder(spark, data_dir), "train")))
-    _new_store(spark).save("arc_weights", fitted)
-    return fitted
+    return _published("arc_weights", fitted, store)
 
 
-def fit_dependency_parser(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_dependency_parser(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each held-out token's labelled head, and the one a fitted parser predicts."""
     data = DataFolder(spark, data_dir)
     train, test = (corpus.valid_trees(_sentences(data, fold)) for fold in ("train", "test"))
-    weights = _saved("arc_weights", parser.fit_attachment_rates(train))
+    weights = _saved("arc_weights", parser.fit_attachment_rates(train), store)
     return parser.parse_labelled(test, HeadParser(data["pos_ranks"], weights))
 
 
-def fit_relation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_relation_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each held-out pair's label, and the verdict of a fitted relation classifier."""
     data = DataFolder(spark, data_dir)
     analyser, pairs = Analyser(data), data["labelled_pairs"]
     fitted = relations.fit_relation_weights(pairs, _sentences(data, "train"), analyser)
-    weights = _saved("relation_weights", fitted)
+    weights = _saved("relation_weights", fitted, store)
     scored = relations.classify_labelled(pairs, _sentences(data, "test"), analyser, weights)
     return scored.drop("distance")
 
 
-def refit_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def refit_and_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fit and publish all models from the folder's own data, then run the main job with them."""
-    data, store = DataFolder(spark, data_dir, check=True), _new_store(spark)
-    refit_models(data, store)
-    return run_report(data["notes"], store, scratch_folder(spark, "report"), tagger="weighted")
+    data, models = DataFolder(spark, data_dir, check=True), _open_store(spark, store)
+    refit_models(data, models)
+    return run_report(data["notes"], models, scratch_folder(spark, "report"), tagger="weighted")
+
+
+def preview_tagger_switch(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """How each mention and its partners would change if fitted taggers replaced the term lists."""
+    data, saved = DataFolder(spark, data_dir, check=True), _open_store(spark, store)
+    names = {"event_tagger": "fitted_ade", "drug_model": "fitted_drug"}
+
+    def with_term_lists() -> DataFrame:
+        return run_report(data["notes"], data, scratch_folder(spark, "report"))
+
+    def with_taggers() -> DataFrame:
+        publish_entity_taggers(_sentences(data, "train"), saved, *names.values())
+        weights = data["tagger_weights"].where("model = 'pos'")
+        for name in names.values():
+            weights = weights.union(saved.load("tagger_weights", name))
+        models = {kind: data[kind] for kind in MODEL_SCHEMAS} | {"tagger_weights": weights}
+        options = {"tagger": "weighted", "label_profile": "broad_enriched", **names}
+        return run_report(data["notes"], models, scratch_folder(spark, "report"), **options)
+
+    return report_changes(*concurrently(spark, with_term_lists, with_taggers))
+
+
+def evaluate_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drug model's related pairs against the hand labels, and where true ones are lost."""
+    data = DataFolder(spark, data_dir)
+    analyser = Analyser(data, drug_model=None)
+    return evaluation.evaluate_end_to_end(_sentences(data), data["labelled_pairs"], analyser)
 
 
 def evaluate_lexicon_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +177,4 @@ def distance_cap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many true relations each limit on syntactic distance from 1 to 20 would keep."""
     data = DataFolder(spark, data_dir)
     measured = relations.measure_labelled(data["labelled_pairs"], _sentences(data), Analyser(data))
-    return evaluation.distance_cap_sweep(measured)
+    return evaluation.distance_cap_sweep(measured, range(1, 21))

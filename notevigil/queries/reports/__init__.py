@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from notevigil.operators import markup, reports
+from notevigil.operators.coding import WordVectorEncoder
 from notevigil.plans import annotation, reporting
 from notevigil.plans.analyser import Analyser
 from notevigil.plans.reviews import ReviewDesk
+from notevigil.plans.transformer import EntityReporter
 from notevigil.plans.upkeep import LiveReport
-from notevigil.queries.inputs import open_analysis
+from notevigil.queries.inputs import open_analysis, open_notes
 from notevigil.sources.scratch import scratch_folder
 from notevigil.sources.tables import DataFolder
 
@@ -37,6 +41,26 @@ def weighted_tagger_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_report(spark, data_dir, tagger="weighted")
 
 
+def run_saved_analyser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save an analysis with settings of its own as a pipeline, and run the loaded copy.
+
+    It codes by mean word vectors, and pairs only a drug with a later event at most six edges away.
+    """
+    data, path = DataFolder(spark, data_dir), scratch_folder(spark, "pipeline")
+    reporter = EntityReporter(
+        data,
+        encoder=WordVectorEncoder(data["word_vectors"]),
+        drug_model="broad_enriched",
+        label_pairs=["Drug_BrandName-ADE", "ade-drug_brandname"],
+        case_sensitive=True,
+        max_distance=6,
+        relation_names=["linked", "unlinked"],
+        layout="pairs",
+    )
+    Pipeline(stages=[reporter]).fit(data["notes"]).save(path)
+    return PipelineModel.load(path).transform(data["notes"])
+
+
 def update_report(
     spark: SparkSession,
     data_dir: str,
@@ -46,9 +70,9 @@ def update_report(
     data = DataFolder(spark, data_dir, check=True)
     analyser = Analyser(data).pin(spark)
     report = LiveReport(spark, scratch_folder(spark, "live-report"))
-    load_of = " + ".join(["0", *(f"int(date(received_at) >= DATE '{day}')" for day in cutoffs)])
-    for load_no in range(len(cutoffs) + 1):
-        report.apply(analyser, data["notes"].where(f"{load_of} = {load_no}"), load_no)
+    reached = [f"received_at >= TIMESTAMP_NTZ '{day}'" for day in sorted(cutoffs)]
+    for load_no, (begun, ended) in enumerate(pairwise(["true", *reached, "false"])):
+        report.apply(analyser, data["notes"].where(f"{begun} AND NOT {ended}"), load_no)
     report.compact()
     return report.read()
 
@@ -65,6 +89,13 @@ def annotate_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotation.annotate(*open_analysis(spark, data_dir))
 
 
+def export_annotations(spark: SparkSession, data_dir: str, drug_model: str = "drugs_greedy") -> DataFrame:
+    """The saved table of all eighteen layers, with tags, trees and vectors, a row per annotation."""
+    data, notes = open_notes(spark, data_dir)
+    output = scratch_folder(spark, "annotations")
+    return annotation.export_annotations(Analyser(data, drug_model), notes, output)
+
+
 def flatten_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunk layers of the annotated notes as flat rows."""
     analyser, notes = open_analysis(spark, data_dir)
@@ -86,8 +117,19 @@ def entity_count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_report(spark: SparkSession, data_dir: str, page: int = 2, size: int = 100) -> DataFrame:
     """One page of the report in a stable order; pages count from 0."""
-    analyser, notes = open_analysis(spark, data_dir)
-    return reports.page_report(analyser.report(notes), page, size)
+    data = DataFolder(spark, data_dir)
+    return reporting.report_page(Analyser(data), data["notes"], page, size)
+
+
+def publish_report_pages(
+    spark: SparkSession,
+    data_dir: str,
+    sort_by: Sequence[str] = ("entity", "code", "doc_id", "begin"),
+    size: int = 100,
+) -> DataFrame:
+    """Save the report, then cut the saved table into numbered pages that a grid can fetch."""
+    saved = entity_report(spark, data_dir)
+    return reporting.publish_pages(saved, scratch_folder(spark, "pages"), sort_by, size)
 
 
 def mark_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from notevigil.analytics import coverage
 from notevigil.operators import segmentation, tagging
 from notevigil.operators.notes import cohort_notes
+from notevigil.operators.notes import select_notes as current_notes_of
 from notevigil.operators.relations import read_context
 from notevigil.plans import ingest
 from notevigil.queries.inputs import open_analysis, open_notes
@@ -23,8 +24,9 @@ def read_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current notes of each review cohort."""
-    data, notes = open_notes(spark, data_dir, "revision")
-    return cohort_notes(notes, data["review_requests"])
+    data = DataFolder(spark, data_dir)
+    requests = data["review_requests"].dropna(subset="cohort")
+    return cohort_notes(current_notes_of(data["notes"], requests, "revision", "text"), requests)
 
 
 def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import partial, reduce
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notevigil.session import concurrently, prepare_session
-from notevigil.sources.files import find_paths, unglobbed
+from notevigil.sources.files import find_paths, save_table, unglobbed
 from notevigil.sources.schemas import MODEL_SCHEMAS, conform
 from notevigil.sources.tables import Tables, read_checked
 
@@ -56,14 +56,18 @@ class ModelStore:
     def save(self, kind: str, table: DataFrame, name: str = DEFAULT_NAME) -> None:
         """Save the models that `table` has rows for, replacing only those.
 
-        `name` is used for the kinds whose rows do not name their model themselves.
+        For the kinds whose rows do not name their model, the table is the model `name`, even if
+        it is empty.
         """
         if kind not in MODEL_SCHEMAS:
             raise UnknownModelError(f"unknown kind of model {kind!r}")
-        own_name = F.col(NAME_COLUMNS[kind]) if kind in NAME_COLUMNS else F.lit(name)
+        if kind not in NAME_COLUMNS:
+            lang, name = (quote(part, safe="") or EMPTY_PARTITION for part in (self.lang, name))
+            save_table(conform(table, kind), f"{self.root}/{kind}/lang={lang}/name={name}")
+            return
         (
             conform(table, kind)
-            .withColumns({"lang": F.lit(self.lang), "name": own_name})
+            .withColumns({"lang": F.lit(self.lang), "name": F.col(NAME_COLUMNS[kind])})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("lang", "name")
@@ -107,13 +111,13 @@ class ModelStore:
     def inventory(self) -> DataFrame:
         """Every model's address, with how many rows and how many different rows it loads."""
 
-        def contents(address: Address) -> DataFrame:
+        def counts(address: Address) -> DataFrame:
             labels = [F.lit(value).alias(field) for field, value in address._asdict().items()]
-            return self.load(*address).select(*labels, F.expr("to_json(struct(*)) AS row"))
-
-        loaded = concurrently(self.spark, *(partial(contents, found) for found in self.addresses()))
-        empty = self.spark.createDataFrame([], "kind string, name string, lang string, row string")
-        copies = reduce(DataFrame.union, loaded, empty.limit(0)).groupBy(*empty.columns).count()
-        return copies.groupBy(*Address._fields).agg(
-            F.expr("sum(count) AS n_rows"), F.expr("count(*) AS n_distinct")
-        )
+            rows = self.load(*address).selectExpr("to_json(struct(*)) AS row")
+            copies = rows.groupBy("row").count()
+            sizes = copies.selectExpr("coalesce(sum(count), 0) AS n_rows", "count(*) AS n_distinct")
+            return sizes.select(*labels, "*")
+
+        loaded = concurrently(self.spark, *(partial(counts, found) for found in self.addresses()))
+        schema = "kind string, name string, lang string, n_rows bigint, n_distinct bigint"
+        return reduce(DataFrame.union, loaded, self.spark.createDataFrame([], schema).limit(0))

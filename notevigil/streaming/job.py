@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from notevigil.sources.batch_table import BatchTable
 from notevigil.sources.schemas import SCHEMAS
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -17,42 +19,85 @@ ADAPTIVE = "spark.sql.adaptive.enabled"
 # A batch comes in as many partitions as the state has, however few its rows.
 ROWS_PER_TASK = 20_000
 
+# For each type, a value that no real row has. Spark fills a column that a file lacks with its
+# declared default, so this tells a missing column from one that is null.
+ABSENT = {
+    "bigint": "-9223372036854775808L",
+    "int": "-2147483648",
+    "string": "'\uffffabsent'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1600-01-01 00:00:00.000001'",
+}
+MALFORMED_FIELDS = "file string, missing string"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in `folder`, as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """The Parquet files that arrive in `folder`, as a stream with the declared schema.
+
+    The rows of a file that lacks a column are all null but for `malformed`, which names the file
+    and the `missing` columns. A column of another type stops the stream before its batch counts.
+    """
+    schema = StructType.fromDDL(SCHEMAS[table])
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": ABSENT[field.dataType.simpleString()]}
+    reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    lacks = (f"if({f.name} = {f.metadata['EXISTS_DEFAULT']}, '{f.name}', NULL)" for f in schema)
+    missing = f"concat_ws(', ', {', '.join(lacks)}) AS missing"
+    return (
+        reader.parquet(folder)
+        .selectExpr("*", "_metadata.file_path AS file", missing)
+        .selectExpr(
+            *(f"if(missing = '', {name}, NULL) AS {name}" for name in schema.names),
+            "if(missing = '', NULL, struct(file, missing)) AS malformed",
+        )
+    )
 
 
 def first_arrivals(arrivals: DataFrame, *key: str) -> DataFrame:
     """Each row the first time that its key arrives.
 
     Stream deduplication has no partial step, so each task first drops the copies that it sees
-    itself. Otherwise a row that is sent over and over would flood the task that owns its key.
+    itself. Otherwise a row that is sent over and over would flood the task that owns its key. Only
+    the keys go to Python for that.
     """
 
-    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        seen = np.maximum.accumulate(np.asarray(keys.dictionary_encode().indices))
+        return pa.array(np.diff(seen, prepend=-1) > 0)
 
-    return arrivals.mapInArrow(drop_copies, arrivals.schema).dropDuplicates(list(key))
+    return arrivals.where(is_first(F.to_json(F.struct(*key)))).dropDuplicates(list(key))
 
 
 class StreamJob(ABC):
-    """A job that folds a stream into tables under `output`, where it also keeps its progress."""
+    """A job that folds a stream into tables under `output`, where it also keeps its progress.
+
+    A malformed file is set aside in `<output>/malformed`. None of its rows counts as seen, so a
+    corrected copy under a new name is processed in full.
+    """
+
+    COLUMNS: tuple[str, ...]
+    """What the job reads of each row."""
+
+    KEY: tuple[str, ...] = ()
+    """The columns by which a row that has come before is dropped; none to keep every row."""
 
-    def __init__(self, output: str):
+    def __init__(self, spark: SparkSession, output: str):
         self.output = output
+        self._malformed = BatchTable(spark, f"{output}/malformed", MALFORMED_FIELDS)
 
-    @abstractmethod
     def admit(self, arrivals: DataFrame) -> DataFrame:
         """The columns that the job needs, without the rows that it has seen before."""
+        mark = "malformed" if "malformed" in arrivals.columns else f"NULL::struct<{MALFORMED_FIELDS}>"
+        needed = arrivals.selectExpr(*self.COLUMNS, f"{mark} AS malformed")
+        return first_arrivals(needed, *self.KEY, "malformed") if self.KEY else needed
+
+    def malformed_files(self) -> DataFrame:
+        """Each `file` that was set aside, with the columns that it was `missing`."""
+        return self._malformed.history()
 
     @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -88,13 +133,16 @@ class StreamJob(ABC):
         A stateful stream turns adaptive execution off in its private session. Once the batch is
         read that no longer matters, and the update needs it to size and split its shuffles.
         """
-        n_rows = batch.persist().count()
+        n_rows, n_malformed = batch.persist().selectExpr("count(*)", "count(malformed)").first()
         n_tasks = max(batch.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
         settings = batch.sparkSession.conf
         was_adaptive = settings.get(ADAPTIVE)
         settings.set(ADAPTIVE, "true")
         try:
-            self.update(batch.coalesce(n_tasks), batch_id)
+            if n_malformed:
+                self._malformed.write(batch.select("malformed.*").dropna().distinct(), batch_id)
+            sound = batch.where("malformed IS NULL").drop("malformed")
+            self.update(sound.coalesce(n_tasks), batch_id)
         finally:
             settings.set(ADAPTIVE, was_adaptive)
             batch.unpersist()

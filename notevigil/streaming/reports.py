@@ -8,23 +8,23 @@ from notevigil.operators.reports import REPORT_FIELDS
 from notevigil.plans.analyser import Analyser
 from notevigil.plans.reviews import ANSWER_SCHEMA, ReviewDesk
 from notevigil.sources.batch_table import BatchTable
-from notevigil.streaming.job import StreamJob, first_arrivals
+from notevigil.streaming.job import StreamJob
 
 
 class ReportStream(StreamJob):
     """Analyses every distinct revision of the arriving notes, superseded ones included."""
 
+    KEY = ("doc_id", "revision")
+    COLUMNS = (*KEY, "text")
+
     def __init__(self, spark: SparkSession, analyser: Analyser, output: str):
-        super().__init__(output)
+        super().__init__(spark, output)
         self._analyser = analyser.pin(spark)
         schema = f"doc_id bigint, revision int, {REPORT_FIELDS}"
         self._report = BatchTable(spark, f"{output}/report", schema)
 
-    def admit(self, arrivals: DataFrame) -> DataFrame:
-        return first_arrivals(arrivals.select("doc_id", "revision", "text"), "doc_id", "revision")
-
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self._report.write(self._analyser.report(batch), batch_id)
+        self._report.write(self._analyser.report(batch.repartition(*self.KEY)), batch_id)
 
     def read(self) -> DataFrame:
         return self._report.history()
@@ -33,17 +33,17 @@ class ReportStream(StreamJob):
 class ReviewStream(StreamJob):
     """Answers each arriving review request once, and sets the rejected ones aside."""
 
+    KEY = ("request_id",)
+    COLUMNS = (*KEY, "doc_id", "model")
+
     def __init__(self, spark: SparkSession, desk: ReviewDesk, output: str):
-        super().__init__(output)
+        super().__init__(spark, output)
         self._desk = desk
-        desk.analyser.pin(spark)
+        desk.pin(f"{output}/notes")
         self._answers = BatchTable(spark, f"{output}/answers", ANSWER_SCHEMA)
         schema = "request_id bigint, doc_id bigint, model string, status string"
         self._rejected = BatchTable(spark, f"{output}/rejected", schema)
 
-    def admit(self, arrivals: DataFrame) -> DataFrame:
-        return first_arrivals(arrivals.select("request_id", "doc_id", "model"), "request_id")
-
     def update(self, batch: DataFrame, batch_id: int) -> None:
         answers = self._answers.write(self._desk.answer(batch), batch_id)
         self._rejected.write(answers.where("status != 'ok'"), batch_id)
