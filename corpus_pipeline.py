@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from notevigil.llm import curriculum, decontamination, near_duplicates, queries, sharding
-from notevigil.llm.tables import COLUMNS, read_table, spread
-from notevigil.sources.files import save_table
+from notevigil.llm.tables import COLUMNS, read_table, spread, write_table
 from notevigil.sources.scratch import scratch_folder
 
 DOCUMENT = COLUMNS["documents"]
@@ -69,5 +68,5 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = save_table(apply(spark, docs, sf_dir), f"{output}/{name}")
+        docs = write_table(apply(spark, docs, sf_dir), f"{output}/{name}")
     return docs

@@ -89,8 +89,8 @@ class AttentionModel:
     """Predicts the next id from its attention over the earlier ids of a window.
 
     With a single head, the key projection folds into the query matrix and the value projection into
-    the feed-forward layer. Positions enter as a learned bias for each distance. The model starts out
-    as the unigram distribution of `counts`, whose last id is the end of a text.
+    the feed-forward layer. Positions enter as a learned bias for each distance. The model starts
+    out as the unigram distribution of `counts`, whose last id is the end of a text.
     """
 
     def __init__(self, counts: np.ndarray, shape: Shape = Shape(), seed: int = 0):
@@ -163,7 +163,9 @@ class AttentionModel:
         np.tanh(hidden, out=hidden)[:, -1] = 1
         return inputs, tokens, queries, attention, context, hidden
 
-    def _levels(self, states: np.ndarray, targets: np.ndarray, picked: np.ndarray) -> Iterator[Level]:
+    def _levels(
+        self, states: np.ndarray, targets: np.ndarray, picked: np.ndarray
+    ) -> Iterator[Level]:
         """Follow the `picked` targets down the tree."""
         for level, (nodes, branches) in enumerate(zip(self.nodes, self.branches)):
             passed = nodes.take(targets)
@@ -171,13 +173,17 @@ class AttentionModel:
                 picked = np.argsort(passed, kind="stable")[np.count_nonzero(passed < 0) :]
             if not len(picked):
                 return
-            states, targets, passed = (own.take(picked, axis=0) for own in (states, targets, passed))
+            states, targets, passed = (
+                own.take(picked, axis=0) for own in (states, targets, passed)
+            )
             edges = [0, *(np.flatnonzero(np.diff(passed)) + 1).tolist(), len(picked)]
             groups = dict(zip(passed[edges[:-1]].tolist(), map(slice, edges, edges[1:])))
             taken = np.arange(len(picked)) * self.shape.branching + branches.take(targets)
             yield Level(picked, states, taken, groups)
 
-    def _choose(self, hidden: np.ndarray, groups: dict[int, slice]) -> tuple[np.ndarray, np.ndarray]:
+    def _choose(
+        self, hidden: np.ndarray, groups: dict[int, slice]
+    ) -> tuple[np.ndarray, np.ndarray]:
         logits = np.empty((len(hidden), self.shape.branching), hidden.dtype)
         choices = self.weights["choices"]
         for node, run in groups.items():

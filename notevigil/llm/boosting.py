@@ -63,7 +63,9 @@ def fit_boosted_trees(
             tried = random.permutation(len(values))[: max(1, round(feature_share * len(values)))]
             cells = leaf * N_BINS
             _, cut, feature = max(
-                (*_best_cut(cells + binned[f], len(cuts[f]), moments, level, ridge), f) for f in tried
+                (
+                    *_best_cut(cells + binned[f], len(cuts[f]), moments, level, ridge), f
+                ) for f in tried
             )
             model.features[tree, level], model.thresholds[tree, level] = feature, cuts[feature][cut]
             leaf = 2 * leaf + (binned[feature] > cut)

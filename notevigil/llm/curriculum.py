@@ -93,16 +93,17 @@ def _targets(
 ) -> DataFrame:
     """Each source's size, target, schedule, and the `areas` under the schedule up to each knot."""
     knots = "CAST(if(size(weights) = 1, concat(weights, weights), weights) AS array<double>)"
-    areas = (
-        "aggregate(sequence(1, greatest(size(knots) - 1, 1)), array(0D), (areas, k) -> array_append("
-        "areas, areas[k - 1] + (get(knots, k - 1) + get(knots, k)) / 2 / (size(knots) - 1)))"
-    )
+    trapezium = "(get(knots, k - 1) + get(knots, k)) / 2 / (size(knots) - 1)"
+    areas = f"""aggregate(
+        sequence(1, greatest(size(knots) - 1, 1)),
+        array(0D),
+        (areas, k) -> array_append(areas, areas[k - 1] + {trapezium}))"""
+    is_finite = "w IS NOT NULL AND w >= 0 AND w < double('inf')"
     given = summarise(
         schedules.selectExpr("struct(source) AS group", f"{knots} AS knots"),
         ["group"],
         "first(knots) AS knots",
-        "count(*) = 1 AND every(size(knots) > 0 AND forall(knots, w -> w IS NOT NULL AND w >= 0 "
-        "AND w < double('inf'))) IS TRUE AS valid",
+        f"count(*) = 1 AND every(size(knots) > 0 AND forall(knots, w -> {is_finite})) AS valid",
     )
     sources = stage(
         summarise(tally, ["group"], "sum(size) AS source_size")

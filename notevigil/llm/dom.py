@@ -1,4 +1,4 @@
-"""A page as a tree of block elements with runs of text as its leaves, and the features of its nodes."""
+"""A page as a tree of block elements with runs of text as leaves, and the features of its nodes."""
 
 from __future__ import annotations
 
@@ -43,7 +43,8 @@ MARKS = {
     "sidebar": "<aside> aside sidebar side rail complementary widget widgets",
     "notice": "<dialog> notice cookie cookies consent gdpr alert popup modal dialog paywall banner",
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo",
-    "form": "<form> <button> <select> <label> <fieldset> form search login newsletter subscribe signup",
+    "form": """<form> <button> <select> <label> <fieldset>
+        form search login newsletter subscribe signup""",
     "comments": "comment comments reply replies respond responses discussion feedback",
     "extras": "share sharing social related recommended trending popular tags byline meta",
     "hidden": "<hidden>",
@@ -177,7 +178,9 @@ def node_features(pages: list[Page]) -> np.ndarray:
     parent, index = parent + root, np.arange(len(root))
     end = np.array([page.ends[node] for page in pages for node in range(len(page.nodes))]) + root
 
-    def between(values: np.ndarray, start: np.ndarray = index, stop: np.ndarray = end) -> np.ndarray:
+    def between(
+        values: np.ndarray, start: np.ndarray = index, stop: np.ndarray = end
+    ) -> np.ndarray:
         totals = np.r_[0, np.cumsum(values)]
         return totals[stop] - totals[start]
 

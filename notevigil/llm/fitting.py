@@ -43,11 +43,12 @@ def labelled_sample(
 def sum_over_tasks(
     rows: DataFrame, vector_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int
 ) -> np.ndarray:
-    """Add up the vector that each task makes of its rows. Executors do the adding, block by block."""
+    """Add up the vector that each task makes of its rows. Executors do the adding."""
     schema = "start long, amounts binary"
 
     def emit(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        if filled := {start: block.astype(float).tobytes() for start, block in blocks if block.any()}:
+        filled = {start: block.astype(float).tobytes() for start, block in blocks if block.any()}
+        if filled:
             yield pa.record_batch({"start": list(filled), "amounts": list(filled.values())})
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -68,7 +68,8 @@ def fit_language_model(
     thinned = ids.where(f"pmod(hash(subword_ids), {int(counts[-1]) // WARM_UP_ROWS + 1}) = 0")
     if len(sample := bounded_sample(thinned, "subword_ids", WARM_UP_ROWS, WARM_UP_BYTES)):
         windows, real, _ = shape.windows(subwords.unpack(sample[0]), model.end)
-        for step in np.random.default_rng(0).integers(len(real), size=(warm_up_steps, WARM_UP_WINDOWS)):
+        random = np.random.default_rng(0)
+        for step in random.integers(len(windows), size=(warm_up_steps, WARM_UP_WINDOWS)):
             model.learn(windows[step], real[step], optimiser)
     for epoch in range(epochs if counts.any() else 0):
         _train_epoch(ids, subwords, model, optimiser, epoch)
@@ -89,7 +90,9 @@ def _train_epoch(
             n_steps = -(-len(windows) // WINDOWS_PER_STEP)
             for step in np.array_split(random.permutation(len(windows)), n_steps):
                 own.learn(windows[step], real[step], own_optimiser)
-        changes = [(own.weights[name] - old).ravel() for name, old in shared.value[0].weights.items()]
+        changes = [
+            (own.weights[name] - old).ravel() for name, old in shared.value[0].weights.items()
+        ]
         return np.concatenate([*changes, [1]]) * n_tokens
 
     ends = np.cumsum([array.size for array in model.weights.values()])
@@ -111,9 +114,10 @@ def score_texts(encoded: DataFrame, subwords: Subwords, model: AttentionModel) -
         own = shared.value
         windows, real, owner = own.shape.windows(subwords.unpack(packed), own.end)
         steps = np.array_split(windows, -(-len(windows) // WINDOWS_PER_STEP))
-        scores = (np.concatenate([own.log_probabilities(step) for step in steps]) * real).sum(axis=1)
-        columns = np.bincount(owner, real.sum(axis=1)).astype(int), np.bincount(owner, scores)
-        return pa.StructArray.from_arrays([columns[0], columns[1] / np.log(10)], ["n_subwords", "score"])
+        logs = np.concatenate([own.log_probabilities(step) for step in steps]) * real
+        n_subwords = np.bincount(owner, real.sum(axis=1)).astype(int)
+        scores = np.bincount(owner, logs.sum(axis=1)) / np.log(10)
+        return pa.StructArray.from_arrays([n_subwords, scores], ["n_subwords", "score"])
 
     scored = per_text(score, "n_subwords long, score double", "subword_ids")
     rows = carried.rows.withColumn("scored", scored).select("*", "scored.*")

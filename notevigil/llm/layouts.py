@@ -1,8 +1,8 @@
 """Common page layouts, filled with filler words, whose main text is known.
 
-They train the starter extraction model, for users who have no labelled pages of their own. Each part
-of a page is marked by a semantic tag, by a class name or not at all, so that the model has to learn
-density and position as well as markup.
+They train the starter extraction model, for users who have no labelled pages of their own. Each
+part of a page is marked by a semantic tag, by a class name or not at all, so that the model has to
+learn density and position as well as markup.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ PARTS = {
     "extras": ("div", "share-buttons related-posts tags post-meta"),
 }
 
+FILLER = ("of", "word", "filler", "sentence", "pause,", "stop.")
+
 
 def sample_layouts(n_pages: int, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
@@ -56,13 +58,14 @@ class _Composer:
         return round(least * (most / least) ** self.chance.random())
 
     def words(self, least: int, most: int) -> str:
-        filler = ["of", "word", "filler", "sentence", "pause,", "stop."][: self.chance.randint(3, 6)]
+        filler = FILLER[: self.chance.randint(3, 6)]
         return " ".join(self.chance.choices(filler, k=self.count(least, most)))
 
     def kept(self, least: int, most: int) -> str:
         self.main.append(self.words(least, most))
         first, _, rest = self.main[-1].partition(" ")
-        return f"{self.perhaps('<a href=/>{}</a>', first, 0.15)} {self.perhaps('<b>{}</b>', rest, 0.2)}"
+        first = self.perhaps("<a href=/>{}</a>", first, 0.15)
+        return f"{first} {self.perhaps('<b>{}</b>', rest, 0.2)}"
 
     def links(self) -> str:
         longest = self.chance.choice([2, 2, 9])
@@ -80,7 +83,8 @@ class _Composer:
 
     def furniture(self, part: str, inside: bool = False) -> str:
         style = "bare" if self.style == "semantic" and self.chance.random() < 0.15 else self.style
-        style = self.chance.choice(["semantic", "classes"]) if inside or part == "comments" else style
+        if inside or part == "comments":
+            style = self.chance.choice(["semantic", "classes"])
         prose = self.perhaps("<p>{}</p>", self.words(1, 20 if self.style == "bare" else 150), 0.5)
         heading = self.chance.choice(["", f"<h3>{self.words(1, 4)}</h3>"])
         if part == "comments":

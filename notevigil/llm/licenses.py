@@ -8,9 +8,9 @@ cost follows the number of keywords found, not the number of rules or the length
 from __future__ import annotations
 
 import re
-import string
 from collections.abc import Sequence
 from importlib.resources import files
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -84,7 +84,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
                 }
             )
     rule_type = "struct<rule:int,label:string,priority:int,regex:string>"
-    folded = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    folded = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
     carried = Carried(docs, "text")
     rows = compute_once(carried.rows, "words", f"regexp_extract_all({folded}, {literal(WORD)}, 0)")

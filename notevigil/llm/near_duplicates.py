@@ -1,13 +1,14 @@
 """Classes of near-duplicate documents, found by min-max hashing and confirmed on full sets.
 
 Each permutation yields two signature values, the least and the greatest hash of a shingle set. Both
-agree between two sets with a probability equal to their Jaccard similarity (Ji et al. 2013), so half
-as many permutations are needed as for plain MinHash.
+agree between two sets with a probability equal to their Jaccard similarity (Ji et al. 2013), so
+half as many permutations are needed as for plain MinHash.
 
 Pairs are never listed. Equal sets first become one node. The members of each band bucket are then
-gathered under the bucket's leader, and compared in tiles of bounded size that return only a spanning
-forest. A first pass compares each node with the company of one leader, which settles a crowd of
-close copies in linear work. A second pass compares whatever that left apart with its whole crowd.
+gathered under the bucket's leader, and compared in tiles of bounded size that return only a
+spanning forest. A first pass compares each node with the company of one leader, which settles a
+crowd of close copies in linear work. A second pass compares whatever that left apart with its whole
+crowd.
 """
 
 from __future__ import annotations
@@ -80,7 +81,8 @@ class Similarity:
         signatures[:, 0] = np.iinfo(np.uint32).max
         for (least, greatest), shingles in zip(signatures, sets):
             for start in range(0, len(shingles), SHINGLES_AT_ONCE):
-                permuted = multipliers * shingles[start : start + SHINGLES_AT_ONCE].astype(np.uint32)
+                some = shingles[start : start + SHINGLES_AT_ONCE]
+                permuted = multipliers * some.astype(np.uint32)
                 np.minimum(least, permuted.min(axis=1), out=least)
                 np.maximum(greatest, permuted.max(axis=1), out=greatest)
         return signatures
@@ -195,7 +197,8 @@ def _links(keyed: DataFrame, sets: DataFrame, similarity: Similarity, block_sets
 
     rooted = crowds.join(first, "node", "left").withColumn("root", F.coalesce("root", "node"))
     homes = rooted.where("node = leader").selectExpr("leader", "root AS home")
-    placed = join_skewed(rooted, homes, ["leader"], "node", sizes=crowds.withColumn("n_rows", F.lit(1)))
+    sizes = crowds.withColumn("n_rows", F.lit(1))
+    placed = join_skewed(rooted, homes, ["leader"], "node", sizes=sizes)
     return first.union(confirm(placed.selectExpr("*", "root NOT IN (leader, home) AS apart")))
 
 
@@ -228,14 +231,16 @@ def _forests(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Itera
 
     def members() -> Iterator[tuple[int, int, np.ndarray]]:
         for batch in batches:
-            sets = (s for texts in text_slices(batch["text"]) for s in similarity.shingle_sets(texts))
+            parts = map(similarity.shingle_sets, text_slices(batch["text"]))
+            sets = (shingles for part in parts for shingles in part)
             yield from zip(batch["tile"].to_pylist(), batch["node"].to_pylist(), sets)
 
     def links() -> Iterator[dict[str, int]]:
         for _, tile in groupby(members(), itemgetter(0)):
             _, nodes, sets = zip(*tile)
-            roots = _lowest_connected(_linked(sets, similarity.percent)).tolist()
-            yield from ({"node": n, "root": nodes[r]} for n, r in zip(nodes, roots) if n != nodes[r])
+            for own, root in enumerate(_lowest_connected(_linked(sets, similarity.percent))):
+                if root != own:
+                    yield {"node": nodes[own], "root": nodes[root]}
 
     for some in batched(links(), 10_000):
         yield pa.RecordBatch.from_pylist(some)

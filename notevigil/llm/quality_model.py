@@ -1,7 +1,7 @@
 """A quality classifier for graded ratings: ordinal regression with a cumulative logit link.
 
-One weight vector over hashed text features gives a document its place on a latent scale, and ordered
-thresholds cut that scale into the grades (McCullagh 1980):
+One weight vector over hashed text features gives a document its place on a latent scale, and
+ordered thresholds cut that scale into the grades (McCullagh 1980):
 
     P(grade is at least the k-th) = sigmoid(weights . features - thresholds[k - 1])
 """
@@ -121,7 +121,7 @@ def ordinal_loss(
     inside = -np.expm1(edges[ranks] - edges[ranks + 1])
     loss = np.logaddexp(0, -above) + np.logaddexp(0, -below) - np.log(inside)
     by_lower, by_upper = sigmoid(-above) + 1 / inside - 1, -sigmoid(-below) - 1 / inside + 1
-    by_edge = np.bincount(ranks, by_lower, len(edges)) + np.bincount(ranks + 1, by_upper, len(edges))
+    by_edge = np.bincount(np.r_[ranks, ranks + 1], np.r_[by_lower, by_upper], len(edges))
     return loss.sum(), -by_lower - by_upper, by_edge[1:-1]
 
 
@@ -145,4 +145,6 @@ def grade_documents(
     rows = carried.rows.withColumn("graded", graded).select("*", "graded.*")
     likely = F.coalesce(F.col("tail_probability") >= min_probability, F.lit(True))
     kept = likely & F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
-    return carried.restore(rows.withColumn("kept", kept), "expected_grade", "tail_probability", "kept")
+    return carried.restore(
+        rows.withColumn("kept", kept), "expected_grade", "tail_probability", "kept"
+    )

@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 
 from notevigil.functions.sql import constant, literal
 from notevigil.llm.queues import queue_up
-from notevigil.llm.tables import Carried
+from notevigil.llm.tables import Carried, write_table
 from notevigil.operators.frames import compute_once, summarise
-from notevigil.sources.files import save_table
 from notevigil.sources.scratch import stage
 
 # A document's key on an axis is its scaled coordinate followed by a hash that breaks ties.
@@ -91,8 +90,8 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Save the result of `assign_shards` as one folder per shard, its files in slot order."""
-    return save_table(sharded.orderBy("shard", "slot"), path, "shard")
+    """Save the result of `assign_shards` at a new path: a folder per shard, in slot order."""
+    return write_table(sharded.orderBy("shard", "slot"), path, "shard")
 
 
 def _coordinate(rows: DataFrame, name: str) -> Column:
@@ -172,8 +171,9 @@ def _weighted_medians(placed: DataFrame, searches: dict[int, Search]) -> dict[in
 
 
 def _median_bins(placed: DataFrame, searches: dict[int, Search]) -> list[Row]:
+    by_node = map(searches.get, range(max(searches) + 1))
     table = constant(
-        [searches[node]._asdict() if node in searches else None for node in range(max(searches) + 1)],
+        [search._asdict() if search else None for search in by_node],
         "array<struct<axis:int,low:bigint,high:bigint,wanted:bigint>>",
     )
     binned = (
@@ -183,7 +183,9 @@ def _median_bins(placed: DataFrame, searches: dict[int, Search]) -> list[Row]:
         .withColumn("bin", F.expr(f"(key - low) DIV ((high - low) DIV {HISTOGRAM_BINS} + 1)"))
     )
     bins = summarise(
-        binned, ["node", "wanted", "bin"], "sum(size) AS size", "min(key) AS low", "max(key) AS high"
+        binned, [
+            "node", "wanted", "bin"
+        ], "sum(size) AS size", "min(key) AS low", "max(key) AS high"
     )
     before = F.sum("size").over(Window.partitionBy("node").orderBy("bin")) - F.col("size")
     return (

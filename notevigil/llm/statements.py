@@ -8,7 +8,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words), 2)), lambda i: array_to_string(words[i:i + 1], ' '))) AS shingle
+        range(1, greatest(len(words), 2)),
+        lambda i: array_to_string(words[i:i + 1], ' '))) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS n_shingles FROM shingles GROUP BY doc_id

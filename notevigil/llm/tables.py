@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notevigil.functions.sql import quoted
 from notevigil.session import prepare_session
-from notevigil.sources.files import stored_bytes
+from notevigil.sources.files import stored_bytes, unglobbed
 
 COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
@@ -27,6 +28,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare_session(spark).read.parquet(f"{data_dir}/{name}.parquet").select(*COLUMNS[name])
 
 
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a new Parquet table and return it as saved. A path that exists is refused."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(unglobbed(path))
+    return saved.select(*map(quoted, rows.columns))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of one small file out to all cores; any other table stays where it is."""
     if len(rows.inputFiles()) == 1 and stored_bytes(rows) <= SMALL_FILE_BYTES:

@@ -1,9 +1,10 @@
 """A convolutional text classifier with hashed word embeddings (after Kim 2014), in NumPy.
 
-A word is looked up under several hashes, of itself and of its prefixes, so that an unseen inflection
-shares rows with its stem and a single collision does little harm. Its embedding has two channels.
-The static one holds each row's smoothed log ratio between the classes (Wang and Manning 2012), which
-lets max pooling find the telling words from few examples. The other is learned with the filters.
+A word is looked up under several hashes, of itself and of its prefixes, so that an unseen
+inflection shares rows with its stem and a single collision does little harm. Its embedding has two
+channels. The static one holds each row's smoothed log ratio between the classes (Wang and Manning
+2012), which lets max pooling find the telling words from few examples. The other is learned with
+the filters.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ _LETTERS = folding(lower=True, separators=string.punctuation)
 
 
 class Batch(NamedTuple):
-    """Padded texts end to end: a (view, position) array of table rows, and where each text starts."""
+    """Padded texts end to end: a (view, position) array of table rows, and their starts."""
 
     rows: np.ndarray
     starts: np.ndarray
@@ -55,7 +56,7 @@ class Batch(NamedTuple):
 
 
 class TextCnn:
-    """Embeddings, filters of several widths, max pooling over the whole text, and a logistic unit."""
+    """Embeddings, filters of several widths, max pooling over the text, and a logistic unit."""
 
     def __init__(self, seed: int = 0):
         self.seed = seed

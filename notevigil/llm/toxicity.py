@@ -52,17 +52,20 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_toxic: int =
     known = summarise(labels.dropna(subset="toxic"), ["doc_id"], "max(int(toxic)) > 0 AS toxic")
     stepped = scored.selectExpr("doc_id", "lang", f"floor(score * {STEPS}) AS step").distinct()
     steps = summarise(
-        stepped.join(known, "doc_id"), ["lang", "step"], "count_if(toxic) AS n_toxic", "count(*) AS n"
+        stepped.join(
+            known, "doc_id"
+        ), ["lang", "step"], "count_if(toxic) AS n_toxic", "count(*) AS n"
     )
     language = Window.partitionBy("lang")
     downwards = language.orderBy(F.desc("step"))
     all_toxic = F.sum("n_toxic").over(language)
     found, flagged = F.sum("n_toxic").over(downwards), F.sum("n").over(downwards)
+    gap_start = F.lead("step", 1, -1).over(downwards) + 1
     choices = steps.select(
         "lang",
         all_toxic.alias("all_toxic"),
         (2 * found / (flagged + all_toxic)).alias("f1"),
-        ((F.col("step") + F.lead("step", 1, -1).over(downwards) + 1) / 2 / STEPS).alias("threshold"),
+        ((F.col("step") + gap_start) / 2 / STEPS).alias("threshold"),
     ).where(F.col("all_toxic") >= min_toxic)
     best = summarise(choices, ["lang"], "max(struct(f1, threshold)) AS best")
     return best.select("lang", "best.threshold", "best.f1")

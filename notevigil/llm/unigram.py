@@ -64,7 +64,7 @@ def unigram_scores(
     xxhash64. A null text is empty, and repeated training rows count each time.
     """
     counts, n_ends = stage(count_words(training)), training.count()
-    histogram = counts.groupBy(F.floor(F.log2("count")).alias("octave")).agg(F.count("*"), F.sum("count"))
+    histogram = counts.groupBy(F.floor(F.log2("count"))).agg(F.count("*"), F.sum("count"))
     n_words, n_tokens, rare_below = 0, n_ends, 0
     for octave, distinct, occurrences in sorted(histogram.collect(), reverse=True):
         n_words, n_tokens = n_words + distinct, n_tokens + occurrences
@@ -96,7 +96,9 @@ def unigram_scores(
 def _score_frequent(docs: DataFrame, frequent: pa.Table, smoothing: float) -> DataFrame:
     """Each row's `gain` over unknown words from its frequent ones, and a list of the `others`."""
     gains = np.log10(np.asarray(frequent["count"]) / smoothing + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((pd.Index(np.asarray(frequent["word"])), gains))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (pd.Index(np.asarray(frequent["word"])), gains)
+    )
 
     def score(texts: pa.Array) -> pa.Array:
         index, gain_of = shared.value
@@ -115,4 +117,6 @@ def _score_frequent(docs: DataFrame, frequent: pa.Table, smoothing: float) -> Da
 
     scored = per_text(score, "n_tokens long, n_frequent long, gain double, others array<long>")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), scored.alias("scored"))
-    return rows.selectExpr("doc_id", "text_hash", "scored.*", "monotonically_increasing_id() AS row")
+    return rows.selectExpr(
+        "doc_id", "text_hash", "scored.*", "monotonically_increasing_id() AS row"
+    )

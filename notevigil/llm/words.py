@@ -24,7 +24,9 @@ def folding(lower: bool, separators: str = "") -> bytes:
     """A byte table that turns white space and `separators` into spaces, and perhaps A-Z to a-z."""
     blanks = string.whitespace + separators
     letters = string.ascii_uppercase if lower else ""
-    return bytes.maketrans((blanks + letters).encode(), (" " * len(blanks) + letters.lower()).encode())
+    return bytes.maketrans(
+        (blanks + letters).encode(), (" " * len(blanks) + letters.lower()).encode()
+    )
 
 
 LOWER_CASE = folding(lower=True)

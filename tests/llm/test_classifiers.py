@@ -44,7 +44,9 @@ def test_four_grades_are_recovered_in_order_on_held_out_texts(spark):
 
 def test_held_out_junk_is_rejected_and_sound_text_kept(spark, medium_dir):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
-    model = fit_quality_model(docs, labels.where("doc_id % 3 > 0").selectExpr("doc_id", queries.GRADE))
+    model = fit_quality_model(
+        docs, labels.where("doc_id % 3 > 0").selectExpr("doc_id", queries.GRADE)
+    )
     held_out = docs.join(labels.where("doc_id % 3 = 0"), "doc_id")
     rows = grade_documents(held_out, model, queries.SOUND).collect()
     assert np.mean([row.kept == row.quality for row in rows]) > 0.97
@@ -60,7 +62,10 @@ def test_a_sample_keeps_to_both_bounds_and_ignores_partitioning(spark):
 
 def test_the_network_finds_one_unseen_inflection_anywhere_in_a_long_text():
     toxic = np.arange(400) % 5 == 0
-    texts = [f"{prose(at, 30)} {f'Grumblox{at % 7},' * bad} {prose(-at, 9)}" for at, bad in enumerate(toxic.tolist())]
+    texts = [
+        f"{prose(at, 30)} {f'Grumblox{at % 7},' * bad} {prose(-at, 9)}"
+        for at, bad in enumerate(toxic.tolist())
+    ]
     model = TextCnn().fit(pa.array(texts), toxic)
     long = prose(999, 20_000)
     scores = model.predict(pa.array([f"{long} GRUMBLOXY!", f"grumblox3 {long}", long, ""]))
@@ -84,7 +89,9 @@ def test_held_out_toxicity_is_found_without_its_labels(spark, medium_dir, tmp_pa
 
 
 def test_each_language_gets_the_threshold_that_suits_its_scores(spark):
-    cases = [("en", 0.9, 1), ("en", 0.5, 0), (None, 0.3, 1), (None, 0.1, 0)] * 5 + [("rare", 0.4, 1)]
+    cases = [
+        ("en", 0.9, 1), ("en", 0.5, 0), (None, 0.3, 1), (None, 0.1, 0)
+    ] * 5 + [("rare", 0.4, 1)]
     schema = "doc_id long, lang string, score double, toxic int"
     scored = table(spark, [(at, *case) for at, case in enumerate(cases)], schema)
     flagged = flag_toxic(scored, calibrate_thresholds(scored, scored), default=0.4).collect()

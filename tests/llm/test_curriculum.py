@@ -20,7 +20,9 @@ def test_capped_sources_pass_their_excess_on_until_none_is_above(spark, tmp_path
     mixed = queries.source_mix(spark, str(tmp_path)).collect()
     for source, target in {"Z": 20, "a": 900, "é": 260, None: 320}.items():
         own = [row for row in mixed if sources[row.doc_id] == source]
-        assert {(row.size, row.source_size, row.target) for row in own} == {(5, sizes[source], target)}
+        assert {(row.size, row.source_size, row.target) for row in own} == {
+            (5, sizes[source], target)
+        }
         assert sum(row.taken for row in own) == target
         assert {row.taken for row in own} <= {5, 10}
 

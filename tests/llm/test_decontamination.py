@@ -44,7 +44,9 @@ def test_the_filter_finds_exactly_the_matches_within_budget(monkeypatch, hits_at
 
     items = [noise(chance.randint(20, 40)) for _ in range(8)] + ["ab" * 15]
     texts = [
-        noise(chance.choice([0, 60])) + corrupt(item, chance.randint(0, 7), chance) + noise(n % 2 * 9)
+        noise(chance.choice([0, 60]))
+        + corrupt(item, chance.randint(0, 7), chance)
+        + noise(n % 2 * 9)
         for n, item in enumerate(items * 25)
     ]
     index = PassageIndex(pa.table({"item_id": range(len(items)), "text": items}), rule)
@@ -71,8 +73,12 @@ def test_reformatted_edited_and_partial_copies_are_found_where_they_are(spark, b
         item[45:90] + " " + prose(7),
     ]
     benchmark = table(spark, [(10, item), (20, other), (30, prose(7)[:20])], ITEMS)
-    found = sorted(find_leaks(documents(spark, texts), benchmark, block_chars=block_chars).collect())
-    assert [[leak.item_id for leak in row.leaks] for row in found] == [[10], [10], [10], [20], [], []]
+    found = sorted(
+        find_leaks(documents(spark, texts), benchmark, block_chars=block_chars).collect()
+    )
+    assert [[leak.item_id for leak in row.leaks] for row in found] == [
+        [10], [10], [10], [20], [], []
+    ]
     assert found[0].leaks == [(10, len(before), len(before + item) - 1, 0)]
     assert found[1].leaks == [(10, len(before), len(before + shouted) - 1, 0)]
 
@@ -88,6 +94,8 @@ def test_the_corpus_is_flagged_where_it_holds_an_item(spark, medium_dir):
         return {row[0]: re.sub(r"\W+", " ", row.text.upper()).strip() for row in rows}
 
     items = folded("benchmark").values()
-    expected = {key: any(item in text for item in items) for key, text in folded("documents").items()}
+    expected = {
+        key: any(item in text for item in items) for key, text in folded("documents").items()
+    }
     assert dict(queries.benchmark_leaks(spark, medium_dir).drop("leaks").collect()) == expected
     assert any(expected.values())

@@ -17,7 +17,7 @@ from notevigil.llm.tables import read_table
 from tests.llm.corpus import prose, table
 
 ONE, TWO, CHATTER = (f"{prose(seed, 45)}, {prose(-seed, 9)}." for seed in (1, 2, 3))
-LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/us">About us</a></ul>'
+LINKS = '<ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/u">About us</a></ul>'
 
 PAGES = [
     f"""<!doctype html><head><title>Site</title><style>p {{}}</style><script>w("<p>no</p>")</script>
@@ -29,7 +29,8 @@ PAGES = [
     f"""<div class="wrap has-sidebar"><div class="top-menu">{LINKS}</div><div class="post">
     <h1>Cats &#38;\n  <i>dogs</i></h1><div>{ONE}</div><div>{TWO}<br></div></div>
     <div class="sidebar">{CHATTER}</div><div class="comment">{CHATTER}</div></div>""",
-    f"<div>{LINKS}</div><div><h1>Cats &#x26; dogs</h1><p>{ONE}</p><p>{TWO}</p></div><div>{LINKS}</div>",
+    f"""<div>{LINKS}</div><div><h1>Cats &#x26; dogs</h1><p>{ONE}</p><p>{TWO}</p></div>
+    <div>{LINKS}</div>""",
 ]
 
 
@@ -59,7 +60,9 @@ def test_broken_deep_and_long_markup_is_read_whole():
     assert list(Page(broken).blocks.values())[:2] == ["ab", "c"]
     deep = f"<article><h1>Deep</h1>{'<div>' * 5000}<p>{ONE}"
     long = f"<nav>{LINKS}</nav><article>{f'<p>{ONE}</p>' * 5000}</article>"
-    assert main_texts([deep, long], starter_model()) == [f"Deep\n\n{ONE}", "\n\n".join([ONE] * 5000)]
+    assert main_texts([deep, long], starter_model()) == [
+        f"Deep\n\n{ONE}", "\n\n".join([ONE] * 5000)
+    ]
 
 
 def test_decoding_finds_the_best_choice_without_contradictions():
@@ -78,6 +81,9 @@ def test_decoding_finds_the_best_choice_without_contradictions():
 
 
 def test_own_labels_teach_another_idea_of_main_text(spark):
-    rows = [(f"<article>{prose(n, 30)}</article><aside>{prose(n, 9)}</aside>", prose(n, 9)) for n in range(60)]
+    rows = [
+        (f"<article>{prose(n, 30)}</article><aside>{prose(n, 9)}</aside>", prose(n, 9))
+        for n in range(60)
+    ]
     model = fit_extraction_model(table(spark, [*rows[1:], (None, "x")], "html string, text string"))
     assert main_texts([rows[0][0]], model) == [rows[0][1]]

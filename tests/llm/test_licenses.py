@@ -64,9 +64,13 @@ def test_priority_containment_and_order_decide(spark):
 
 def test_watched_phrases_equal_brute_force_also_when_they_fill_a_text(spark, tmp_path):
     chance = random.Random(5)
-    pieces = ["under the", "MIT license", "Apache_License", "version 2", "cc by", "NC", "é", "İ", "sa"]
+    pieces = [
+        "under the", "MIT license", "Apache_License", "version 2", "cc by", "NC", "é", "İ", "sa"
+    ]
     texts = [
-        "".join(piece + chance.choice([" ", "-", "", ".\n"]) for piece in chance.choices(pieces, k=40))
+        "".join(
+            piece + chance.choice([" ", "-", "", ".\n"]) for piece in chance.choices(pieces, k=40)
+        )
         for _ in range(150)
     ]
     texts += [None, "cc by nc " * 3000]

@@ -58,7 +58,9 @@ def test_the_query_matches_its_statement(spark, medium_dir):
 
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
-    rows = [(5, prose(1)), (None, prose(1)), (7, prose(1) + " more"), (7, prose(2)), (None, prose(3))]
+    rows = [
+        (5, prose(1)), (None, prose(1)), (7, prose(1) + " more"), (7, prose(2)), (None, prose(3))
+    ]
     kept = drop_near_duplicates(documents(spark, [document(*row) for row in rows * 2])).collect()
     assert sorted((row[:2] for row in kept), key=str) == [rows[0], rows[3], rows[4]]
 

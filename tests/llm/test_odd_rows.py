@@ -27,7 +27,9 @@ from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose, table, with_c
 
 def leaks(docs):
     items = [(1, prose(8)[:200]), (1, prose(8)[:200]), (None, prose(6)[:90]), (3, None), (4, "")]
-    return decontamination.find_leaks(docs, table(docs.sparkSession, items, "item_id long, text string"))
+    return decontamination.find_leaks(
+        docs, table(docs.sparkSession, items, "item_id long, text string")
+    )
 
 
 def grades(docs):
@@ -76,7 +78,7 @@ def outcomes(spark, medium_dir):
 
     def run(name, filled):
         docs = with_clashing_columns(documents(spark, ODD_ROWS if filled else []))
-        result = OPERATORS[name](docs) if name in OPERATORS else STAGES[name](spark, docs, medium_dir)
+        result = STAGES[name](spark, docs, medium_dir) if name in STAGES else OPERATORS[name](docs)
         return result.dtypes, result.collect()
 
     with ThreadPoolExecutor(4) as pool:

@@ -16,7 +16,9 @@ def counted(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    covered = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -42,7 +44,9 @@ def test_a_text_is_judged_against_its_own_language_and_source(spark):
     failures = judge_quality(docs).where("NOT kept").select("doc_id", "failed_rules")
     assert dict(failures.collect()) == {300: ["symbols"], 301: ["symbols"], 303: ["shouting"]}
     bases = fit_thresholds(measure(docs)).select("source", "basis")
-    assert dict(bases.collect()) == {"news": "group", None: "group", "tiny": "language", "web": "corpus"}
+    assert dict(bases.collect()) == {
+        "news": "group", None: "group", "tiny": "language", "web": "corpus"
+    }
 
 
 def test_the_verdicts_agree_with_the_labels_without_python(spark, medium_dir, capsys):

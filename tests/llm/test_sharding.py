@@ -27,7 +27,10 @@ def by_shard(rows) -> list[list]:
 
 def test_the_query_deals_every_document_into_sixteen_even_shards(spark, medium_dir):
     rows = queries.shard_assignment(spark, medium_dir).collect()
-    texts = {row.doc_id: row.text.encode() for row in read_table(spark, medium_dir, "documents").collect()}
+    texts = {
+        row.doc_id: row.text.encode()
+        for row in read_table(spark, medium_dir, "documents").collect()
+    }
     expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in sorted(texts.items())]
     assert sorted(row[:3] for row in rows) == expected
     sizes = [sum(row.size for row in own) for own in by_shard(rows)]
@@ -51,14 +54,18 @@ def test_cuts_are_the_weighted_medians_of_the_widest_dimension(spark):
         cut = min(range(len(totals)), key=lambda at: (abs(totals[at] - totals[-1] // 2), -at))
         return leaves(own[:cut], depth - 1) + leaves(own[cut:], depth - 1)
 
-    rows = [(at, "t" * (size - 1), x, date(2020, 1, 1) + timedelta(day)) for at, size, x, day in points]
+    rows = [
+        (at, "t" * (size - 1), x, date(2020, 1, 1) + timedelta(day)) for at, size, x, day in points
+    ]
     docs = table(spark, rows, "doc_id long, text string, x int, day date")
     shards = by_shard(assign_shards(docs, ["x", "day"], n_shards=4).collect())
     assert [sorted(row.doc_id for row in own) for own in shards] == leaves(points, 2)
 
 
 def test_copies_in_a_hot_source_are_split_to_the_target_and_saved_in_order(spark, tmp_path):
-    docs = documents(spark, [document(at, "x" * 9, source="hot" if at else None) for at in range(300)])
+    docs = documents(
+        spark, [document(at, "x" * 9, source="hot" if at else None) for at in range(300)]
+    )
     saved = write_shards(assign_shards(docs, target_bytes=1000), f"{tmp_path}/shards")
     assert [len(own) for own in by_shard(saved.collect())] == [100, 100, 100]
     again = assign_shards(docs.repartition(5), target_bytes=1000)
