@@ -62,11 +62,10 @@ def fit_boosted_trees(
         for level in range(depth):
             tried = random.permutation(len(values))[: max(1, round(feature_share * len(values)))]
             cells = leaf * N_BINS
-            _, cut, feature = max(
-                (
-                    *_best_cut(cells + binned[f], len(cuts[f]), moments, level, ridge), f
-                ) for f in tried
-            )
+            best = [
+                _best_cut(cells + binned[f], len(cuts[f]), moments, level, ridge) for f in tried
+            ]
+            (_, cut), feature = max(zip(best, tried))
             model.features[tree, level], model.thresholds[tree, level] = feature, cuts[feature][cut]
             leaf = 2 * leaf + (binned[feature] > cut)
         gradient, curvature = (np.bincount(leaf, moment, 1 << depth) for moment in moments)

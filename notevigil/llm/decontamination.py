@@ -1,9 +1,9 @@
 """Finding benchmark passages in documents, even after small edits, with the q-gram lemma.
 
-A passage of m characters that matches some text with at most k edits shares at least m + 1 - (k +
-1) q of its q-grams with that text, on k + 1 adjacent diagonals (Jokinen and Ukkonen 1991). Shared
-q-grams are counted in overlapping bands of diagonals (Rasmussen et al. 2006), and only bands that
-reach the bound are aligned. The filter loses no match within the edit budget.
+A passage of m characters that matches some text with at most k edits shares at least
+m + 1 - (k + 1) q of its q-grams with that text, on k + 1 adjacent diagonals (Jokinen and Ukkonen
+1991). Shared q-grams are counted in overlapping bands of diagonals (Rasmussen et al. 2006), and
+only bands that reach the bound are aligned. The filter loses no match within the edit budget.
 """
 
 from __future__ import annotations

@@ -53,8 +53,9 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot among 16 shards of near-equal bytes, with a checksum."""
     docs = read_table(spark, data_dir, "documents")
     summed = docs.withColumn("text_crc32", F.expr("crc32(binary(coalesce(text, '')))"))
-    return sharding.assign_shards(summed, n_shards=N_SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    sharded = sharding.assign_shards(summed, n_shards=N_SHARDS).withColumn("law", F.lit("bytes"))
+    return sharded.selectExpr(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 
 

@@ -182,11 +182,8 @@ def _median_bins(placed: DataFrame, searches: dict[int, Search]) -> list[Row]:
         .where("key BETWEEN low AND high")
         .withColumn("bin", F.expr(f"(key - low) DIV ((high - low) DIV {HISTOGRAM_BINS} + 1)"))
     )
-    bins = summarise(
-        binned, [
-            "node", "wanted", "bin"
-        ], "sum(size) AS size", "min(key) AS low", "max(key) AS high"
-    )
+    contents = ("sum(size) AS size", "min(key) AS low", "max(key) AS high")
+    bins = summarise(binned, ["node", "wanted", "bin"], *contents)
     before = F.sum("size").over(Window.partitionBy("node").orderBy("bin")) - F.col("size")
     return (
         bins.withColumn("wanted", F.col("wanted") - before)

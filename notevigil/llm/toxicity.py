@@ -51,11 +51,8 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_toxic: int =
     """
     known = summarise(labels.dropna(subset="toxic"), ["doc_id"], "max(int(toxic)) > 0 AS toxic")
     stepped = scored.selectExpr("doc_id", "lang", f"floor(score * {STEPS}) AS step").distinct()
-    steps = summarise(
-        stepped.join(
-            known, "doc_id"
-        ), ["lang", "step"], "count_if(toxic) AS n_toxic", "count(*) AS n"
-    )
+    counts = ("count_if(toxic) AS n_toxic", "count(*) AS n")
+    steps = summarise(stepped.join(known, "doc_id"), ["lang", "step"], *counts)
     language = Window.partitionBy("lang")
     downwards = language.orderBy(F.desc("step"))
     all_toxic = F.sum("n_toxic").over(language)

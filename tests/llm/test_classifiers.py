@@ -89,9 +89,8 @@ def test_held_out_toxicity_is_found_without_its_labels(spark, medium_dir, tmp_pa
 
 
 def test_each_language_gets_the_threshold_that_suits_its_scores(spark):
-    cases = [
-        ("en", 0.9, 1), ("en", 0.5, 0), (None, 0.3, 1), (None, 0.1, 0)
-    ] * 5 + [("rare", 0.4, 1)]
+    cases = [("en", 0.9, 1), ("en", 0.5, 0), (None, 0.3, 1), (None, 0.1, 0)] * 5
+    cases.append(("rare", 0.4, 1))
     schema = "doc_id long, lang string, score double, toxic int"
     scored = table(spark, [(at, *case) for at, case in enumerate(cases)], schema)
     flagged = flag_toxic(scored, calibrate_thresholds(scored, scored), default=0.4).collect()

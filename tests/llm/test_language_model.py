@@ -53,9 +53,8 @@ def test_overlapping_windows_have_each_token_and_the_end_as_target_once():
 
 
 def test_predictions_are_distributions_that_see_the_past_and_not_the_future(model):
-    assert sum(
-        np.exp(scored(model, [1, 2, 3, 4, last])[4]) for last in range(N_IDS)
-    ) == pytest.approx(1)
+    continuations = [scored(model, [1, 2, 3, 4, last])[4] for last in range(N_IDS)]
+    assert np.exp(continuations).sum() == pytest.approx(1)
     one, other = scored(model, [1, 2, 3, 4, 5]), scored(model, [1, 9, 3, 4, 5])
     assert one[0] == pytest.approx(other[0]) and one[3] != pytest.approx(other[3])
     assert scored(model, [7, 7], [1, 2, 3, 4, 5])[3:] == pytest.approx(one)
