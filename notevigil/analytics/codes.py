@@ -30,7 +30,9 @@ def terminology_collisions(index: DataFrame, squared_radius: float = COLLISION_R
     The index must hold vectors of length 1, as the built-in text encoders give.
     """
     terms = index.selectExpr("code_system AS space", "struct(code, term) AS id", "vector")
-    near = close_pairs(terms, squared_radius).select("space", "one.*", "other.*", "squared_distance")
+    near = close_pairs(terms, squared_radius).select(
+        "space", "one.*", "other.*", "squared_distance"
+    )
     near = near.toDF("space", "code_a", "term_a", "code_b", "term_b", "squared_distance")
     closest = summarise(
         near.where("code_a < code_b"),

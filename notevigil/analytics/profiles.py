@@ -50,8 +50,8 @@ class ProfileSearch:
         entries = stage(top_ranked(drugs, k, "profile", "drug_code"))
         self.n_entries = entries.count()
         self.queries = entries.where("rank = 1").select("profile", "events")
-        cells = f"explode(array_union(transform(events, e -> xxhash64(e)), array({_EVERYONE}))) AS cell"
-        self.placed = entries.selectExpr("drug_code", "events", cells)
+        cells = f"array_union(transform(events, e -> xxhash64(e)), array({_EVERYONE}))"
+        self.placed = entries.selectExpr("drug_code", "events", f"explode({cells}) AS cell")
         self.sizes = stage(summarise(self.placed, ["cell"], "count(*) AS n_rows"))
 
         own = self.queries.selectExpr("profile", "size(events) AS n", "explode(events) AS event")

@@ -61,7 +61,9 @@ OPTIONS = {
     "case-sensitive": {"action": "store_true", "help": "label pairs must match in case"},
     "max-distance": {"type": int, "help": "most tree edges between a drug and its event"},
     "relation-names": {"nargs": 2, "metavar": ("RELATED", "UNRELATED")},
-    "encoder": {"default": "trigrams", "help": "trigrams, subwords, word-vectors or module:function"},
+    "encoder": {
+        "default": "trigrams", "help": "trigrams, subwords, word-vectors or module:function"
+    },
     "code-index": {"help": "output folder of the index job, to use in place of the terminology"},
     "layout": {"choices": reporting.LAYOUTS},
     "layers": {"nargs": "+", "choices": annotation.ALL_LAYERS, "default": annotation.ALL_LAYERS},

@@ -44,7 +44,9 @@ class Centres:
         for cell, members in enumerate(self._halve(np.arange(len(points)), sizes, cell_rows)):
             self.cell_of[members] = first_cell + cell
 
-    def _halve(self, members: np.ndarray, sizes: np.ndarray, cell_rows: int) -> Iterator[np.ndarray]:
+    def _halve(
+        self, members: np.ndarray, sizes: np.ndarray, cell_rows: int
+    ) -> Iterator[np.ndarray]:
         if len(members) == 1 or sizes[members].sum() <= cell_rows:
             yield members
             return
@@ -66,7 +68,8 @@ class Centres:
             nearest = home[:, None] if probes == 1 else np.argsort(distances)[:, :probes]
             np.put_along_axis(visit, nearest, True, axis=1)
             if not np.isnan(reach[some]).all():
-                slack = 1e-6 * (1 + np.sqrt((vectors[some] ** 2).sum(1) + distances.max(1)))[:, None]
+                scale = np.sqrt((vectors[some] ** 2).sum(1) + distances.max(1))
+                slack = 1e-6 * (1 + scale)[:, None]
                 far = reach[some, None] + slack
                 gaps = np.sqrt(squared_distances(self.points[home], self.points)) + slack
                 before_plane = distances - distances.min(1, keepdims=True) <= 2 * gaps * far
@@ -117,6 +120,8 @@ def _summarise_clusters(vectors: DataFrame, points: np.ndarray) -> pa.Table:
     means = ", ".join(
         f"round(sum(sums[{i}]) / greatest(sum(size), 1), 9)" for i in range(points.shape[1])
     )
-    tallies = vectors.mapInArrow(tally, "cluster long, size double, radius double, sums array<double>")
+    tallies = vectors.mapInArrow(
+        tally, "cluster long, size double, radius double, sums array<double>"
+    )
     totals = ("sum(size) AS size", "max(radius) AS radius", f"array({means}) AS mean")
     return summarise(tallies, ["cluster"], *totals).toArrow().sort_by("cluster")

@@ -3,8 +3,9 @@
 Two unit vectors with cosine t each have at least t^2 of their squared length in the components that
 they share. So a vector can list the few ways in which the first shared components could come out:
 its *signatures*. Only vectors with a common signature are compared (prefix filtering; Bayardo et
-al. 2007, Wang et al. 2012). Signatures get longer as the input grows, so the share of pairs compared
-falls. A vector with too many components to list its signatures is compared with all the others.
+al. 2007, Wang et al. 2012). Signatures get longer as the input grows, so the share of pairs
+compared falls. A vector with too many components to list its signatures is compared with all the
+others.
 """
 
 from __future__ import annotations
@@ -62,9 +63,10 @@ class Signatures:
             yield [] if unfinished else sorted({key % self.n_cells for key in signatures})
 
     def meeting_cells(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For close pairs, the cell of their true first shared components: the one that reports them."""
+        """The one cell that reports each close pair: that of its true first shared components."""
         shared = (left != 0) & (right != 0)
-        return (shared & (shared.cumsum(1) <= self.length)) @ self._keys(left.shape[1]) % self.n_cells
+        first_shared = shared & (shared.cumsum(1) <= self.length)
+        return first_shared @ self._keys(left.shape[1]) % self.n_cells
 
     @staticmethod
     def _keys(n_components: int) -> np.ndarray:
@@ -85,7 +87,11 @@ def tiled_points(points: DataFrame, signatures: Signatures, block_rows: int) ->
 
     placed = (
         stage(points.withColumn("cells", cells_of("vector")))
-        .selectExpr("*", "size(cells) > 0 AS is_signed", f"explode(array_append(cells, {EVERYONE}L)) AS cell")
+        .selectExpr(
+            "*",
+            "size(cells) > 0 AS is_signed",
+            f"explode(array_append(cells, {EVERYONE}L)) AS cell",
+        )
         .selectExpr("* EXCEPT (cells)", f"cell = {EVERYONE} AND is_signed AS is_guest")
     )
     layout = summarise(
@@ -106,8 +112,10 @@ def tiled_points(points: DataFrame, signatures: Signatures, block_rows: int) ->
     )
 
 
-def close_pairs(points: DataFrame, squared_radius: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Each two points of a `space` within the radius, once, as `one` < `other` and `squared_distance`.
+def close_pairs(
+    points: DataFrame, squared_radius: float, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Each two points of a `space` within the radius: `one` < `other` and `squared_distance`.
 
     A point has an `id` of any orderable type and a `vector` of length 1. Distances are rounded to
     nine decimals before they are compared.
@@ -131,7 +139,9 @@ def close_pairs(points: DataFrame, squared_radius: float, block_rows: int = BLOC
             distances.append(exact[keep])
         one, other = np.concatenate(found).T.copy()
         columns = tile["space"].take(one), tile["id"].take(one), tile["id"].take(other)
-        return pa.table([*columns, np.concatenate(distances)], ["space", "a", "b", "squared_distance"])
+        return pa.table(
+            [*columns, np.concatenate(distances)], ["space", "a", "b", "squared_distance"]
+        )
 
     id_type = points.schema["id"].dataType
     schema = StructType().add("space", "string").add("a", id_type).add("b", id_type)

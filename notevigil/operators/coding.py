@@ -67,7 +67,9 @@ class WordVectorEncoder:
         tokens = rows.selectExpr("*", f"posexplode({bare_tokens(text)}) AS (nth, token)")
         vectors = ordered_by("collect_list(struct(nth, vector))", "nth") + ".vector"
         embedded = embed_tokens(tokens, self.word_vectors)
-        return summarise(embedded, list(map(quoted, rows.columns)), f"{mean_vector(vectors)} AS vector")
+        return summarise(
+            embedded, list(map(quoted, rows.columns)), f"{mean_vector(vectors)} AS vector"
+        )
 
 
 AnyEncoder = Encoder | WordVectorEncoder

@@ -224,7 +224,8 @@ class CellIndex:
         def parts(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {self._tile_rows}) AS {name}"))
 
-        layout = Lookup(stage(parts(visits, "lanes").join(parts(self._placed, "shards"), "cell")), "cell")
+        counts = parts(visits, "lanes").join(parts(self._placed, "shards"), "cell")
+        layout = Lookup(stage(counts), "cell")
         schema = _result_schema(routed.drop("cells"), self._entries)
 
         def search_tile(queries: pa.Table, entries: pa.Table) -> pa.Table:

@@ -38,15 +38,16 @@ def for_self_join(notes: DataFrame) -> DataFrame:
 
 
 def covering_ranges(ids: DataFrame) -> str:
-    """A condition that every value of a table's one integer column meets, and a scan can skip by."""
+    """A condition for scans to skip by, which every value of a table's one column meets."""
     name = quoted(ids.columns[0])
     low, high = ids.selectExpr(f"min({name})", f"max({name})").first()
     if low is None:
         return "false"
     width = (high - low) // ID_RANGES + 1
     stretches = ids.dropna().selectExpr("*", f"{name} DIV {width} AS stretch")
+    ends = summarise(stretches, ["stretch"], f"min({name})", f"max({name})")
     ranges = [[low, low]]
-    for _, first, last in sorted(summarise(stretches, ["stretch"], f"min({name})", f"max({name})").collect()):
+    for _, first, last in sorted(ends.collect()):
         if first - ranges[-1][1] > width // 4 + 1:
             ranges.append([first, last])
         ranges[-1][1] = last

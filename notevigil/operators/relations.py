@@ -214,7 +214,7 @@ def is_allowed(label_pairs: Sequence[str] | None, case_sensitive: bool = False)
 def keep_label_pairs(
     pairs: DataFrame, allowed: Sequence[str] | None, case_sensitive: bool = False
 ) -> DataFrame:
-    """The pairs whose labels are `allowed`, such as "Drug_BrandName-ADE" for a drug that comes first."""
+    """The pairs whose labels are `allowed`, such as "Drug_BrandName-ADE" for drug first."""
     return pairs.where(is_allowed(allowed, case_sensitive))
 
 

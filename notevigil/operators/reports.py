@@ -37,8 +37,9 @@ def entity_report(mentions: DataFrame, note_columns: Sequence[str] = ("doc_id",)
 
 def pairs_report(mentions: DataFrame, note_columns: Sequence[str] = ("doc_id",)) -> DataFrame:
     """As `entity_report`, with the `pairs` of both classes in place of the related partners."""
-    pairs = "transform(partners, p -> struct(p.begin AS partner_begin, p.chunk AS partner, p.relation))"
-    report = entity_report(mentions.withColumn("pairs", F.expr(pairs)), [*note_columns, "pairs"])
+    pair = "struct(p.begin AS partner_begin, p.chunk AS partner, p.relation)"
+    listed = mentions.selectExpr("*", f"transform(partners, p -> {pair}) AS pairs")
+    report = entity_report(listed, [*note_columns, "pairs"])
     return report.selectExpr("* EXCEPT (pairs, relations)", "pairs")
 
 

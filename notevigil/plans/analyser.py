@@ -137,7 +137,8 @@ class Analyser:
             return sorted(set(self.profiles) - {EVENT_MODEL})
         marks_drugs = F.expr("substring(tag, 3)").isin(list(self._drug_tagger_profile()))
         names = self.models["tagger_weights"].where(marks_drugs).select("model").distinct()
-        return sorted({row.model for row in collect_bounded(names, MAX_TAGS, "taggers")} - {self.event_model})
+        found = {row.model for row in collect_bounded(names, MAX_TAGS, "taggers")}
+        return sorted(found - {self.event_model})
 
     @cached_property
     def entity_finder(self) -> TermMatcher | LinearTagger:
@@ -152,7 +153,7 @@ class Analyser:
         return LinearTagger(weights, {self.event_model: "ade_tag", **columns}, vectors)
 
     def _refuse_unless_blank(self, model: str) -> None:
-        """A tagger that only knows "O" finds nothing by design; one with other labels, by mistake."""
+        """A tagger that only knows "O" finds nothing by design; any other, by mistake."""
         if self.tagger == "weighted":
             own = self.models["tagger_weights"].where(F.col("model") == model)
             if own.selectExpr("every(tag = 'O')").first()[0]:
@@ -191,7 +192,7 @@ class Analyser:
         return RelationWeights(weights, vectors)
 
     def index(self) -> DataFrame:
-        """The code index: the given one, if this encoder made it, or else that of the terminology."""
+        """The given code index, if this encoder made it, or else that of the terminology."""
         if self.code_index is None:
             return index_terminology(self.models["terminology"], self.encoder)
         refuse_other_encoder(self.code_index.schema["vector"].metadata.get("encoder"), self.encoder)
@@ -225,9 +226,12 @@ class Analyser:
         sentences, finder = sentence_frame(notes), self.entity_finder
         is_chosen = f"model IN ({literal(self.event_model)}, drug_model)"
         if self.tagger == "lexicon":
-            return finder.find(sentences, is_chosen if self.drug_model is None else "true", keep_all)
+            use_model = is_chosen if self.drug_model is None else "true"
+            return finder.find(sentences, use_model, keep_all)
         tagged = finder.tag(token_contexts(sentences))
-        found = chunks_from_tags(tagged, sentences, finder.outputs, self._tagger_profiles(), keep_all)
+        found = chunks_from_tags(
+            tagged, sentences, finder.outputs, self._tagger_profiles(), keep_all
+        )
         if self.drug_model is None:
             return found.withColumn("chunks", F.expr(f"filter(chunks, c -> c.{is_chosen})"))
         return found
@@ -278,7 +282,9 @@ class Analyser:
         checked = compute_once(coded, "is_coded", "isnotnull(drug_code) AND isnotnull(event_code)")
         return checked.where("is_coded").drop("is_coded")
 
-    def partners(self, notes: DataFrame, of: str = "mentions", unrelated: bool = False) -> DataFrame:
+    def partners(
+        self, notes: DataFrame, of: str = "mentions", unrelated: bool = False
+    ) -> DataFrame:
         """One row per mention, or per one of `DRUGS` or `EVENTS`, with its related `partners`.
 
         With `unrelated`, the partners of both classes are listed, each with its `relation`.

@@ -29,7 +29,8 @@ from notevigil.sources.files import save_table
 from notevigil.sources.scratch import stage
 
 TEXT_LAYERS = {
-    "document": "if(text != '', array(struct(0 AS begin, length(text) - 1 AS end, text AS result)), NULL)",
+    "document": """if(text != '',
+        array(struct(0 AS begin, length(text) - 1 AS end, text AS result)), NULL)""",
     "sentence": piece_spans(sentence_pieces("text"), "0", trailing_space=True),
     "token": piece_spans(token_pieces("text"), "0"),
 }
@@ -86,7 +87,9 @@ def export_annotations(
     _refuse_unknown(layers, ALL_LAYERS)
     analyser.prepare(notes.sparkSession, "entity_finder")
     notes, wanted = for_self_join(notes.select("doc_id", "text")), set(layers)
-    parts = [*_token_annotations(analyser, notes, wanted), *_mention_annotations(analyser, notes, wanted)]
+    parts = [
+        *_token_annotations(analyser, notes, wanted), *_mention_annotations(analyser, notes, wanted)
+    ]
     rows = reduce(DataFrame.union, parts).where(F.col("layer").isin(wanted))
     return save_table(rows, f"{output}/annotations", "layer")
 
@@ -105,7 +108,9 @@ def _mention_sentences(analyser: Analyser, notes: DataFrame, parse: bool, n_uses
 def _chunk_lists(analyser: Analyser) -> dict[str, str]:
     """Each chunk layer within one sentence."""
     of_events = f"c.model = {literal(analyser.event_model)}"
-    sources = (f"filter(chunks, c -> {of_events})", f"filter(chunks, c -> NOT {of_events})", "mentions")
+    sources = (
+        f"filter(chunks, c -> {of_events})", f"filter(chunks, c -> NOT {of_events})", "mentions"
+    )
     shown = "c -> struct(c.begin, c.end, c.chunk AS result, c.entity)"
     return {name: f"transform({source}, {shown})" for name, source in zip(CHUNK_LAYERS, sources)}
 
@@ -124,7 +129,9 @@ def _entity_layers(
 
     if with_chunks:
         own = (f"{listed} AS {name}" for name, listed in _chunk_lists(analyser).items())
-        lists = [f"{ordered_by(f'flatten(collect_list({n}))', 'begin')} AS {n}" for n in CHUNK_LAYERS]
+        lists = [
+            f"{ordered_by(f'flatten(collect_list({n}))', 'begin')} AS {n}" for n in CHUNK_LAYERS
+        ]
         yield sentences.selectExpr("doc_id", *own), lists
     if with_codes:
         coded = analyser.coder.attach_codes(chunk_rows(sentences, "mentions"))
@@ -133,7 +140,9 @@ def _entity_layers(
             f"if(entity = '{entity}' AND code IS NOT NULL, {span}, NULL) AS {name}"
             for name, entity in CODE_LAYERS.items()
         )
-        lists = [f"{ordered_by(f'collect_list({name})', 'begin')} AS {name}" for name in CODE_LAYERS]
+        lists = [
+            f"{ordered_by(f'collect_list({name})', 'begin')} AS {name}" for name in CODE_LAYERS
+        ]
         yield coded.selectExpr("doc_id", *own), lists
     if with_relations:
         pair = "struct(begin1, begin2, chunk1, chunk2, relation AS result) AS pair"
@@ -155,7 +164,9 @@ def _annotations(
     )
 
 
-def _token_annotations(analyser: Analyser, notes: DataFrame, wanted: set[str]) -> Iterator[DataFrame]:
+def _token_annotations(
+    analyser: Analyser, notes: DataFrame, wanted: set[str]
+) -> Iterator[DataFrame]:
     if "document" in wanted:
         yield _annotations(assemble_documents(notes), "'document'", "text")
     if "sentence" in wanted:
@@ -186,7 +197,9 @@ def _token_annotations(analyser: Analyser, notes: DataFrame, wanted: set[str]) -
         yield _annotations(both, "layer", "coalesce(tags[layer], 'O')")
 
 
-def _mention_annotations(analyser: Analyser, notes: DataFrame, wanted: set[str]) -> Iterator[DataFrame]:
+def _mention_annotations(
+    analyser: Analyser, notes: DataFrame, wanted: set[str]
+) -> Iterator[DataFrame]:
     lists = _chunk_lists(analyser)
     lists["final_chunk_doc"] = lists["final_ner_chunk"]
     uses = [bool(wanted & set(own)) for own in (lists, VECTOR_LAYERS, CODE_LAYERS, ["relations"])]

@@ -15,7 +15,7 @@ from notevigil.operators.notes import current_notes, select_notes
 from notevigil.operators.reports import REPORT_COLUMNS
 from notevigil.plans.analyser import Analyser
 from notevigil.sources.files import save_table
-from notevigil.sources.scratch import stage
+from notevigil.sources.scratch import scratch_folder, stage
 from notevigil.sources.tables import Tables
 
 ANSWER_SCHEMA = """
@@ -36,13 +36,14 @@ class ReviewDesk:
         self.notes = notes
         self.analyser = Analyser(models, drug_model=None, **options)
 
-    def pin(self, path: str) -> None:
+    def pin(self) -> None:
         """Get ready for many batches: load the models, and save the current notes sorted by id.
 
         A batch then reads only the row groups that hold its notes.
         """
-        self.analyser.pin(self.notes.sparkSession)
-        self.notes = save_table(current_notes(self.notes, "revision", "text").orderBy("doc_id"), path)
+        spark, current = self.notes.sparkSession, current_notes(self.notes, "revision", "text")
+        self.analyser.pin(spark)
+        self.notes = save_table(current.orderBy("doc_id"), scratch_folder(spark, "notes"))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """One row of `ANSWER_SCHEMA` per request.

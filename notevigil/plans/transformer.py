@@ -96,7 +96,9 @@ class _Writer(MLWriter):
         spark, encoder = self.sparkSession, self.reporter.encoder
         analyser = self.reporter.analyser().prepare(spark, "entity_finder")
         index = analyser.index()
-        tables = {f"models/{kind}.parquet": analyser.models[kind] for kind in analyser.model_kinds()}
+        tables = {
+            f"models/{kind}.parquet": analyser.models[kind] for kind in analyser.model_kinds()
+        }
         if isinstance(encoder, WordVectorEncoder):
             tables["encoder/word_vectors.parquet"], encoder = encoder.word_vectors, None
         pickled = F.lit(cloudpickle.dumps(encoder)).alias("pickled")
@@ -111,9 +113,11 @@ class _Reader(MLReader):
         spark, folder = self.sparkSession, unglobbed(path)
         metadata = DefaultParamsReader.loadMetadata(path, spark)
         encoder = cloudpickle.loads(spark.read.parquet(f"{folder}/encoder/function").first()[0])
+        if encoder is None:
+            encoder = WordVectorEncoder(DataFolder(spark, f"{folder}/encoder")["word_vectors"])
         reporter = EntityReporter(
             DataFolder(spark, f"{folder}/models"),
-            encoder=encoder or WordVectorEncoder(DataFolder(spark, f"{folder}/encoder")["word_vectors"]),
+            encoder=encoder,
             code_index=read_code_index(spark, f"{path}/codes"),
             **metadata["paramMap"],
         )

@@ -89,7 +89,9 @@ class CodedMentions:
 
     def create(self, coded_mentions: DataFrame) -> None:
         """Save mentions with their first codes, which `old_code` will go on showing."""
-        refuse_other_encoder(coded_mentions.schema["distance"].metadata.get("encoder"), self._encoder)
+        refuse_other_encoder(
+            coded_mentions.schema["distance"].metadata.get("encoder"), self._encoder
+        )
         marked = coded_mentions.withColumn("encoder", F.lit(encoder_name(self._encoder)))
         self._add_version(marked.selectExpr("*", "code AS old_code"))
 
@@ -103,7 +105,8 @@ class CodedMentions:
         )
         for row in saved.select("encoder").take(1):
             refuse_other_encoder(row.encoder, self._encoder)
-        rivals = Coder(index_terminology(added_terms, self._encoder), self._encoder).attach_codes(saved)
+        index = index_terminology(added_terms, self._encoder)
+        rivals = Coder(index, self._encoder).attach_codes(saved)
         best = rivals.selectExpr("* EXCEPT (code, term, distance)", f"least(held, {match}) AS best")
         self._add_version(best.selectExpr("*", "best.*"))
 

@@ -52,7 +52,9 @@ def _fit_entity_tagger(data: DataFolder, model: str, store: str | None) -> DataF
     return taggers.tag_labelled(_sentences(data, "test"), weights, model, word_vectors)
 
 
-def store_and_load_models(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def store_and_load_models(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Publish all model tables to a store, and count the rows that each model loads back."""
     models = _open_store(spark, store)
     models.publish(DataFolder(spark, data_dir, check=True))
@@ -101,7 +103,9 @@ def fit_arc_weights(spark: SparkSession, data_dir: str, store: str | None = None
     return _published("arc_weights", fitted, store)
 
 
-def fit_dependency_parser(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def fit_dependency_parser(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each held-out token's labelled head, and the one a fitted parser predicts."""
     data = DataFolder(spark, data_dir)
     train, test = (corpus.valid_trees(_sentences(data, fold)) for fold in ("train", "test"))
@@ -126,7 +130,9 @@ def refit_and_report(spark: SparkSession, data_dir: str, store: str | None = Non
     return run_report(data["notes"], models, scratch_folder(spark, "report"), tagger="weighted")
 
 
-def preview_tagger_switch(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def preview_tagger_switch(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """How each mention and its partners would change if fitted taggers replaced the term lists."""
     data, saved = DataFolder(spark, data_dir, check=True), _open_store(spark, store)
     names = {"event_tagger": "fitted_ade", "drug_model": "fitted_drug"}

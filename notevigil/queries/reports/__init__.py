@@ -89,8 +89,10 @@ def annotate_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotation.annotate(*open_analysis(spark, data_dir))
 
 
-def export_annotations(spark: SparkSession, data_dir: str, drug_model: str = "drugs_greedy") -> DataFrame:
-    """The saved table of all eighteen layers, with tags, trees and vectors, a row per annotation."""
+def export_annotations(
+    spark: SparkSession, data_dir: str, drug_model: str = "drugs_greedy"
+) -> DataFrame:
+    """Every annotation of all eighteen layers, with tags, trees and vectors, as a saved table."""
     data, notes = open_notes(spark, data_dir)
     output = scratch_folder(spark, "annotations")
     return annotation.export_annotations(Analyser(data, drug_model), notes, output)

@@ -1,4 +1,4 @@
-"""A record that grows with every batch of a long-running job, and stays quick to look keys up in."""
+"""A record that grows with every batch of a long job, and stays quick to look keys up in."""
 
 from __future__ import annotations
 
@@ -42,5 +42,8 @@ class Ledger:
 
 def _covering(batches: list[int]) -> list[int]:
     """The batches whose folders together hold every entry once."""
-    count = len(batches)
-    return [batches[(count >> bit << bit) - 1] for bit in range(count.bit_length()) if count >> bit & 1]
+    count, covering = len(batches), []
+    while count:
+        covering.append(batches[count - 1])
+        count &= count - 1
+    return covering

@@ -91,8 +91,9 @@ class StreamJob(ABC):
 
     def admit(self, arrivals: DataFrame) -> DataFrame:
         """The columns that the job needs, without the rows that it has seen before."""
-        mark = "malformed" if "malformed" in arrivals.columns else f"NULL::struct<{MALFORMED_FIELDS}>"
-        needed = arrivals.selectExpr(*self.COLUMNS, f"{mark} AS malformed")
+        if "malformed" not in arrivals.columns:
+            arrivals = arrivals.selectExpr("*", f"NULL::struct<{MALFORMED_FIELDS}> AS malformed")
+        needed = arrivals.selectExpr(*self.COLUMNS, "malformed")
         return first_arrivals(needed, *self.KEY, "malformed") if self.KEY else needed
 
     def malformed_files(self) -> DataFrame:

@@ -39,7 +39,7 @@ class ReviewStream(StreamJob):
     def __init__(self, spark: SparkSession, desk: ReviewDesk, output: str):
         super().__init__(spark, output)
         self._desk = desk
-        desk.pin(f"{output}/notes")
+        desk.pin()
         self._answers = BatchTable(spark, f"{output}/answers", ANSWER_SCHEMA)
         schema = "request_id bigint, doc_id bigint, model string, status string"
         self._rejected = BatchTable(spark, f"{output}/rejected", schema)

@@ -198,6 +198,8 @@ def test_loads_can_be_repeated_and_resumed(spark, clinic_data, tmp_path, monkeyp
         report.compact()
         assert spark.read.parquet(f"{tmp_path}/report").select("chunks").collect() == [("zorvex",)]
     assert apply(3, note(1, "melbin", revision=3)) == [(1, 3, "melbin")]
+    report.compact()
+    assert spark.read.parquet(f"{tmp_path}/report").select("chunks").collect() == [("melbin",)]
 
 
 def test_a_release_recodes_saved_mentions_once(spark, clinic_data, tmp_path):
@@ -250,3 +252,11 @@ def test_stored_models_come_back_exactly_and_are_replaced_one_by_one(spark, clin
     spark.range(1).write.parquet(f"{tmp_path}/pos_ranks/lang=en/name=foreign")
     with pytest.raises(SchemaError):
         store.load("pos_ranks", "foreign")
+
+
+def test_an_empty_model_replaces_the_old_one_and_is_listed(spark, clinic_data, tmp_path):
+    store, weights = ModelStore(spark, str(tmp_path)), clinic_data["relation_weights"]
+    for table in (weights, weights.where("false")):
+        store.save("relation_weights", table, name="a/b c")
+    assert store.load("relation_weights", "a/b c").collect() == []
+    assert store.inventory().collect() == [("relation_weights", "a/b c", "en", 0, 0)]

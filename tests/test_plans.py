@@ -8,9 +8,10 @@ from types import SimpleNamespace
 import pytest
 
 from notevigil import Analyser, DataFolder
-from notevigil.operators.notes import current_notes
+from notevigil.operators.joins import Lookup
+from notevigil.operators.notes import covering_ranges, current_notes
 from notevigil.plans.analyser import TAGGERS
-from notevigil.queries import entities, reports, safety
+from notevigil.queries import entities, reports, safety, text
 from notevigil.sources.scratch import scratch_root
 
 
@@ -46,7 +47,7 @@ def test_token_rows_share_their_sentence_inside_generated_code(spark, clinic_dir
     data = DataFolder(session, clinic_dir)
     plan = plan_of(Analyser(data, tagger=tagger).report(current_notes(data["notes"], "text")))
     operators = re.split(r"\n[ :]*[+:]- ", plan)
-    spreads = [i for i, text in enumerate(operators) if re.search("explode.*pieces#", text)]
+    spreads = [i for i, line in enumerate(operators) if re.search("explode.*pieces#", line)]
     assert len(spreads) >= 3
     assert all(operators[i][0] == operators[i - 1][0] == "*" for i in spreads)
 
@@ -57,6 +58,33 @@ def test_coded_pairs_need_no_cross_join_and_no_row_udf(spark, small_dir, plan_of
     assert plan.count("ArrowEvalPython") == 2
 
 
+@pytest.mark.parametrize(
+    "query", [reports.mark_entities, reports.highlight_notes, reports.annotate_notes]
+)
+def test_text_and_mentions_meet_after_one_scan_in_one_join(spark, small_dir, plan_of, query):
+    rows = query(spark, small_dir)
+    rows.collect()
+    as_run = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert as_run.count("FileScan parquet [doc_id") == 1
+    assert as_run.count("SortMergeJoin") == 1
+
+
+def test_cohorts_are_chosen_in_the_scan(spark, clinic_dir, plan_of):
+    assert re.search(
+        r"PushedFilters: \[.*In\(doc_id", plan_of(text.select_notes(spark, clinic_dir))
+    )
+
+
+def test_many_ids_are_covered_by_a_few_ranges(spark):
+    ids = spark.range(-5_000, 5_000).union(spark.range(900_000, 900_002))
+    assert covering_ranges(ids) == "`id` BETWEEN -5000 AND 4999 OR `id` BETWEEN 900000 AND 900001"
+
+
+def test_a_large_model_is_not_copied_unless_a_key_is_hot(spark, nothing_broadcast, plan_of):
+    rows, table = spark.range(100), spark.range(10).selectExpr("id", "1 AS weight")
+    assert "explode" not in plan_of(Lookup(table, "id").join(rows))
+
+
 def cluster_session(settings: dict[str, str]):
     chosen = [None]
     context = SimpleNamespace(

@@ -5,13 +5,17 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import string
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from notevigil.analytics.profiles import similar_profiles
+from notevigil.analytics.profiles import ProfileSearch, similar_profiles
 from notevigil.analytics.term_lists import expand_lexicon
 from notevigil.functions.encoders import encode_subwords, encode_trigrams
+from notevigil.operators import close_pairs
+from notevigil.operators.cells import fit_centres
 from notevigil.operators.graphs import connected_components, reachable
 from notevigil.operators.joins import Lookup, join_skewed
 from notevigil.operators.neighbours import BroadcastIndex, CellIndex, Wanted, build_index
@@ -103,6 +107,72 @@ def test_similar_profiles_across_tiles_equal_brute_force(spark):
     assert sorted(similar_profiles(pairs, 3, tile_profiles=16).collect()) == sorted(expected)
 
 
+def test_drugs_in_families_meet_an_ever_smaller_share_of_the_others(spark):
+    def share_met(n_drugs):
+        events = "array('common', 'family ' || (id DIV 10), 'own ' || id) AS events"
+        drugs = spark.range(n_drugs).selectExpr(
+            "string(id) AS drug_code", "string(id) AS profile", events
+        )
+        visits = ProfileSearch(drugs, k=6, tile_profiles=64).needed_visits()
+        return visits.selectExpr("avg(rivals)").first()[0] / n_drugs
+
+    assert [share_met(50), share_met(500)] == [11 / 50, 11 / 500]
+
+
+def test_queries_among_clusters_visit_an_ever_smaller_share_of_the_cells(spark):
+    def share_visited(n_rows):
+        rng = np.random.default_rng(1)
+        vectors = rng.normal(size=(20, 16))[
+            rng.integers(20, size=n_rows)
+        ] + rng.normal(0, 0.05, (n_rows, 16))
+        entries = spark.createDataFrame(
+            [(own,) for own in vectors.tolist()], "vector array<double>"
+        )
+        centres = fit_centres(entries, n_rows, cell_rows=128, first_cell=0)
+        visits = centres.visits(vectors, np.full(n_rows, 0.5), probes=1)
+        return len(visits) / n_rows / len(set(centres.cell_of))
+
+    assert share_visited(6_400) < min(share_visited(400) / 2, 0.15)
+
+
+def spellings(n_words: int) -> list[str]:
+    """Made-up words, each with a longer variant, and a few phrases too long for signatures."""
+    rng = random.Random(6)
+    words = [
+        "".join(rng.choices(string.ascii_lowercase, k=rng.randint(1, 14))) for _ in range(n_words)
+    ]
+    words += [" ".join(words[n : n + 2 + n % 5]) for n in range(20)]
+    return sorted({*words, *(word + "s" for word in words)})
+
+
+@pytest.mark.parametrize("block_rows", [24, 2048])
+def test_close_pairs_equal_brute_force(spark, block_rows):
+    texts = spellings(250)
+    vectors = encode_trigrams(texts)
+    rows = [("own", text, vector) for text, vector in zip(texts, vectors.tolist())]
+    points = spark.createDataFrame(
+        [*rows, ("apart", *rows[0][1:])], "space string, id string, vector array<double>"
+    )
+    distances = ((vectors[:, None] - vectors) ** 2).sum(2).round(9)
+    expected = [
+        ("own", texts[a], texts[b], distances[a, b])
+        for a, b in np.argwhere(distances <= 0.36)
+        if a < b
+    ]
+    assert sorted(close_pairs.close_pairs(points, 0.36, block_rows).collect()) == expected
+
+
+def test_signatures_compare_an_ever_smaller_share_of_the_pairs():
+    def share_compared(n_words):
+        vectors = encode_trigrams(spellings(n_words))
+        cells = list(close_pairs.Signatures(0.25, len(vectors), block_rows=32).cells(vectors))
+        sizes = Counter(itertools.chain(*cells)).values()
+        return (sum(size**2 for size in sizes) + 2 * cells.count([]) * len(cells)) / len(cells) ** 2
+
+    small, medium, large = map(share_compared, (200, 1_000, 5_000))
+    assert small > 2 * medium > 4 * large and large < 0.1
+
+
 def spread_by_brute_force(labels, vectors):
     added = []
     for round_no in itertools.count(1):

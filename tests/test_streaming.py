@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from notevigil import Analyser
 from notevigil.plans.reviews import ReviewDesk
+from notevigil.sources.ledger import Ledger
 from notevigil.streaming.job import read_arrivals
 from notevigil.streaming.monitors import DailyCounts, PairTotals, SignalAlerts
 from notevigil.streaming.reports import ReportStream, ReviewStream
@@ -64,6 +66,30 @@ def test_daily_counts_take_late_and_empty_notes(spark, analyser, tmp_path, deliv
     ]
 
 
+def test_a_malformed_file_is_set_aside_and_its_corrected_copy_counts(
+    spark, analyser, tmp_path, deliver
+):
+    job, notes = DailyCounts(spark, analyser, str(tmp_path)), [note(1, BLAMED), note(2, "rash")]
+    faulty = clinic.write_table("notes", notes, tmp_path / "inbox" / "faulty.parquet")
+    pq.write_table(pq.read_table(faulty).rename_columns({"text": "body"}), faulty)
+    assert deliver(job, [note(3, None)]) == [(date(2024, 3, 1), 1, 0, 0)]
+    [(file, missing)] = job.malformed_files().collect()
+    assert file.endswith("faulty.parquet") and missing == "text"
+    assert deliver(job, notes) == [(date(2024, 3, 1), 3, 2, 1)]
+
+
+def test_a_ledger_has_every_entry_once_in_few_folders(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), "id bigint", "id")
+    for number in (0, 1, 1, 2, 5, 6, 7, 8, 9, 9, 10):
+        ledger.write(spark.range(number, number + 1), number)
+    for before, n_folders, ids in [
+        (9, 3, [0, 1, 2, 5, 6, 7, 8]), (None, 2, [0, 1, 2, *range(5, 11)])
+    ]:
+        history = ledger.history(before)
+        assert sorted(history.collect()) == list(zip(ids, ids))
+        assert len({file.rpartition("/")[0] for file in history.inputFiles()}) == n_folders
+
+
 def test_amendments_take_back_what_they_replace(spark, analyser, tmp_path, deliver):
     job = PairTotals(spark, analyser, str(tmp_path))
     first = [note(1, BLAMED * 2), note(2, BLAMED, revision=2), note(3, "Melbin caused rash.")]
