@@ -64,9 +64,9 @@ def test_each_of_three_hundred_thousand_features_gets_a_weight(spark):
         "array()::array<double> AS values",
     )
     weights = fit_logistic(examples, ["0", "1"], []).where("tag = '1' AND feature != 'bias'")
-    right_sign = "avg(int(weight > 0 = startswith(feature, '1')))"
+    right_sign = "avg(int((weight > 0) = startswith(feature, '1')))"
     n_weights, share_right = weights.selectExpr("count(*)", right_sign).first()
-    assert n_weights == 300_000 and share_right > 0.95
+    assert (n_weights, share_right) == (300_000, 1)
 
 
 def test_a_vector_component_beyond_ten_thousand_counts(spark):
