@@ -107,8 +107,12 @@ def fit_thresholds(
         f"{SKETCH_ACCURACY})"
         for rule in rules
     )
+    # A group's sketches are merged from one per task, so the number of tasks follows the size of
+    # the cluster rather than that of the corpus.
+    n_tasks = int(measured.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groupings = measured.coalesce(n_tasks).rollup("lang", "source")
     levels = stage(
-        measured.rollup("lang", "source").agg(
+        groupings.agg(
             F.grouping_id().alias("level"),
             F.expr(f"count_if(NOT base_failed) >= {min_docs} AS enough"),
             F.expr(f"array({sketches}) AS quartiles"),

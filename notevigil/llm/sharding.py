@@ -1,7 +1,7 @@
 """Shards of near-equal size that keep similar metadata together: the leaves of a k-d tree.
 
 The tree grows level by level over a narrow copy of the corpus. Every node is cut along its widest
-dimension at the exact median by bytes, which a few rounds of histograms close in on. Those rounds
+dimension at the exact median by bytes, which a few passes of histograms close in on. Those passes
 shuffle only bin totals; the documents move once, to be numbered.
 """
 
