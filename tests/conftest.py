@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from notevigil import DataFolder, session_builder
 from notevigil.operators.joins import BROADCAST_LIMIT
@@ -28,6 +30,18 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def side_by_side(spark):
+    """Run a function on several cases at once, since each leaves most cores idle; gives futures."""
+
+    def run(function, cases):
+        in_session = inheritable_thread_target(spark)
+        with ThreadPoolExecutor(4) as pool:
+            return {case: pool.submit(in_session(function), case) for case in cases}
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

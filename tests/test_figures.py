@@ -47,13 +47,14 @@ EXPECTED = {
 
 
 @pytest.fixture(scope="module")
-def ward_dir(tmp_path_factory):
-    return clinic.write_folder(tmp_path_factory.mktemp("ward"), notes=NOTES)
+def figures(spark, side_by_side, tmp_path_factory):
+    ward_dir = clinic.write_folder(tmp_path_factory.mktemp("ward"), notes=NOTES)
+    return side_by_side(lambda query: sorted(query(spark, ward_dir).collect()), EXPECTED)
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_safety_figures(spark, ward_dir, query):
-    assert sorted(query(spark, ward_dir).collect()) == EXPECTED[query]
+def test_safety_figures(figures, query):
+    assert figures[query].result() == EXPECTED[query]
 
 
 def test_the_reporting_odds_ratio_of_a_two_by_two_table(spark):

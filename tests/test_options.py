@@ -150,13 +150,24 @@ COMMANDS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def rows_saved(spark, side_by_side, clinic_dir, small_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("jobs")
+
+    def run(case):
+        commands, table, _ = COMMANDS[case]
+        for command in commands:
+            main(command.format(data=clinic_dir, corpus=small_dir, out=f"{folder}/{case}").split())
+        return spark.read.parquet(f"{folder}/{case}/{table}").count()
+
+    return side_by_side(run, reversed(range(len(COMMANDS))))
+
+
 @pytest.mark.parametrize(
-    ("commands", "table", "n_rows"), COMMANDS, ids=[case[0][-1].split()[0] for case in COMMANDS]
+    "case", range(len(COMMANDS)), ids=[commands[-1].split()[0] for commands, _, _ in COMMANDS]
 )
-def test_command_line_jobs(spark, clinic_dir, small_dir, tmp_path, commands, table, n_rows):
-    for command in commands:
-        main(command.format(data=clinic_dir, corpus=small_dir, out=tmp_path).split())
-    assert spark.read.parquet(f"{tmp_path}/{table}").count() == n_rows
+def test_command_line_jobs(rows_saved, case):
+    assert rows_saved[case].result() == COMMANDS[case][-1]
 
 
 def test_every_job_is_run_above():
