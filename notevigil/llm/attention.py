@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +14,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from notevigil.llm.fitting import Adagrad
 from notevigil.llm.words import ranges
 
-# Logits are held within this bound, so that their exponentials fit single precision.
-LOGIT_BOUND = 40
+# Exponentials are taken directly while their sums stay within this factor of 1.
+SAFE_SUM = 1e15
+
+# Tall matrices are multiplied in slabs of this many rows, for which BLAS has faster kernels.
+SLAB_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -48,23 +52,22 @@ class Shape:
         return windows, np.arange(self.stride) < (n_targets[owner] - done)[:, None], owner
 
 
-class Level(NamedTuple):
-    """The targets that reach one level of the tree, sorted by their node there."""
+class Descent(NamedTuple):
+    """The choices that some targets make below the root, level by level and node by node."""
 
-    picked: np.ndarray
-    """Their rows in the level above."""
-    states: np.ndarray
-    taken: np.ndarray
-    """Where the branch that each takes lies in the flattened (target, branch) array."""
-    groups: dict[int, slice]
-    """The targets of each node."""
+    rows: np.ndarray
+    branches: np.ndarray
+    nodes: np.ndarray
+    """The distinct nodes; `runs` has the choices made at each, and `levels` those at each depth."""
+    runs: list[slice]
+    levels: list[slice]
 
 
 def huffman_paths(counts: np.ndarray, branching: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A Huffman tree over the ids, so that frequent ones take few and small softmaxes.
 
     Gives (level, id) arrays of the node passed (-1 past the end) and the branch taken, and each
-    branch's log share of its node's count. Spare branches get a share that is as good as nothing.
+    branch's log share of its node's count. Spare branches get next to none. The root is last.
     """
     spare = [1e-100] * (-(len(counts) - 1) % (branching - 1))
     heap = [(count, [leaf]) for leaf, count in enumerate([*counts.tolist(), *spare])]
@@ -78,7 +81,8 @@ def huffman_paths(counts: np.ndarray, branching: int) -> tuple[np.ndarray, np.nd
                 paths[leaf].append((len(totals), branch))
         totals.append(sizes)
         heapq.heappush(heap, (sum(sizes), [leaf for leaves in groups for leaf in leaves]))
-    steps = np.full((len(paths), max(map(len, paths)), 2), -1, np.min_scalar_type(-len(paths) // 2))
+    depth = max(map(len, paths))
+    steps = np.full((len(paths), depth + 1, 2), -1, np.min_scalar_type(-len(totals) - branching))
     for padded, path in zip(steps, paths):
         padded[: len(path)] = path[::-1]
     nodes, branches = steps[: len(counts)].T.copy()
@@ -113,115 +117,168 @@ class AttentionModel:
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, as a (window, stride) array."""
-        hidden = self._attend(windows)[-1]
-        total = np.zeros(len(hidden))
-        rows = np.arange(len(hidden))
-        for picked, states, taken, groups in self._levels(hidden, self._targets(windows), rows):
-            odds, sums = self._choose(states, groups)
-            rows = rows.take(picked)
-            total[rows] += np.log(odds.take(taken) / sums)
-        return total.reshape(len(windows), -1)
+        hidden, targets = self._attend(windows)[-1], self._targets(windows)
+        below = self._descend(targets, np.arange(len(targets)))
+        states = hidden.take(below.rows, axis=0)
+        first = _log_share(*self._root_odds(hidden), self.branches[0].take(targets))
+        later = _log_share(*self._odds_below(states, below), below.branches)
+        return (first + np.bincount(below.rows, later, len(targets))).reshape(len(windows), -1)
 
     def learn(self, windows: np.ndarray, real: np.ndarray, optimiser: Adagrad) -> None:
         """Take one step against the gradient of the real targets' negative log likelihood."""
         weights, shape = self.weights, self.shape
-        inputs, tokens, queries, attention, context, hidden = self._attend(windows)
-        by_hidden = self._learn_choices(hidden, self._targets(windows), real, optimiser)
-        by_hidden *= 1 - hidden * hidden
-        by_context = (by_hidden @ weights["from_context"].T.copy()).reshape(queries.shape)
-        by_score = by_context @ inputs.transpose(0, 2, 1).copy()
-        by_score -= np.einsum("bsw,bsw->bs", by_score, attention)[:, :, None]
+        inputs, keys, tokens, queries, attention, context, hidden = self._attend(windows)
+        by_hidden = self._learn_choices(hidden, self._targets(windows), real.ravel(), optimiser)
+        by_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        by_context = _times(by_hidden, weights["from_context"].T)
+        expected = _row_sums(by_context * context).reshape(len(windows), -1, 1)
+        by_context = by_context.reshape(queries.shape)
+        by_score = by_context @ keys
+        by_score -= expected
         by_score *= attention
         by_query = (by_score @ inputs).reshape(tokens.shape)
-        by_token = by_hidden @ weights["from_token"].T.copy() + by_query @ weights["query"].T.copy()
-        by_input = attention.transpose(0, 2, 1) @ by_context + by_score.transpose(0, 2, 1) @ queries
+        by_input = attention.transpose(0, 2, 1) @ by_context
+        by_input += by_score.transpose(0, 2, 1) @ queries
+        by_token = _times(by_hidden, weights["from_token"].T)
+        by_token += _times(by_query, weights["query"].T)
         by_input[:, shape.context :] += by_token.reshape(queries.shape)
 
-        by_distance = np.bincount(self.distance.clip(0).ravel(), by_score.sum(axis=0).ravel())
-        optimiser.step("recency", by_distance)
-        optimiser.step("query", tokens.T @ by_query)
-        optimiser.step("from_token", tokens.T @ by_hidden)
-        optimiser.step("from_context", context.T @ by_hidden)
+        by_place = np.ones(len(windows), by_score.dtype) @ by_score.reshape(len(windows), -1)
+        optimiser.step("recency", np.bincount(np.abs(self.distance).ravel(), by_place))
+        optimiser.step("query", _correlate(tokens, by_query))
+        optimiser.step("from_token", _correlate(tokens, by_hidden))
+        optimiser.step("from_context", _correlate(context, by_hidden))
         by_lookup = by_input.reshape(-1, shape.embedding)
         optimiser.step_lookups("embeddings", by_lookup, windows[:, :-1].ravel())
 
     def _targets(self, windows: np.ndarray) -> np.ndarray:
-        return windows[:, self.shape.context + 1 :].ravel()
+        return windows[:, self.shape.context + 1 :].astype(np.intp).ravel()
 
     def _attend(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """The activations of the block; the last is the hidden state before each target."""
         weights = self.weights
         inputs = weights["embeddings"].take(windows[:, :-1], axis=0)
+        keys = inputs.transpose(0, 2, 1).copy()
         tokens = inputs[:, self.shape.context :].reshape(-1, self.shape.embedding)
-        queries = (tokens @ weights["query"]).reshape(len(windows), self.shape.stride, -1)
-        attention = _exp(queries @ inputs.transpose(0, 2, 1).copy())
-        attention *= np.exp(weights["recency"][self.distance]) * (self.distance >= 0)
-        attention /= _row_sums(attention).reshape(len(windows), -1, 1)
+        queries = _times(tokens, weights["query"]).reshape(len(windows), self.shape.stride, -1)
+        causal_bias = np.where(self.distance >= 0, weights["recency"][self.distance], -np.inf)
+
+        def scores() -> np.ndarray:
+            products = queries @ keys
+            return np.add(products, causal_bias, out=products)
+
+        attention, sums = _exponentials(scores)
+        attention /= sums.reshape(len(windows), -1, 1)
         context = (attention @ inputs).reshape(tokens.shape)
-        hidden = tokens @ weights["from_token"]
-        hidden += context @ weights["from_context"]
+        hidden = _times(tokens, weights["from_token"])
+        hidden += _times(context, weights["from_context"])
         np.tanh(hidden, out=hidden)[:, -1] = 1
-        return inputs, tokens, queries, attention, context, hidden
-
-    def _levels(
-        self, states: np.ndarray, targets: np.ndarray, picked: np.ndarray
-    ) -> Iterator[Level]:
-        """Follow the `picked` targets down the tree."""
-        for level, (nodes, branches) in enumerate(zip(self.nodes, self.branches)):
-            passed = nodes.take(targets)
-            if level:
-                picked = np.argsort(passed, kind="stable")[np.count_nonzero(passed < 0) :]
-            if not len(picked):
-                return
-            states, targets, passed = (
-                own.take(picked, axis=0) for own in (states, targets, passed)
-            )
-            edges = [0, *(np.flatnonzero(np.diff(passed)) + 1).tolist(), len(picked)]
-            groups = dict(zip(passed[edges[:-1]].tolist(), map(slice, edges, edges[1:])))
-            taken = np.arange(len(picked)) * self.shape.branching + branches.take(targets)
-            yield Level(picked, states, taken, groups)
-
-    def _choose(
-        self, hidden: np.ndarray, groups: dict[int, slice]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        logits = np.empty((len(hidden), self.shape.branching), hidden.dtype)
-        choices = self.weights["choices"]
-        for node, run in groups.items():
-            hidden[run].dot(choices[node], logits[run])
-        odds = _exp(logits)
-        return odds, _row_sums(odds)
+        return inputs, keys, tokens, queries, attention, context, hidden
+
+    def _descend(self, targets: np.ndarray, rows: np.ndarray) -> Descent:
+        steps = []
+        for nodes, branches in zip(self.nodes[1:], self.branches[1:]):
+            rows = rows[nodes.take(targets.take(rows)) >= 0]
+            rows = rows.take(nodes.take(targets.take(rows)).argsort(kind="stable"))
+            ids = targets.take(rows)
+            steps.append((rows, branches.take(ids), nodes.take(ids)))
+            if not len(rows):
+                break
+        rows, branches, nodes = map(np.concatenate, zip(*steps))
+        firsts = np.flatnonzero(np.diff(nodes, prepend=-1))
+        levels = accumulate((len(step[0]) for step in steps), initial=0)
+        runs = _between([*firsts.tolist(), len(rows)])
+        return Descent(rows, branches, nodes.take(firsts), runs, _between(list(levels)))
+
+    def _root_odds(self, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _exponentials(lambda: _times(hidden, self.weights["choices"][-1]))
+
+    def _odds_below(self, states: np.ndarray, below: Descent) -> tuple[np.ndarray, np.ndarray]:
+        def logits() -> np.ndarray:
+            products = np.empty((len(states), self.shape.branching), states.dtype)
+            choices = self.weights["choices"]
+            for node, run in zip(below.nodes.tolist(), below.runs):
+                states[run].dot(choices[node], products[run])
+            return products
+
+        return _exponentials(logits)
 
     def _learn_choices(self, hidden, targets, real, optimiser: Adagrad) -> np.ndarray:
         """Update the nodes on the targets' paths, and return the gradient by hidden state."""
-        levels = list(self._levels(hidden, targets, np.flatnonzero(real)))
-        from_below = np.float32(0)
-        above = [hidden, *(level.states for level in levels)]
-        for source, (picked, states, taken, groups) in reversed(list(zip(above, levels))):
-            errors, sums = self._choose(states, groups)
-            errors /= sums[:, None]
-            errors.ravel()[taken] -= 1
-            nodes = np.array(list(groups))
-            by_choice = self.weights["choices"].take(nodes, axis=0)
-            backwards = by_choice.transpose(0, 2, 1).copy()
-            for gradient, matrix, run in zip(by_choice, backwards, groups.values()):
-                own_states, own_errors = states[run], errors[run]
-                own_states.T.dot(own_errors, gradient)
-                own_errors.dot(matrix, own_states)
-            optimiser.step("choices", by_choice, nodes)
-            states += from_below
-            from_below = np.zeros_like(source)
-            _whole_rows(from_below).put(picked, _whole_rows(states))
-        return from_below
+        errors = _errors(*self._root_odds(hidden), self.branches[0].take(targets))
+        errors[np.flatnonzero(~real)] = 0
+        by_hidden = _times(errors, self.weights["choices"][-1].T)
+        optimiser.step("choices", _correlate(hidden, errors)[None], slice(-1, None))
 
+        below = self._descend(targets, np.flatnonzero(real))
+        states = hidden.take(below.rows, axis=0)
+        errors = _errors(*self._odds_below(states, below), below.branches)
+        by_state = np.empty_like(states)
+        # Each node's copy of its weights is used once, and then overwritten by its gradient.
+        by_choice = self.weights["choices"].take(below.nodes, axis=0)
+        for matrix, run in zip(by_choice, below.runs):
+            own = errors[run]
+            own.dot(matrix.T, by_state[run])
+            states[run].T.dot(own, matrix)
+        optimiser.step("choices", by_choice, below.nodes)
+        for level in below.levels:
+            summed = by_hidden.take(below.rows[level], axis=0)
+            summed += by_state[level]
+            _whole_rows(by_hidden).put(below.rows[level], _whole_rows(summed))
+        return by_hidden
+
+
+def _exponentials(logits: Callable[[], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A softmax's terms and their sums. Only extreme logits pay for subtracting their maxima."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        odds = logits()
+        sums = _row_sums(np.exp(odds, out=odds))
+    if not 1 / SAFE_SUM < sums.min(initial=1) <= sums.max(initial=1) < SAFE_SUM:
+        odds = logits()
+        sums = _row_sums(np.exp(odds - odds.max(axis=-1, keepdims=True), out=odds))
+    return odds, sums
+
+
+def _places(odds: np.ndarray, branches: np.ndarray) -> np.ndarray:
+    return np.arange(0, odds.size, odds.shape[1]) + branches
+
+
+def _log_share(odds: np.ndarray, sums: np.ndarray, branches: np.ndarray) -> np.ndarray:
+    return np.log(np.maximum(odds.take(_places(odds, branches)) / sums, np.finfo(odds.dtype).tiny))
 
-def _whole_rows(matrix: np.ndarray) -> np.ndarray:
-    """A view with one element per row, which NumPy scatters much faster than a row of numbers."""
-    return matrix.view(f"V{matrix.strides[0]}")
 
+def _errors(odds: np.ndarray, sums: np.ndarray, branches: np.ndarray) -> np.ndarray:
+    """The gradient of a softmax's log loss by its logits, made in place of the odds."""
+    odds /= sums[:, None]
+    odds.ravel()[_places(odds, branches)] -= 1
+    return odds
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-LOGIT_BOUND, LOGIT_BOUND, out=logits), out=logits)
+
+def _slabs(tall: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    whole = len(tall) - len(tall) % SLAB_ROWS
+    return tall[:whole].reshape(-1, SLAB_ROWS, tall.shape[1]), tall[whole:]
+
+
+def _times(tall: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    product, matrix = np.empty((len(tall), matrix.shape[1]), tall.dtype), matrix.copy()
+    for rows, result in zip(_slabs(tall), _slabs(product)):
+        np.matmul(rows, matrix, out=result)
+    return product
+
+
+def _correlate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    (left_slabs, left_rest), (right_slabs, right_rest) = _slabs(left), _slabs(right)
+    return (left_slabs.transpose(0, 2, 1) @ right_slabs).sum(axis=0) + left_rest.T @ right_rest
 
 
 def _row_sums(array: np.ndarray) -> np.ndarray:
     return array.reshape(-1, array.shape[-1]) @ np.ones(array.shape[-1], array.dtype)
+
+
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view with one element per row, which NumPy scatters much faster than a row of numbers."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")
+
+
+def _between(edges: list[int]) -> list[slice]:
+    return list(map(slice, edges, edges[1:]))

@@ -84,15 +84,19 @@ class Adagrad:
 
     def step(self, name: str, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
         """Move the given distinct rows of one array against their gradient."""
-        squares = self.squares[name][rows] = self.squares[name][rows] + gradient * gradient
-        self.weights[name][rows] -= self.rate * gradient / np.sqrt(squares)
+        scale = gradient * gradient
+        scale += self.squares[name][rows]
+        self.squares[name][rows] = scale
+        change = np.divide(gradient, np.sqrt(scale, out=scale), out=scale)
+        change *= self.rate
+        self.weights[name][rows] -= change
 
     def step_lookups(self, name: str, gradient: np.ndarray, rows: np.ndarray) -> None:
         """The same for rows that may repeat, as the lookups in an embedding table do."""
         order = np.argsort(rows, kind="stable")
         rows = rows[order]
         firsts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-        summed = np.add.reduceat(gradient.take(order, axis=0).T.copy(), firsts, axis=1).T
+        summed = np.add.reduceat(gradient.take(order, axis=0), firsts)
         self.step(name, summed, rows[firsts])
 
 

@@ -60,6 +60,12 @@ def test_predictions_are_distributions_that_see_the_past_and_not_the_future(mode
     assert scored(model, [7, 7], [1, 2, 3, 4, 5])[3:] == pytest.approx(one)
 
 
+def test_extreme_weights_still_give_a_distribution(model):
+    model.weights = {name: np.float32(40) * own.astype("f4") for name, own in model.weights.items()}
+    continuations = [scored(model, [1, 2, last])[2] for last in range(N_IDS)]
+    assert np.isfinite(continuations).all() and np.exp(continuations).sum() == pytest.approx(1)
+
+
 def test_gradients_equal_finite_differences(model):
     sequences = [[1, 2, 3, 1, 0, 10, 4], [5]]
     gradients = {name: np.zeros_like(own) for name, own in model.weights.items()}
