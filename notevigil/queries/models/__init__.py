@@ -130,6 +130,19 @@ def refit_and_report(spark: SparkSession, data_dir: str, store: str | None = Non
     return run_report(data["notes"], models, scratch_folder(spark, "report"), tagger="weighted")
 
 
+def validate_refitted_models(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Each held-out sentence's labelled related pairs, beside those that refitted models find.
+
+    The saved models work together on the raw text, so the mistakes of one reach the next.
+    """
+    data, models = DataFolder(spark, data_dir, check=True), _open_store(spark, store)
+    refit_models(data, models, given=["pos_ranks"])
+    analyser, pairs = Analyser(models, tagger="weighted"), data["labelled_pairs"]
+    return evaluation.compare_related_pairs(_sentences(data, "test"), pairs, analyser)
+
+
 def preview_tagger_switch(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:

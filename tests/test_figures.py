@@ -99,6 +99,17 @@ def test_each_true_pair_counts_for_the_first_stage_that_loses_it(spark, clinic_d
     ]
 
 
+def test_labelled_and_found_pairs_are_listed_side_by_side(spark, clinic_data):
+    texts = ["zorvex caused rash", "no melbin rash", "melbin caused rash", "all well"]
+    corpus = labelled(spark, texts, [(0, 0, 2, 1), (0, 0, 2, 1), (1, 1, 2, 1), (2, 0, 2, 0)])
+    assert sorted(evaluation.compare_related_pairs(*corpus, Analyser(clinic_data)).collect()) == [
+        (0, [(0, 5, 14, 17)], [(0, 5, 14, 17)]),
+        (1, [(3, 8, 10, 13)], []),
+        (2, [], [(0, 5, 14, 17)]),
+        (3, [], []),
+    ]
+
+
 def test_far_pairs_are_measured_in_full_and_swept_by_limit(spark, clinic_data):
     # In a sentence of nouns, each token's head is the one before it.
     sentences, pairs = labelled(
