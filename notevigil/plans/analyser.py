@@ -8,6 +8,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from notevigil.functions.encoders import encode_trigrams
 from notevigil.functions.sql import literal
@@ -75,6 +76,7 @@ class Analyser:
     Args:
         models: The model tables by name.
         drug_model: The term list or tagger for drugs. None takes it from each note's `drug_model`.
+            That may be a list: the note is then tokenized once and analysed with each model.
         tagger: "lexicon" finds entities with term lists, "weighted" with statistical taggers.
         encoder: Turns wordings and terms into the vectors that codes are chosen by.
         code_index: A saved index made with the same encoder, used in place of the terminology.
@@ -224,6 +226,8 @@ class Analyser:
         if notes.columns == ["text"]:
             raise ValueError("notes need a column that identifies them, such as doc_id")
         sentences, finder = sentence_frame(notes), self.entity_finder
+        if self.drug_model is None and _lists_models(notes):
+            sentences = sentences.withColumn("drug_model", F.explode_outer("drug_model"))
         is_chosen = f"model IN ({literal(self.event_model)}, drug_model)"
         if self.tagger == "lexicon":
             use_model = is_chosen if self.drug_model is None else "true"
@@ -314,3 +318,8 @@ class Analyser:
         """One row per mention, with its code and all its classified `pairs`, related or not."""
         partners = self.prepare(notes.sparkSession).partners(notes, unrelated=True)
         return pairs_report(self.coder.attach_codes(partners), notes.drop("text").columns)
+
+
+def _lists_models(notes: DataFrame) -> bool:
+    kinds = {field.name: field.dataType for field in notes.schema}
+    return isinstance(kinds.get("drug_model"), ArrayType)

@@ -11,9 +11,10 @@ from notevigil.labels import ADE, DRUG
 from notevigil.operators.frames import summarise
 from notevigil.operators.joins import join_skewed
 from notevigil.operators.markup import marked_text
-from notevigil.operators.notes import current_notes, select_notes
+from notevigil.operators.notes import current_notes, for_self_join, select_notes
 from notevigil.operators.reports import REPORT_COLUMNS
 from notevigil.plans.analyser import Analyser
+from notevigil.session import concurrently
 from notevigil.sources.files import save_table
 from notevigil.sources.scratch import scratch_folder, stage
 from notevigil.sources.tables import Tables
@@ -28,8 +29,9 @@ ANSWER_SCHEMA = """
 class ReviewDesk:
     """Answers review requests from a table of notes.
 
-    Each distinct note and model is analysed once however often it is asked for, and the notes are
-    read once for all models. `options`, such as `tagger` or `code_index`, go to the `Analyser`.
+    Each distinct note and model is analysed once however often it is asked for, and a note is read
+    and tokenized once for all its models. `options`, such as `tagger` or `code_index`, go to the
+    `Analyser`.
     """
 
     def __init__(self, notes: DataFrame, models: Tables, **options: Any):
@@ -53,7 +55,7 @@ class ReviewDesk:
         model = f"coalesce(model, {literal(self.analyser.default_drug_model)}) AS model"
         requests = stage(requests.selectExpr("request_id", "doc_id", model).distinct())
         is_known = f"array_contains({literal(self.analyser.drug_models)}::array<string>, model)"
-        asked = requests.where(is_known).selectExpr("doc_id", "model AS drug_model").distinct()
+        asked = summarise(requests.where(is_known), ["doc_id"], "collect_set(model) AS drug_model")
         answers = self._answer_distinct(asked)
         status = f"""CASE WHEN NOT {is_known} THEN 'unknown_model'
             WHEN report IS NULL THEN 'unknown_note' ELSE 'ok' END"""
@@ -66,23 +68,29 @@ class ReviewDesk:
         return save_table(self.answer(requests), f"{output}/answers", "status")
 
     def _answer_distinct(self, asked: DataFrame) -> DataFrame:
-        keys = asked.columns
-        notes = stage(select_notes(self.notes, asked, "text").join(asked, "doc_id"))
-        notes = notes.where("doc_id IS NOT NULL AND drug_model IS NOT NULL").repartition(*keys)
-        row = f"struct(begin, end, entity, struct({', '.join(REPORT_COLUMNS)}) AS shown)"
-        reports = summarise(
-            self.analyser.report(notes), keys, f"sort_array(collect_list({row})) AS found"
+        spark = asked.sparkSession
+        notes, analyser = concurrently(
+            spark,
+            lambda: stage(select_notes(self.notes, asked, "text").join(asked, "doc_id")),
+            lambda: self.analyser.prepare(spark),
         )
+        notes = for_self_join(notes).repartition("doc_id")
+        shown = f"struct({', '.join(REPORT_COLUMNS)}) AS shown"
+        listed = f"collect_list(struct(begin, end, entity, {shown}, drug_model)) AS listed"
+        reports = summarise(analyser.report(notes), ["doc_id"], listed)
+        found = "sort_array(filter(listed, row -> row.drug_model = model))"
         events, drugs = (
             f"nvl(filter(found.shown, row -> row.entity = {literal(entity)}), array())"
             for entity in (ADE, DRUG)
         )
         return (
-            notes.join(reports.hint("merge"), keys, "left")
+            notes.join(reports.hint("merge"), "doc_id", "left")
+            .selectExpr("*", "explode_outer(drug_model) AS model")
+            .selectExpr("*", f"{found} AS found")
             .selectExpr("*", f"{events} AS events", f"{drugs} AS drugs")
             .selectExpr(
                 "doc_id",
-                "drug_model AS model",
+                "model",
                 "concat(events, drugs) AS report",
                 "bigint(size(events)) AS n_ade",
                 "bigint(size(drugs)) AS n_drug",
