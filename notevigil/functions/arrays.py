@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from notevigil.functions.sql import let
 
-# A fold copies its accumulator at every step, so long arrays are summed block by block.
-_BLOCK = 128
+# A fold copies its accumulator at every step, so arrays are summed block by block. For n values,
+# blocks of the cube root of 2n copy the least; ones shorter than this cost more than they save.
+_SHORTEST_BLOCK = 16
 
 
 def ordered_by(structs: str, *fields: str) -> str:
@@ -36,15 +37,16 @@ def mean_vector(vectors: str) -> str:
 
 def running_totals(values: str) -> str:
     """For n integers, the n + 1 sums of the first 0, 1, ..., n of them."""
-    block_sums = f"""aggregate(
-        slice(addends, block_start + 1, {_BLOCK}),
+    block_sums = """aggregate(
+        slice(addends, block_start + 1, block_size),
         slice(element_at(blocks, -1), -1, 1),
         (sums, addend) -> array_append(sums, element_at(sums, -1) + addend))"""
     all_blocks = f"""aggregate(
-        sequence(0, size(addends), {_BLOCK}),
+        sequence(0, size(addends), block_size),
         array(array(0)),
-        (blocks, block_start) -> array_append(blocks, slice({block_sums}, 2, {_BLOCK})))"""
-    return let("addends", values, f"flatten({all_blocks})")
+        (blocks, block_start) -> array_append(blocks, slice({block_sums}, 2, block_size)))"""
+    block_size = f"greatest({_SHORTEST_BLOCK}, int(cbrt(2D * size(addends))))"
+    return let("addends", values, let("block_size", block_size, f"flatten({all_blocks})"))
 
 
 def split_runs(items: str, opens_run: str) -> str:

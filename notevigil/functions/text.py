@@ -61,7 +61,8 @@ def piece_spans(pieces: str, start: str, trailing_space: bool = False) -> str:
     """For pieces that begin at the offset `start`, each one's `begin`, `end` and bare `result`."""
     begin = f"{start} + stops[i + 1] - length(bare)"
     result = strip("bare") if trailing_space else "bare"
-    span = f"struct({begin} AS begin, {begin} + length({result}) - 1 AS end, {result} AS result)"
+    stop = f"{begin} + length({result})" if trailing_space else f"{start} + stops[i + 1]"
+    span = f"struct({begin} AS begin, {stop} - 1 AS end, {result} AS result)"
     spans = f"transform(transform(cut, piece -> {unpad('piece')}), (bare, i) -> {span})"
     stops = running_totals("transform(cut, piece -> length(piece))")
     return let("cut", pieces, let("stops", stops, spans))
