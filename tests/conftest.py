@@ -13,6 +13,9 @@ from notevigil.operators.joins import BROADCAST_LIMIT
 from tests import awkward, clinic
 from tests.sql import Database
 
+# Thousands of tiny jobs never repay the JVM's optimising compiler, so only the quick one runs.
+JVM_FLAGS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,7 +24,7 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", JVM_FLAGS)
         .config("spark.buffer.pageSize", "2m")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -52,6 +52,18 @@ def test_token_rows_share_their_sentence_inside_generated_code(spark, clinic_dir
     assert all(operators[i][0] == operators[i - 1][0] == "*" for i in spreads)
 
 
+def test_a_note_is_tokenized_once_for_all_its_drug_models(clinic_data, plan_of):
+    analyser, models = Analyser(clinic_data, drug_model=None), "array('brands', 'dosing_large')"
+    notes = current_notes(clinic_data["notes"], "text")
+    together, apart = (
+        analyser.mentions(notes.selectExpr("*", f"{chosen} AS drug_model"))
+        for chosen in (models, f"explode({models})")
+    )
+    plan = plan_of(together)
+    assert plan.index("Generate explode([brands") < plan.index("regexp_extract_all(piece")
+    assert sorted(together.collect()) == sorted(apart.collect()) != []
+
+
 def test_coded_pairs_need_no_cross_join_and_no_row_udf(spark, small_dir, plan_of):
     plan = plan_of(safety.drug_event_counts(spark, small_dir))
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython|SinglePartition", plan)
