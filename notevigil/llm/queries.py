@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notevigil.llm import (
+    clustering,
     curriculum,
     decontamination,
     extraction,
     language_model,
     licenses,
     near_duplicates,
+    periodic_runs,
     quality_model,
     quality_rules,
+    secret_scan,
     sharding,
     toxicity,
     unigram,
@@ -172,3 +175,48 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without its furniture and markup."""
     extracted = extraction.extract_main_text(spread(read_table(spark, data_dir, "pages")))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Per document, its number of runs, the strongest one, and checksums of all that was found."""
+    found = periodic_runs.find_runs(docs).withColumn("top", F.expr(periodic_runs.STRONGEST_RUN))
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return found.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "top.*",
+        "1000 * top.length DIV top.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among 40, its distance, the inertias and a centroid checksum."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    found = clustering.cluster_vectors(embeddings, k=40, dimensions=64, iterations=5, seed=2)
+    overall = "if(every(inertia IS NOT NULL) OVER (), try_sum(inertia) OVER (), NULL) AS inertia"
+    clusters = found.clusters().selectExpr(
+        "cluster", "inertia AS cluster_inertia", overall, "sha2(centroid, 256) AS centroid_sha256"
+    )
+    joined = found.members.join(F.broadcast(clusters), "cluster")
+    return joined.select(*found.members.columns, *clusters.columns[1:])
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a checksum of those that have a shape."""
+
+    def written(findings: str) -> str:
+        spans = f"transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end))"
+        return f"array_join({spans}, ',')"
+
+    counts = (
+        f"bigint(size(filter(secrets, f -> f.kind = '{shape.kind}'))) AS n_{shape.kind}"
+        for shape in secret_scan.SHAPES
+    )
+    return secret_scan.scan_secrets(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({written('filter(secrets, f -> f.name IS NULL)')}, 256) AS base_sha256",
+        f"{written('secrets')} AS spans",
+    )
