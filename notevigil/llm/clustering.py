@@ -3,8 +3,8 @@
 Vectors are stored in blocks of rows, each cut into column shards. A task works on one shard and
 loads only that shard's slice of the centroids, so neither wide vectors nor a large table of
 centroids have to fit in it. `reduceByKey` adds the shards' partial distances per block and takes
-the nearest centroid; the labels go back to the shards, and each updates its own slice. The vectors
-never move, and nothing is keyed by cluster, so a crowded cluster is no hot key.
+the nearest centroid; the labels go back to the shards, and each updates its own slice. Nothing is
+keyed by cluster, so a crowded cluster is no hot key.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
@@ -25,7 +25,6 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 from notevigil.functions.batches import to_lists, to_matrix
 from notevigil.functions.sql import constant, quoted
 from notevigil.operators.frames import summarise
-from notevigil.operators.ordering import PLACE_BITS
 from notevigil.session import prepare_session
 from notevigil.sources.scratch import stage
 
@@ -105,9 +104,10 @@ def cluster_vectors(
     slices = np.hsplit(_exact(starts), cuts)
     for _ in range(iterations):
         shared = [context.broadcast(own) for own in slices]
-        labels = _nearest(_distances(shards, shared)).persist(StorageLevel.MEMORY_AND_DISK)
-        slices = _updated(shards, shared, labels)
-        labels.unpersist().cleanShuffleDependencies()
+        labels = _distances(shards, shared).mapValues(lambda totals: _narrow(totals.argmin(axis=1)))
+        updated = _updated_slices(shards, shared, labels, len(seeds))
+        slices = [own for _, own in sorted(updated.collect(), key=operator.itemgetter(0))]
+        updated.cleanShuffleDependencies()
     members = _members(blocks, _distances(shards, [context.broadcast(own) for own in slices]))
     centroids = np.hstack([own.astype(object) for own in slices]).tolist()
     return Clustering(stage(members.toDF(id_column, "cluster", "distance")), centroids)
@@ -145,11 +145,12 @@ def _pack(vectors: DataFrame, scale: int, cuts: range, block_rows: int) -> DataF
 
     schema = StructType().add("ids", ArrayType(vectors.schema["id"].dataType))
     packed = vectors.mapInArrow(pack, schema.add("tiles", ArrayType(BinaryType())))
-    return stage(packed.withColumn("block", F.monotonically_increasing_id()))
+    # On a single bigint the hash is one-to-one, and it spreads the blocks evenly.
+    return stage(packed.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
 
 
 def _distances(shards: list[RDD], slices: list[Broadcast]) -> RDD:
-    """Each block's (vector, centroid) matrix, in the partition that the block's tiles are in."""
+    """Each block's (vector, centroid) matrix of squared distances."""
 
     def partial_distances(shard: RDD, shared: Broadcast) -> RDD:
         def measure(tile: np.ndarray) -> np.ndarray:
@@ -163,43 +164,39 @@ def _distances(shards: list[RDD], slices: list[Broadcast]) -> RDD:
         return np.add(one, other, dtype=np.result_type(one, other, np.int64))
 
     parts = shards[0].context.union(list(map(partial_distances, shards, slices)))
-    return parts.reduceByKey(add, shards[0].getNumPartitions(), lambda block: block >> PLACE_BITS)
+    return parts.reduceByKey(add, shards[0].getNumPartitions())
 
 
-def _nearest(distances: RDD) -> RDD:
-    """Each block's labels, in the order of the tiles."""
-    labels = distances.mapValues(lambda totals: _narrow(totals.argmin(axis=1)))
-    return labels.mapPartitions(lambda pairs: sorted(pairs, key=operator.itemgetter(0)))
+def _updated_slices(shards: list[RDD], slices: list[Broadcast], labels: RDD, k: int) -> RDD:
+    """Every shard's number and new slice. Sums are added in two steps, so that few meet at once."""
+    numbers, n_tasks = range(len(shards)), shards[0].getNumPartitions()
+    n_groups = math.isqrt(n_tasks)
 
+    def keyed(number: int) -> RDD:
+        return shards[number].map(lambda tile: ((number, tile[0]), tile[1]))
 
-def _updated(shards: list[RDD], slices: list[Broadcast], labels: RDD) -> list[np.ndarray]:
-    """Every shard's new slice. Its tasks' sums are added in two steps, so that few meet at once."""
-    n_groups = math.isqrt(labels.getNumPartitions())
-
-    def tallies(number: int) -> RDD:
-        def tally(pair: tuple) -> tuple[tuple[int, int], np.ndarray]:
-            (block, tile), (_, nearest) = pair
-            points = _exact(tile)
-            sums = np.zeros((len(slices[number].value), 1 + points.shape[1]), points.dtype)
-            np.add.at(sums, nearest, np.insert(points, 0, 1, axis=1))
-            return (number, (block >> PLACE_BITS) % n_groups), sums.astype(object)
-
-        return shards[number].zip(labels).map(tally)
+    def tally(pair: tuple) -> tuple[tuple[int, int], np.ndarray]:
+        (number, block), (tile, nearest) = pair
+        points = _exact(tile)
+        sums = np.zeros((k, 1 + points.shape[1]), points.dtype)
+        np.add.at(sums, nearest, np.insert(points, 0, 1, axis=1))
+        return (number, block % n_groups), sums.astype(object)
 
     def move(total: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
         number, (counts, sums) = total[0], np.hsplit(total[1], [1])
         means = sums // np.maximum(counts, 1)
         return number, _exact(np.where(counts > 0, means, slices[number].value))
 
-    moved = (
-        labels.context.union(list(map(tallies, range(len(shards)))))
-        .reduceByKey(operator.add, len(shards) * n_groups)
+    copies = labels.flatMap(lambda own: [((number, own[0]), own[1]) for number in numbers])
+    return (
+        labels.context.union(list(map(keyed, numbers)))
+        .join(copies, n_tasks)
+        .map(tally)
+        .reduceByKey(operator.add, len(numbers) * n_groups)
         .map(lambda group: (group[0][0], group[1]))
-        .reduceByKey(operator.add, len(shards))
+        .reduceByKey(operator.add, len(numbers))
         .map(move)
-        .collectAsMap()
     )
-    return [moved[number] for number in range(len(shards))]
 
 
 def _members(blocks: DataFrame, distances: RDD) -> DataFrame:
