@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notevigil.operators.close_pairs import close_pairs
-from notevigil.operators.coding import encoded
+from notevigil.operators.encoding import encoded
 from notevigil.operators.frames import summarise, top_ranked
 from notevigil.operators.graphs import connected_components
 from notevigil.operators.joins import join_skewed

@@ -9,26 +9,30 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from notevigil.functions.encoders import encode_subwords, encode_trigrams
-from notevigil.operators.coding import AnyEncoder, WordVectorEncoder
+from notevigil.operators.coding import distinct_entries
+from notevigil.operators.encoding import AnyEncoder, WordVectorEncoder
 from notevigil.operators.notes import current_notes
 from notevigil.operators.reports import REPORT_ORDER
 from notevigil.plans import annotation, ingest, reporting
 from notevigil.plans.analyser import TAGGERS, Analyser
+from notevigil.plans.resolvers import load_resolver, publish_resolver
 from notevigil.plans.reviews import ReviewDesk
 from notevigil.plans.transformer import SETTINGS, EntityReporter
 from notevigil.plans.upkeep import LiveReport
 from notevigil.queries import coding, entities, models, relations, reports, safety, text
 from notevigil.session import session_builder
 from notevigil.sources.files import save_table
-from notevigil.sources.model_store import DEFAULT_LANG, ModelStore
+from notevigil.sources.model_store import DEFAULT_LANG, DEFAULT_NAME, ModelStore, Overlay
 from notevigil.sources.tables import DataFolder, Tables, read_checked
 from notevigil.streaming.job import read_arrivals
 from notevigil.streaming.monitors import DailyCounts, PairTotals, SignalAlerts
 from notevigil.streaming.reports import ReportStream, ReviewStream
-from notevigil.training.refit import refit_models
+from notevigil.training.corpus import distinct_sentences
+from notevigil.training.refit import publish_parser, publish_sequence_taggers, refit_models
+from notevigil.training.terms import fit_term_encoder
 
 NOTE_STREAMS = {
     "report": ReportStream,
@@ -52,9 +56,14 @@ OPTIONS = {
     "data": {"required": True, "help": "folder with one <table>.parquet per table"},
     "output": {"required": True, "help": "folder for the job's tables"},
     "models": {"required": True, "help": "data folder or model store with the model tables"},
+    "fitted": {"help": "model store whose models go before those of --models"},
     "lang": {"default": DEFAULT_LANG, "help": "language of the models in a store"},
     "drug-model": {"help": "term list or tagger for drugs"},
     "tagger": {"choices": TAGGERS},
+    "parser": {"help": "fitted parser that reads words, to use in place of the arc weights"},
+    "resolver": {"help": "published resolver, to use in place of the encoder and the terminology"},
+    "save-as": {"default": DEFAULT_NAME, "help": "name of the fitted model in the store"},
+    "whole-sentences": {"action": "store_true", "help": "fit the taggers for --tagger sequence"},
     "event-tagger": {"help": "statistical tagger for events"},
     "label-profile": {"help": "profile that keeps and renames the statistical tagger's labels"},
     "label-pairs": {"nargs": "+", "help": "allowed labels in text order, e.g. Drug_BrandName-ADE"},
@@ -86,7 +95,8 @@ Job = Callable[[SparkSession, argparse.Namespace], None]
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> Tables:
     store = ModelStore(spark, args.models, args.lang)
-    return store if store.addresses() else DataFolder(spark, args.models, check=True)
+    base = store if store.addresses() else DataFolder(spark, args.models, check=True)
+    return base if args.fitted is None else Overlay(ModelStore(spark, args.fitted, args.lang), base)
 
 
 def _encoder(spark: SparkSession, args: argparse.Namespace) -> AnyEncoder:
@@ -97,8 +107,13 @@ def _encoder(spark: SparkSession, args: argparse.Namespace) -> AnyEncoder:
 
 def _analysis_options(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     """The settings that this job offers and that were given, with the encoder and code index."""
-    index = None if args.code_index is None else ingest.read_code_index(spark, args.code_index)
     given = {name: value for name in SETTINGS if (value := vars(args).get(name)) is not None}
+    if args.resolver is not None:
+        if args.code_index or args.encoder != OPTIONS["encoder"]["default"]:
+            raise ValueError("a resolver brings its own encoder and code index")
+        store = ModelStore(spark, args.fitted or args.models, args.lang)
+        return given | load_resolver(store, args.resolver)._asdict()
+    index = None if args.code_index is None else ingest.read_code_index(spark, args.code_index)
     return {**given, "encoder": _encoder(spark, args), "code_index": index}
 
 
@@ -123,6 +138,12 @@ def _annotate(spark: SparkSession, args: argparse.Namespace) -> None:
     annotation.export_annotations(_analyser(spark, args), notes, args.output, args.layers)
 
 
+def _parse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the dependency tree of every sentence."""
+    notes = current_notes(ingest.read_notes(spark, args.notes), "text")
+    annotation.export_trees(Analyser(_models(spark, args), parser=args.parser), notes, args.output)
+
+
 def _page(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut a saved report into numbered pages."""
     report = reporting.read_report(spark, args.report)
@@ -165,14 +186,16 @@ def _stream_notes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the note files that arrive in a folder."""
     job = NOTE_STREAMS[args.job](spark, _analyser(spark, args), args.output)
     arrivals = read_arrivals(spark, args.notes, "notes", args.files_per_batch)
-    job.start(arrivals, args.every).awaitTermination()
+    with job.running(arrivals, args.every) as query:
+        query.awaitTermination()
 
 
 def _stream_requests(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the request files that arrive in a folder."""
     job = ReviewStream(spark, _desk(spark, args), args.output)
     arrivals = read_arrivals(spark, args.requests, "review_requests", args.files_per_batch)
-    job.start(arrivals, args.every).awaitTermination()
+    with job.running(arrivals, args.every) as query:
+        query.awaitTermination()
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -183,7 +206,31 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the statistical models to a data folder and publish them to a model store."""
     store = ModelStore(spark, args.output, args.lang)
-    refit_models(DataFolder(spark, args.data, check=True), store)
+    data = DataFolder(spark, args.data, check=True)
+    refit_models(data, store, whole_sentences=args.whole_sentences)
+
+
+def _training_fold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    labelled = DataFolder(spark, args.data, check=True)["labelled_sentences"]
+    return distinct_sentences(labelled, "train")
+
+
+def _fit_taggers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the taggers "ade" and "drug" for --tagger sequence, and publish them to a store."""
+    publish_sequence_taggers(_training_fold(spark, args), ModelStore(spark, args.output, args.lang))
+
+
+def _fit_parser(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a tagger and a parser that reads words for --parser, and publish them to a store."""
+    store = ModelStore(spark, args.output, args.lang)
+    publish_parser(_training_fold(spark, args), store, args.save_as)
+
+
+def _fit_resolver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn an encoder from a terminology's synonyms, and publish it for --resolver."""
+    tables, store = _models(spark, args), ModelStore(spark, args.output, args.lang)
+    encoder = fit_term_encoder(distinct_entries(tables["terminology"]), tables["word_vectors"])
+    publish_resolver(tables["terminology"], encoder, store, args.save_as)
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -196,8 +243,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     save_table(QUERIES[args.name](spark, args.data), f"{args.output}/{args.name}")
 
 
-RULES = """models lang tagger event-tagger label-profile label-pairs case-sensitive max-distance
-    relation-names encoder code-index"""
+MODELS = "models fitted lang"
+RULES = f"""{MODELS} tagger event-tagger label-profile parser label-pairs case-sensitive
+    max-distance relation-names encoder code-index resolver"""
 ANALYSIS = f"notes output drug-model {RULES}"
 REVIEW = f"requests notes output {RULES}"
 TRIGGER = "every files-per-batch"
@@ -205,6 +253,7 @@ TRIGGER = "every files-per-batch"
 JOBS: dict[str, tuple[Job, str]] = {
     "report": (_report, f"{ANALYSIS} layout"),
     "annotate": (_annotate, f"{ANALYSIS} layers"),
+    "parse": (_parse, f"notes output {MODELS} parser"),
     "page": (_page, "report output sort-by page-size"),
     "save-pipeline": (_save_pipeline, f"pipeline drug-model {RULES} layout"),
     "run-pipeline": (_run_pipeline, "pipeline notes output"),
@@ -214,8 +263,11 @@ JOBS: dict[str, tuple[Job, str]] = {
     "stream-notes": (_stream_notes, f"job {ANALYSIS} {TRIGGER}"),
     "stream-requests": (_stream_requests, f"{REVIEW} {TRIGGER}"),
     "publish": (_publish, "data output lang"),
-    "refit": (_refit, "data output lang"),
-    "index": (_index, "models lang encoder output"),
+    "refit": (_refit, "data output lang whole-sentences"),
+    "fit-taggers": (_fit_taggers, "data output lang"),
+    "fit-parser": (_fit_parser, "data output lang save-as"),
+    "fit-resolver": (_fit_resolver, f"{MODELS} output save-as"),
+    "index": (_index, f"{MODELS} encoder output"),
     "query": (_query, "name data output"),
 }
 

@@ -25,6 +25,17 @@ def list_starts(lists: ArrowColumn) -> np.ndarray:
     return np.cumsum(sizes) - sizes
 
 
+def positions(sizes: np.ndarray) -> np.ndarray:
+    """For lists of the given sizes laid end to end, each element's position in its list."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def by_position(sizes: np.ndarray) -> list[np.ndarray]:
+    """Where the first elements of such lists are, where the second ones, and so on."""
+    position = positions(sizes)
+    return np.split(np.argsort(position, kind="stable"), np.cumsum(np.bincount(position))[:-1])
+
+
 def to_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.Array:
     """Cut `values` into consecutive lists of the given sizes."""
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), values)
@@ -33,7 +44,7 @@ def to_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.Array:
 def list_totals(lists: ArrowColumn) -> np.ndarray:
     """The running total within each list, end to end; no list affects another's rounding."""
     totals = flat_values(lists)
-    position = np.arange(len(totals)) - np.repeat(list_starts(lists), list_sizes(lists))
+    position = positions(list_sizes(lists))
     for power in range(int(position.max(initial=0)).bit_length()):
         totals = totals + np.where(position >> power, np.roll(totals, 1 << power), 0)
     return totals

@@ -16,6 +16,7 @@ Encoder = Callable[[Sequence[str]], np.ndarray]
 
 TRIGRAM_DIMENSIONS = 64
 SUBWORD_DIMENSIONS = 256
+TERM_DIMENSIONS = 256
 
 
 def encode_trigrams(texts: Sequence[str]) -> np.ndarray:
@@ -32,6 +33,18 @@ def encode_subwords(texts: Sequence[str]) -> np.ndarray:
     return _hashed_counts(grams, SUBWORD_DIMENSIONS)
 
 
+def spell_tokens(tokens: Sequence[str]) -> np.ndarray:
+    """Hashed 3- and 4-grams with random signs, so that unrelated tokens stand at right angles.
+
+    The length is 1 for a token of eight letters, and grows slowly with their number.
+    """
+    counts = np.zeros((len(tokens), TERM_DIMENSIONS))
+    for own, token in zip(counts, tokens):
+        for digest in (_digest(gram) for n in (3, 4) for gram in _ngrams(f"#{token}#", n)):
+            own[digest % TERM_DIMENSIONS] += -1 if digest >> 31 else 1
+    return counts / (2 * np.sqrt(np.linalg.norm(counts, axis=1, keepdims=True).clip(1)))
+
+
 def _ngrams(text: str, n: int) -> list[str]:
     return [text[start : start + n] for start in range(len(text) - n + 1)]
 

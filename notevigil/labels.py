@@ -24,7 +24,7 @@ EVENT_MODEL = "ade"
 # The drug model that each way of finding entities uses when it is left on `AUTOMATIC`.
 AUTOMATIC = "auto"
 DEFAULT_DRUG_MODEL = "dosing_large"
-DEFAULT_DRUG_MODELS = {"lexicon": DEFAULT_DRUG_MODEL, "weighted": "drug"}
+DEFAULT_DRUG_MODELS = {"lexicon": DEFAULT_DRUG_MODEL, "weighted": "drug", "sequence": "drug"}
 
 # A drug and an event further apart than this in the dependency tree are not classified.
 MAX_SYNTACTIC_DISTANCE = 10

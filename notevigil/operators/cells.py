@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,28 +32,22 @@ def _slices(vectors: np.ndarray, n_centres: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, len(vectors), step))
 
 
+@dataclass(frozen=True)
 class Centres:
-    """Fine clusters, each with its radius, grouped into cells that are numbered from `first_cell`.
+    """Fine clusters, each with its centre, its radius and the cell that it belongs to.
 
     Small clusters are what can be ruled out; large cells are what keeps a query from being copied
-    many times when nothing can. With `cell_rows` of 0, every cluster is a cell.
+    many times when nothing can.
     """
 
-    def __init__(self, points, sizes, radii, cell_rows: int, first_cell: int):
-        self.points, self.radii = points, radii
-        self.cell_of = np.zeros(len(points), np.int32)
-        for cell, members in enumerate(self._halve(np.arange(len(points)), sizes, cell_rows)):
-            self.cell_of[members] = first_cell + cell
+    points: np.ndarray
+    radii: np.ndarray
+    cell_of: np.ndarray
 
-    def _halve(
-        self, members: np.ndarray, sizes: np.ndarray, cell_rows: int
-    ) -> Iterator[np.ndarray]:
-        if len(members) == 1 or sizes[members].sum() <= cell_rows:
-            yield members
-            return
-        own = self.points[members]
-        for half in np.array_split(members[np.argsort(own[:, own.var(0).argmax()])], 2):
-            yield from self._halve(half, sizes, cell_rows)
+    @classmethod
+    def single(cls, dimensions: int, cell: int) -> Centres:
+        """One cell that holds everything."""
+        return cls(np.zeros((1, dimensions)), np.array([np.inf]), np.array([cell], np.int32))
 
     def visits(self, vectors: np.ndarray, reach: np.ndarray, probes: int) -> np.ndarray:
         """Rows of (vector, cell), for the `probes` nearest clusters and all those within reach.
@@ -82,7 +77,8 @@ class Centres:
 def fit_centres(entries: DataFrame, n_rows: int, cell_rows: int, first_cell: int) -> Centres:
     """Lloyd's algorithm over all `n_rows` entries, for as many clusters as their square root.
 
-    Only the centres are fetched and broadcast: 32,000 of them for a billion entries.
+    Only the centres are fetched and broadcast: 32,000 of them for a billion entries. Cells of up to
+    `cell_rows` entries are numbered from `first_cell`; with 0, every cluster is a cell.
     """
     vectors = entries.select("vector")
     seeds = entries.selectExpr("xxhash64(*) AS draw", "vector").orderBy("draw")
@@ -92,7 +88,18 @@ def fit_centres(entries: DataFrame, n_rows: int, cell_rows: int, first_cell: int
     clusters = _summarise_clusters(vectors, points)
     sizes, radii = np.zeros((2, len(points)))
     sizes[clusters["cluster"]], radii[clusters["cluster"]] = clusters["size"], clusters["radius"]
-    return Centres(points, sizes, radii, cell_rows, first_cell)
+
+    def halved(members: np.ndarray) -> list[np.ndarray]:
+        if len(members) == 1 or sizes[members].sum() <= cell_rows:
+            return [members]
+        own = points[members]
+        left, right = np.array_split(members[np.argsort(own[:, own.var(0).argmax()])], 2)
+        return halved(left) + halved(right)
+
+    cell_of = np.zeros(len(points), np.int32)
+    for cell, members in enumerate(halved(np.arange(len(points))), first_cell):
+        cell_of[members] = cell
+    return Centres(points, radii, cell_of)
 
 
 def _summarise_clusters(vectors: DataFrame, points: np.ndarray) -> pa.Table:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from notevigil.functions.arrays import ordered_by
 from notevigil.functions.spans import is_chunk_tag, tag_runs, without_overlaps
-from notevigil.functions.sql import literal
+from notevigil.functions.sql import let, literal
 from notevigil.functions.text import bare_tokens, strip, unpad
 from notevigil.labels import ADE
 from notevigil.operators.frames import collect_bounded, compute_once, scalar_columns
@@ -114,6 +114,15 @@ def chunk_tokens(sentences: DataFrame) -> DataFrame:
     )
 
 
+def tags_of(chunks: str) -> str:
+    """The tag of each token up to the end of the last of some chunks that do not overlap."""
+    stretch = """concat(
+        array_repeat('O', c.tok_begin - coalesce(get(own, i - 1).tok_end + 1, 0)),
+        array('B-' || c.source_label),
+        array_repeat('I-' || c.source_label, c.tok_end - c.tok_begin))"""
+    return let("own", chunks, f"flatten(transform(own, (c, i) -> {stretch}))")
+
+
 def token_tags(sentences: DataFrame, layer: str) -> DataFrame:
     """One row per token, tagged 'B-', 'I-' or 'O' by a layer of chunks that do not overlap.
 

@@ -7,20 +7,20 @@ wording is encoded and searched for once, however often it occurs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property, partial, reduce
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notevigil.functions.arrays import mean_vector, ordered_by
 from notevigil.functions.batches import from_matrix
-from notevigil.functions.encoders import Encoder, encode_trigrams
-from notevigil.functions.sql import literal, quoted
-from notevigil.functions.text import bare_tokens, strip
+from notevigil.functions.encoders import encode_trigrams
+from notevigil.functions.sql import literal
+from notevigil.functions.text import strip
 from notevigil.labels import CODE_SYSTEMS
-from notevigil.operators.frames import summarise
+from notevigil.operators.encoding import AnyEncoder, fingerprint, refuse_other_encoder, with_vectors
 from notevigil.operators.joins import Lookup
 from notevigil.operators.neighbours import (
     BroadcastIndex,
@@ -29,7 +29,6 @@ from notevigil.operators.neighbours import (
     build_index,
     search_blocks,
 )
-from notevigil.operators.tagging import embed_tokens
 from notevigil.sources.scratch import stage
 
 HAS_TERM = f"coalesce({strip('term')}, '') != ''"
@@ -43,69 +42,27 @@ APPROXIMATE_PROBE_SHARE = 2.0
 REMEMBERED_WORDINGS = 200_000
 
 
-class EncoderMismatchError(ValueError):
-    """Vectors or distances of one encoder were about to be compared with those of another."""
+class SavedIndex(NamedTuple):
+    """A code index as it is saved: its entries with their `cell`, and the centres of the cells."""
 
+    entries: DataFrame
+    clusters: DataFrame
 
-class WordVectorEncoder:
-    """Encodes a text as the mean of its tokens' word vectors, unknown words counting as zeros.
 
-    The vectors are joined, so their table may be of any size.
-    """
+AnyIndex = DataFrame | SavedIndex
 
-    def __init__(self, word_vectors: DataFrame):
-        self.word_vectors = word_vectors
 
-    @cached_property
-    def name(self) -> str:
-        """A name that changes whenever the vectors do."""
-        digest = self.word_vectors.selectExpr("hex(bit_xor(xxhash64(token, vector)))").first()[0]
-        return f"word vectors {digest}"
-
-    def embed(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add the `vector` of a text expression that is not blank, to rows that are distinct."""
-        tokens = rows.selectExpr("*", f"posexplode({bare_tokens(text)}) AS (nth, token)")
-        vectors = ordered_by("collect_list(struct(nth, vector))", "nth") + ".vector"
-        embedded = embed_tokens(tokens, self.word_vectors)
-        return summarise(
-            embedded, list(map(quoted, rows.columns)), f"{mean_vector(vectors)} AS vector"
-        )
-
-
-AnyEncoder = Encoder | WordVectorEncoder
-
-
-def encoder_name(encoder: AnyEncoder) -> str:
-    """What an encoder's saved results are marked with: its `name`, or else where it is defined."""
-    if isinstance(encoder, partial) and not hasattr(encoder, "name"):
-        return f"{encoder_name(encoder.func)}{encoder.args}{encoder.keywords}"
-    defined = encoder if hasattr(encoder, "__qualname__") else type(encoder)
-    return getattr(encoder, "name", f"{defined.__module__}:{defined.__qualname__}")
-
-
-def refuse_other_encoder(made_by: str | None, encoder: AnyEncoder) -> None:
-    """Raise unless results marked `made_by` come from `encoder`; unmarked ones are trusted."""
-    if made_by not in (None, encoder_name(encoder)):
-        raise EncoderMismatchError(f"made by the encoder {made_by}, not by {encoder_name(encoder)}")
+def searchable(index: AnyIndex) -> tuple[DataFrame, DataFrame | None]:
+    """The entries of a code index with their `space`, and the clusters if it was saved."""
+    entries, clusters = index if isinstance(index, SavedIndex) else (index, None)
+    cell = [] if clusters is None else ["cell"]
+    return entries.selectExpr("code_system AS space", "code", "term", "vector", *cell), clusters
 
 
-def with_vectors(rows: DataFrame, text: str, encoder: AnyEncoder) -> DataFrame:
-    """Add the `vector` of a text expression to distinct rows."""
-    if isinstance(encoder, WordVectorEncoder):
-        return encoder.embed(rows, text)
-    return rows.withColumn("vector", encoded(text, encoder))
-
-
-def encoded(text: str, encoder: Encoder = encode_trigrams) -> Column:
-    """The vector of a non-null text expression. Repeats within a batch are encoded once."""
-
-    @F.arrow_udf("array<double>")
-    def encode(texts: pa.Array) -> pa.Array:
-        distinct = texts.dictionary_encode()
-        vectors = np.asarray(encoder(distinct.dictionary.to_pylist()), np.float64)
-        return from_matrix(vectors[np.asarray(distinct.indices)])
-
-    return encode(F.expr(text))
+def made_by(index: AnyIndex) -> str | None:
+    """The fingerprint of the encoder that made a code index."""
+    entries = index.entries if isinstance(index, SavedIndex) else index
+    return entries.schema["vector"].metadata.get("encoder")
 
 
 def code_system_of(entity: str) -> str:
@@ -136,28 +93,32 @@ def embed_chunks(mentions: DataFrame, encoder: AnyEncoder = encode_trigrams) ->
     return with_vectors(documents, "text", encoder).drop("text")
 
 
+def distinct_entries(terminology: DataFrame) -> DataFrame:
+    """Each distinct `code_system`, `code` and stripped, lower-cased `term` that is not blank."""
+    term = f"lower({strip('term')}) AS term"
+    return terminology.where(HAS_TERM).selectExpr("code_system", "code", term).distinct()
+
+
 def index_terminology(terminology: DataFrame, encoder: AnyEncoder = encode_trigrams) -> DataFrame:
-    """Each distinct `code_system`, `code` and stripped, lower-cased `term`, with its `vector`."""
-    terms = terminology.where(HAS_TERM).selectExpr(
-        "code_system", "code", f"lower({strip('term')}) AS term"
-    )
-    index = with_vectors(terms.distinct(), "term", encoder)
-    return index.withMetadata("vector", {"encoder": encoder_name(encoder)})
+    """The `distinct_entries` with their `vector`, marked with the encoder's fingerprint."""
+    index = with_vectors(distinct_entries(terminology), "term", encoder)
+    return index.withMetadata("vector", {"encoder": fingerprint(index.sparkSession, encoder)})
 
 
 class Coder:
     """Finds the nearest terms in an index; ties go to the smaller code, then the smaller term."""
 
     def __init__(
-        self, index: DataFrame, encoder: AnyEncoder = encode_trigrams, approximate: bool = False
+        self, index: AnyIndex, encoder: AnyEncoder = encode_trigrams, approximate: bool = False
     ):
         """`index` is the result of `index_terminology` with the same encoder, fresh or saved."""
-        refuse_other_encoder(index.schema["vector"].metadata.get("encoder"), encoder)
-        entries = index.selectExpr("code_system AS space", "code", "term", "vector")
-        self._encoder = encoder
-        self._index = (
-            CellIndex(entries, APPROXIMATE_PROBE_SHARE) if approximate else build_index(entries)
-        )
+        entries, clusters = searchable(index)
+        self._encoder, self._made_by = encoder, made_by(index)
+        refuse_other_encoder(entries.sparkSession, self._made_by, encoder)
+        if approximate:
+            self._index = CellIndex(entries, APPROXIMATE_PROBE_SHARE, clusters=clusters)
+        else:
+            self._index = build_index(entries, clusters)
 
     def nearest(self, wordings: DataFrame, k: int = 1) -> DataFrame:
         """The `k` nearest codes of distinct rows with `entity` and `text`.
@@ -175,7 +136,7 @@ class Coder:
         """Add `code`, `term` and `distance` by `entity` and `chunk`; null without candidates."""
         matched = self._with_matches(mentions, match=("entity", "chunk"))
         coded = matched.selectExpr("* EXCEPT (match)", "match.*")
-        return coded.withMetadata("distance", {"encoder": encoder_name(self._encoder)})
+        return coded.withMetadata("distance", {"encoder": self._made_by})
 
     def attach_pair_codes(self, pairs: DataFrame) -> DataFrame:
         """Add `drug_code` and `event_code` by the structs `drug` and `event`, which may be null."""

@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from notevigil.functions.batches import rank_within, to_lists, to_matrix
+from notevigil.functions.batches import from_matrix, rank_within, to_lists, to_matrix
 from notevigil.functions.sql import quoted
 from notevigil.operators.cells import DISTANCES_AT_ONCE, Centres, fit_centres
-from notevigil.operators.frames import collect_bounded
+from notevigil.operators.frames import collect_bounded, summarise
 from notevigil.operators.joins import Lookup, broadcast_limit
+from notevigil.operators.notes import covering_ranges
 from notevigil.operators.tiles import compare_in_tiles
 from notevigil.sources.scratch import stage
 
@@ -37,7 +38,9 @@ TILE_ROWS = 16_384
 STRETCHES_PER_NEIGHBOUR = 8
 
 # An index with more spaces than this is refused.
-MAX_SPACES = 32
+MAX_SPACES = 1_024
+
+CLUSTER_SCHEMA = "space string, cluster long, cell int, radius double, vector array<double>"
 
 
 @dataclass(frozen=True)
@@ -154,28 +157,58 @@ class CellIndex:
 
     Searches are exact unless `probe_share` is set; then a query visits just its nearest cells,
     that many times the square root of their number.
+
+    The tables `placed` and `clusters()` are the whole index. Given back as `entries` and
+    `clusters`, they are searched as they are, with nothing fitted or copied.
     """
 
     def __init__(
-        self, entries: DataFrame, probe_share: float | None = None, tile_rows: int = TILE_ROWS
+        self,
+        entries: DataFrame,
+        probe_share: float | None = None,
+        tile_rows: int = TILE_ROWS,
+        clusters: DataFrame | None = None,
     ):
-        self._entries = stage(entries)
+        self._entries = stage(entries) if clusters is None else entries.drop("cell")
         self._tile_rows = tile_rows
         self._is_exact = probe_share is None
-        centres = self._fit_centres()
+        centres = self._fit_centres() if clusters is None else _load_centres(clusters)
         most_cells = max((len(own.points) for own in centres.values()), default=1)
         self._probes = 1 if self._is_exact else math.ceil(probe_share * math.sqrt(most_cells))
         self._centres = entries.sparkSession.sparkContext.broadcast(centres)
-        self._placed = stage(self._entries.withColumn("cell", self._cells("NULL", probes=1)[0]))
+        self.placed = entries
+        if clusters is None:
+            self.placed = stage(self._entries.withColumn("cell", self._cells("NULL", probes=1)[0]))
+
+    def clusters(self) -> DataFrame:
+        """The centres that the entries were placed by, in `CLUSTER_SCHEMA`."""
+        parts = [
+            pa.table(
+                {
+                    "space": pa.repeat(space, len(own.points)),
+                    "cluster": np.arange(len(own.points)),
+                    "cell": own.cell_of,
+                    "radius": own.radii,
+                    "vector": from_matrix(own.points),
+                }
+            )
+            for space, own in self._centres.value.items()
+        ]
+        rows = pa.concat_tables(parts) if parts else []
+        return self.placed.sparkSession.createDataFrame(rows, CLUSTER_SCHEMA)
 
     def _fit_centres(self) -> dict[str, Centres]:
         """Exact search may have to visit every cell, so it gets few, large ones."""
         centres, first_cell = {}, 0
-        sizes = self._entries.dropna(subset="space").groupBy("space").count()
+        spaces = self._entries.dropna(subset="space")
+        sizes = summarise(spaces, ["space"], "count(*)", "max(size(vector))")
         cell_rows = self._tile_rows if self._is_exact else 0
-        for space, size in sorted(collect_bounded(sizes, MAX_SPACES, "spaces")):
-            own = self._entries.where(F.col("space") == space)
-            centres[space] = fit_centres(own, size, cell_rows, first_cell)
+        for space, size, dimensions in sorted(collect_bounded(sizes, MAX_SPACES, "spaces")):
+            if size <= cell_rows:
+                centres[space] = Centres.single(dimensions, first_cell)
+            else:
+                own = self._entries.where(F.col("space") == space)
+                centres[space] = fit_centres(own, size, cell_rows, first_cell)
             first_cell += len(centres[space].points)
         return centres
 
@@ -224,7 +257,9 @@ class CellIndex:
         def parts(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {self._tile_rows}) AS {name}"))
 
-        counts = parts(visits, "lanes").join(parts(self._placed, "shards"), "cell")
+        # A saved index is sorted by cell, so the scan skips those that nobody visits.
+        placed = self.placed.where(covering_ranges(visits.select("cell")))
+        counts = parts(visits, "lanes").join(parts(placed, "shards"), "cell")
         layout = Lookup(stage(counts), "cell")
         schema = _result_schema(routed.drop("cells"), self._entries)
 
@@ -232,7 +267,7 @@ class CellIndex:
             return pa.concat_tables(EntryBlock(entries).search(queries, wanted))
 
         found = compare_in_tiles(
-            layout.join(visits, "inner"), layout.join(self._placed, "inner"), search_tile, schema
+            layout.join(visits, "inner"), layout.join(placed, "inner"), search_tile, schema
         )
         return self._merge(found, routed.drop("vector", "cells").columns, wanted)
 
@@ -251,13 +286,23 @@ class CellIndex:
         return found if wanted.k is None else found.where(f"rank <= {wanted.k}")
 
 
+def _load_centres(clusters: DataFrame) -> dict[str, Centres]:
+    return {
+        space: Centres(to_matrix(own["vector"]), np.asarray(own["radius"]), np.asarray(own["cell"]))
+        for space, own in _by_space(clusters.toArrow().sort_by("cluster"))
+    }
+
+
 VectorIndex = BroadcastIndex | CellIndex
 
 
-def build_index(entries: DataFrame) -> VectorIndex:
-    """An exact index over `entries`: broadcast if they prove small enough, in cells otherwise."""
-    fetched = entries.limit(BROADCAST_ENTRIES + 1).toArrow()
+def build_index(entries: DataFrame, clusters: DataFrame | None = None) -> VectorIndex:
+    """An exact index over `entries`: broadcast if they prove small enough, in cells otherwise.
+
+    With the `clusters` of a saved `CellIndex`, the entries have their `cell` already.
+    """
+    fetched = entries.drop("cell").limit(BROADCAST_ENTRIES + 1).toArrow()
     is_whole = len(fetched) <= BROADCAST_ENTRIES
     if is_whole and fetched.nbytes <= broadcast_limit(entries.sparkSession):
-        return BroadcastIndex(entries, fetched)
-    return CellIndex(entries)
+        return BroadcastIndex(entries.drop("cell"), fetched)
+    return CellIndex(entries, clusters=clusters)

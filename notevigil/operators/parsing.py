@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 import numpy as np
@@ -11,14 +12,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notevigil.functions.batches import flat_values, list_sizes, list_starts, to_lists
-from notevigil.operators.frames import collect_bounded
+from notevigil.functions.text import unpad
+from notevigil.operators.frames import collect_bounded, scalar_columns
 from notevigil.operators.tagging import MAX_TAGS
 
 # How many positions to either side a token looks for its head.
 HEAD_WINDOW = 8
 
 
-class HeadParser:
+class Parser(ABC):
+    """Turns the layer `context` of a sentence frame into one dependency tree per sentence."""
+
+    READS: tuple[str, ...] = ("pos",)
+    """What the layer must hold of each tagged token."""
+
+    @abstractmethod
+    def parse(self, sentences: DataFrame) -> DataFrame:
+        """Add the layer `heads`: each token's head position, -1 for the root."""
+
+    def trace(self, sentences: DataFrame, spans: str, steps: int | None) -> DataFrame:
+        """Add `lineages`: each span's anchor and up to `steps` ancestors, or all, nearest first.
+
+        The anchor is the leftmost token whose head lies outside the span. Sentences that have
+        their `heads` already are not parsed again.
+        """
+        parsed = sentences if "heads" in sentences.columns else self.parse(sentences)
+        return parsed.withColumn("lineages", _lineages(flat_values, "heads", spans, steps))
+
+
+class HeadParser(Parser):
     """Gives every token a head, so that each sentence forms exactly one tree.
 
     Tokens are ordered by the rank of their part of speech, unranked ones last, then by position.
@@ -66,20 +88,35 @@ class HeadParser:
 
         return heads(F.expr(pos))
 
-    def lineages(self, pos: str, spans: str, steps: int | None) -> Column:
-        """For each span, its anchor and up to `steps` ancestors, or all of them, nearest first.
+    def parse(self, sentences: DataFrame) -> DataFrame:
+        return sentences.withColumn("heads", self.heads("context.pos"))
+
+    def trace(self, sentences: DataFrame, spans: str, steps: int | None) -> DataFrame:
+        """Heads that nothing else asked for never leave the function that climbs them."""
+        if "heads" in sentences.columns:
+            return super().trace(sentences, spans, steps)
+        lineages = _lineages(self._parser(), "context.pos", spans, steps)
+        return sentences.withColumn("lineages", lineages)
+
+
+def arc_rows(parsed: DataFrame, *layers: str) -> DataFrame:
+    """One row per parsed token: `tok_id`, `token`, `pos`, `head_id` and its part of more layers."""
+    arrays = map(F.expr, ["pieces", "context.pos AS pos", "heads AS head_id", *layers])
+    arcs = F.posexplode_outer(F.arrays_zip(*arrays)).alias("tok_id", "arc")
+    tokens = parsed.select(*scalar_columns(parsed), arcs)
+    return tokens.selectExpr("*", f"{unpad('arc.pieces')} AS token", "arc.*").drop("arc", "pieces")
 
-        The anchor is the leftmost token whose head lies outside the span.
-        """
-        parse = self._parser()
 
-        @F.arrow_udf("array<array<int>>")
-        def lineages(tagged: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
-            base = np.repeat(list_starts(tagged), list_sizes(firsts))
-            paths = _climb(parse(tagged), base, flat_values(firsts), flat_values(lasts), steps)
-            return to_lists(paths, list_sizes(firsts))
+def _lineages(
+    heads_of: Callable[[pa.Array], np.ndarray], layer: str, spans: str, steps: int | None
+) -> Column:
+    @F.arrow_udf("array<array<int>>")
+    def lineages(tokens: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        base = np.repeat(list_starts(tokens), list_sizes(firsts))
+        paths = _climb(heads_of(tokens), base, flat_values(firsts), flat_values(lasts), steps)
+        return to_lists(paths, list_sizes(firsts))
 
-        return lineages(F.expr(pos), F.expr(f"{spans}.tok_begin"), F.expr(f"{spans}.tok_end"))
+    return lineages(F.expr(layer), F.expr(f"{spans}.tok_begin"), F.expr(f"{spans}.tok_end"))
 
 
 def _climb(

@@ -22,7 +22,7 @@ from notevigil.functions.trees import meeting_point, steps_apart
 from notevigil.labels import DRUG_SIDE, EVENT_SIDE, NOT_RELATED, RELATED
 from notevigil.operators.frames import collect_bounded, compute_once, scalar_columns, summarise
 from notevigil.operators.joins import Lookup
-from notevigil.operators.parsing import HeadParser
+from notevigil.operators.parsing import Parser
 from notevigil.operators.segmentation import gather_tokens
 from notevigil.operators.tagging import (
     LinearTagger,
@@ -143,19 +143,20 @@ def read_context(
     pos_tagger: LinearTagger,
     weights: RelationWeights | None = None,
     only: str = "true",
+    reads: Sequence[str] = Parser.READS,
 ) -> DataFrame:
-    """Add the layer `context`: each token's `pos` and, with `weights`, what it adds to a score.
+    """Add the layer `context`: what a parser `reads` of each token, and what `weights` give it.
 
     The layer is empty for sentences that fail the condition `only`, which are not tagged at all.
     """
-    tokens, fields = pos_tagger.tag(token_contexts(sentences, only=only)), ["tok_id", "pos"]
+    tokens, fields = pos_tagger.tag(token_contexts(sentences, only=only)), ["tok_id", *reads]
     if weights is not None:
         tokens, fields = weights.words.join(tokens), fields + weights.token_weights()
     return gather_tokens(tokens, sentences, "context", fields)
 
 
 def describe_mentions(
-    sentences: DataFrame, parser: HeadParser, max_distance: int | None, scores: bool = True
+    sentences: DataFrame, parser: Parser, max_distance: int | None, scores: bool = True
 ) -> DataFrame:
     """Fold the layer `context` into the `mentions`.
 
@@ -164,14 +165,14 @@ def describe_mentions(
     A lineage has up to `max_distance` edges; with None it goes all the way to the root.
     """
     spans = "if(size(context) > 0, mentions, NULL)"
-    columns = {"lineages": parser.lineages("context.pos", spans, max_distance)}
+    described = parser.trace(sentences, spans, max_distance)
     fields = [f"mentions.{name} AS {name}" for name in SPAN_FIELDS] + ["lineages AS lineage"]
     if scores:
         inputs = [f"context.{role}" for role in ROLES] + [f"{spans}.tok_begin", f"{spans}.tok_end"]
-        columns["shares"] = _score_shares(*map(F.expr, inputs))
+        described = described.withColumn("shares", _score_shares(*map(F.expr, inputs)))
         fields += ["shares.as_first AS as_first", "shares.as_second AS as_second"]
-    described = sentences.withColumns(columns)
-    return described.withColumn("mentions", F.arrays_zip(*map(F.expr, fields))).drop(*columns)
+    mentions = F.arrays_zip(*map(F.expr, fields))
+    return described.withColumn("mentions", mentions).drop("lineages", "shares")
 
 
 def in_blocks(sentences: DataFrame, own: str, only: str = "true", **others: str) -> DataFrame:

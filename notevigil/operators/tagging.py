@@ -111,16 +111,28 @@ class LinearTagger:
             self.lookups.append(self._score_vectors(word_vectors))
             self._parts["by_vector"] = ("word", self.lookups[-1])
 
+    def tags(self, model: str) -> list[str]:
+        """A model's tags in sorted order."""
+        return [tag for owner, tag in self._dense if owner == model]
+
     def tag(self, tokens: DataFrame) -> DataFrame:
-        """Add each model's tag to the rows of `token_contexts`."""
+        """Add each model's tag to the rows of `token_contexts`, token by token."""
+        tokens, parts = self._join_weights(tokens)
+        best = [f"{self._best_tag(model, parts)} AS {name}" for model, name in self.outputs.items()]
+        return tokens.selectExpr(f"* EXCEPT ({', '.join(parts)})", *best)
+
+    def tag_sentences(self, sentences: DataFrame, *extra: str) -> DataFrame:
+        """The `token_contexts` of a sentence frame, with each model's tag."""
+        return self.tag(token_contexts(sentences, *extra))
+
+    def _join_weights(self, tokens: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The tokens with some arrays over all tags that add up to the scores, and their names."""
         found = f"nvl(weights, {literal([0.0] * len(self._dense))})"
         for part, (feature, lookup) in self._parts.items():
             weighted = lookup.join(tokens.selectExpr("*", f"{feature} AS feature"))
             tokens = weighted.selectExpr("* EXCEPT (feature, weights)", f"{found} AS {part}")
         tokens = tokens.selectExpr("*", f"{literal(self._shape_weights())}[shape] AS by_shape")
-        parts = [*self._parts, "by_shape"]
-        best = [f"{self._best_tag(model, parts)} AS {name}" for model, name in self.outputs.items()]
-        return tokens.selectExpr(f"* EXCEPT ({', '.join(parts)})", *best)
+        return tokens, [*self._parts, "by_shape"]
 
     @staticmethod
     def _dense_weights(
@@ -157,17 +169,22 @@ class LinearTagger:
         scored = word_vectors.selectExpr("token AS feature", scores)
         return Lookup(scored, "feature", widening=len(self._dense))
 
-    def _best_tag(self, model: str, parts: list[str]) -> str:
+    def _scores(self, model: str, parts: list[str], scale: float) -> str:
+        """The array of a model's scores, multiplied by `scale` and rounded to whole numbers."""
+
         def score(slot: int | str) -> str:
-            return f"rint(({' + '.join(f'get({part}, {slot})' for part in parts)}) * 1e9D)"
+            summed = " + ".join(f"get({part}, {slot})" for part in parts)
+            return f"rint(({summed}) * {literal(scale)})"
+
+        slots = [slot for slot, (owner, _) in enumerate(self._dense) if owner == model]
+        if len(self._dense) <= UNROLLED_TAGS:
+            return f"array({', '.join(map(score, slots))})"
+        return f"transform({literal(slots)}, slot -> {score('slot')})"
 
+    def _best_tag(self, model: str, parts: list[str]) -> str:
         def first_best(scores: str) -> str:
             return f"int(array_position({scores}, array_max({scores}))) - 1"
 
-        slots = {tag: slot for slot, (owner, tag) in enumerate(self._dense) if owner == model}
-        if len(self._dense) <= UNROLLED_TAGS:
-            best = first_best(f"array({', '.join(map(score, slots.values()))})")
-        else:
-            scores = f"transform({literal(slots.values())}, slot -> {score('slot')})"
-            best = let("scores", scores, first_best("scores"))
-        return f"get({literal(list(slots))}, {best})"
+        scores, is_unrolled = self._scores(model, parts, 1e9), len(self._dense) <= UNROLLED_TAGS
+        best = first_best(scores) if is_unrolled else let("scores", scores, first_best("scores"))
+        return f"get({literal(self.tags(model))}, {best})"

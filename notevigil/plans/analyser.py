@@ -30,10 +30,11 @@ from notevigil.operators.chunks import (
     merge_chunks,
     read_profiles,
 )
-from notevigil.operators.coding import AnyEncoder, Coder, index_terminology, refuse_other_encoder
+from notevigil.operators.coding import AnyIndex, Coder, index_terminology, made_by
+from notevigil.operators.encoding import AnyEncoder, refuse_other_encoder
 from notevigil.operators.frames import collect_bounded, compute_once
 from notevigil.operators.lexicon import TermMatcher
-from notevigil.operators.parsing import HeadParser
+from notevigil.operators.parsing import HeadParser, Parser
 from notevigil.operators.relations import (
     DRUGS,
     HAS_PAIRS,
@@ -51,7 +52,9 @@ from notevigil.operators.relations import (
 )
 from notevigil.operators.reports import entity_report, link_partners, pairs_report
 from notevigil.operators.segmentation import sentence_frame
-from notevigil.operators.tagging import MAX_TAGS, LinearTagger, token_contexts
+from notevigil.operators.sequences import SequenceTagger
+from notevigil.operators.tagging import MAX_TAGS, LinearTagger
+from notevigil.operators.word_parsing import WordParser, tagger_of
 from notevigil.session import concurrently, prepare_session
 from notevigil.sources.model_store import UnknownModelError
 from notevigil.sources.tables import Tables
@@ -77,7 +80,8 @@ class Analyser:
         models: The model tables by name.
         drug_model: The term list or tagger for drugs. None takes it from each note's `drug_model`.
             That may be a list: the note is then tokenized once and analysed with each model.
-        tagger: "lexicon" finds entities with term lists, "weighted" with statistical taggers.
+        tagger: "lexicon" finds entities with term lists, "weighted" with statistical taggers token
+            by token, and "sequence" with those that tag each sentence as a whole.
         encoder: Turns wordings and terms into the vectors that codes are chosen by.
         code_index: A saved index made with the same encoder, used in place of the terminology.
         max_distance: The most tree edges that may separate a drug from a related event.
@@ -88,32 +92,36 @@ class Analyser:
         event_tagger: The statistical tagger for events.
         label_profile: The profile in `label_profiles` that keeps and renames the labels of the
             statistical drug tagger. The event tagger then follows the profile "ade".
+        parser: A fitted parser that reads words, used with its own part-of-speech tagger in place
+            of the tagger "pos" and the arc weights.
     """
 
     def __init__(
         self,
         models: Tables,
         drug_model: str | None = AUTOMATIC,
-        tagger: Literal["lexicon", "weighted"] = "lexicon",
+        tagger: Literal["lexicon", "weighted", "sequence"] = "lexicon",
         encoder: AnyEncoder = encode_trigrams,
-        code_index: DataFrame | None = None,
+        code_index: AnyIndex | None = None,
         max_distance: int = MAX_SYNTACTIC_DISTANCE,
         label_pairs: Sequence[str] | None = None,
         case_sensitive: bool = False,
         relation_names: Sequence[str] = (RELATED, NOT_RELATED),
         event_tagger: str = EVENT_MODEL,
         label_profile: str | None = None,
+        parser: str | None = None,
     ):
         if tagger not in TAGGERS:
             raise ValueError(f"unknown tagger {tagger!r}; choose from {TAGGERS}")
         if tagger == "lexicon" and (event_tagger, label_profile) != (EVENT_MODEL, None):
-            raise ValueError("event_tagger and label_profile only apply to the weighted tagger")
+            raise ValueError("event_tagger and label_profile only apply to statistical taggers")
         self.models = models
         self.default_drug_model = DEFAULT_DRUG_MODELS[tagger]
         self.drug_model = self.default_drug_model if drug_model == AUTOMATIC else drug_model
         self.event_model = event_tagger
         self.label_profile = label_profile
         self.tagger = tagger
+        self.parser_name = parser
         self.encoder = encoder
         self.code_index = code_index
         self.max_distance = max_distance
@@ -123,7 +131,8 @@ class Analyser:
 
     def model_kinds(self) -> list[str]:
         """The tables that these settings read, apart from the terminology."""
-        kinds = ["word_vectors", "tagger_weights", "pos_ranks", "arc_weights", "relation_weights"]
+        syntax = ["pos_ranks", "arc_weights"] if self.parser_name is None else ["parser_weights"]
+        kinds = ["word_vectors", "tagger_weights", *syntax, "relation_weights"]
         if self.tagger == "lexicon":
             return [*kinds, "lexicon", "label_profiles"]
         return kinds if self.label_profile is None else [*kinds, "label_profiles"]
@@ -152,11 +161,12 @@ class Analyser:
             return TermMatcher(lexicon, self.profiles)
         columns = {model: f"drug_tag{number or ''}" for number, model in enumerate(chosen)}
         weights, vectors = self.models["tagger_weights"], self.models["word_vectors"]
-        return LinearTagger(weights, {self.event_model: "ade_tag", **columns}, vectors)
+        tagger_type = LinearTagger if self.tagger == "weighted" else SequenceTagger
+        return tagger_type(weights, {self.event_model: "ade_tag", **columns}, vectors)
 
     def _refuse_unless_blank(self, model: str) -> None:
         """A tagger that only knows "O" finds nothing by design; any other, by mistake."""
-        if self.tagger == "weighted":
+        if self.tagger != "lexicon":
             own = self.models["tagger_weights"].where(F.col("model") == model)
             if own.selectExpr("every(tag = 'O')").first()[0]:
                 return
@@ -182,22 +192,28 @@ class Analyser:
 
     @cached_property
     def pos_tagger(self) -> LinearTagger:
-        return LinearTagger(self.models["tagger_weights"], {"pos": "pos"})
+        model = "pos" if self.parser_name is None else tagger_of(self.parser_name)
+        return LinearTagger(self.models["tagger_weights"], {model: "pos"})
 
     @cached_property
-    def parser(self) -> HeadParser:
-        return HeadParser(self.models["pos_ranks"], self.models["arc_weights"])
+    def parser(self) -> Parser:
+        if self.parser_name is None:
+            return HeadParser(self.models["pos_ranks"], self.models["arc_weights"])
+        weights = self.models["parser_weights"].where(F.col("model") == self.parser_name)
+        if weights.isEmpty():
+            raise UnknownModelError(f"no parser weights for {self.parser_name!r}")
+        return WordParser(weights)
 
     @cached_property
     def relation_weights(self) -> RelationWeights:
         weights, vectors = self.models["relation_weights"], self.models["word_vectors"]
         return RelationWeights(weights, vectors)
 
-    def index(self) -> DataFrame:
+    def index(self) -> AnyIndex:
         """The given code index, if this encoder made it, or else that of the terminology."""
         if self.code_index is None:
             return index_terminology(self.models["terminology"], self.encoder)
-        refuse_other_encoder(self.code_index.schema["vector"].metadata.get("encoder"), self.encoder)
+        refuse_other_encoder(SparkSession.active(), made_by(self.code_index), self.encoder)
         return self.code_index
 
     @cached_property
@@ -225,20 +241,28 @@ class Analyser:
         """
         if notes.columns == ["text"]:
             raise ValueError("notes need a column that identifies them, such as doc_id")
-        sentences, finder = sentence_frame(notes), self.entity_finder
-        if self.drug_model is None and _lists_models(notes):
+        sentences = sentence_frame(notes)
+        if self.drug_model is not None:
+            return self._find(sentences, keep_all)
+        if _lists_models(notes):
             sentences = sentences.withColumn("drug_model", F.explode_outer("drug_model"))
-        is_chosen = f"model IN ({literal(self.event_model)}, drug_model)"
         if self.tagger == "lexicon":
-            use_model = is_chosen if self.drug_model is None else "true"
-            return finder.find(sentences, use_model, keep_all)
-        tagged = finder.tag(token_contexts(sentences))
-        found = chunks_from_tags(
-            tagged, sentences, finder.outputs, self._tagger_profiles(), keep_all
-        )
-        if self.drug_model is None:
-            return found.withColumn("chunks", F.expr(f"filter(chunks, c -> c.{is_chosen})"))
-        return found
+            return self.entity_finder.find(sentences, self._is_chosen("model"), keep_all)
+        return self._of_chosen_models(self._find(sentences, keep_all))
+
+    def _find(self, sentences: DataFrame, keep_all: bool = False) -> DataFrame:
+        finder = self.entity_finder
+        if self.tagger == "lexicon":
+            return finder.find(sentences, keep_all=keep_all)
+        tagged, profiles = finder.tag_sentences(sentences), self._tagger_profiles()
+        return chunks_from_tags(tagged, sentences, finder.outputs, profiles, keep_all)
+
+    def _is_chosen(self, model: str) -> str:
+        return f"{model} IN ({literal(self.event_model)}, drug_model)"
+
+    def _of_chosen_models(self, found: DataFrame) -> DataFrame:
+        chosen = f"filter(chunks, c -> {self._is_chosen('c.model')})"
+        return found.withColumn("chunks", F.expr(chosen))
 
     def sentences(self, notes: DataFrame, keep_all: bool = False) -> DataFrame:
         """As `found`, with only the `chunks` that the profiles keep, and the merged `mentions`."""
@@ -253,6 +277,17 @@ class Analyser:
         self.prepare(notes.sparkSession, "entity_finder", "coder")
         return self.coder.attach_codes(self.mentions(notes).where(keep))
 
+    def with_context(
+        self, sentences: DataFrame, weights: RelationWeights | None = None, only: str = "true"
+    ) -> DataFrame:
+        """`read_context` with this analyser's tagger, for this analyser's parser."""
+        return read_context(sentences, self.pos_tagger, weights, only, self.parser.READS)
+
+    def trees(self, sentences: DataFrame) -> DataFrame:
+        """A sentence frame with every token's tag in `context` and its head in `heads`."""
+        self.prepare(sentences.sparkSession, "pos_tagger", "parser")
+        return self.parser.parse(self.with_context(sentences))
+
     def parsed(self, notes: DataFrame, keep: str = "true", scores: bool = True) -> DataFrame:
         """The sentences that satisfy `keep`, with their mentions ready to be paired.
 
@@ -261,10 +296,24 @@ class Analyser:
         scorer = ["relation_weights"] if scores else []
         self.prepare(notes.sparkSession, "entity_finder", "pos_tagger", "parser", *scorer)
         weights = self.relation_weights if scores else None
-        sentences = self.sentences(notes).where(keep)
-        tagged = read_context(sentences, self.pos_tagger, weights, HAS_PAIRS)
+        tagged = self.with_context(self.sentences(notes).where(keep), weights, HAS_PAIRS)
         return describe_mentions(tagged, self.parser, self.max_distance, scores)
 
+    def parsed_for_every_model(self, notes: DataFrame) -> DataFrame:
+        """The `parsed` sentences with mentions, once under each `drug_model` that is loaded.
+
+        A text is tokenized, matched, tagged and parsed once; only the merge is done per model.
+        """
+        self.prepare(notes.sparkSession, *(part for part in PARTS if part != "coder"))
+        found = keep_labels(self._find(sentence_frame(notes)))
+        tagged = self.with_context(found, self.relation_weights, only="size(chunks) > 1")
+        names = literal(self.drug_models if self.drug_model is None else [self.drug_model])
+        each = self.parser.parse(tagged).selectExpr(
+            "*", f"explode({names}::array<string>) AS drug_model"
+        )
+        merged = merge_chunks(self._of_chosen_models(each)).where("size(mentions) > 0")
+        return describe_mentions(merged, self.parser, self.max_distance)
+
     def nearby_pairs(self, parsed: DataFrame) -> DataFrame:
         """The allowed pairs of parsed sentences that are within `max_distance`, with `distance`."""
         allowed = keep_label_pairs(candidate_pairs(parsed), self.label_pairs, self.case_sensitive)

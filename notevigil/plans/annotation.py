@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from notevigil.functions.arrays import ordered_by
 from notevigil.functions.sql import literal
-from notevigil.functions.text import piece_spans, sentence_pieces, token_pieces
+from notevigil.functions.text import piece_spans, sentence_pieces, strip, token_pieces
 from notevigil.labels import ADE, CODE_SYSTEMS, DRUG
-from notevigil.operators.chunks import chunk_rows, chunk_tokens
+from notevigil.operators.chunks import chunk_rows, keep_labels, merge_chunks, tags_of
 from notevigil.operators.coding import embed_chunks
 from notevigil.operators.frames import summarise
 from notevigil.operators.notes import for_self_join
-from notevigil.operators.relations import in_text_order, read_context
+from notevigil.operators.parsing import arc_rows
+from notevigil.operators.relations import HAS_PAIRS, describe_mentions, in_text_order
 from notevigil.operators.segmentation import (
     assemble_documents,
     sentence_frame,
-    split_sentences,
-    tokenize,
+    spread_tokens,
+    token_end,
 )
 from notevigil.operators.tagging import embed_tokens
 from notevigil.plans.analyser import Analyser
@@ -39,14 +40,21 @@ CODE_LAYERS = {f"{system}_code": entity for entity, system in CODE_SYSTEMS.items
 LAYERS = (*TEXT_LAYERS, *CHUNK_LAYERS, "relations", *CODE_LAYERS)
 
 # The layers that only the long table has. Those of mention vectors name the entities they cover.
-SYNTAX_LAYERS = ("pos_tags", "dependencies")
+SYNTAX_LAYERS = {"pos_tags": "context.pos", "dependencies": "heads"}
 TAG_LAYERS = ("ade_ner", "clinical_ner")
+TOKEN_LAYERS = {
+    "token": "token",
+    "embeddings": "token",
+    **{name: f"string({name}[tok_id])" for name in SYNTAX_LAYERS},
+    **{name: f"coalesce(get({name}, tok_id), 'O')" for name in TAG_LAYERS},
+}
 VECTOR_LAYERS = {
     "sbert_embeddings": (ADE, DRUG),
     "ade_embeddings": (ADE,),
     "drug_brandname_embeddings": (DRUG,),
 }
-ALL_LAYERS = (*LAYERS, "embeddings", *SYNTAX_LAYERS, *TAG_LAYERS, "final_chunk_doc", *VECTOR_LAYERS)
+MENTION_LAYERS = (*CHUNK_LAYERS, "final_chunk_doc", "relations", *VECTOR_LAYERS, *CODE_LAYERS)
+ALL_LAYERS = ("document", "sentence", *TOKEN_LAYERS, *MENTION_LAYERS)
 
 
 def annotate(analyser: Analyser, notes: DataFrame, layers: Sequence[str] = LAYERS) -> DataFrame:
@@ -83,17 +91,48 @@ def export_annotations(
 
     A row has `doc_id`, `layer`, `begin`, `end`, `result` and, where they apply, `entity` and
     `vector`. A rerun replaces the table. Unknown layers and models are refused before that.
+
+    Each text is tokenized, matched and parsed at most once, into one row per sentence that holds
+    all the chosen layers. The annotations are then generated from those rows without a join.
     """
     _refuse_unknown(layers, ALL_LAYERS)
     analyser.prepare(notes.sparkSession, "entity_finder")
-    notes, wanted = for_self_join(notes.select("doc_id", "text")), set(layers)
-    parts = [
-        *_token_annotations(analyser, notes, wanted), *_mention_annotations(analyser, notes, wanted)
-    ]
+    notes, wanted = notes.select("doc_id", "text"), set(layers)
+    parts = [_annotations(assemble_documents(notes), "'document'", "text")]
+    if wanted != {"document"}:
+        sentences = stage(sentence_layers(analyser, notes, wanted))
+        parts += _token_annotations(analyser, sentences, wanted)
+        parts += _mention_annotations(analyser, sentences, wanted)
     rows = reduce(DataFrame.union, parts).where(F.col("layer").isin(wanted))
     return save_table(rows, f"{output}/annotations", "layer")
 
 
+def export_trees(analyser: Analyser, notes: DataFrame, output: str) -> DataFrame:
+    """Save every token with its `pos` and `head_id` as `<output>/trees`, and return that table."""
+    tokens = arc_rows(analyser.trees(sentence_frame(notes.select("doc_id", "text"))))
+    shown = ("doc_id", "sent_id", "tok_id", "token", "pos", "head_id")
+    return save_table(tokens.select(*shown), f"{output}/trees")
+
+
+def sentence_layers(analyser: Analyser, notes: DataFrame, wanted: set[str]) -> DataFrame:
+    """A sentence frame with an array for each wanted layer of tags or heads, and the mentions."""
+    sentences, kept = sentence_frame(notes), ["doc_id", "sent_id", "sent_begin", "pieces"]
+    if wanted & {*TAG_LAYERS, *MENTION_LAYERS}:
+        found = analyser.found(notes, keep_all=bool(wanted & {"sentence", *TOKEN_LAYERS}))
+        tags = (f"{tags_of(own)} AS {name}" for name, own in zip(TAG_LAYERS, _by_model(analyser)))
+        sentences = merge_chunks(keep_labels(found.selectExpr("*", *tags)))
+        kept += [*sorted(wanted & set(TAG_LAYERS)), "chunks", "mentions"]
+    syntax = [f"{own} AS {name}" for name, own in SYNTAX_LAYERS.items() if name in wanted]
+    if syntax or "relations" in wanted:
+        weights = analyser.relation_weights if "relations" in wanted else None
+        sentences = analyser.with_context(sentences, weights, "true" if syntax else HAS_PAIRS)
+    if "dependencies" in wanted:
+        sentences = analyser.parser.parse(sentences)
+    if "relations" in wanted:
+        sentences = describe_mentions(sentences, analyser.parser, analyser.max_distance)
+    return sentences.selectExpr(*kept, *syntax)
+
+
 def _refuse_unknown(layers: Sequence[str], known: Sequence[str]) -> None:
     if not layers or set(layers) - set(known):
         raise ValueError(f"unknown layers {sorted(set(layers) - set(known))}; choose from {known}")
@@ -105,12 +144,15 @@ def _mention_sentences(analyser: Analyser, notes: DataFrame, parse: bool, n_uses
     return stage(sentences) if n_uses > 1 else sentences
 
 
+def _by_model(analyser: Analyser) -> tuple[str, str]:
+    """A sentence's chunks from the event model, and those from the drug model."""
+    of_events = f"c.model = {literal(analyser.event_model)}"
+    return f"filter(chunks, c -> {of_events})", f"filter(chunks, c -> NOT {of_events})"
+
+
 def _chunk_lists(analyser: Analyser) -> dict[str, str]:
     """Each chunk layer within one sentence."""
-    of_events = f"c.model = {literal(analyser.event_model)}"
-    sources = (
-        f"filter(chunks, c -> {of_events})", f"filter(chunks, c -> NOT {of_events})", "mentions"
-    )
+    sources = (*_by_model(analyser), "mentions")
     shown = "c -> struct(c.begin, c.end, c.chunk AS result, c.entity)"
     return {name: f"transform({source}, {shown})" for name, source in zip(CHUNK_LAYERS, sources)}
 
@@ -165,40 +207,32 @@ def _annotations(
 
 
 def _token_annotations(
-    analyser: Analyser, notes: DataFrame, wanted: set[str]
+    analyser: Analyser, sentences: DataFrame, wanted: set[str]
 ) -> Iterator[DataFrame]:
-    if "document" in wanted:
-        yield _annotations(assemble_documents(notes), "'document'", "text")
     if "sentence" in wanted:
-        yield _annotations(split_sentences(notes), "'sentence'", "text")
-    if "token" in wanted:
-        yield _annotations(tokenize(notes), "'token'", "token")
+        padded = sentences.selectExpr("doc_id", "sent_begin", "array_join(pieces, '') AS padded")
+        ends = (f"{strip('padded')} AS text", "sent_begin + length(padded) - 1 AS end")
+        spans = padded.selectExpr("*", *ends).selectExpr("*", "end + 1 - length(text) AS begin")
+        yield _annotations(spans, "'sentence'", "text")
+    if not (layers := [name for name in TOKEN_LAYERS if name in wanted]):
+        return
+    results = (f"{TOKEN_LAYERS[name]} AS of_{name}" for name in layers)
+    tokens = (
+        spread_tokens(sentences)
+        .selectExpr("doc_id", "token", f"{token_end('tok_id')} AS end", *results)
+        .selectExpr("*", "end + 1 - length(token) AS begin")
+    )
+    vector = "NULL"
     if "embeddings" in wanted:
-        embedded = embed_tokens(tokenize(notes), analyser.models["word_vectors"])
-        yield _annotations(embedded, "'embeddings'", "token", vector="vector")
-    if wanted & set(SYNTAX_LAYERS):
-        tagged = read_context(sentence_frame(notes), analyser.pos_tagger)
-        spans = F.expr(piece_spans("pieces", "sent_begin")).alias("span")
-        heads = analyser.parser.heads("context.pos").alias("head")
-        arcs = tagged.select("doc_id", spans, "context.pos", heads)
-        arcs = arcs.selectExpr("doc_id", "inline(arrays_zip(span, pos, head))")
-        both = "explode(map('pos_tags', pos, 'dependencies', string(head)))"
-        yield _annotations(arcs.selectExpr("doc_id", "span.*", both), "key", "value")
-    if wanted & set(TAG_LAYERS):
-        token = ["doc_id", "sent_id", "tok_id"]
-        layer = f"if(model = {literal(analyser.event_model)}, 'ade_ner', 'clinical_ner')"
-        inside = summarise(
-            chunk_tokens(analyser.found(notes)),
-            token,
-            f"map_from_entries(collect_list(struct({layer}, tag))) AS tags",
-        )
-        tokens = tokenize(notes).join(inside.hint("merge"), token, "left")
-        both = tokens.selectExpr("*", f"explode({literal(TAG_LAYERS)}) AS layer")
-        yield _annotations(both, "layer", "coalesce(tags[layer], 'O')")
+        tokens = embed_tokens(tokens, analyser.models["word_vectors"])
+        vector = "if(layer = 'embeddings', vector, NULL)"
+    each = ", ".join(f"struct({literal(name)} AS layer, of_{name} AS result)" for name in layers)
+    rows = tokens.selectExpr("*", f"inline(array({each}))")
+    yield _annotations(rows, "layer", "result", vector=vector)
 
 
 def _mention_annotations(
-    analyser: Analyser, notes: DataFrame, wanted: set[str]
+    analyser: Analyser, sentences: DataFrame, wanted: set[str]
 ) -> Iterator[DataFrame]:
     lists = _chunk_lists(analyser)
     lists["final_chunk_doc"] = lists["final_ner_chunk"]
@@ -206,7 +240,7 @@ def _mention_annotations(
     if not any(uses):
         return
     with_chunks, with_vectors, with_codes, with_relations = uses
-    sentences = _mention_sentences(analyser, notes, with_relations, sum(uses))
+    sentences = sentences.select("doc_id", "sent_id", "chunks", "mentions")
     mentions = chunk_rows(sentences, "mentions").select("doc_id", "begin", "end", "chunk", "entity")
     if with_chunks:
         named = ", ".join(f"{literal(name)}, {listed}" for name, listed in lists.items())

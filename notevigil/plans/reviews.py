@@ -16,6 +16,7 @@ from notevigil.operators.reports import REPORT_COLUMNS
 from notevigil.plans.analyser import Analyser
 from notevigil.session import concurrently
 from notevigil.sources.files import save_table
+from notevigil.sources.keyed_table import KeyedTable
 from notevigil.sources.scratch import scratch_folder, stage
 from notevigil.sources.tables import Tables
 
@@ -37,15 +38,16 @@ class ReviewDesk:
     def __init__(self, notes: DataFrame, models: Tables, **options: Any):
         self.notes = notes
         self.analyser = Analyser(models, drug_model=None, **options)
+        self._by_id: KeyedTable | None = None
 
     def pin(self) -> None:
-        """Get ready for many batches: load the models, and save the current notes sorted by id.
+        """Get ready for many batches: load the models, and save the current notes keyed by id.
 
-        A batch then reads only the row groups that hold its notes.
+        A batch then reads a bounded number of rows per note, however scattered its ids are.
         """
         spark, current = self.notes.sparkSession, current_notes(self.notes, "revision", "text")
         self.analyser.pin(spark)
-        self.notes = save_table(current.orderBy("doc_id"), scratch_folder(spark, "notes"))
+        self._by_id = KeyedTable(current, "doc_id", scratch_folder(spark, "notes"))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """One row of `ANSWER_SCHEMA` per request.
@@ -69,9 +71,10 @@ class ReviewDesk:
 
     def _answer_distinct(self, asked: DataFrame) -> DataFrame:
         spark = asked.sparkSession
+        nearby = self.notes if self._by_id is None else self._by_id.around(asked)
         notes, analyser = concurrently(
             spark,
-            lambda: stage(select_notes(self.notes, asked, "text").join(asked, "doc_id")),
+            lambda: stage(select_notes(nearby, asked, "text").join(asked, "doc_id")),
             lambda: self.analyser.prepare(spark),
         )
         notes = for_self_join(notes).repartition("doc_id")

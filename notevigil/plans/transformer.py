@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 from typing import Any
 
-from pyspark import cloudpickle
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param
 from pyspark.ml.util import (
@@ -17,21 +16,23 @@ from pyspark.ml.util import (
     MLWriter,
 )
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from notevigil.functions.encoders import encode_trigrams
-from notevigil.operators.coding import AnyEncoder, WordVectorEncoder
+from notevigil.operators.coding import AnyIndex
+from notevigil.operators.encoding import AnyEncoder
 from notevigil.operators.notes import current_notes
 from notevigil.plans.analyser import Analyser
 from notevigil.plans.ingest import read_code_index, write_code_index
 from notevigil.plans.reporting import report_in_layout
+from notevigil.plans.resolvers import load_encoder, save_encoder
 from notevigil.session import concurrently
 from notevigil.sources.files import save_table, unglobbed
 from notevigil.sources.tables import DataFolder, Tables
 
 SETTINGS = {
     "drug_model": "the term list or tagger for drugs",
-    "tagger": "'lexicon' or 'weighted'",
+    "tagger": "'lexicon', 'weighted' or 'sequence'",
+    "parser": "the fitted parser that reads words",
     "event_tagger": "the statistical tagger for events",
     "label_profile": "the profile of the statistical drug tagger",
     "label_pairs": "the pairs of labels, in text order, that may be related",
@@ -57,7 +58,7 @@ class EntityReporter(Transformer, MLWritable, MLReadable):
         models: Tables,
         *,
         encoder: AnyEncoder = encode_trigrams,
-        code_index: DataFrame | None = None,
+        code_index: AnyIndex | None = None,
         **settings: Any,
     ):
         super().__init__()
@@ -93,31 +94,28 @@ class _Writer(MLWriter):
         self.reporter = reporter
 
     def saveImpl(self, path: str) -> None:
-        spark, encoder = self.sparkSession, self.reporter.encoder
+        spark = self.sparkSession
         analyser = self.reporter.analyser().prepare(spark, "entity_finder")
-        index = analyser.index()
-        tables = {
-            f"models/{kind}.parquet": analyser.models[kind] for kind in analyser.model_kinds()
-        }
-        if isinstance(encoder, WordVectorEncoder):
-            tables["encoder/word_vectors.parquet"], encoder = encoder.word_vectors, None
-        pickled = F.lit(cloudpickle.dumps(encoder)).alias("pickled")
-        tables["encoder/function"] = spark.range(1, numPartitions=1).select(pickled)
-        saves = (partial(save_table, table, f"{path}/{name}") for name, table in tables.items())
-        concurrently(spark, partial(write_code_index, index, f"{path}/codes"), *saves)
+        copies = (
+            partial(save_table, analyser.models[kind], f"{path}/models/{kind}.parquet")
+            for kind in analyser.model_kinds()
+        )
+        concurrently(
+            spark,
+            partial(write_code_index, analyser.index(), f"{path}/codes"),
+            partial(save_encoder, spark, analyser.encoder, f"{path}/encoder"),
+            *copies,
+        )
         DefaultParamsWriter.saveMetadata(self.reporter, path, spark)
 
 
 class _Reader(MLReader):
     def load(self, path: str) -> EntityReporter:
-        spark, folder = self.sparkSession, unglobbed(path)
+        spark = self.sparkSession
         metadata = DefaultParamsReader.loadMetadata(path, spark)
-        encoder = cloudpickle.loads(spark.read.parquet(f"{folder}/encoder/function").first()[0])
-        if encoder is None:
-            encoder = WordVectorEncoder(DataFolder(spark, f"{folder}/encoder")["word_vectors"])
         reporter = EntityReporter(
-            DataFolder(spark, f"{folder}/models"),
-            encoder=encoder,
+            DataFolder(spark, f"{unglobbed(path)}/models"),
+            encoder=load_encoder(spark, f"{path}/encoder"),
             code_index=read_code_index(spark, f"{path}/codes"),
             **metadata["paramMap"],
         )

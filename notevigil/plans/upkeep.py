@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notevigil.functions.encoders import encode_trigrams
-from notevigil.operators.coding import (
-    AnyEncoder,
-    Coder,
-    encoder_name,
-    index_terminology,
-    refuse_other_encoder,
-)
+from notevigil.operators.coding import Coder, index_terminology
+from notevigil.operators.encoding import AnyEncoder, fingerprint, refuse_other_encoder
 from notevigil.operators.notes import newer_notes
 from notevigil.operators.reports import REPORT_FIELDS
 from notevigil.plans.analyser import Analyser
@@ -76,7 +71,7 @@ class CodedMentions:
 
     Each mention keeps the term it was matched to and the distance, so a release only has to be
     searched for something nearer. Every release writes a new version of the table. Distances mean
-    something only under one encoder, so its name is saved too and any other is refused.
+    something only under one encoder, so its fingerprint is saved too and any other is refused.
     """
 
     SCHEMA = """
@@ -89,10 +84,9 @@ class CodedMentions:
 
     def create(self, coded_mentions: DataFrame) -> None:
         """Save mentions with their first codes, which `old_code` will go on showing."""
-        refuse_other_encoder(
-            coded_mentions.schema["distance"].metadata.get("encoder"), self._encoder
-        )
-        marked = coded_mentions.withColumn("encoder", F.lit(encoder_name(self._encoder)))
+        spark, marks = coded_mentions.sparkSession, coded_mentions.schema["distance"].metadata
+        refuse_other_encoder(spark, marks.get("encoder"), self._encoder)
+        marked = coded_mentions.withColumn("encoder", F.lit(fingerprint(spark, self._encoder)))
         self._add_version(marked.selectExpr("*", "code AS old_code"))
 
     def apply_release(self, added_terms: DataFrame) -> None:
@@ -104,7 +98,7 @@ class CodedMentions:
             "* EXCEPT (code, term, distance)", f"{match} AS held"
         )
         for row in saved.select("encoder").take(1):
-            refuse_other_encoder(row.encoder, self._encoder)
+            refuse_other_encoder(saved.sparkSession, row.encoder, self._encoder)
         index = index_terminology(added_terms, self._encoder)
         rivals = Coder(index, self._encoder).attach_codes(saved)
         best = rivals.selectExpr("* EXCEPT (code, term, distance)", f"least(held, {match}) AS best")

@@ -14,11 +14,13 @@ from notevigil.operators import coding
 from notevigil.operators.notes import attach_sentences, cohort_notes
 from notevigil.plans.analyser import Analyser
 from notevigil.plans.ingest import save_code_index
+from notevigil.plans.resolvers import load_resolver, publish_resolver
 from notevigil.plans.upkeep import CodedMentions
-from notevigil.queries.inputs import open_analysis, open_notes
+from notevigil.queries.inputs import open_analysis, open_notes, open_store
 from notevigil.sources.files import save_table
 from notevigil.sources.scratch import scratch_folder, stage
 from notevigil.sources.tables import DataFolder
+from notevigil.training.terms import fit_term_encoder
 
 MENTION_COLUMNS = ("doc_id", "begin", "end", "chunk")
 MATCH_COLUMNS = ("code", "term", "distance")
@@ -61,6 +63,18 @@ def resolve_with_user_encoder(
     return coded.select(*MENTION_COLUMNS, "entity", *MATCH_COLUMNS)
 
 
+def code_by_meaning(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every mention with the nearest code under an encoder learnt from the terminology's synonyms.
+
+    The encoder and its index are published as one resolver, and only the loaded copy is searched.
+    """
+    (data, notes), models = open_notes(spark, data_dir), open_store(spark, store)
+    encoder = fit_term_encoder(coding.distinct_entries(data["terminology"]), data["word_vectors"])
+    publish_resolver(data["terminology"], encoder, models)
+    coded = Analyser(data, **load_resolver(models)._asdict()).coded_mentions(notes)
+    return coded.select(*MENTION_COLUMNS, "entity", *MATCH_COLUMNS)
+
+
 def code_candidates(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The nearest few codes for every wording, with how often the wording occurs."""
     analyser, notes = open_analysis(spark, data_dir)

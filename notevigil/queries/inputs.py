@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notevigil.operators.notes import current_notes
 from notevigil.plans.analyser import Analyser
+from notevigil.sources.model_store import ModelStore
+from notevigil.sources.scratch import scratch_folder
 from notevigil.sources.tables import DataFolder
 
 
@@ -19,3 +21,8 @@ def open_analysis(spark: SparkSession, data_dir: str, *columns: str) -> tuple[An
     """As `open_notes`, with an analyser over the folder's models and their default settings."""
     data, notes = open_notes(spark, data_dir, *columns)
     return Analyser(data), notes
+
+
+def open_store(spark: SparkSession, store: str | None) -> ModelStore:
+    """The model store at a path, or else a new one in the scratch space."""
+    return ModelStore(spark, store or scratch_folder(spark, "models"))

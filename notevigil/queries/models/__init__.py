@@ -9,34 +9,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notevigil.operators.parsing import HeadParser
+from notevigil.operators.coding import distinct_entries
 from notevigil.operators.reports import report_changes
+from notevigil.operators.segmentation import sentence_frame
+from notevigil.operators.sequences import SequenceTagger
+from notevigil.operators.tagging import LinearTagger, token_contexts
+from notevigil.operators.word_parsing import WordParser
 from notevigil.plans.analyser import Analyser
+from notevigil.plans.annotation import export_trees
 from notevigil.plans.reporting import run_report
-from notevigil.queries.inputs import open_notes
+from notevigil.plans.resolvers import load_encoder, save_encoder
+from notevigil.queries.inputs import open_notes, open_store
 from notevigil.session import concurrently
 from notevigil.sources.files import save_table
-from notevigil.sources.model_store import ModelStore
-from notevigil.sources.schemas import MODEL_SCHEMAS
+from notevigil.sources.model_store import DEFAULT_NAME, Overlay
 from notevigil.sources.scratch import scratch_folder, stage
 from notevigil.sources.tables import DataFolder
-from notevigil.training import corpus, evaluation, parser, relations, taggers, vectors
-from notevigil.training.refit import publish_entity_taggers, refit_models
-
-
-def _open_store(spark: SparkSession, store: str | None) -> ModelStore:
-    return ModelStore(spark, store or scratch_folder(spark, "models"))
+from notevigil.training import corpus, evaluation, parser, relations, taggers, terms, vectors
+from notevigil.training.refit import (
+    publish_entity_taggers,
+    publish_parser,
+    publish_sequence_taggers,
+    refit_models,
+)
 
 
 def _published(kind: str, model: DataFrame, store: str | None) -> DataFrame:
     """Compute a model once, save it, and return it with any columns that the store leaves out."""
     model = stage(model)
-    _open_store(model.sparkSession, store).save(kind, model)
+    open_store(model.sparkSession, store).save(kind, model)
     return model
 
 
 def _saved(kind: str, model: DataFrame, store: str | None) -> DataFrame:
-    opened = _open_store(model.sparkSession, store)
+    opened = open_store(model.sparkSession, store)
     opened.save(kind, model)
     return opened[kind]
 
@@ -46,17 +52,18 @@ def _sentences(data: DataFolder, fold: str | None = None) -> DataFrame:
 
 
 def _fit_entity_tagger(data: DataFolder, model: str, store: str | None) -> DataFrame:
-    word_vectors = data["word_vectors"]
-    fitted = taggers.fit_entity_tagger(_sentences(data, "train"), word_vectors, model)
+    train, word_vectors = _sentences(data, "train"), data["word_vectors"]
+    fitted = taggers.fit_entity_tagger(train, word_vectors, model, whole_sentences=True)
     weights = _saved("tagger_weights", fitted, store)
-    return taggers.tag_labelled(_sentences(data, "test"), weights, model, word_vectors)
+    tagger = SequenceTagger(weights, {model: "predicted"}, word_vectors)
+    return taggers.tag_labelled(_sentences(data, "test"), tagger)
 
 
 def store_and_load_models(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
     """Publish all model tables to a store, and count the rows that each model loads back."""
-    models = _open_store(spark, store)
+    models = open_store(spark, store)
     models.publish(DataFolder(spark, data_dir, check=True))
     return models.inventory()
 
@@ -84,7 +91,8 @@ def fit_pos_tagger(spark: SparkSession, data_dir: str, store: str | None = None)
     """Each held-out token's labelled part of speech, and the one a fitted tagger predicts."""
     data = DataFolder(spark, data_dir)
     weights = _saved("tagger_weights", taggers.fit_pos_tagger(_sentences(data, "train")), store)
-    return taggers.tag_labelled(_sentences(data, "test"), weights, "pos")
+    tagger = LinearTagger(weights, {"pos": "predicted"})
+    return taggers.tag_labelled(_sentences(data, "test"), tagger)
 
 
 def fit_ade_tagger(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -97,6 +105,24 @@ def fit_drug_tagger(spark: SparkSession, data_dir: str, store: str | None = None
     return _fit_entity_tagger(DataFolder(spark, data_dir), "drug", store)
 
 
+def tag_whole_sentences(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every token of the notes with its event and drug tag, each sentence tagged as a whole.
+
+    Both taggers are counted from the training fold with their transitions, saved and loaded. The
+    tags of one that had no labels to learn from are null.
+    """
+    (data, notes), models = open_notes(spark, data_dir), open_store(spark, store)
+    publish_sequence_taggers(_sentences(data, "train"), models)
+    saved, sentences = models.names("tagger_weights"), sentence_frame(notes)
+    columns = {model: f"{model}_tag" for model in taggers.ENTITY_LABELS}
+    if outputs := {model: name for model, name in columns.items() if model in saved}:
+        tokens = SequenceTagger(models["tagger_weights"], outputs).tag_sentences(sentences)
+    else:
+        tokens = token_contexts(sentences)
+    tags = (f"string({outputs.get(model, 'NULL')}) AS {name}" for model, name in columns.items())
+    return tokens.selectExpr("doc_id", "sent_id", "tok_id", "token", *tags)
+
+
 def fit_arc_weights(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count the arcs of the labelled trees, and save them as the parser's weights."""
     fitted = parser.count_arcs(corpus.valid_trees(_sentences(DataFolder(spark, data_dir), "train")))
@@ -109,8 +135,40 @@ def fit_dependency_parser(
     """Each held-out token's labelled head, and the one a fitted parser predicts."""
     data = DataFolder(spark, data_dir)
     train, test = (corpus.valid_trees(_sentences(data, fold)) for fold in ("train", "test"))
-    weights = _saved("arc_weights", parser.fit_attachment_rates(train), store)
-    return parser.parse_labelled(test, HeadParser(data["pos_ranks"], weights))
+    fitted = parser.fit_word_parser(parser.tagged_trees(train), DEFAULT_NAME)
+    weights = _saved("parser_weights", fitted, store).where(f"model = '{DEFAULT_NAME}'")
+    parsed = parser.parse_labelled(parser.tagged_trees(test), WordParser(weights))
+    return parsed.select("sentence_id", "tok_id", "gold_head", "head_id")
+
+
+def fit_and_parse_notes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The saved trees of all notes under a fitted tagger and parser that reads words.
+
+    The same saved models also parse the held-out trees from their words alone. Those rows have the
+    `source` "test" and their labelled `gold_head`, which shows how far the notes' trees hold.
+    """
+    (data, notes), models = open_notes(spark, data_dir), open_store(spark, store)
+    publish_parser(_sentences(data, "train"), models, DEFAULT_NAME)
+    analyser = Analyser(models, parser=DEFAULT_NAME)
+    of_notes = export_trees(analyser, notes, scratch_folder(spark, "trees"))
+    test = parser.tagged_trees(corpus.valid_trees(_sentences(data, "test")), analyser.pos_tagger)
+    held_out = parser.parse_labelled(test, analyser.parser)
+    arc = ("tok_id", "token", "pos", "head_id")
+    return of_notes.selectExpr(
+        "'note' AS source", "doc_id AS text_id", "sent_id", *arc, "int(NULL) AS gold_head"
+    ).union(held_out.selectExpr("'test'", "sentence_id", "0", *arc, "gold_head"))
+
+
+def fit_term_encoder(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every term's vector under an encoder that is learnt from synonyms and saved at `path`.
+
+    One synonym per code is held out, and shows the code that it finds by meaning and by spelling.
+    """
+    data, path = DataFolder(spark, data_dir), path or scratch_folder(spark, "encoder")
+    marked = stage(terms.hold_out_synonyms(distinct_entries(data["terminology"])))
+    fitted = terms.fit_term_encoder(marked.where("NOT held_out"), data["word_vectors"])
+    save_encoder(spark, fitted, path)
+    return terms.resolve_held_out(marked, load_encoder(spark, path))
 
 
 def fit_relation_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -125,7 +183,7 @@ def fit_relation_model(spark: SparkSession, data_dir: str, store: str | None = N
 
 def refit_and_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fit and publish all models from the folder's own data, then run the main job with them."""
-    data, models = DataFolder(spark, data_dir, check=True), _open_store(spark, store)
+    data, models = DataFolder(spark, data_dir, check=True), open_store(spark, store)
     refit_models(data, models)
     return run_report(data["notes"], models, scratch_folder(spark, "report"), tagger="weighted")
 
@@ -137,7 +195,7 @@ def validate_refitted_models(
 
     The saved models work together on the raw text, so the mistakes of one reach the next.
     """
-    data, models = DataFolder(spark, data_dir, check=True), _open_store(spark, store)
+    data, models = DataFolder(spark, data_dir, check=True), open_store(spark, store)
     refit_models(data, models, given=["pos_ranks"])
     analyser, pairs = Analyser(models, tagger="weighted"), data["labelled_pairs"]
     return evaluation.compare_related_pairs(_sentences(data, "test"), pairs, analyser)
@@ -147,7 +205,7 @@ def preview_tagger_switch(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
     """How each mention and its partners would change if fitted taggers replaced the term lists."""
-    data, saved = DataFolder(spark, data_dir, check=True), _open_store(spark, store)
+    data, saved = DataFolder(spark, data_dir, check=True), open_store(spark, store)
     names = {"event_tagger": "fitted_ade", "drug_model": "fitted_drug"}
 
     def with_term_lists() -> DataFrame:
@@ -155,10 +213,7 @@ def preview_tagger_switch(
 
     def with_taggers() -> DataFrame:
         publish_entity_taggers(_sentences(data, "train"), saved, *names.values())
-        weights = data["tagger_weights"].where("model = 'pos'")
-        for name in names.values():
-            weights = weights.union(saved.load("tagger_weights", name))
-        models = {kind: data[kind] for kind in MODEL_SCHEMAS} | {"tagger_weights": weights}
+        models = Overlay(saved, data)
         options = {"tagger": "weighted", "label_profile": "broad_enriched", **names}
         return run_report(data["notes"], models, scratch_folder(spark, "report"), **options)
 

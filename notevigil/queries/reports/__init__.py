@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from notevigil.operators import markup, reports
-from notevigil.operators.coding import WordVectorEncoder
+from notevigil.operators.encoding import WordVectorEncoder
 from notevigil.plans import annotation, reporting
 from notevigil.plans.analyser import Analyser
 from notevigil.plans.reviews import ReviewDesk

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,20 +39,49 @@ def stored_bytes(rows: DataFrame) -> float | None:
     return sum(system.getFileStatus(path).getLen() for system, path in opened)
 
 
+def _mark(spark: SparkSession, folder):
+    return _open(spark, f"{folder.getParent().toString() or '.'}/.{folder.getName()}.notevigil")[1]
+
+
 def _claim(spark: SparkSession, location: str) -> None:
     """Mark a folder as one of the library's tables, unless it holds someone else's files.
 
     The mark lies beside the folder, so that it also outlives a write that fails half-way.
     """
     system, folder = _open(spark, location)
-    mark = _open(spark, f"{folder.getParent().toString() or '.'}/.{folder.getName()}.notevigil")[1]
+    mark = _mark(spark, folder)
     if not system.exists(mark):
         if system.exists(folder) and len(system.listStatus(folder)):
             raise FileExistsError(f"{location} was not written by notevigil and is left as it is")
         system.create(mark).close()
 
 
-def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+class OwnFolders:
+    """Saves tables, and can remove those, and only those, whose folders it has made itself."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def save(self, rows: DataFrame, path: str) -> DataFrame:
+        """As `save_table`."""
+        system, folder = _open(self._spark, path)
+        if not system.exists(folder):
+            self._made.add(path)
+        return save_table(rows, path)
+
+    def discard(self, path: str) -> None:
+        """Remove a table if this object made it; anything else stays."""
+        if path in self._made:
+            system, folder = _open(self._spark, path)
+            system.delete(folder, True)
+            system.delete(_mark(self._spark, folder), False)
+            self._made.remove(path)
+
+
+def save_table(
+    rows: DataFrame, path: str, *partition_by: str, options: Mapping[str, object] | None = None
+) -> DataFrame:
     """Write `rows` as the whole Parquet table at `path`, and return that table as saved.
 
     Only an earlier table from this function is ever replaced.
@@ -61,6 +91,7 @@ def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .options(**(options or {}))
         .partitionBy(*partition_by)
         .parquet(path)
     )

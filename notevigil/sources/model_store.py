@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 
 from notevigil.session import concurrently, prepare_session
 from notevigil.sources.files import find_paths, save_table, unglobbed
-from notevigil.sources.schemas import MODEL_SCHEMAS, conform
+from notevigil.sources.schemas import FITTED_SCHEMAS, MODEL_SCHEMAS, conform
 from notevigil.sources.tables import Tables, read_checked
 
 DEFAULT_NAME = "default"
 DEFAULT_LANG = "en"
 
+KINDS = (*MODEL_SCHEMAS, *FITTED_SCHEMAS)
+
 # The kinds of table that hold several models, and the column that tells them apart.
 NAME_COLUMNS = {
     "lexicon": "model",
     "label_profiles": "model",
     "tagger_weights": "model",
+    "parser_weights": "model",
     "terminology": "code_system",
 }
 
@@ -59,7 +62,7 @@ class ModelStore:
         For the kinds whose rows do not name their model, the table is the model `name`, even if
         it is empty.
         """
-        if kind not in MODEL_SCHEMAS:
+        if kind not in KINDS:
             raise UnknownModelError(f"unknown kind of model {kind!r}")
         if kind not in NAME_COLUMNS:
             lang, name = (quote(part, safe="") or EMPTY_PARTITION for part in (self.lang, name))
@@ -91,10 +94,14 @@ class ModelStore:
             folders[Address(own_kind, "" if name == EMPTY_PARTITION else name, lang)] = path
         return folders
 
+    def names(self, kind: str) -> list[str]:
+        """The names of the models of one kind in the store's language."""
+        return [address.name for address in self.addresses(kind) if address.lang == self.lang]
+
     def load(self, kind: str, name: str = DEFAULT_NAME, lang: str | None = None) -> DataFrame:
         """One model, checked against the declared schema of its kind."""
         address = Address(kind, name, self.lang if lang is None else lang)
-        folders = self.addresses(kind) if kind in MODEL_SCHEMAS else {}
+        folders = self.addresses(kind) if kind in KINDS else {}
         if address not in folders:
             raise UnknownModelError(f"no model at {address}; the store has {list(folders)}")
         return read_checked(self.spark, unglobbed(folders[address]), kind)
@@ -102,8 +109,7 @@ class ModelStore:
     def __getitem__(self, kind: str) -> DataFrame:
         if kind not in NAME_COLUMNS:
             return self.load(kind)
-        names = [address.name for address in self.addresses(kind) if address.lang == self.lang]
-        if not names:
+        if not (names := self.names(kind)):
             raise UnknownModelError(f"the store has no {kind} for language {self.lang!r}")
         loads = (partial(self.load, kind, name) for name in names)
         return reduce(DataFrame.union, concurrently(self.spark, *loads))
@@ -121,3 +127,20 @@ class ModelStore:
         loaded = concurrently(self.spark, *(partial(counts, found) for found in self.addresses()))
         schema = "kind string, name string, lang string, n_rows bigint, n_distinct bigint"
         return reduce(DataFrame.union, loaded, self.spark.createDataFrame([], schema).limit(0))
+
+
+class Overlay:
+    """The models of a store, and those of `base` that it has none of the same kind and name for."""
+
+    def __init__(self, store: ModelStore, base: Tables):
+        self.store = store
+        self.base = base
+
+    def __getitem__(self, kind: str) -> DataFrame:
+        names = self.store.names(kind)
+        if kind not in NAME_COLUMNS:
+            return (self.store if DEFAULT_NAME in names else self.base)[kind]
+        if not names or kind in FITTED_SCHEMAS:
+            return (self.store if names else self.base)[kind]
+        others = self.base[kind].where(~F.col(NAME_COLUMNS[kind]).isin(names))
+        return self.store[kind].unionByName(conform(others, kind))

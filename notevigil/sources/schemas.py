@@ -19,6 +19,9 @@ MODEL_SCHEMAS = {
     "relation_weights": "feature string, weight double",
 }
 
+# The kinds of model that only fitting makes, so that a data folder need not have them.
+FITTED_SCHEMAS = {"parser_weights": "model string, feature bigint, weight double"}
+
 SCHEMAS = {
     "notes": """
         doc_id bigint, revision int, patient_id bigint, site string, note_type string,
@@ -38,13 +41,18 @@ SCHEMAS = {
 }
 
 
+def schema_of(table: str) -> str:
+    """The declared columns of an input table or a fitted model."""
+    return (SCHEMAS | FITTED_SCHEMAS)[table]
+
+
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Reduce `rows` to the declared columns of `table`, or name every column that is wrong."""
-    declared = StructType.fromDDL(SCHEMAS[table])
+    declared = StructType.fromDDL(schema_of(table))
     found = dict(rows.dtypes)
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} "

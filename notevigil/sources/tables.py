@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from notevigil.session import prepare_session
-from notevigil.sources.schemas import SCHEMAS, conform
+from notevigil.sources.schemas import conform, schema_of
 
 
 class Tables(Protocol):
@@ -40,7 +40,7 @@ class DataFolder:
             self._opened[name] = (
                 read_checked(self.spark, path, name)
                 if self.check
-                else self.spark.read.schema(SCHEMAS[name]).parquet(path)
+                else self.spark.read.schema(schema_of(name)).parquet(path)
             )
         return self._opened[name]
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from notevigil.sources.batch_table import BatchTable
+from notevigil.sources.files import unglobbed
 from notevigil.sources.schemas import SCHEMAS
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -29,6 +32,9 @@ ABSENT = {
 }
 MALFORMED_FIELDS = "file string, missing string"
 
+# How often the second stream of a keyed job looks for the findings of the first.
+RELAY_INTERVAL = "250 milliseconds"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -108,42 +114,107 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
-    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the saved progress.
+    @contextmanager
+    def running(self, arrivals: DataFrame, every: str | None = None) -> Iterator[StreamingQuery]:
+        """Resume from the saved progress, and stop on leaving the context.
 
         With an interval such as "1 minute" the query runs until it is stopped. Without one it
         ends once it has caught up.
         """
-        trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
-            self.admit(arrivals)
-            .writeStream.foreachBatch(self._update_once)
-            .option("checkpointLocation", f"{self.output}/progress")
-            .trigger(**trigger)
-            .start()
-        )
+        progress = f"{self.output}/progress"
+        with _each_batch(self.admit(arrivals), self._sort_and_update, progress, every) as query:
+            yield query
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result so far."""
-        self.start(arrivals).awaitTermination()
+        with self.running(arrivals) as query:
+            query.awaitTermination()
         return self.read()
 
-    def _update_once(self, batch: DataFrame, batch_id: int) -> None:
-        """Read the batch in full and once, as the state behind `admit` requires.
-
-        A stateful stream turns adaptive execution off in its private session. Once the batch is
-        read that no longer matters, and the update needs it to size and split its shuffles.
-        """
-        n_rows, n_malformed = batch.persist().selectExpr("count(*)", "count(malformed)").first()
-        n_tasks = max(batch.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
-        settings = batch.sparkSession.conf
-        was_adaptive = settings.get(ADAPTIVE)
-        settings.set(ADAPTIVE, "true")
-        try:
+    def _sort_and_update(self, batch: DataFrame, batch_id: int) -> None:
+        with _read_once(batch, "count(malformed)") as (rows, n_malformed):
             if n_malformed:
-                self._malformed.write(batch.select("malformed.*").dropna().distinct(), batch_id)
-            sound = batch.where("malformed IS NULL").drop("malformed")
-            self.update(sound.coalesce(n_tasks), batch_id)
-        finally:
-            settings.set(ADAPTIVE, was_adaptive)
-            batch.unpersist()
+                self._malformed.write(rows.select("malformed.*").dropna().distinct(), batch_id)
+            self.update(rows.where("malformed IS NULL").drop("malformed"), batch_id)
+
+
+class KeyedJob(StreamJob):
+    """A job that has to remember something per key about what earlier batches found.
+
+    The analysis aggregates, so it cannot run in front of a stateful step of the same stream. Its
+    findings are therefore relayed through files to a second stream, which holds the keys in Spark's
+    state store. A batch touches only its own keys there, and is not done until they are merged.
+    """
+
+    FINDINGS: str
+    """The schema of what `analyse` returns."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self._relay = BatchTable(spark, f"{output}/relay", f"{self.FINDINGS}, entered int")
+        self.state_query: StreamingQuery | None = None
+
+    @abstractmethod
+    def analyse(self, batch: DataFrame) -> DataFrame:
+        """The findings of one batch."""
+
+    @abstractmethod
+    def remember(self, findings: DataFrame) -> DataFrame:
+        """The stream of changes to the state. Findings that come again must change nothing."""
+
+    @abstractmethod
+    def merge(self, changes: DataFrame, step: int) -> None:
+        """Save the effect of some changes. Doing so again for the same step changes nothing."""
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self._relay.write(self.analyse(batch).withColumn("entered", F.lit(batch_id)), batch_id)
+        self.state_query.processAllAvailable()
+        self._relay.discard(batch_id)
+
+    @contextmanager
+    def running(self, arrivals: DataFrame, every: str | None = None) -> Iterator[StreamingQuery]:
+        reader = arrivals.sparkSession.readStream.schema(self._relay.schema)
+        # Merged findings are removed, perhaps just while the folder is being listed.
+        reader = reader.option("ignoreMissingFiles", "true")
+        changes = self.remember(reader.parquet(f"{unglobbed(self._relay.path)}/batch=*"))
+        progress = f"{self.output}/state"
+        with _each_batch(changes, self._merge_once, progress, RELAY_INTERVAL) as self.state_query:
+            self.state_query.processAllAvailable()
+            with super().running(arrivals, every) as query:
+                yield query
+
+    def _merge_once(self, changes: DataFrame, step: int) -> None:
+        with _read_once(changes) as (rows,):
+            self.merge(rows, step)
+
+
+@contextmanager
+def _each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], progress: str, every: str | None
+) -> Iterator[StreamingQuery]:
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", progress)
+    query = writer.trigger(**trigger).start()
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
+@contextmanager
+def _read_once(batch: DataFrame, *counts: str) -> Iterator[tuple]:
+    """Read a batch in full and once, as the state behind it requires; gives it and the `counts`.
+
+    A stateful stream turns adaptive execution off in its private session. Once the batch is read
+    that no longer matters, and the update needs it to size and split its shuffles.
+    """
+    n_rows, *counted = batch.persist().selectExpr("count(*)", *counts).first()
+    n_tasks = max(batch.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
+    settings = batch.sparkSession.conf
+    was_adaptive = settings.get(ADAPTIVE)
+    settings.set(ADAPTIVE, "true")
+    try:
+        yield batch.coalesce(n_tasks), *counted
+    finally:
+        settings.set(ADAPTIVE, was_adaptive)
+        batch.unpersist()

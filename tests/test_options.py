@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 
 from notevigil import Analyser, DataFolder
 from notevigil.cli import JOBS, main
-from notevigil.operators.coding import EncoderMismatchError
+from notevigil.operators.encoding import EncoderMismatchError
 from notevigil.operators.notes import current_notes
 from notevigil.plans.reviews import ReviewDesk
 from notevigil.plans.transformer import EntityReporter
@@ -146,6 +146,18 @@ COMMANDS = [
     ([f"stream-requests {ANALYSE} --requests {{data}}/review_requests.*"], "rejected", 4),
     (["publish --data {data} --output {out}"], "lexicon", 9),
     (["refit --data {corpus} --output {out}"], "pos_ranks", 10),
+    (
+        [
+            "fit-taggers --data {corpus} --output {out}/store",
+            "fit-parser --data {corpus} --output {out}/store --save-as words",
+            "fit-resolver --models {data} --output {out}/store --save-as meaning",
+            f"report {ANALYSE} --fitted {{out}}/store"
+            " --tagger sequence --parser words --resolver meaning",
+            "parse --notes {data}/notes.parquet --models {out}/store --parser words --output {out}",
+        ],
+        "trees",
+        15,
+    ),
     (["query --name split_sentences --data {data} --output {out}"], "split_sentences", 2),
 ]
 

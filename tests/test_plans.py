@@ -10,9 +10,11 @@ import pytest
 from notevigil import Analyser, DataFolder
 from notevigil.operators.joins import Lookup
 from notevigil.operators.notes import covering_ranges, current_notes
+from notevigil.plans import annotation
 from notevigil.plans.analyser import TAGGERS
-from notevigil.queries import entities, reports, safety, text
+from notevigil.queries import entities, models, reports, safety, text
 from notevigil.sources.scratch import scratch_root
+from notevigil.training import evaluation
 
 
 @pytest.fixture
@@ -81,6 +83,36 @@ def test_text_and_mentions_meet_after_one_scan_in_one_join(spark, small_dir, pla
     assert as_run.count("SortMergeJoin") == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "module"),
+    [(reports.export_annotations, annotation), (models.evaluate_end_to_end, evaluation)],
+)
+def test_all_layers_and_models_share_one_pass_over_the_text(
+    spark, small_dir, plan_of, monkeypatch, query, module
+):
+    plans, stage = [], module.stage
+    monkeypatch.setattr(module, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    monkeypatch.setattr(annotation, "save_table", lambda rows, *_: rows)
+    whole = plan_of(query(spark, small_dir)) + "".join(plans)
+    tokenized, matched, parsed = r"regexp_extract_all\(piece", r"HashJoin \[phrase", r"\[heads\("
+    assert [len(re.findall(step, whole)) for step in (tokenized, matched, parsed)] == [1, 1, 1]
+    assert "lineages(context" not in whole
+    assert "drug_model" not in whole[re.search(parsed, whole).start() :]
+
+
+def test_each_layer_alone_has_the_rows_that_it_has_among_all(clinic_data, side_by_side, tmp_path):
+    analyser = Analyser(clinic_data).prepare(clinic_data.spark)
+    notes = current_notes(clinic_data["notes"], "text")
+
+    def exported(layers):
+        folder = f"{tmp_path}/{layers[0]}-{len(layers)}"
+        return sorted(annotation.export_annotations(analyser, notes, folder, layers).collect())
+
+    everything = exported(annotation.ALL_LAYERS)
+    for (layer,), rows in side_by_side(exported, zip(annotation.ALL_LAYERS)).items():
+        assert rows.result() == [row for row in everything if row.layer == layer] != []
+
+
 def test_cohorts_are_chosen_in_the_scan(spark, clinic_dir, plan_of):
     assert re.search(
         r"PushedFilters: \[.*In\(doc_id", plan_of(text.select_notes(spark, clinic_dir))

@@ -12,6 +12,8 @@ import pytest
 
 from notevigil import Analyser
 from notevigil.plans.reviews import ReviewDesk
+from notevigil.sources.batch_table import KEPT_VERSIONS, BatchTable
+from notevigil.sources.keyed_table import ROWS_PER_GROUP, KeyedTable
 from notevigil.sources.ledger import Ledger
 from notevigil.streaming.job import read_arrivals
 from notevigil.streaming.monitors import DailyCounts, PairTotals, SignalAlerts
@@ -124,3 +126,47 @@ def test_each_request_is_answered_or_rejected_once(spark, clinic_data, tmp_path,
     ]
     rejected = job.rejected().select("request_id", "status").collect()
     assert sorted(rejected) == [(2, "unknown_note"), (4, "unknown_model")]
+
+
+def scattered(number: int) -> int:
+    return number * 0x9E3779B97F4A7C15 % 2**63
+
+
+def test_a_batch_touches_only_its_own_keys_however_many_came_before(
+    spark, analyser, side_by_side, tmp_path
+):
+    n_batches, per_batch = 12, 10
+    for batch in range(n_batches):
+        ids = [scattered(batch * per_batch + own) for own in range(-1, per_batch)]
+        notes = [note(key, BLAMED, revision=batch, patient=key) for key in ids]
+        clinic.write_table("notes", notes, tmp_path / "inbox" / f"{batch}.parquet")
+
+    def run(job_type):
+        job = job_type(spark, analyser, f"{tmp_path}/{job_type.__name__}")
+        [row] = job.catch_up(read_arrivals(spark, f"{tmp_path}/inbox", "notes", 1)).collect()
+        return row, [step for step in job.state_query.recentProgress if step.numInputRows]
+
+    for job_type, outcome in side_by_side(run, [PairTotals, SignalAlerts]).items():
+        row, steps = outcome.result()
+        assert row[3] == steps[-1].stateOperators[0].numRowsTotal == n_batches * per_batch + 1
+        assert max(step.stateOperators[0].numRowsUpdated for step in steps) <= per_batch + 1
+        assert max(step.numInputRows for step in steps) <= 2 * (per_batch + 1)
+        assert len(list(tmp_path.glob(f"{job_type.__name__}/*/batch=*"))) == KEPT_VERSIONS
+
+
+def test_only_versions_of_the_same_run_are_discarded(spark, tmp_path):
+    BatchTable(spark, str(tmp_path), "id bigint").write_version(spark.range(1), 0)
+    resumed = BatchTable(spark, str(tmp_path), "id bigint")
+    for number in (0, 1, KEPT_VERSIONS, KEPT_VERSIONS + 1):
+        resumed.write_version(spark.range(1), number)
+    assert resumed.batches() == [0, KEPT_VERSIONS, KEPT_VERSIONS + 1]
+
+
+@pytest.mark.parametrize("n_rows", [20_000, 200_000])
+def test_scattered_keys_read_as_few_rows_from_a_large_table(spark, tmp_path, n_rows):
+    table = KeyedTable(spark.range(n_rows), "id", f"{tmp_path}/table")
+    found = table.around(spark.range(0, n_rows, n_rows // 20))
+    assert {row.id for row in found.collect()} >= set(range(0, n_rows, n_rows // 20))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 20 <= scan.metrics().apply("numOutputRows").value() <= 20 * 2 * ROWS_PER_GROUP
+    assert table.around(spark.range(0)).isEmpty()
