@@ -4,6 +4,7 @@ A passage of m characters that matches some text with at most k edits shares at
 m + 1 - (k + 1) q of its q-grams with that text, on k + 1 adjacent diagonals (Jokinen and Ukkonen
 1991). Shared q-grams are counted in overlapping bands of diagonals (Rasmussen et al. 2006), and
 only bands that reach the bound are aligned. The filter loses no match within the edit budget.
+An item too short for the lemma to allow it an edit is looked up as it stands.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from notevigil.functions.batches import to_lists
 from notevigil.llm.tables import Carried
 from notevigil.llm.words import per_text, ranges
+from notevigil.operators.frames import summarise
+from notevigil.operators.joins import Lookup
 from notevigil.sources.scratch import stage
 
 # The most benchmark text in one broadcast index. A larger benchmark is searched block by block.
@@ -33,31 +37,33 @@ LEAKS = "array<struct<item_id:bigint,begin:int,end:int,edits:int>>"
 
 _SPACE = ord(" ")
 
+# The scripts before this code point, where Thai begins, put spaces between their words.
+_UNSPACED_FROM = 0x0E00
+
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as a leak.
 
     Items are cut into passages of `passage_chars` that overlap by half, so that a partial copy is
-    found too. A shorter item is one passage, and one under `min_chars` proves nothing and is not
-    searched for. A passage may be off by `error_rate` edits per character, rounded down.
+    found too. A shorter item is one passage. A passage may be off by `error_rate` edits per
+    character, rounded down, but by no more than must leave it one q-gram. So an item under 2 `q`
+    characters has to stand unchanged, and it must not begin or end inside a word.
     """
 
     passage_chars: int = 72
     error_rate: float = 0.09
     q: int = 9
-    min_chars: int = 36
 
     def __post_init__(self):
-        lengths = np.arange(self.min_chars, self.passage_chars + 1)
-        if not (1 < self.q <= self.min_chars <= self.passage_chars and self.error_rate >= 0):
-            raise ValueError("expected 1 < q <= min_chars <= passage_chars, and error_rate >= 0")
-        if self.least_shared(lengths).min() < 1:
+        if not (1 < self.q <= self.passage_chars // 2 and self.error_rate >= 0):
+            raise ValueError("expected 1 < q <= passage_chars / 2, and error_rate >= 0")
+        if self.max_edits(self.passage_chars) < int(self.passage_chars * self.error_rate):
             raise ValueError("so many edits could destroy every q-gram; lower q or error_rate")
 
     def max_edits(self, lengths):
         """The edit budget of passages of the given lengths."""
-        return np.floor(lengths * self.error_rate).astype(np.int64)
+        return np.minimum(lengths * self.error_rate, lengths // self.q - 1).astype(np.int64)
 
     def least_shared(self, lengths):
         """The q-gram lemma's bound for passages of the given lengths."""
@@ -75,26 +81,40 @@ def find_leaks(
     Texts are compared in lower case, with every run of other characters than letters and digits as
     one space. A leak is a stretch of the document, from `begin` to `end` in its own code points,
     covered by matching passages of one item; `edits` is the fewest that any of them needs.
-    Documents are read whole and are not shuffled.
+    Documents are read whole, once per `block_chars` of the benchmark, and are never copied: of a
+    block's search only the leaks are kept.
 
-    Null and empty texts match nothing, on either side. A null `item_id` is reported as null.
-    Repeated documents agree, and repeated items give one leak. With an empty benchmark every
-    document is clean, and no documents give no rows.
+    Texts without a letter or digit match nothing, on either side. A null `item_id` is reported as
+    null. Repeated documents agree, and repeated items give one leak. With an empty benchmark every
+    document is clean, and no documents give no rows. Input columns named like the added ones are
+    replaced, and all others pass through.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
-    n_blocks = -(-items.selectExpr("coalesce(sum(length(text)), 0)").first()[0] // block_chars)
+    n_blocks = items.selectExpr("coalesce(sum(length(text)), 0)").first()[0] // block_chars + 1
     carried = Carried(docs, "text")
-    rows = carried.rows.withColumn("leaks", F.array().cast(LEAKS))
-    for block in range(n_blocks):
-        searched = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").distinct()
-        # Staging between blocks leaves each Python worker with one index at a time.
-        rows = stage(rows) if block else rows
-        rows = rows.withColumn("leaks", F.concat("leaks", _leaks_of(searched, rule)))
-    rows = rows.withColumn("leaks", F.sort_array("leaks"))
+    if n_blocks == 1:
+        rows = carried.rows.withColumn("leaks", _leaks_of(items.distinct(), rule))
+    else:
+        rows = _search_in_blocks(carried.rows, items, rule, n_blocks)
+    rows = rows.withColumn("leaks", F.expr("sort_array(nvl(leaks, array()))"))
     rows = rows.withColumn("contaminated", F.size("leaks") > 0)
     return carried.restore(rows, "contaminated", "leaks")
 
 
+def _search_in_blocks(
+    rows: DataFrame, items: DataFrame, rule: MatchRule, n_blocks: int
+) -> DataFrame:
+    """One job per block leaves each Python worker with one index at a time."""
+    digest, found = F.expr("unhex(sha2(text, 256)) AS digest"), []
+    for block in range(n_blocks):
+        searched = items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}").distinct()
+        leaks = rows.select("text", _leaks_of(searched, rule).alias("leaks"))
+        found.append(stage(leaks.where("size(leaks) > 0").select(digest, "leaks").distinct()))
+    merged = "flatten(collect_list(leaks)) AS leaks"
+    by_text = stage(summarise(reduce(DataFrame.union, found), ["digest"], merged))
+    return Lookup(by_text, "digest").join(rows.select("*", digest))
+
+
 def _leaks_of(items: DataFrame, rule: MatchRule) -> Column:
     index = items.sparkSession.sparkContext.broadcast(PassageIndex(items.toArrow(), rule))
     return per_text(lambda texts: index.value.search(texts), LEAKS)
@@ -120,14 +140,23 @@ class Folded:
         self.origins = np.flatnonzero((codes != _SPACE) | np.r_[False, codes[:-1] > _SPACE])
         self.codes = codes[self.origins]
 
-    def gram_buckets(self, q: int, bits: int) -> np.ndarray:
-        """A hash of the q-gram at each position. A collision adds a hit, and never hides one."""
-        n_grams = max(len(self.codes) - q + 1, 0)
-        hashes = np.zeros(n_grams, np.uint32)
-        for offset in range(q):
-            hashes += self.codes[offset : offset + n_grams]
+    def gram_hashes(self) -> Iterator[np.ndarray]:
+        """The hash of the q-gram at each position, for q from 1 on; each overwrites the last."""
+        hashes = np.zeros(len(self.codes), np.uint32)
+        for offset in count():
+            hashes = hashes[: max(len(self.codes) - offset, 0)]
+            hashes += self.codes[offset:]
             hashes *= np.uint32(0x9E3779B1)
-        return hashes >> np.uint32(32 - bits)
+            yield hashes
+
+    def gram_buckets(self, q: int, bits: int) -> np.ndarray:
+        """A short hash of each q-gram. A collision adds a hit, and never hides one."""
+        return next(islice(self.gram_hashes(), q - 1, None)) >> np.uint32(32 - bits)
+
+    def is_inside_word(self, places: np.ndarray) -> np.ndarray:
+        """Whether the characters just before and at each place belong to one word."""
+        pair = self.codes.take([places - 1, places], mode="clip")
+        return ((pair > _SPACE) & (pair < _UNSPACED_FROM)).all(axis=0)
 
 
 class PassageIndex:
@@ -139,6 +168,13 @@ class PassageIndex:
         folded = Folded(items["text"].to_pylist(), self.width)
         self.codes = folded.codes
         passages = np.array(list(self._passages(folded)), np.int64).reshape(-1, 3)
+        short = passages[passages[:, 2] < 2 * rule.q]
+        passages = passages[passages[:, 2] >= 2 * rule.q]
+        self.short_items = []
+        for length, hashes in zip(range(1, short[:, 2].max(initial=0) + 1), folded.gram_hashes()):
+            item, start, _ = short[short[:, 2] == length].T
+            order = np.argsort(hashes[start])
+            self.short_items.append((length, hashes[start][order], item[order], start[order]))
         self.item, self.start, self.length = passages.T
         self.least_shared = rule.least_shared(self.length)
 
@@ -160,20 +196,31 @@ class PassageIndex:
         ends = starts[1:] - self.width
         ends -= folded.codes[ends - 1] == _SPACE
         for item, (start, end) in enumerate(zip(starts.tolist(), ends.tolist())):
-            if end - start >= self.rule.min_chars:
+            if end > start:
                 for begin in [*range(start, end - size, size // 2), max(start, end - size)]:
                     yield item, begin, min(size, end - start)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The list of leaks of each text."""
         folded = Folded(texts.to_pylist(), self.width)
-        matches = [np.empty((4, 0), np.int64)]
+        matches = [np.empty((4, 0), np.int64), *self._exact_matches(folded)]
         for passages, diagonals in self._dense_bands(folded):
             for start in range(0, len(passages), BANDS_AT_ONCE):
                 some = slice(start, start + BANDS_AT_ONCE)
                 matches.append(self._align(folded.codes, passages[some], diagonals[some]))
         return self._merge(folded, *np.hstack(matches))
 
+    def _exact_matches(self, folded: Folded) -> Iterator[np.ndarray]:
+        """Rows of item, begin, end and edits for the short items, length by length."""
+        for (length, known, item, start), hashes in zip(self.short_items, folded.gram_hashes()):
+            begin = np.flatnonzero(np.isin(hashes, known))
+            begin = begin[~folded.is_inside_word(begin) & ~folded.is_inside_word(begin + length)]
+            low, high = (np.searchsorted(known, hashes[begin], side) for side in ("left", "right"))
+            begin, hits = np.repeat(begin, high - low), ranges(low, high - low)
+            steps = np.arange(length)[:, None]
+            is_equal = (folded.codes[begin + steps] == self.codes[start[hits] + steps]).all(axis=0)
+            yield np.stack([item[hits], begin, begin + length - 1, 0 * begin])[:, is_equal]
+
     def _dense_bands(self, folded: Folded) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The passage and first diagonal of every band with enough shared q-grams.
 

@@ -37,12 +37,12 @@ def corrupt(text: str, n_edits: int, chance: random.Random) -> str:
 @pytest.mark.parametrize("hits_at_once", [50, 1 << 20])
 def test_the_filter_finds_exactly_the_matches_within_budget(monkeypatch, hits_at_once):
     monkeypatch.setattr(decontamination, "HITS_AT_ONCE", hits_at_once)
-    chance, rule = random.Random(1), MatchRule(passage_chars=40, error_rate=0.1, q=5, min_chars=20)
+    chance, rule = random.Random(1), MatchRule(passage_chars=40, error_rate=0.1, q=5)
 
     def noise(length):
         return "".join(chance.choices("abc", k=length))
 
-    items = [noise(chance.randint(20, 40)) for _ in range(8)] + ["ab" * 15]
+    items = [noise(chance.randint(10, 40)) for _ in range(8)] + ["ab" * 15]
     texts = [
         noise(chance.choice([0, 60]))
         + corrupt(item, chance.randint(0, 7), chance)
@@ -77,12 +77,57 @@ def test_reformatted_edited_and_partial_copies_are_found_where_they_are(spark, b
         find_leaks(documents(spark, texts), benchmark, block_chars=block_chars).collect()
     )
     assert [[leak.item_id for leak in row.leaks] for row in found] == [
-        [10], [10], [10], [20], [], []
+        [10], [10], [10], [20], [], [30]
     ]
     assert found[0].leaks == [(10, len(before), len(before + item) - 1, 0)]
     assert found[1].leaks == [(10, len(before), len(before + shouted) - 1, 0)]
 
 
+def test_long_items_are_found_wherever_one_of_their_passages_is_within_budget():
+    chance, rule = random.Random(2), MatchRule(passage_chars=40, error_rate=0.1, q=5)
+    items = ["".join(chance.choices("abcd", k=length)) for length in (41, 100, 133)]
+    texts = [
+        corrupt(item[chance.randrange(len(item) - 40) :][:55], chance.randint(0, 14), chance)
+        for item in items * 30
+    ]
+    index = PassageIndex(pa.table({"item_id": range(len(items)), "text": items}), rule)
+    passages = [
+        (number, item[start : start + 40])
+        for number, item in enumerate(items)
+        for start in [*range(0, len(item) - 40, 20), len(item) - 40]
+    ]
+    expected = [{number for number, own in passages if fewest_edits(own, text) <= 4} for text in texts]
+    found = index.search(pa.array(texts)).to_pylist()
+    assert [{leak["item_id"] for leak in leaks} for leaks in found] == expected
+    assert 20 < expected.count(set()) < 70
+
+
+def test_items_of_any_length_are_found_but_not_inside_other_words():
+    items = ["Who wrote The Master and Margarita?", "Is Pluto a planet?!", "2 + 2?", "x", "谁写的", "?"]
+    texts = {
+        "so who wrote the master an margarita then": [0],
+        "is pluto a planet": [1],
+        "Is Pluto a planetoid? 12 + 2 or 2 + 20, extra.": [],
+        "X: (2+2)": [2, 3],
+        "请问这是谁写的书": [4],
+        "?": [],
+    }
+    index = PassageIndex(pa.table({"item_id": range(len(items)), "text": items}), MatchRule())
+    found = index.search(pa.array(list(texts))).to_pylist()
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == list(texts.values())
+    assert [(leak["begin"], leak["end"]) for leak in found[3] + found[4]] == [(4, 6), (0, 0), (4, 6)]
+
+
+def test_no_text_is_staged_between_the_blocks_of_a_benchmark(spark, monkeypatch):
+    staged, stage = set(), decontamination.stage
+    monkeypatch.setattr(decontamination, "stage", lambda own: staged.update(own.columns) or stage(own))
+    benchmark = table(spark, [(seed, prose(seed, 20)) for seed in range(3)], ITEMS)
+    docs = documents(spark, [None, prose(9), *[f"{prose(0)} {prose(1)} {prose(2)}"] * 2])
+    found = sorted(find_leaks(docs, benchmark, block_chars=150).collect())
+    assert [len(row.leaks) for row in found] == [0, 0, 3, 3]
+    assert staged == {"digest", "leaks"}
+
+
 def test_a_rule_that_the_lemma_cannot_filter_is_refused():
     with pytest.raises(ValueError, match="every q-gram"):
         MatchRule(error_rate=0.2)
