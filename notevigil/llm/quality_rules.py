@@ -1,8 +1,8 @@
 """Quality rules whose limits adapt to each language and source.
 
 A fixed cutoff that suits English prose rejects German for its long words and a forum for its
-symbols. Here every group's own quartiles, from mergeable sketches, set fences beyond which a
-document is an outlier among its like. A group without outliers loses nothing.
+symbols. Here no limit is set by hand: every group's own quantiles, from mergeable sketches, set
+fences beyond which a document is an outlier among its like. A group without outliers loses nothing.
 """
 
 from __future__ import annotations
@@ -21,22 +21,29 @@ from notevigil.sources.scratch import stage
 
 
 class Rule(NamedTuple):
-    """A signal over the counts. Its fences stand at least `margin` away from the quartiles."""
+    """A signal over the counts, whose fences start from the quantiles `tail` and 1 - `tail`.
+
+    Zeros say nothing about how much is usual where a thing occurs at all, and are not sketched.
+    """
 
     name: str
     signal: str
-    margin: float
+    tail: float = 0.25
     two_sided: bool = False
 
 
+# Most texts that repeat a phrase at all do so by chance, so that rule goes by the deciles.
 RULES = (
-    Rule("word_length", "word_chars / greatest(n_words, 1)", margin=1.0, two_sided=True),
-    Rule("symbols", "n_symbols / greatest(n_words, 1)", margin=0.1),
-    Rule("shouting", "n_capital_runs / greatest(n_words, 1)", margin=0.3),
-    Rule("repeated_lines", "n_dup_lines / greatest(n_lines, 1)", margin=0.35),
-    Rule("repeated_phrases", "n_repeat_words / greatest(n_words, 1)", margin=0.3),
+    Rule("word_length", "word_chars / greatest(n_words, 1)", two_sided=True),
+    Rule("symbols", "n_marks / greatest(n_words, 1)"),
+    Rule("shouting", "n_capital_runs / greatest(n_words, 1)"),
+    Rule("repeated_lines", "n_dup_lines / greatest(n_lines, 1)"),
+    Rule("repeated_phrases", "n_repeat_words / greatest(n_words, 1)", tail=0.1),
 )
 
+# Fences stand this many times the distance between the two quantiles beyond them.
+REACH = 4.0
+
 COUNTS = (
     "n_words",
     "word_chars",
@@ -45,6 +52,7 @@ COUNTS = (
     "n_repeat_words",
     "n_lines",
     "n_capital_runs",
+    "n_marks",
 )
 
 # Too short or too repetitive in any language; such documents also take no part in the sketches.
@@ -57,10 +65,10 @@ SKETCH_ACCURACY = 10_000
 def measure(docs: DataFrame) -> DataFrame:
     """Add the `COUNTS` of each whole text, and `base_failed`. A null text counts as empty.
 
-    `n_symbols` counts the characters #*$%&|<>, `n_lines` the lines with a word, `n_dup_lines` those
-    equal to an earlier one, and `n_repeat_words` the words inside any three-word window that occurs
-    twice or more. Sorting a text's windows brings the equal ones together, so nothing is shuffled
-    and a long text costs n log n.
+    `n_symbols` counts the characters #*$%&|<> and `n_marks` all punctuation and symbols. `n_lines`
+    counts the lines with a word, `n_dup_lines` those equal to an earlier one, and `n_repeat_words`
+    the words inside any three-word window that occurs twice or more. Sorting a text's windows
+    brings the equal ones together, so nothing is shuffled and a long text costs n log n.
     """
     carried = Carried(docs, "text")
     text = "coalesce(text, '')"
@@ -86,7 +94,8 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": f"if(windows IS NULL, 0, size({covered}))",
         "n_lines": "size(lines)",
-        "n_capital_runs": f"regexp_count({text}, {literal(r'\p{Lu}{2,}')})",
+        "n_capital_runs": f"regexp_count({text}, {literal(r'\p{Lu}+')})",
+        "n_marks": f"regexp_count({text}, {literal(r'[\p{P}\p{S}]')})",
     }
     rows = rows.withColumns({name: F.expr(counts[name]).cast("long") for name in COUNTS})
     rows = rows.withColumn("base_failed", F.expr(BASE_FAILED))
@@ -94,49 +103,43 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def fit_thresholds(
-    measured: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_docs: int = 30
+    measured: DataFrame, rules: Sequence[Rule] = RULES, reach: float = REACH, min_docs: int = 20
 ) -> DataFrame:
-    """For every `lang` and `source` of a measured table, the `limits` (low, high) of each rule.
+    """For every `lang` and `source` of a measured table, each rule's `limits`: low, high and basis.
 
-    Fences stand `reach` interquartile ranges beyond the quartiles. A group with fewer than
-    `min_docs` usable documents borrows the sketches of its language, and a language with fewer
-    those of the corpus; `basis` tells which. Null is a language or source like any other.
+    A group with fewer than `min_docs` values for a rule borrows the sketch of its language, and a
+    language with fewer that of the corpus; the basis tells which. If the corpus has fewer too, the
+    limits are null. Null is a language or source like any other.
     """
-    sketches = ", ".join(
-        f"percentile_approx(if(base_failed, NULL, double({rule.signal})), array(0.25D, 0.75D), "
-        f"{SKETCH_ACCURACY})"
-        for rule in rules
-    )
+    sketches = []
+    for rule in rules:
+        value = f"if(base_failed, NULL, nullif(double({rule.signal}), 0))"
+        shares = literal([rule.tail, 1 - rule.tail])
+        ends = f"percentile_approx({value}, {shares}, {SKETCH_ACCURACY})"
+        sketches.append(f"if(count({value}) >= {min_docs}, {ends}, NULL)")
     # A group's sketches are merged from one per task, so the number of tasks follows the size of
     # the cluster rather than that of the corpus.
     n_tasks = int(measured.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groupings = measured.coalesce(n_tasks).rollup("lang", "source")
-    levels = stage(
-        groupings.agg(
-            F.grouping_id().alias("level"),
-            F.expr(f"count_if(NOT base_failed) >= {min_docs} AS enough"),
-            F.expr(f"array({sketches}) AS quartiles"),
-        )
-    ).withColumn("language", F.struct("lang"))
-    languages = levels.where("level = 1 AND enough").selectExpr("language", "quartiles AS borrowed")
-    overall = summarise(levels.where("level = 3"), [], "first(quartiles)").scalar()
+    own = F.expr(f"array({', '.join(sketches)}) AS of_group")
+    levels = stage(groupings.agg(F.grouping_id().alias("level"), own))
+    levels = levels.withColumn("language", F.struct("lang"))
+    languages = levels.where("level = 1").selectExpr("language", "of_group AS of_language")
+    overall = summarise(levels.where("level = 3"), [], "first(of_group)").scalar()
     groups = Lookup(languages, "language").join(levels.where("level = 0"))
-    chosen = F.coalesce(F.when(F.col("enough"), F.col("quartiles")), "borrowed", overall)
     limits = (f"{literal(rule.name)}, {_fences(rule, at, reach)}" for at, rule in enumerate(rules))
-    return groups.withColumn("quartiles", chosen).selectExpr(
-        "lang",
-        "source",
-        "CASE WHEN enough THEN 'group' WHEN borrowed IS NULL THEN 'corpus' ELSE 'language' END"
-        " AS basis",
-        f"named_struct({', '.join(limits)}) AS limits",
+    return groups.withColumn("of_corpus", overall).selectExpr(
+        "lang", "source", f"named_struct({', '.join(limits)}) AS limits"
     )
 
 
 def _fences(rule: Rule, index: int, reach: float) -> str:
-    first, third = f"quartiles[{index}][0]", f"quartiles[{index}][1]"
-    gap = f"greatest({literal(reach)} * ({third} - {first}), {literal(rule.margin)})"
-    low = f"{first} - {gap}" if rule.two_sided else "double(NULL)"
-    return f"named_struct('low', {low}, 'high', {third} + {gap})"
+    ends = {basis: f"of_{basis}[{index}]" for basis in ("group", "language", "corpus")}
+    lower, upper = (f"coalesce({', '.join(ends.values())})[{end}]" for end in (0, 1))
+    gap = f"{literal(reach)} * ({upper} - {lower})"
+    low = f"{lower} - {gap}" if rule.two_sided else "double(NULL)"
+    basis = " ".join(f"WHEN {own} IS NOT NULL THEN '{name}'" for name, own in ends.items())
+    return f"named_struct('low', {low}, 'high', {upper} + {gap}, 'basis', CASE {basis} END)"
 
 
 def apply_thresholds(
@@ -159,12 +162,13 @@ def apply_thresholds(
     return carried.restore(rows, "kept", "failed_rules")
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_docs: int = 30) -> DataFrame:
+def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_docs: int = 20) -> DataFrame:
     """Measure a corpus, fit thresholds to it and apply them, reading each text once.
 
     Returns each row without its `text`. Null and empty texts fail the base check, repeated rows
-    count and come back as often as they occur, and no rows give no rows. To keep the texts, or to
-    filter a later delivery by the same limits, call the three steps yourself.
+    count and come back as often as they occur, and no rows give no rows. Input columns named like
+    the added ones are replaced, and all others pass through. To keep the texts, or to filter a
+    later delivery by the same limits, call the three steps yourself.
     """
     measured = stage(measure(docs).drop("text"))
     thresholds = stage(fit_thresholds(measured, rules, min_docs=min_docs))

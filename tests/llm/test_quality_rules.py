@@ -5,8 +5,19 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from notevigil.llm import queries
-from notevigil.llm.quality_rules import COUNTS, fit_thresholds, judge_quality, measure
+from notevigil.llm.quality_rules import (
+    COUNTS,
+    REACH,
+    RULES,
+    apply_thresholds,
+    fit_thresholds,
+    judge_quality,
+    measure,
+)
 from notevigil.llm.tables import read_table
 from tests.llm.corpus import ODD_ROWS, document, documents, prose, words_of
 
@@ -32,23 +43,48 @@ def test_counts_equal_brute_force(spark):
     assert found == [counted(text) for text in texts]
 
 
+def sentences(seed: int) -> str:
+    return ". ".join(prose(seed * 100 + at, 5 + seed % 9).capitalize() for at in range(12))
+
+
 def test_a_text_is_judged_against_its_own_language_and_source(spark):
     def starred(seed):
-        return prose(seed).replace("a ", "a* ").replace("o ", "o* ")
+        return sentences(seed).replace(" ", "* ")
 
-    rows = [document(seed, prose(seed), source="news") for seed in range(200)]
+    rows = [document(seed, sentences(seed), source="news") for seed in range(200)]
     rows += [document(seed, starred(seed), source=None) for seed in range(200, 240)]
     rows += [document(300, starred(200), source="news"), document(301, starred(200), source="tiny")]
-    rows += [document(302, prose(0), lang=None), document(303, prose(0).upper(), source="news")]
-    docs = documents(spark, rows)
-    failures = judge_quality(docs).where("NOT kept").select("doc_id", "failed_rules")
+    rows += [document(302, sentences(0), None), document(303, sentences(0).upper(), source="news")]
+    docs, rules = documents(spark, rows), RULES[1:]
+    failures = judge_quality(docs, rules).where("NOT kept").select("doc_id", "failed_rules")
     assert dict(failures.collect()) == {300: ["symbols"], 301: ["symbols"], 303: ["shouting"]}
-    bases = fit_thresholds(measure(docs)).select("source", "basis")
+    bases = fit_thresholds(measure(docs)).select("source", "limits.symbols.basis")
     assert dict(bases.collect()) == {
         "news": "group", None: "group", "tiny": "language", "web": "corpus"
     }
 
 
+def test_a_value_that_ties_with_its_limit_passes(spark):
+    measured = measure(documents(spark, [sentences(1)] * 30 + [sentences(1) + "!"]))
+    judged = apply_thresholds(measured, fit_thresholds(measured))
+    assert [row.doc_id for row in judged.where("NOT kept").collect()] == [30]
+
+
+def test_every_limit_comes_from_the_exact_quantiles_of_its_group(spark, medium_dir):
+    measured = measure(read_table(spark, medium_dir, "documents")).drop("text").cache()
+    signals = (f"double({rule.signal}) AS {rule.name}" for rule in RULES)
+    values = measured.where("NOT base_failed").selectExpr("lang", "source", *signals).collect()
+    groups = fit_thresholds(measured, min_docs=2).collect()
+    for rule in RULES:
+        limits = {row[:2]: row.limits[rule.name] for row in groups}
+        highs = {group: own.high for group, own in limits.items() if own.basis == "group"}
+        assert len(set(highs.values())) > max(5, len(highs) / 2)
+        for group, high in highs.items():
+            own = [row[rule.name] for row in values if row[:2] == group and row[rule.name]]
+            lower, upper = np.quantile(own, [rule.tail, 1 - rule.tail], method="inverted_cdf")
+            assert high == pytest.approx(upper + REACH * (upper - lower))
+
+
 def test_the_verdicts_agree_with_the_labels_without_python(spark, medium_dir, capsys):
     verdicts = queries.quality_verdicts(spark, medium_dir)
     verdicts.explain()
