@@ -1,8 +1,9 @@
 """Finding licence statements with ordered signature rules.
 
 A text is reduced to its words, so that case, punctuation and line breaks do not matter. Only texts
-with a keyword go further, and a rule's regex only runs on the words around its own keyword. So the
-cost follows the number of keywords found, not the number of rules or the length of the text.
+with a keyword go further, and a rule's regex only runs on as many words around its own keyword as
+the longest rule can match. So the cost follows the number of keywords found, not the number of rules
+or the length of the text.
 """
 
 from __future__ import annotations
@@ -23,14 +24,17 @@ from notevigil.operators.frames import compute_once
 # A word is a run of digits, lower-case letters and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# A rule sees this many words on each side of its keyword.
-REACH = 24
-
 # The priority of each kind of evidence; a hundredth of it is the confidence.
 PRIORITIES = {"denial": 100, "tag": 95, "text": 90, "grant": 80, "name": 60, "hint": 30}
 
 _KEYWORD = re.compile(r"<([\w|]+)>")
 
+# One step of a regex: a bracket, a bar or a single character, and the most times it may repeat.
+_STEP = re.compile(
+    r"(\[\^?\]?(?:\\.|[^\]])*\]|\\[pP]\{\w+\}|\\x\w\w|\\u\w{4}|\\.|\(\?[:=!>]?|.)"
+    r"(?:(?:\{(?:\d+,)?(\d+)\}|([*+]|\{\d+,\})|\?)[?+]?)?"
+)
+
 
 class Signature(NamedTuple):
     """A regex over words joined by single spaces, with its keyword (or a|b) in angle brackets.
@@ -49,11 +53,34 @@ class Signature(NamedTuple):
             raise ValueError(f"a signature needs a known kind and exactly one <keyword>: {self}")
         return marked[0].split("|")
 
+    def reach(self) -> int:
+        """The most words that a match can have besides its keyword; refused if there is no most."""
+        groups: list[list[int]] = [[0]]
+        for step, times, endless in _STEP.findall(_KEYWORD.sub("k", self.pattern)):
+            if step[0] == "(":
+                groups.append([0])
+            elif step == "|":
+                groups[-1].append(0)
+            else:
+                n_spaces = max(groups.pop()) if step == ")" else _may_be_space(step)
+                if n_spaces and endless or re.fullmatch(r"\\[1-9k]", step):
+                    raise ValueError(f"a signature must match a bounded number of words: {self}")
+                groups[-1][-1] += n_spaces * int(times or 1)
+        return max(groups[0])
+
     def regex(self) -> str:
         """The pattern, held to whole words."""
         return f"(?<= )(?:{_KEYWORD.sub(r'<(?:\1)>', self.pattern)})(?= )"
 
 
+def _may_be_space(character: str) -> bool:
+    """A class that only Java's regexes know is taken to hold the space."""
+    try:
+        return bool(re.fullmatch(character, " "))
+    except re.error:
+        return not re.fullmatch(r"\\p\{[LN]\w?\}", character)
+
+
 def standard_signatures() -> list[Signature]:
     """The rules of `license_signatures.txt`, in their order."""
     lines = files(__package__).joinpath("license_signatures.txt").read_text("utf-8").splitlines()
@@ -69,9 +96,11 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
     Labels come from the others, and the score is their highest confidence.
 
     Null and empty texts have no words, no labels and the score 0. Every row is scanned on its own,
-    so repeated rows agree and no rows give no rows.
+    so repeated rows agree and no rows give no rows. Input columns named like the added ones are
+    replaced, and all others pass through.
     """
     signatures = standard_signatures() if signatures is None else signatures
+    reach = max((signature.reach() for signature in signatures), default=0)
     by_keyword: dict[str, list[dict]] = {}
     for index, signature in enumerate(signatures):
         for keyword in signature.keywords():
@@ -93,8 +122,9 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
     rules = constant(by_keyword, f"map<string,array<{rule_type}>>")
     rows = rows.withColumn("rules", F.transform("keywords", lambda keyword: rules[keyword]))
     rows = compute_once(rows, "gated", "map_from_arrays(keywords, rules)")
-    rows = compute_once(rows, "found", f"if(size(keywords) = 0, array(), {_matches_by_word()})")
-    rows = compute_once(rows, "detections", _resolved())
+    found = f"if(size(keywords) = 0, array(), {_matches_by_word(reach)})"
+    rows = compute_once(rows, "found", found)
+    rows = compute_once(rows, "detections", _resolved(reach))
     standing = "filter(detections, d -> NOT d.suppressed AND d.label IS NOT NULL)"
     rows = rows.selectExpr(
         "*",
@@ -105,10 +135,10 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
     return carried.restore(rows, "n_words", "detections", "labels", "score")
 
 
-def _matches_by_word() -> str:
+def _matches_by_word(reach: int) -> str:
     """For every word, the matches of the rules that have it as their keyword."""
-    before = f"slice(words, greatest(at - {REACH}, 0) + 1, least(at, {REACH}))"
-    after = f"slice(words, at + 2, {REACH})"
+    before = f"slice(words, greatest(at - {reach}, 0) + 1, least(at, {reach}))"
+    after = f"slice(words, at + 2, {reach})"
     context = f"concat_ws(' ', '', {before}, concat('<', word, '>'), {after}, '')"
     match = let(
         "matched",
@@ -122,9 +152,9 @@ def _matches_by_word() -> str:
     return f"transform(words, (word, at) -> if(array_contains(keywords, word), {matches}, array()))"
 
 
-def _resolved() -> str:
+def _resolved(reach: int) -> str:
     """All matches, each compared with those whose keywords are near enough for an overlap."""
-    nearby = f"flatten(slice(found, greatest(d.first_word - {REACH}, 0) + 1, {4 * REACH + 1}))"
+    nearby = f"flatten(slice(found, greatest(d.first_word - {reach}, 0) + 1, {4 * reach + 1}))"
     overlaps = "o.first_word <= d.last_word AND d.first_word <= o.last_word"
     contains = "o.first_word <= d.first_word AND d.last_word <= o.last_word"
     wins_tie = "o.last_word - o.first_word > d.last_word - d.first_word OR o.rule < d.rule"

@@ -42,6 +42,29 @@ def test_there_are_hundreds_of_distinct_rules_that_compile():
         Signature("mit", "name", "no keyword").keywords()
 
 
+def test_a_long_signature_matches_and_an_endless_one_is_refused(spark):
+    words = " ".join(f"w{number}" for number in range(40))
+    signatures = [Signature("long", "text", rf"<key> {words}(?: \w+){{1,30}} (?:the )?end")]
+    assert signatures[0].reach() == 72
+    docs = documents(spark, [f"key {words}{' x' * 30} the end"])
+    assert scan_licenses(docs, signatures).first().labels == ["long"]
+    for pattern in ("<a> .* b", r"<a>(?: \w+)+", "<a>[^x]{2,}", r"(a b) <c> \1"):
+        with pytest.raises(ValueError, match="bounded number of words"):
+            scan_licenses(docs, [Signature("endless", "name", pattern)])
+
+
+def test_the_keyword_gate_loses_no_match_of_any_rule(spark):
+    chance, pieces = random.Random(4), " ".join(NOTICES).split()
+    stretches = [" ".join(pieces[at : at + 8]) for at in range(len(pieces))]
+    texts = [" ".join(chance.choices(stretches, k=12)) for _ in range(60)]
+    patterns = [re.sub(r"<([\w|]+)>", r"(?:\1)", own.pattern) for own in standard_signatures()]
+    ungated = [re.compile(f" (?:{pattern}) ", re.ASCII) for pattern in patterns]
+    for row in scan_licenses(documents(spark, texts)).collect():
+        text = " ".join(["", *words_of(row.text, "[0-9a-z\x80-\U0010ffff]+"), ""])
+        expected = {rule for rule, pattern in enumerate(ungated) if pattern.search(text)}
+        assert {found.rule for found in row.detections} == expected != set()
+
+
 def test_priority_containment_and_order_decide(spark):
     signatures = [
         Signature("short", "name", "<a> b"),
