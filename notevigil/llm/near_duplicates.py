@@ -8,7 +8,8 @@ Pairs are never listed. Equal sets first become one node. The members of each ba
 gathered under the bucket's leader, and compared in tiles of bounded size that return only a
 spanning forest. A first pass compares each node with the company of one leader, which settles a
 crowd of close copies in linear work. A second pass compares whatever that left apart with its whole
-crowd.
+crowd. Where many are left apart, as pages of one template are, the crowd is first broken up by its
+members' rarest shingles, which loses no link.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notevigil.functions.batches import from_matrix
+from notevigil.functions.batches import from_matrix, to_lists
 from notevigil.llm.tables import Carried
 from notevigil.llm.words import Words, chain, per_text, scramble, text_slices
 from notevigil.operators.frames import scalar_columns, summarise, top_ranked
@@ -36,6 +37,9 @@ from notevigil.sources.scratch import stage
 # A tile holds two blocks, each of about this many sets or shingles, whichever is reached first.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
 
+# A crowd is broken up if the first pass leaves more members than this apart.
+LOOSE_CROWD = 128
+
 # How many shingles are permuted, or laid out as matrix columns, at a time.
 SHINGLES_AT_ONCE = 2048
 
@@ -73,6 +77,11 @@ class Similarity:
             shingles = np.sort(runs[size - 1][start : start + count - size + 1])
             yield np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """The same sets as a column."""
+        sets = list(self.shingle_sets(texts))
+        return to_lists(np.concatenate(sets).view(np.int64), list(map(len, sets)))
+
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """A (set, minimum or maximum, permutation) array."""
         seeds = np.arange(1, self.n_bands * self.band_rows // 2 + 1, dtype=np.uint64)
@@ -110,7 +119,8 @@ def duplicate_classes(
     `component_id` is the smallest id that links lead to, and `kept` tells whether that is the row's
     own. No other column of the input is read. A null or blank text has the empty set and is linked
     with nothing. A null id is linked by its text, but names a class only if no other id does. Rows
-    that share an id are told apart by their texts, and repeated rows agree. No rows give no rows.
+    that share an id are told apart by their texts, and repeated rows agree. A text of any length
+    is read whole, and no rows give no rows.
     """
     prepare_session(docs.sparkSession)
     keyed = docs.select(_row_key(), "text")
@@ -199,14 +209,62 @@ def _links(keyed: DataFrame, sets: DataFrame, similarity: Similarity, block_sets
     homes = rooted.where("node = leader").selectExpr("leader", "root AS home")
     sizes = crowds.withColumn("n_rows", F.lit(1))
     placed = join_skewed(rooted, homes, ["leader"], "node", sizes=sizes)
-    return first.union(confirm(placed.selectExpr("*", "root NOT IN (leader, home) AS apart")))
+    placed = stage(placed.selectExpr("*", "root NOT IN (leader, home) AS apart"))
+    counts = ("count(*) AS n_rows", f"count_if(apart) > {LOOSE_CROWD} AS is_loose")
+    loose = stage(summarise(placed, ["leader"], *counts).where("is_loose"))
+    if loose.isEmpty():
+        return first.union(confirm(placed))
+
+    marked = join_skewed(placed, loose, ["leader"], "node", "left", sizes=loose)
+    nodes = marked.where("is_loose").select("node", "root", "n_shingles").distinct()
+    regrouped = _by_rare_shingles(nodes.join(texts, "node"), similarity)
+    members = marked.where("is_loose IS NULL").select(regrouped.columns).union(regrouped)
+    members = summarise(members, ["leader", "node", "n_shingles"], "any(apart) AS apart")
+    return first.union(confirm(members))
+
+
+def _by_rare_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """New crowds in which any two linked nodes with different roots meet, one of them `apart`.
+
+    Put every set in one order, rarest first. The first shingle that two linked sets share has all
+    their intersection from there on. That is at least t of either set, and 2t / (1 + t) of the
+    smaller one, which is the shingle's host (Xiao et al. 2008). A shingle without a host, such as
+    that of a template in pages with enough text of their own, brings nobody together.
+    """
+    sets = nodes.withColumn("text", per_text(similarity.shingle_lists, "array<long>"))
+    shingles = stage(sets).selectExpr("* EXCEPT (text)", "explode(text) AS shingle")
+    counts = stage(summarise(shingles, ["shingle"], "count(*) AS n_rows").where("n_rows > 1"))
+    rest = "bigint(row_number() OVER (PARTITION BY node ORDER BY n_rows DESC, shingle)) AS rest"
+    percent = similarity.percent
+    early = stage(
+        join_skewed(shingles, counts, ["shingle"], "node", sizes=counts)
+        .selectExpr("* EXCEPT (n_rows)", rest)
+        .where(f"100 * rest >= {percent} * n_shingles")
+        .selectExpr("*", f"{100 + percent} * rest >= {2 * percent} * n_shingles AS is_host")
+    )
+    per_root = ("count(*) AS n", "count_if(is_host) AS n_hosts", "min(node) AS leader")
+    groups = summarise(
+        summarise(early, ["shingle", "root"], *per_root),
+        ["shingle"],
+        "sum(n) AS n_rows",
+        "sum(n_hosts) AS n_hosts",
+        "sum(n) - max(n) AS n_strangers",
+        "max_by(root, n) AS home",
+        "min(leader) AS leader",
+    )
+    groups = stage(groups)
+    # Every pair that matters has a host, and also a stranger to the commonest root.
+    apart = "if(n_hosts < n_strangers, is_host, root != home) AS apart"
+    mixed = groups.where("n_hosts > 0 AND n_strangers > 0")
+    joined = join_skewed(early, mixed, ["shingle"], "node", sizes=groups)
+    return joined.selectExpr("leader", "node", "n_shingles", apart)
 
 
 def _deal(members: DataFrame, block_sets: int) -> DataFrame:
     """Each member's `tiles`, such that one that is `apart` meets every other member of its crowd.
 
     The members of each kind are hashed into blocks, and a tile is a pair of blocks of which at
-    least one is apart. A crowd of only one kind has no tiles.
+    least one is apart. A crowd of one, or with nobody apart, has no tiles.
     """
     members = stage(members.select("leader", "node", "n_shingles", "apart"))
     load = f"greatest(n_shingles, {BLOCK_SHINGLES // block_sets})"
@@ -214,8 +272,9 @@ def _deal(members: DataFrame, block_sets: int) -> DataFrame:
         members,
         ["leader"],
         f"ceil(sum({load}) FILTER (WHERE apart) / {BLOCK_SHINGLES}) AS n_apart",
-        f"ceil(sum({load}) FILTER (WHERE NOT apart) / {BLOCK_SHINGLES}) AS n_other",
-    ).dropna()
+        f"ceil(nvl(sum({load}) FILTER (WHERE NOT apart), 1) / {BLOCK_SHINGLES}) AS n_other",
+        "count(*) AS n_members",
+    ).where("n_apart > 0 AND n_members > 1")
     block = "if(apart, pmod(xxhash64(node), n_apart), n_apart + pmod(xxhash64(node), n_other))"
     partners = "array_remove(sequence(0L, n_apart + if(apart, n_other, 0) - 1), block)"
     tile = "xxhash64(leader, least(block, partner), greatest(block, partner))"

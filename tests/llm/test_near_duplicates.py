@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from notevigil.llm import queries, statements
+from notevigil.llm import near_duplicates, queries, statements
 from notevigil.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from tests.llm.corpus import VOCABULARY, document, documents, prose, words_of
 from tests.sql import assert_same_rows
@@ -36,7 +36,11 @@ def edited(text: str, n_edits: int, chance: random.Random) -> str:
     return " ".join(words)
 
 
-def test_crowds_chains_and_near_misses_across_small_tiles(spark, nothing_broadcast):
+@pytest.mark.parametrize("loose_crowd", [0, 20, 1_000])
+def test_crowds_chains_and_near_misses_across_small_tiles(
+    spark, nothing_broadcast, monkeypatch, loose_crowd
+):
+    monkeypatch.setattr(near_duplicates, "LOOSE_CROWD", loose_crowd)
     chance = random.Random(2)
     crowd = [edited(prose(1), chance.randint(0, 9), chance) for _ in range(90)]
     chain = [prose(2)]
@@ -50,6 +54,21 @@ def test_crowds_chains_and_near_misses_across_small_tiles(spark, nothing_broadca
     assert sorted(found.drop("text_hash").collect()) == brute_force(texts, 2)
 
 
+def test_pages_of_one_template_cost_work_in_proportion_to_their_number(spark, monkeypatch):
+    dealt, deal = [], near_duplicates._deal
+    monkeypatch.setattr(near_duplicates, "_deal", lambda *own: dealt.append(deal(*own)) or dealt[-1])
+    for n_pages in (2_000, 8_000):
+        pages = [f"{prose(-1, 80)} {prose(seed, 20)}" for seed in range(2, n_pages + 2)]
+        twins = [f"{page} and five more words here" for page in pages[:500]]
+        dealt.clear()
+        found = duplicate_classes(documents(spark, pages + twins), Similarity(shingle_words=2))
+        assert sorted(found["doc_id", "component_id"].collect()) == list(
+            enumerate([*range(n_pages), *range(500)])
+        )
+        n_texts = sum(own.selectExpr("explode(tiles)").count() for own in dealt)
+        assert n_texts < 2 * (n_pages + 500)
+
+
 def test_the_query_matches_its_statement(spark, medium_dir):
     database = duckdb.connect()
     database.execute(f"CREATE VIEW documents AS FROM '{medium_dir}/documents.parquet'")
