@@ -1,9 +1,9 @@
-"""What the trained models share: bounded samples, sums over tasks, and two optimisers."""
+"""What the trained models share: bounded samples, sums over tasks, and an optimiser."""
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,9 @@ from notevigil.sources.scratch import stage
 # Vectors travel from tasks in blocks of this many numbers; blocks of zeros stay behind.
 BLOCK = 4096
 
+# The most partial sums of a block that one task adds.
+FAN_IN = 32
+
 
 def bounded_sample(rows: DataFrame, payload: str, max_rows: int, max_bytes: int) -> pa.Table:
     """A repeatable sample of distinct rows, within both bounds on rows and on `payload` bytes.
@@ -41,32 +44,31 @@ def labelled_sample(
 
 
 def sum_over_tasks(
-    rows: DataFrame, vector_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int
+    rows: DataFrame,
+    n_tasks: int,
+    vector_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    length: int,
 ) -> np.ndarray:
-    """Add up the vector that each task makes of its rows. Executors do the adding."""
-    schema = "start long, amounts binary"
+    """Add up the vector that each of `n_tasks` makes of its rows, in a tree on the executors."""
 
-    def emit(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        filled = {start: block.astype(float).tobytes() for start, block in blocks if block.any()}
-        if filled:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = vector_of(batches).astype(float)
+        blocks = {start: vector[start : start + BLOCK] for start in range(0, length, BLOCK)}
+        if filled := {start: block.tobytes() for start, block in blocks.items() if block.any()}:
             yield pa.record_batch({"start": list(filled), "amounts": list(filled.values())})
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = vector_of(batches)
-        yield from emit((start, vector[start : start + BLOCK]) for start in range(0, length, BLOCK))
-
-    def add(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for start, amounts in zip(*batch.to_pydict().values()):
-                totals[start] = totals.get(start, 0) + np.frombuffer(amounts)
-        return totals
-
-    blocks = rows.mapInArrow(split, schema).repartition("start")
-    summed = blocks.mapInArrow(lambda batches: emit(add(batches).items()), schema)
+    def add(parts: pa.Table) -> pa.Table:
+        summed = sum(map(np.frombuffer, parts["amounts"].to_pylist()))
+        return parts.slice(0, 1).set_column(1, "amounts", pa.array([summed.tobytes()]))
+
+    sums = rows.mapInArrow(split, "start long, amounts binary")
+    sums = sums.withColumn("task", F.spark_partition_id())
+    for _ in range(math.ceil(math.log(max(n_tasks, 1), FAN_IN))):
+        sums = sums.withColumn("task", F.expr(f"task DIV {FAN_IN}"))
+        sums = sums.groupBy("start", "task").applyInArrow(add, sums.schema.toNullable())
     total = np.zeros(length)
-    for start, block in add(summed.toArrow().to_batches()).items():
-        total[start : start + BLOCK] = block
+    for start, amounts in sums.drop("task").collect():
+        total[start : start + BLOCK] += np.frombuffer(amounts)
     return total
 
 
@@ -98,39 +100,3 @@ class Adagrad:
         firsts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
         summed = np.add.reduceat(gradient.take(order, axis=0), firsts)
         self.step(name, summed, rows[firsts])
-
-
-def minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    point: np.ndarray,
-    tolerance: float = 1e-4,
-) -> np.ndarray:
-    """L-BFGS on a function that gives its value and gradient, until the value stops falling."""
-    value, gradient = objective(point)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=8)
-    while gradient.any():
-        step = -_curved(gradient, history)
-        while not (trial := objective(point + step))[0] <= value + 1e-4 * (gradient @ step):
-            step /= 2
-        point = point + step
-        if value - trial[0] <= tolerance * abs(value):
-            break
-        if step @ (trial[1] - gradient) > 0:
-            history.append((step, trial[1] - gradient))
-        value, gradient = trial
-    return point
-
-
-def _curved(gradient: np.ndarray, history: deque) -> np.ndarray:
-    """The gradient times the inverse curvature that the recent steps and changes suggest."""
-    if not history:
-        return gradient / np.linalg.norm(gradient)
-    direction, shares = gradient.copy(), []
-    for step, change in reversed(history):
-        shares.append((step @ direction) / (step @ change))
-        direction -= shares[-1] * change
-    step, change = history[-1]
-    direction *= (step @ change) / (change @ change)
-    for (step, change), share in zip(history, reversed(shares)):
-        direction += step * (share - (change @ direction) / (step @ change))
-    return direction

@@ -1,30 +1,47 @@
 """Training the self-attention language model on a whole corpus, and scoring texts with it.
 
-Texts are encoded once. Training is local SGD with parameter averaging (Zinkevich et al. 2010): in
-each epoch every task trains a copy on all of its rows, and the copies are averaged by tokens seen.
-A short warm-up comes first, so that the copies start in one valley and their mean is meaningful.
+Texts are encoded once. Training is local SGD with parameter averaging (Zinkevich et al. 2010). The
+rows are hashed into waves of groups. Each group trains a copy of the model on an executor, and the
+mean of a wave's copies starts the next wave. The waves grow from a single group, so that the copies
+stay in one valley and their mean is meaningful. Every row is in exactly one group.
 """
 
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterator
+import itertools
+import math
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from notevigil.functions.sql import literal
 from notevigil.llm.attention import AttentionModel, Shape
-from notevigil.llm.fitting import Adagrad, bounded_sample, sum_over_tasks
+from notevigil.llm.fitting import Adagrad, sum_over_tasks
 from notevigil.llm.subwords import Subwords
 from notevigil.llm.tables import Carried
 from notevigil.llm.words import per_text
+from notevigil.operators.frames import scalar_columns
 
 WINDOWS_PER_STEP = 512
 LEARNING_RATE = 0.2
 
-# The warm-up takes smaller steps, on a sample within these bounds.
-WARM_UP_WINDOWS, WARM_UP_ROWS, WARM_UP_BYTES = 128, 4_000, 8 << 20
+# The tokens in the first group. Each wave has four times the groups of the one before, and they are
+# twice as large until they have `GROUP_TOKENS`.
+FIRST_TOKENS, GROUP_TOKENS = 1 << 20, 1 << 23
+
+# A small group takes smaller steps, so that it still takes about this many.
+STEPS_PER_GROUP = 1_000
+
+# About how many tokens are cut into windows and shuffled at a time.
+TOKENS_AT_ONCE = 1 << 21
+
+# Changes are added as whole multiples of this, so that the order of adding does not matter.
+GRAIN = 2.0**-24
 
 # Words repeat more in a larger slice, so fewer of them have to be encoded.
 ENCODING_SLICE_BYTES = 4 << 20
@@ -41,19 +58,36 @@ def encode_texts(docs: DataFrame, subwords: Subwords) -> DataFrame:
     return carried.restore(carried.rows.withColumn("subword_ids", ids), "subword_ids").drop("text")
 
 
+class Wave(NamedTuple):
+    """The rows whose draw, between 0 and 1, is from `low` to below `high`, in so many groups."""
+
+    low: float
+    high: float
+    n_groups: int
+
+
+def plan_waves(n_tokens: int, first_tokens: int = FIRST_TOKENS) -> Iterator[Wave]:
+    """Waves that cover a corpus, in a number that grows with the logarithm of its size."""
+    done, n_groups, size = 0, 1, first_tokens
+    while done < n_tokens:
+        taken = min(n_groups * size, n_tokens - done)
+        yield Wave(done / n_tokens, (done + taken) / n_tokens, math.ceil(taken / size))
+        done, n_groups, size = done + taken, 4 * n_groups, min(2 * size, GROUP_TOKENS)
+
+
 def fit_language_model(
     encoded: DataFrame,
     subwords: Subwords,
     shape: Shape = Shape(),
     epochs: int = 1,
-    warm_up_steps: int = 800,
+    first_tokens: int = FIRST_TOKENS,
 ) -> AttentionModel:
-    """Train on every token of every row of a table from `encode_texts`.
+    """Train on every token of every row of a table from `encode_texts`, once per epoch.
 
-    Repeated rows count as often as they occur. Without rows, all subwords are equally likely. The
-    weights depend a little on how the rows are partitioned, but not on retries or on timing.
+    Repeated rows count as often as they occur, and their other columns spread copies of one text
+    over the groups. Without rows, all subwords are equally likely. The weights depend on the rows
+    alone, not on their files, their partitions or the number of cores.
     """
-    ids = encoded.select("subword_ids")
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(subwords.size + 1)
@@ -62,43 +96,89 @@ def fit_language_model(
             counts[-1] += len(batch)
         return counts
 
-    counts = sum_over_tasks(ids, count, subwords.size + 1)
+    ids = encoded.select("subword_ids")
+    counts = sum_over_tasks(ids, ids.rdd.getNumPartitions(), count, subwords.size + 1)
     model = AttentionModel(counts, shape)
-    optimiser = Adagrad(model.weights, LEARNING_RATE, damping=1.0)
-    thinned = ids.where(f"pmod(hash(subword_ids), {int(counts[-1]) // WARM_UP_ROWS + 1}) = 0")
-    if len(sample := bounded_sample(thinned, "subword_ids", WARM_UP_ROWS, WARM_UP_BYTES)):
-        windows, real, _ = shape.windows(subwords.unpack(sample[0]), model.end)
-        random = np.random.default_rng(0)
-        for step in random.integers(len(windows), size=(warm_up_steps, WARM_UP_WINDOWS)):
-            model.learn(windows[step], real[step], optimiser)
-    for epoch in range(epochs if counts.any() else 0):
-        _train_epoch(ids, subwords, model, optimiser, epoch)
+    learner = Learner(model, Adagrad(model.weights, LEARNING_RATE, damping=1.0))
+    for epoch, wave in itertools.product(range(epochs), plan_waves(counts.sum(), first_tokens)):
+        draw = f"xxhash64({epoch}, {', '.join(scalar_columns(encoded))})"
+        share = f"shiftrightunsigned(draw, 11) / {literal(2.0**53)}"
+        groups = (
+            encoded.selectExpr(f"{draw} AS draw", "subword_ids")
+            .where(f"{share} >= {literal(wave.low)} AND {share} < {literal(wave.high)}")
+            .selectExpr("*", f"int(pmod(draw, {wave.n_groups})) AS group")
+            .repartitionById(wave.n_groups, "group")
+            .sortWithinPartitions("group", "draw")
+        )
+        n_windows = counts.sum() * (wave.high - wave.low) / wave.n_groups / shape.stride
+        per_step = int(np.clip(n_windows / STEPS_PER_GROUP, 32, WINDOWS_PER_STEP))
+        _train_wave(groups, wave.n_groups, subwords, learner, per_step)
     return model
 
 
-def _train_epoch(
-    ids: DataFrame, subwords: Subwords, model: AttentionModel, optimiser: Adagrad, seed: int
-) -> None:
-    shared = ids.sparkSession.sparkContext.broadcast((model, optimiser))
+class Learner(NamedTuple):
+    """A model with the optimiser that is training it."""
 
-    def weighted_changes(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        own, own_optimiser = copy.deepcopy(shared.value)
-        random, n_tokens = np.random.default_rng(seed), 0
-        for batch in batches:
-            windows, real, _ = own.shape.windows(subwords.unpack(batch[0]), own.end)
-            n_tokens += int(real.sum())
-            n_steps = -(-len(windows) // WINDOWS_PER_STEP)
-            for step in np.array_split(random.permutation(len(windows)), n_steps):
-                own.learn(windows[step], real[step], own_optimiser)
-        changes = [
-            (own.weights[name] - old).ravel() for name, old in shared.value[0].weights.items()
-        ]
-        return np.concatenate([*changes, [1]]) * n_tokens
+    model: AttentionModel
+    optimiser: Adagrad
 
-    ends = np.cumsum([array.size for array in model.weights.values()])
-    *changes, n_tokens = np.split(sum_over_tasks(ids, weighted_changes, int(ends[-1]) + 1), ends)
-    for array, change in zip(model.weights.values(), changes):
-        array += change.reshape(array.shape) / n_tokens
+    def train(self, sequences: Iterable[np.ndarray], windows_per_step: int) -> None:
+        """Take steps on all the windows of some sequences."""
+        random = np.random.default_rng(0)
+        for some in _in_portions(sequences):
+            windows, real, _ = self.model.shape.windows(some, self.model.end)
+            n_steps = math.ceil(len(windows) / windows_per_step)
+            for step in np.array_split(random.permutation(len(windows)), n_steps):
+                self.model.learn(windows[step], real[step], self.optimiser)
+
+    def state(self) -> np.ndarray:
+        """All the weights, and the logarithms of the optimiser's sums, as one vector."""
+        arrays = [*self.model.weights.values(), *map(np.log, self.optimiser.squares.values())]
+        return np.concatenate([array.ravel() for array in arrays])
+
+    def move(self, change: np.ndarray) -> None:
+        """Add a vector to the `state`."""
+        ends = np.cumsum([array.size for array in self.model.weights.values()])
+        parts = np.hsplit(change.reshape(2, -1), ends)
+        for (name, weights), (added, scaled) in zip(self.model.weights.items(), parts):
+            weights += added.reshape(weights.shape)
+            self.optimiser.squares[name] *= np.exp(scaled).reshape(weights.shape)
+
+
+def _in_portions(sequences: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    held, n_tokens = [], 0
+    for ids in sequences:
+        if n_tokens >= TOKENS_AT_ONCE:
+            yield held
+            held, n_tokens = [], 0
+        held.append(ids)
+        n_tokens += len(ids) + 1
+    yield held
+
+
+def _train_wave(
+    groups: DataFrame, n_groups: int, subwords: Subwords, learner: Learner, windows_per_step: int
+) -> None:
+    shared = groups.sparkSession.sparkContext.broadcast(learner)
+
+    def changes(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        rows = (
+            row
+            for batch in batches
+            for row in zip(batch["group"].to_pylist(), subwords.unpack(batch["subword_ids"]))
+        )
+        total = np.zeros(length + 1)
+        for _, group in itertools.groupby(rows, itemgetter(0)):
+            own = copy.deepcopy(shared.value)
+            own.train((ids for _, ids in group), windows_per_step)
+            total[:-1] += np.rint((own.state() - shared.value.state()) / GRAIN)
+            total[-1] += 1
+        return total
+
+    length = len(learner.state())
+    summed = sum_over_tasks(groups, n_groups, changes, length + 1)
+    learner.move(summed[:-1] * GRAIN / max(summed[-1], 1))
+    shared.unpersist()
 
 
 def score_texts(encoded: DataFrame, subwords: Subwords, model: AttentionModel) -> DataFrame:
@@ -106,6 +186,7 @@ def score_texts(encoded: DataFrame, subwords: Subwords, model: AttentionModel) -
 
     Overlapping windows score each token exactly once, however long the text. An empty or null text
     is its end alone. Equal texts score alike up to single-precision rounding. No rows give no rows.
+    Input columns named like the added ones are replaced, and all others pass through.
     """
     carried = Carried(encoded, "subword_ids")
     shared = encoded.sparkSession.sparkContext.broadcast(model)

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notevigil.llm.fitting import labelled_sample, minimise, sigmoid
+from notevigil.functions.descent import minimise
+from notevigil.llm.fitting import labelled_sample, sigmoid
 from notevigil.llm.tables import Carried
 from notevigil.llm.words import Words, buckets, chain, folding, per_text, scramble, text_slices
 
@@ -133,7 +134,8 @@ def grade_documents(
     A document is kept if that probability reaches `min_probability`; a tie passes. Texts are read
     whole, and equal texts get equal results. A null or blank text has no features, so only the
     thresholds grade it, and it is never kept. Without a model the numbers are null and every other
-    text is kept. No rows give no rows.
+    text is kept. No rows give no rows. Input columns named like the added ones are replaced, and
+    all others pass through.
     """
     carried = Carried(docs, "text")
     numbers = "struct<expected_grade:double,tail_probability:double>"

@@ -23,11 +23,17 @@ _PIECE = r" ?[^ ]{1,256}"
 class Subwords:
     """Encodes the words of texts, with A-Z in lower case. The ids run from 0 to below `size`.
 
-    `path` names a file of ranks in tiktoken's format, by default one in the folder that the
-    environment variable TOKENIZER_DIR names. Only the machine that submits the job reads it.
+    `path` names a file of ranks in tiktoken's format, as the makers of public byte-level BPE
+    tokenizers publish them; none comes with the library. The default is `DEFAULT_VOCABULARY` in the
+    folder that the environment variable TOKENIZER_DIR names. Only the submitting machine reads it.
     """
 
     def __init__(self, path: str | None = None):
+        if not path and not os.environ.get("TOKENIZER_DIR"):
+            raise ValueError(
+                "no subword vocabulary: pass the path of a file of BPE ranks in tiktoken's format, "
+                f"or set TOKENIZER_DIR to a folder that holds one named {DEFAULT_VOCABULARY}"
+            )
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         lines = map(bytes.split, file.read_bytes().splitlines())
         self._ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}

@@ -26,6 +26,9 @@ WIDTHS, N_FILTERS = (1, 2, 3), 8
 # A row's class ratio is pulled towards even by this many imagined documents.
 PRIOR_DOCUMENTS = 10
 
+# The loss is compared after whole epochs that come to at least this many steps.
+STEPS_PER_COMPARISON = 100
+
 # The table's extra last row stays zero; it pads every text, so that no window spans two.
 _PADDING = 1 << TABLE_BITS
 _LETTERS = folding(lower=True, separators=string.punctuation)
@@ -80,9 +83,9 @@ class TextCnn:
         return self._decide(np.maximum.reduceat(maps, batch.starts[:-1], axis=1))[1]
 
     def fit(
-        self, texts: pa.Array, positive: np.ndarray, steps: int = 300, batch_size: int = 32
+        self, texts: pa.Array, positive: np.ndarray, tolerance: float = 0.01, batch_size: int = 32
     ) -> TextCnn:
-        """Count the class ratios, then lower the log loss by minibatch steps.
+        """Count the class ratios, then run whole epochs until the loss gains under `tolerance`.
 
         A training text sees the ratios without its own counts, as an unseen text would.
         """
@@ -94,13 +97,21 @@ class TextCnn:
         optimiser = Adagrad({k: v for k, v in self.weights.items() if k != "embeddings"}, rate=0.2)
         embedder = Adagrad({"embeddings": self.weights["embeddings"]}, rate=0.02, damping=1.0)
         random = np.random.default_rng(self.seed)
-        for _ in range(steps):
-            chosen = random.integers(len(texts), size=batch_size)
+
+        def step(chosen: np.ndarray) -> float:
             batch = Batch.of(texts.take(chosen))
             own = positive[chosen][batch.owners()]
             ratios = _log_ratios(negatives[batch.rows] - ~own, positives[batch.rows] - own, share)
             inputs = self._embed(batch, ratios * (batch.rows != _PADDING))
-            self._learn(batch, inputs, positive[chosen], optimiser, embedder)
+            return self._learn(batch, inputs, positive[chosen], optimiser, embedder)
+
+        def epoch() -> float:
+            batches = np.array_split(random.permutation(len(texts)), n_steps)
+            return sum(map(step, batches)) / len(texts)
+
+        n_steps, losses = -(-len(texts) // batch_size), [np.inf]
+        while len(losses) == 1 or losses[-2] - losses[-1] >= tolerance:
+            losses.append(np.mean([epoch() for _ in range(-(-STEPS_PER_COMPARISON // n_steps))]))
         return self
 
     def _embed(self, batch: Batch, ratios: np.ndarray) -> np.ndarray:
@@ -119,8 +130,8 @@ class TextCnn:
         hidden = np.maximum(pooled.T + self.weights["offsets"], 0).astype(np.float64)
         return hidden, sigmoid(hidden @ self.weights["output"] + self.weights["bias"])
 
-    def _learn(self, batch, inputs, positive, optimiser: Adagrad, embedder: Adagrad) -> None:
-        """One step. Gradients flow only through the window that won each pool."""
+    def _learn(self, batch, inputs, positive, optimiser: Adagrad, embedder: Adagrad) -> float:
+        """One step, giving the loss before it. Gradients flow only through each pool's winner."""
         maps = self._convolve(inputs)
         spans = zip(batch.starts[:-1], batch.starts[1:])
         peaks = np.stack([start + maps[:, start:stop].argmax(axis=1) for start, stop in spans])
@@ -138,6 +149,7 @@ class TextCnn:
             by_row = np.tile(by_word.reshape(-1, LEARNED_SIZE), (N_VIEWS, 1))
             embedder.step_lookups("embeddings", by_row, batch.rows[:, windows].ravel())
         self.weights["embeddings"][_PADDING] = 0
+        return -np.log(np.maximum(1 - np.abs(error), 1e-12)).sum()
 
 
 def _document_counts(texts: pa.Array, positive: np.ndarray) -> np.ndarray:

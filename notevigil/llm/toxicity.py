@@ -23,8 +23,9 @@ def fit_toxicity_model(
     """Train on `labels` (`doc_id`, `toxic` 0 or 1).
 
     Training reads a repeatable sample of whole labelled texts, of at most `max_rows` rows and
-    `max_bytes` bytes. Rows with a null id, text or label are left out, and copies of a text count
-    once per label. Without any labelled text, the model gives every text the same low score.
+    `max_bytes` bytes, and goes over all of them until the loss settles. Rows with a null id, text
+    or label are left out, and copies of a text count once per label. Without any labelled text, the
+    model gives every text the same low score.
     """
     texts, toxic = labelled_sample(docs, labels, "toxic", max_rows, max_bytes)
     return TextCnn().fit(texts, toxic > 0)
@@ -33,7 +34,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     """Add `score`, from 0 to 1, which depends on the whole text and on nothing else.
 
-    A null text scores as an empty one, equal texts score alike, and no rows give no rows.
+    A null text scores as an empty one, equal texts score alike, and no rows give no rows. An input
+    column `score` is replaced, and all others pass through.
     """
     carried = Carried(docs, "text")
     shared = docs.sparkSession.sparkContext.broadcast(model)

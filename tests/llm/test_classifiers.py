@@ -10,9 +10,16 @@ import pytest
 
 from notevigil.llm import queries
 from notevigil.llm.fitting import bounded_sample
-from notevigil.llm.quality_model import fit_quality_model, grade_documents, ordinal_loss
+from notevigil.llm.quality_model import (
+    FEATURE_BITS,
+    OrdinalModel,
+    fit_quality_model,
+    grade_documents,
+    ordinal_loss,
+    text_features,
+)
 from notevigil.llm.tables import read_table
-from notevigil.llm.text_cnn import TextCnn
+from notevigil.llm.text_cnn import WIDTHS, Batch, TextCnn
 from notevigil.llm.toxicity import calibrate_thresholds, flag_toxic
 from tests.llm.corpus import documents, prose, table
 
@@ -27,6 +34,21 @@ def test_ordinal_gradients_equal_finite_differences():
     assert np.concatenate(loss(point)[1:]) == pytest.approx(slopes, abs=1e-6)
 
 
+def test_grades_equal_the_cumulative_link_written_out():
+    weights = np.random.default_rng(0).normal(size=1 << FEATURE_BITS)
+    model, texts = OrdinalModel(np.array([1, 2, 5]), weights, np.array([-1, 1])), ["", prose(1), "a a"]
+    for text, found in zip(texts, model.predict(pa.array(texts), min_grade=2).to_pylist()):
+        latent = sum(weights[own] * value for _, own, value in zip(*text_features(pa.array([text]))))
+        second, third = (1 / (1 + np.exp(threshold - latent)) for threshold in (-1, 1))
+        expected = 1 * (1 - second) + 2 * (second - third) + 5 * third
+        assert list(found.values()) == pytest.approx([expected, second])
+
+
+def test_a_probability_that_ties_with_the_least_is_kept(spark):
+    even = OrdinalModel(np.array([0, 1]), np.zeros(1 << FEATURE_BITS), np.zeros(1))
+    assert grade_documents(documents(spark, ["a"]), even, min_grade=1).first()[-2:] == (0.5, True)
+
+
 def test_four_grades_are_recovered_in_order_on_held_out_texts(spark):
     chance, grades = random.Random(6), [1, 2, 3, 5]
     texts = [
@@ -73,6 +95,36 @@ def test_the_network_finds_one_unseen_inflection_anywhere_in_a_long_text():
     assert model.predict(pa.array([long])) == pytest.approx(scores[2], rel=1e-4)
 
 
+def test_every_text_trains_the_network_equally_often(monkeypatch):
+    seen, learn = [], TextCnn._learn
+
+    def watched(model, batch, *others):
+        seen.extend(np.diff(batch.starts).tolist())
+        return learn(model, batch, *others)
+
+    monkeypatch.setattr(TextCnn, "_learn", watched)
+    TextCnn().fit(pa.array(prose(n, n) for n in range(150)), np.arange(150) % 2 == 0)
+    lengths, counts = np.unique(seen, return_counts=True)
+    assert len(lengths) == 150 and counts.min() == counts.max() > 1
+
+
+def test_scores_equal_the_convolution_written_window_by_window():
+    model, chance, texts = TextCnn(), np.random.default_rng(0), ["", "One", prose(1, 9)]
+    model.ratios = chance.normal(size=model.ratios.shape)
+    model.weights = weights = {n: chance.normal(0, 0.2, own.shape) for n, own in model.weights.items()}
+    model.ratios[-1] = weights["embeddings"][-1] = 0
+    for text, score in zip(texts, model.predict(pa.array(texts))):
+        rows = Batch.of(pa.array([text])).rows.T
+        words = [[*model.ratios[own], *weights["embeddings"][own].sum(axis=0)] for own in rows]
+        pooled = [
+            max((taps * words[at : at + width]).sum() for at in range(len(words) - width + 1))
+            for width in WIDTHS
+            for taps in weights[f"filters{width}"].transpose(1, 0, 2)
+        ]
+        logit = np.maximum(pooled + weights["offsets"], 0) @ weights["output"] + weights["bias"][0]
+        assert score == pytest.approx(1 / (1 + np.exp(-logit)), rel=1e-4)
+
+
 def test_held_out_toxicity_is_found_without_its_labels(spark, medium_dir, tmp_path):
     labels = read_table(spark, medium_dir, "labels")
     scores = queries.toxicity_scores(spark, medium_dir)

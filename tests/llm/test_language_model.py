@@ -10,13 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from notevigil.llm import queries
+from notevigil.llm import fitting, language_model, queries
 from notevigil.llm.attention import AttentionModel, Shape
 from notevigil.llm.fitting import Adagrad
 from notevigil.llm.subwords import Subwords
 from notevigil.llm.tables import read_table
 from notevigil.llm.unigram import unigram_scores
-from tests.llm.corpus import ODD_ROWS, documents, words_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
 SHAPE, N_IDS = Shape(embedding=4, hidden=5, context=2, stride=3, branching=3), 12
 
@@ -85,6 +85,45 @@ def test_gradients_equal_finite_differences(model):
             assert gradients[name][index] == pytest.approx(slope, abs=1e-4), (name, index)
 
 
+def test_scores_equal_attention_written_token_by_token(model):
+    ids, weights = [3, 1, 4, 1, 5, 9, 2, 6], model.weights
+    stream, expected = [model.end] * (SHAPE.context + 1) + ids + [model.end], []
+    for number, target in enumerate([*ids, model.end]):
+        start = number - number % SHAPE.stride
+        seen = weights["embeddings"][stream[start : number + SHAPE.context + 1]][::-1]
+        odds = np.exp(seen @ (seen[0] @ weights["query"]) + weights["recency"][: len(seen)])
+        context = odds @ seen / odds.sum()
+        hidden = np.tanh(seen[0] @ weights["from_token"] + context @ weights["from_context"])
+        choices = np.exp([*hidden[:-1], 1] @ weights["choices"])
+        path = zip(model.nodes[:, target], model.branches[:, target])
+        expected.append(sum(np.log(choices[n, b] / choices[n].sum()) for n, b in path if n >= 0))
+    assert scored(model, ids) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("n_tokens", [1, 5 << 20, 10**13])
+def test_the_waves_take_every_row_once_in_groups_of_bounded_size(n_tokens):
+    lows, highs, n_groups = np.array(list(language_model.plan_waves(n_tokens))).T
+    assert [*lows, 1] == [0, *highs] and len(lows) < 16
+    assert ((highs - lows) * n_tokens / n_groups).max() <= language_model.GROUP_TOKENS + 1
+
+
+def test_the_model_does_not_depend_on_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "FAN_IN", 3)
+    subwords = Subwords()
+    encoded = language_model.encode_texts(documents(spark, list(map(prose, range(60)))), subwords)
+    one, other = (
+        language_model.fit_language_model(encoded.repartition(n), subwords, first_tokens=3_000)
+        for n in (1, 32)
+    )
+    assert all((one.weights[name] == other.weights[name]).all() for name in one.weights)
+
+
+def test_a_missing_vocabulary_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        Subwords()
+
+
 def test_subword_ids_decode_to_the_words():
     subwords, texts = Subwords(), [row[1] or "" for row in ODD_ROWS]
     for text, ids in zip(texts, subwords.unpack(subwords.encode(pa.array(texts))), strict=True):
