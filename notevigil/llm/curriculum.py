@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notevigil.functions.sql import constant, let, literal
@@ -54,23 +54,17 @@ def plan_curriculum(
 
     The order within a source is a hash of id, size and `seed`, so reruns agree. Null is a source
     like any other. A source without a schedule or weight, and a document without words, give
-    nothing. Repeated rows are separate documents. No rows give no rows.
+    nothing. Repeated rows are separate documents. No rows give no rows. Input columns named like
+    the added ones are replaced, and all others pass through.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("the budget must not be negative, and max_epochs must be at least 1")
     carried = Carried(sized, "doc_id", "source", "size")
-    rows = carried.rows.withColumns(
-        {
-            "group": F.struct("source"),
-            "size": F.coalesce("size", F.lit(0)),
-            "draw": F.xxhash64("doc_id", "size", F.lit(seed)),
-        }
-    )
+    rows = _drawn(carried.rows, seed)
     tally = stage(rows.select("group", "size", "draw"))
-    targets = _targets(tally, schedules, budget_share, max_epochs)
+    targets = _targets(_sources(tally, schedules), budget_share, max_epochs)
     queued = queue_up(rows, tally, "group", F.col("size"), F.xxhash64(*scalar_columns(rows)))
-    middles = f"transform(sequence(0, {max_epochs - 1}), n -> n * source_size + ahead + size / 2)"
-    due = f"filter({middles}, middle -> size > 0 AND middle < target)"
+    due = f"filter({_middles(max_epochs)}, middle -> size > 0 AND middle < target)"
     planned = (
         Lookup(targets, "group")
         .join(queued)
@@ -80,6 +74,28 @@ def plan_curriculum(
     return carried.restore(planned, "source_size", "target", "taken", "positions")
 
 
+def with_positions(takings: DataFrame, schedules: DataFrame, seed: int = 0) -> DataFrame:
+    """Add `epoch` and `position` to a sized mix that was saved without them, a row per taking.
+
+    The same schedules and `seed` give back the planned positions, except that a source's demand now
+    ends at the words that it gave rather than at its target. A row that no plan would have taken,
+    for lack of words or weight, comes at the end. No rows give no rows.
+    """
+    carried = Carried(takings, "doc_id", "source", "size")
+    rows, document = _drawn(carried.rows, seed), ["group", "size", "draw"]
+    tally = stage(summarise(rows, document, "int(count(*)) AS n_takings"))
+    given = summarise(tally, ["group"], "double(sum(size * n_takings)) AS target")
+    targets = Lookup(stage(_sources(tally, schedules).join(given, "group")), "group")
+    position = f"if(size > 0 AND weight > 0 AND middle < target, {_position_of('middle')}, 1D)"
+    due = targets.join(queue_up(tally, tally, "group", F.col("size"))).selectExpr(
+        *document, f"transform({_middles('n_takings')}, middle -> {position}) AS positions"
+    )
+    copies = Window.partitionBy(document).orderBy(F.xxhash64(*scalar_columns(rows)))
+    numbered = rows.withColumn("epoch", F.row_number().over(copies) - 1).join(due, document)
+    placed = numbered.withColumn("position", F.expr("positions[epoch]"))
+    return carried.restore(placed, "epoch", "position")
+
+
 def training_order(planned: DataFrame) -> DataFrame:
     """One row per taking of a document, with its `epoch` and `position`, range-sorted by that."""
     carried = Carried(planned, "doc_id", "positions")
@@ -88,10 +104,23 @@ def training_order(planned: DataFrame) -> DataFrame:
     return carried.restore(ordered, "epoch", "position").drop("positions")
 
 
-def _targets(
-    tally: DataFrame, schedules: DataFrame, budget_share: float, max_epochs: int
-) -> DataFrame:
-    """Each source's size, target, schedule, and the `areas` under the schedule up to each knot."""
+def _drawn(rows: DataFrame, seed: int) -> DataFrame:
+    return rows.withColumns(
+        {
+            "group": F.struct("source"),
+            "size": F.coalesce("size", F.lit(0)),
+            "draw": F.xxhash64("doc_id", "size", F.lit(seed)),
+        }
+    )
+
+
+def _middles(n_epochs: int | str) -> str:
+    """How many words its source has given at the middle of a queued document, in each epoch."""
+    return f"transform(sequence(0, {n_epochs} - 1), n -> n * source_size + ahead + size / 2)"
+
+
+def _sources(tally: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Each source's size, schedule and weight, and the `areas` under the schedule at each knot."""
     knots = "CAST(if(size(weights) = 1, concat(weights, weights), weights) AS array<double>)"
     trapezium = "(get(knots, k - 1) + get(knots, k)) / 2 / (size(knots) - 1)"
     areas = f"""aggregate(
@@ -108,15 +137,19 @@ def _targets(
     sources = stage(
         summarise(tally, ["group"], "sum(size) AS source_size")
         .join(given, "group", "left")
-        .selectExpr("*", f"{areas} AS areas", f"{max_epochs} * source_size AS cap")
+        .selectExpr("*", f"{areas} AS areas")
         .selectExpr("*", "coalesce(element_at(areas, -1), 0D) AS weight")
     )
-    total, valid = sources.selectExpr("coalesce(sum(source_size), 0)", "every(valid)").first()
-    if valid is False:
+    if sources.selectExpr("every(valid)").first()[0] is False:
         raise ValueError("a source needs one schedule, of finite weights that are not negative")
-    level = literal(_water_level(sources, budget_share * total))
-    target = f"least(double(cap), weight * {level}) AS target"
-    return sources.selectExpr("group", "source_size", "knots", "areas", "weight", target)
+    return sources.drop("valid")
+
+
+def _targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
+    capped = sources.selectExpr("*", f"{max_epochs} * source_size AS cap")
+    total = sources.selectExpr("coalesce(sum(source_size), 0)").first()[0]
+    level = literal(_water_level(capped, budget_share * total))
+    return capped.selectExpr("* EXCEPT (cap)", f"least(double(cap), weight * {level}) AS target")
 
 
 def _water_level(sources: DataFrame, budget: float) -> float:

@@ -92,6 +92,20 @@ def plan_mix(sized: DataFrame) -> DataFrame:
     return curriculum.plan_curriculum(sized, schedules, BUDGET_SHARE, MAX_EPOCHS)
 
 
+def shard_mix(mixed: DataFrame) -> DataFrame:
+    """Shards of a saved mix, in each of which the slots follow the whole curriculum.
+
+    The tree is not cut by source, so that every shard has its share of all the sources.
+    """
+    schedules = curriculum.schedules_in_turn(mixed, SCHEDULES)
+    sharded = sharding.assign_shards(mixed, ["lang", "n_chars"], n_shards=N_SHARDS, slots=False)
+    sized = curriculum.with_sizes(sharded.withColumnRenamed("size", "n_bytes"))
+    slotted = sharding.slots_by_position(curriculum.with_positions(sized, schedules))
+    return slotted.select(
+        *mixed.columns, F.col("n_bytes").alias("size"), "shard", "slot", "epoch", "position"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from every document and when, in the order of first use; unused ones last."""
     sized = curriculum.with_sizes(_documents(spark, data_dir)).select("doc_id", "source", "size")

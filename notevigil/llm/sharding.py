@@ -51,18 +51,21 @@ def assign_shards(
     dimensions: Sequence[str] = ("lang", "source", "n_chars"),
     target_bytes: int = 1 << 30,
     n_shards: int | None = None,
+    slots: bool = True,
 ) -> DataFrame:
     """Add `size` (UTF-8 bytes of the text, plus 1), `shard` and `slot`, both counted from 0.
 
     Nodes are cut until their leaves hold about `target_bytes`; `n_shards` instead sets the target
     to that share of the corpus. Each cut misses its goal by half a document at most. Numbers and
     times are dimensions in their own order, and other values in the order of their hashes. Widths
-    are relative to the whole corpus. Slots are gapless, in a repeatable shuffled order.
+    are relative to the whole corpus. Slots are gapless, in a repeatable shuffled order. Without
+    `slots` there are none and no document moves; `slots_by_position` can add them later.
 
     Null metadata lies below all values, and a null text has no bytes. Documents with equal
     metadata, even with equal texts, are divided by a hash of id and text, so a hot value does not
     unbalance the shards. Rows that also agree in id stay together, in slots of their own. A text
-    is never cut: one larger than the target can leave shards empty. No rows give no rows.
+    is never cut: one larger than the target can leave shards empty. No rows give no rows. Input
+    columns named like the added ones are replaced, and all others pass through.
     """
     if not dimensions or target_bytes < 1 or (n_shards is not None and n_shards < 1):
         raise ValueError("sharding needs a dimension, and a target size or count of at least 1")
@@ -85,10 +88,24 @@ def assign_shards(
     points, rows = (compute_once(table, "keys", keys) for table in (points, rows))
     shard = _grow_tree(points, axes, n_shards)
     points, rows = (table.withColumn("shard", shard) for table in (points, rows))
+    if not slots:
+        return carried.restore(rows, "size", "shard")
     slotted = queue_up(rows, points, "shard", F.lit(1)).withColumn("slot", F.col("ahead"))
     return carried.restore(slotted, "size", "shard", "slot")
 
 
+def slots_by_position(sharded: DataFrame) -> DataFrame:
+    """Add `slot`, gapless from 0 within each `shard`, in the order of a `position` from 0 to 1.
+
+    Ties go by `doc_id`, and a null position comes last.
+    """
+    carried = Carried(sharded, "doc_id", "shard", "position")
+    spread_out = f"bigint((greatest(least(position, 1D), 0D) - 0.5D) * {literal(1.8e19)})"
+    rows = carried.rows.withColumn("draw", F.expr(spread_out))
+    slotted = queue_up(rows, rows, "shard", F.lit(1), F.col("doc_id"))
+    return carried.restore(slotted.withColumn("slot", F.col("ahead")), "slot")
+
+
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     """Save the result of `assign_shards` at a new path: a folder per shard, in slot order."""
     return write_table(sharded.orderBy("shard", "slot"), path, "shard")

@@ -15,7 +15,7 @@ VOCABULARY = [a + b + c for a in SYLLABLES for b in SYLLABLES for c in ["", *SYL
 
 # Names that the operators use for their own working and result columns, and some awkward ones.
 CLASHING = """size score kept words key node draw shard slot group labels leaks rules target limits
-    carried_0 Stretch positions threshold subword_ids a.b""".split()
+    carried_0 Stretch positions threshold subword_ids runs found secrets scanned a.b""".split()
 
 
 def prose(seed: int, n_words: int = 120) -> str:

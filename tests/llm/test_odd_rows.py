@@ -16,8 +16,11 @@ from notevigil.llm import (
     language_model,
     licenses,
     near_duplicates,
+    periodic_runs,
     quality_model,
     quality_rules,
+    queries,
+    secret_scan,
     sharding,
     toxicity,
 )
@@ -53,7 +56,7 @@ def mix(docs):
 def likelihoods(docs):
     subwords = Subwords()
     encoded = language_model.encode_texts(docs, subwords)
-    model = language_model.fit_language_model(encoded, subwords, warm_up_steps=5)
+    model = language_model.fit_language_model(encoded, subwords)
     return language_model.score_texts(encoded, subwords, model)
 
 
@@ -67,6 +70,8 @@ OPERATORS = {
     "mix": mix,
     "likelihoods": likelihoods,
     "pages": lambda docs: extraction.extract_main_text(docs.withColumn("html", docs["text"])),
+    "runs": periodic_runs.find_runs,
+    "secrets": secret_scan.scan_secrets,
     "classes": near_duplicates.duplicate_classes,
 }
 STAGES = dict(corpus_pipeline.STAGES)
@@ -118,6 +123,8 @@ def test_every_row_comes_back_once(rows_of, name):
         ("mix", {"size", "target", "positions"}),
         ("likelihoods", {"score", "subword_ids"}),
         ("pages", set()),
+        ("runs", {"runs"}),
+        ("secrets", {"secrets"}),
     ],
 )
 def test_only_the_columns_that_an_operator_adds_are_replaced(rows_of, name, replaced):
@@ -137,6 +144,8 @@ def test_texts_without_words(by_id):
         assert by_id("mix")[doc_id].positions == []
         assert by_id("likelihoods")[doc_id].n_subwords == 1
         assert by_id("pages")[doc_id].text == ""
+        assert by_id("runs")[doc_id][-3:] == (0, [], "")
+        assert by_id("secrets")[doc_id].secrets == []
     assert [by_id("shards")[doc_id].size for doc_id in (1, 2, 3)] == [1, 1, 7]
 
 
@@ -145,7 +154,7 @@ def test_long_texts_are_read_whole(by_id):
     assert by_id("classes")[10].n_shingles == 59_996
     assert by_id("mix")[10].taken == 60_000
     assert by_id("likelihoods")[10].n_subwords > 60_000
-    assert by_id("pages")[10].text == prose(10, 60_000)
+    assert by_id("pages")[10].text == by_id("runs")[10].collapsed == prose(10, 60_000)
 
 
 def test_repeated_rows_agree_and_null_keys_count(rows_of, by_id):
@@ -165,9 +174,16 @@ def test_stages_return_the_document_columns_and_their_own_decisions(rows_of):
         return Counter(row[0] for row in ODD_ROWS) - Counter(row.doc_id for row in rows_of(stage))
 
     for stage in STAGES:
-        added = ["size", "shard", "slot"] if stage == "sharding" else []
+        added = ["size", "shard", "slot", "epoch", "position"] if stage == "sharding" else []
         assert rows_of(stage)[0].__fields__ == [*corpus_pipeline.DOCUMENT, *added]
     assert lost("quality_classifier").keys() >= {1, 2, 3, None}
     assert lost("near_dedup") == {8: 1, 9: 1}
     assert lost("mixing") == {1: 1, 2: 1, 3: 1, None: 1}
     assert not lost("decontamination") and not lost("sharding")
+
+
+def test_both_language_models_meet_on_every_odd_row(spark, tmp_path):
+    documents(spark, ODD_ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.language_model_scores(spark, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in ODD_ROWS)
+    assert all(row.score < 0 and row.base_score < 0 for row in rows)

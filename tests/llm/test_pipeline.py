@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
+
+import numpy as np
+import pytest
 
 import corpus_pipeline
-from notevigil.llm.tables import read_table
+from notevigil.llm import curriculum, queries
+from notevigil.llm.tables import read_table, write_table
+from tests.llm.corpus import document, documents, prose
 from tests.llm.test_near_duplicates import brute_force
+from tests.llm.test_sharding import by_shard
 
 
 def test_every_stage_acts_on_all_that_the_one_before_kept(spark, medium_dir, tmp_path):
@@ -31,3 +38,23 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, medium_dir, tmp
 
     assert sorted(row[:5] for row in shards) == mixed
     assert {row.shard for row in shards} == set(range(16))
+
+
+def test_saved_shards_follow_the_curriculum_in_slot_order(spark, tmp_path):
+    rows = [document(at, prose(at, 10 + at % 7), source="abc"[at % 3]) for at in range(3_000)]
+    docs = saved = documents(spark, rows)
+    for name, apply in corpus_pipeline.STAGES[-2:]:
+        saved = write_table(apply(spark, saved, ""), f"{tmp_path}/{name}")
+    shards = by_shard(saved.collect())
+    plan = curriculum.training_order(queries.plan_mix(curriculum.with_sizes(docs))).collect()
+    found = {(row.doc_id, row.epoch): row.position for shard in shards for row in shard}
+    assert found == pytest.approx({(row.doc_id, row.epoch): row.position for row in plan}, abs=1e-3)
+
+    given = np.zeros((2, 3))
+    for shard in shards:
+        assert all(one.position <= other.position for one, other in pairwise(shard))
+        assert all(one.doc_id != other.doc_id for one, other in pairwise(shard))
+        for row in shard:
+            given[2 * row.slot // len(shard), "abc".index(row.source)] += len(row.text.split())
+    in_first_half = [(start + middle) / (4 * middle) for start, middle, _ in queries.SCHEDULES]
+    assert given[0] / given.sum(axis=0) == pytest.approx(in_first_half, abs=0.02)
