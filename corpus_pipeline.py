@@ -2,14 +2,15 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame, which is written as Parquet and read
 again as the next stage's `docs`. All stages but the last return the columns of `documents`; other
-columns of their input are ignored. An empty input gives an empty output.
+columns of their input are ignored. Every stage reads whole texts, however long, and an empty input
+gives an empty output.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notevigil.llm import curriculum, decontamination, near_duplicates, queries, sharding
+from notevigil.llm import curriculum, decontamination, near_duplicates, queries
 from notevigil.llm.tables import COLUMNS, read_table, spread, write_table
 from notevigil.sources.scratch import scratch_folder
 
@@ -47,8 +48,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, also a repeated one or one without text, its `size`, `shard` and `slot`."""
-    return sharding.assign_shards(docs.select(*DOCUMENT), n_shards=queries.N_SHARDS)
+    """Give every row, also a repeated one or one without text, its `size`, `shard` and `slot`.
+
+    A saved table has no order, so each row's `epoch` and `position` in the curriculum are worked
+    out again, and the slots of a shard follow them.
+    """
+    return queries.shard_mix(docs.select(*DOCUMENT))
 
 
 STAGES = [
