@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -13,8 +14,18 @@ INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q
     rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
 )
+# The elements that always end a run of text. Any other does so only if it stands between blocks.
+BLOCKS = frozenset(
+    """address article aside blockquote button caption center dd details dialog div dl dt fieldset
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol
+    option p pre section select summary table tbody td tfoot th thead tr ul""".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 EMPTY = frozenset("area base col embed hr input link meta param track".split())
-UNSEEN = frozenset("iframe noscript script style svg template textarea title".split())
+UNSEEN = frozenset(
+    """annotation annotation-xml audio canvas iframe noscript script style svg template textarea
+    title video""".split()
+)
 IMPLIED = frozenset({"html", "head", "body"})
 
 # The open elements that a start tag ends, besides a paragraph, which every block ends.
@@ -28,36 +39,57 @@ ENDS = {
     "option": {"option"},
 }
 
-# What tag names (<name>) and the tokens of class, id and role say about an element.
+# What tag names (<name>) and the tokens of class, id and role say about an element. A token with a
+# question mark is also an everyday word, which an article may well name one of its own parts by.
 MARKS = {
-    "article": "<article> <main> main articlebody",
+    "article": "<article> articlebody",
+    "main": "<main> main",
     "content": "article content entry post story text body blog prose",
+    "section": "<section>",
     "headline": "<h1>",
     "heading": "<h2> <h3> <h4> <h5> <h6>",
     "paragraph": "<p> <blockquote> <pre> <figure> <figcaption>",
     "list": "<ul> <ol> <dl> <li> <dt> <dd>",
     "table": "<table> <thead> <tbody> <tr> <td> <th> <caption>",
+    "layout": """area articles bar block bottom box buttons col container inline left links list
+        page posts right section site slot top wrap wrapper""",
+    "doubtful": "",
     "header": "<header> header masthead topbar logo",
-    "menu": "<nav> <menu> nav navbar navigation menu breadcrumb breadcrumbs pagination pager skip",
-    "footer": "<footer> footer contentinfo copyright colophon legal",
-    "sidebar": "<aside> aside sidebar side rail complementary widget widgets",
-    "notice": "<dialog> notice cookie cookies consent gdpr alert popup modal dialog paywall banner",
-    "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo",
+    "menu": "<nav> <menu> nav navbar navigation menu breadcrumb breadcrumbs pagination pager skip?",
+    "footer": "<footer> footer contentinfo copyright? colophon legal?",
+    "sidebar": "<aside> aside sidebar side? rail? complementary widget widgets",
+    "notice": """<dialog> notice? cookie cookies? consent? gdpr alert? popup modal dialog paywall
+        banner""",
+    "advert": """ad ads advert adverts advertisement advertising? adsbygoogle sponsor sponsored
+        promo""",
     "form": """<form> <button> <select> <label> <fieldset>
-        form search login newsletter subscribe signup""",
-    "comments": "comment comments reply replies respond responses discussion feedback",
-    "extras": "share sharing social related recommended trending popular tags byline meta",
+        form? search? login newsletter subscribe signup""",
+    "comments": """comment comments reply replies respond responses? discussion? feedback?
+        kommentar kommentare commentaire commentaires comentario comentarios""",
+    "extras": "share? sharing? social? related? recommended? trending? popular? tags byline meta?",
     "hidden": "<hidden>",
 }
 _BIT = {name: 1 << index for index, name in enumerate(MARKS)}
-_MARK_OF = {token: _BIT[name] for name, tokens in MARKS.items() for token in tokens.split()}
+_LISTED = {token: _BIT[name] for name, tokens in MARKS.items() for token in tokens.split()}
+_MARK_OF = {token.rstrip("?"): bit for token, bit in _LISTED.items()}
 
 # The marks from "header" on are those of page furniture.
 FURNITURE = (1 << len(MARKS)) - _BIT["header"]
 
+# Every token, listed or not, is also hashed to one of this many further marks.
+HASHED_MARKS = 32
+
+# A caption, or the line that signs a post, has fewer characters than this.
+SHORT_LINE = 50
+
+# The caption over readers' comments, in English, German, French and Spanish.
+_THREAD_CAPTION = re.compile(
+    r"(?i)\W*(?:\d+ (?:responses|replies)\b.*|leave a (?:reply|comment)"
+    r"|[\d ]*(?:readers?'? ?)?(?:comments?|kommentare?|commentaires?|comentarios?))[\W\d]*"
+)
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop", "aria-label"})
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_STATE = re.compile(r"(?:has|with|no|tag|category)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _SPACES = re.compile(r"[\t-\r]|  ")
 _SPACE_RUN = re.compile(r"[ \t-\r]+")
@@ -65,9 +97,24 @@ _HUGE_REFERENCE = re.compile(r"&#\d{100,}")
 
 
 @lru_cache(maxsize=4096)
-def _attribute_marks(value: str) -> int:
-    tokens = [value, *_TOKEN.findall(_STATE.sub("", value))]
-    return sum({_MARK_OF.get(token.lower(), 0) for token in tokens})
+def _attribute_marks(tag: str, attribute: str, value: str) -> int:
+    """A name that may just as well tell what the text is about marks it only as doubtful."""
+    marks = 0
+    for name in value.split():
+        tokens = {token.lower() for token in _TOKEN.findall(name)}
+        own = sum({_MARK_OF.get(token, 0) for token in (name.lower(), *tokens)})
+        says_more = not tokens <= _MARK_OF.keys()
+        if not any(_LISTED.get(token, 0) & FURNITURE for token in tokens):
+            is_doubtful = says_more or attribute == "id" or tag == "section"
+        else:
+            is_anchor = attribute == "id" and (tag == "section" or tag in HEADINGS)
+            is_doubtful = says_more and (is_anchor or tag == "main")
+        if own & FURNITURE and (is_doubtful or _STATE.fullmatch(name)):
+            own = own & ~FURNITURE | _BIT["doubtful"]
+        marks |= own
+        for token in tokens:
+            marks |= 1 << len(MARKS) + zlib.crc32(token.encode()) % HASHED_MARKS
+    return marks
 
 
 class Page(HTMLParser):
@@ -85,7 +132,8 @@ class Page(HTMLParser):
         self._open, self._n_open = [("", 0)], Counter()
         self._pieces: list[str] = []
         self._link_chars = self._inline_tags = self._link_depth = 0
-        self._unseen = None
+        self._unseen: list[str] = []
+        self._in_formula = False
         self.feed(_HUGE_REFERENCE.sub("&#65533", html.removeprefix("\N{BYTE ORDER MARK}")))
         self.close()
         self._end_block()
@@ -93,17 +141,17 @@ class Page(HTMLParser):
             self._pop()
 
     def handle_starttag(self, tag, attrs):
-        if self._unseen or tag in IMPLIED:
-            return
-        if tag in UNSEEN:
-            self._unseen = tag
+        if self._unseen:
+            self._unseen += [tag] * (tag == self._unseen[0])
+        elif tag in UNSEEN:
+            self._unseen = [tag]
         elif tag == "br":
             self._pieces.append(" ")
-        elif tag in INLINE:
+        elif self._runs_on(tag):
             self._inline_tags += 1
             if tag == "a" and any(name == "href" for name, _ in attrs):
                 self._link_depth = len(self._open)
-        else:
+        elif tag not in IMPLIED:
             self._end_block()
             while self._open[-1][0] == "p" or self._open[-1][0] in ENDS.get(tag, ()):
                 self._pop()
@@ -113,7 +161,10 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag):
         if self._unseen:
-            self._unseen = None if tag == self._unseen else self._unseen
+            if tag == self._unseen[0]:
+                self._unseen.pop()
+        elif tag == "math":
+            self._in_formula = False
         elif tag == "a":
             self._link_depth = 0
         elif self._n_open[tag]:
@@ -132,12 +183,20 @@ class Page(HTMLParser):
         """HTML reads `<![...` as a comment, where the base class would raise an error."""
         return self.parse_bogus_comment(i, report)
 
+    def _runs_on(self, tag: str) -> bool:
+        """Whether an element is part of the run of text that it stands in."""
+        self._in_formula = tag not in BLOCKS and (self._in_formula or tag == "math")
+        if tag in INLINE or tag in BLOCKS or self._in_formula:
+            return tag not in BLOCKS
+        around = self._open[-1][0]
+        return around == "p" or around in HEADINGS or any(map(str.strip, self._pieces[-3:]))
+
     @staticmethod
     def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> int:
         marks = _MARK_OF.get(f"<{tag}>", 0)
         for name, value in attrs:
             if name in _NAMING_ATTRIBUTES and value:
-                marks |= _attribute_marks(value)
+                marks |= _attribute_marks(tag, name, value)
             elif name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):
                 marks |= _BIT["hidden"]
         return marks
@@ -187,12 +246,24 @@ def node_features(pages: list[Page]) -> np.ndarray:
     def ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part / np.maximum(whole, 1)
 
+    def below(chosen: np.ndarray, stop: np.ndarray = end) -> np.ndarray:
+        """Whether each node lies between a chosen one and its stop."""
+        return np.maximum.accumulate(np.where(chosen, stop, 0)) > index
+
+    def has(mark: str, bits: np.ndarray = marks) -> np.ndarray:
+        return bits & _BIT[mark] > 0
+
+    def of_children(values: np.ndarray) -> np.ndarray:
+        return np.bincount(parent, values * (index != root), len(index))
+
     chars, blocks = between(own_chars), between(own_chars > 0)
     linked, stops, inline_tags = map(between, own_counts)
     around = marks | inherited
-    plain = between((own_chars - own_counts[0]) * (around & FURNITURE == 0))
-    in_article = between(own_chars * (around & (FURNITURE | _BIT["article"]) == _BIT["article"]))
-    headlines = marks & _BIT["headline"] > 0
+    is_free = around & FURNITURE == 0
+    plain = between((own_chars - own_counts[0]) * is_free)
+    in_article = between(own_chars * is_free * has("article", around))
+    in_main = between(own_chars * is_free * has("main", around))
+    headlines = has("headline")
     subtree = [
         chars,
         blocks,
@@ -207,7 +278,7 @@ def node_features(pages: list[Page]) -> np.ndarray:
         between(headlines),
     ]
     is_child = (index != root) & (chars > 0)
-    n_children = np.bincount(parent, is_child, len(index))
+    n_children = of_children(is_child)
     largest_child = np.zeros_like(chars)
     np.maximum.at(largest_child, parent, chars * is_child)
     siblings = [
@@ -222,6 +293,7 @@ def node_features(pages: list[Page]) -> np.ndarray:
         own_chars > 0,
         in_article[root] > 0,
         (in_article[root] > 0) & (in_article == 0),
+        (in_main[root] > 0) & (in_main == 0),
         between(headlines, root, end) - 0.5 * (between(headlines)[root] > 0),
         np.where(furniture > 0, ratio(chars[furniture + root], chars[root]), -1),
         ratio(plain[root], chars[root]),
@@ -229,5 +301,36 @@ def node_features(pages: list[Page]) -> np.ndarray:
         around & (FURNITURE - _BIT["header"]) > 0,
     ]
     above = [values[node] for node in (parent, parent[parent]) for values in subtree[2::2]]
+
+    # The story is the smallest part that has a headline and running text. A chapter is a heading
+    # with paragraphs, and a thread is a row of signed posts or whatever follows their caption.
+    is_title = (own_chars > 0) & (has("heading", around) | has("headline", around))
+    has_story = (between(headlines) > 0) & (between(own_chars * is_free * ~is_title) > linked)
+    is_story = has_story & (of_children(has_story) == 0)
+    first_leaf = np.minimum.accumulate(np.where(own_chars > 0, index, index[-1])[::-1])[::-1]
+    is_prose = has("paragraph") | has("heading") | has("list") | has("table") | has("section")
+    is_signed = (own_chars < SHORT_LINE) & ~is_title
+    is_post = (blocks > 1) & is_signed[first_leaf] & (linked < chars / 2) & ~has("table", around)
+    is_post &= (chars > own_chars[first_leaf] * 2) & (of_children(has("list")) < 2) & ~has_story
+    is_thread = (of_children(chars * is_post) > 0.6 * chars) & ~has_story
+    is_chapter = (of_children(chars * is_prose) > 0.8 * chars) & (linked < chars / 3)
+    is_chapter &= (is_title[first_leaf] | has("section")) & ~is_thread
+    is_caption = np.zeros(len(index), bool)
+    is_caption[own_chars > 0] = [
+        len(text) < SHORT_LINE and bool(_THREAD_CAPTION.fullmatch(text))
+        for page in pages
+        for text in page.blocks.values()
+    ]
+    captioned = (of_children(is_caption) > 0) & (blocks == 1) & (linked == 0)
+    beside_story = has_story[root] & ~has_story & ~below(is_story)
+    suspect = [
+        below(is_thread) & beside_story,
+        below(captioned, end[parent]) | is_caption[first_leaf] & ~has_story,
+        below(has("doubtful") & ~is_chapter & ~has_story & ~has("heading")),
+        (furniture > 0) & (between(headlines) == 0)[furniture + root],
+    ]
+    regions = [has_story, below(is_story), beside_story, below(is_thread), below(is_chapter)]
+    regions += [*suspect, sum(suspect), below(is_story) & (sum(suspect) == 0)]
     tokens = [bits & bit > 0 for bits in (marks, around) for bit in _BIT.values()]
-    return np.array([*subtree, *siblings, *setting, *above, *tokens], np.float32)
+    hashed = [around >> len(MARKS) + number & 1 for number in range(HASHED_MARKS)]
+    return np.array([*subtree, *siblings, *setting, *above, *regions, *tokens, *hashed], np.float32)

@@ -32,7 +32,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     Character references are decoded, and white space and line breaks within a block become one
     space. Without a `model`, the starter model is used. Null or empty HTML, or a page without main
     text, gives the empty string. A block at exactly even odds is dropped. Every page is read on its
-    own, at any length and depth, so repeated rows agree and no rows give no rows.
+    own, at any length and depth, so repeated rows agree and no rows give no rows. An input column
+    `text` is replaced, and all others pass through.
     """
     carried = Carried(pages, "html")
     model = model or starter_model()

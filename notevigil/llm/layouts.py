@@ -1,8 +1,8 @@
 """Common page layouts, filled with filler words, whose main text is known.
 
 They train the starter extraction model, for users who have no labelled pages of their own. Each
-part of a page is marked by a semantic tag, by a class name or not at all, so that the model has to
-learn density and position as well as markup.
+part of a page is marked by a semantic tag, by a telling, meaningless or misleading name, or not at
+all, so that the model has to learn density, structure and position as well as markup.
 """
 
 from __future__ import annotations
@@ -24,6 +24,12 @@ PARTS = {
     "extras": ("div", "share-buttons related-posts tags post-meta"),
 }
 
+# Words that name furniture on one site, and on another what a section of the article is about.
+TOPICS = "side legal related discussion social consent search feedback popular sharing".split()
+
+# Names that themes give to the elements around an article.
+STATES = "has-sidebar comments-closed content-sidebar-wrap ads-enabled menu-pushed".split()
+
 FILLER = ("of", "word", "filler", "sentence", "pause,", "stop.")
 
 
@@ -38,10 +44,12 @@ class _Composer:
         self.chance = chance
         self.style = chance.choice(["semantic", "semantic", "classes", "classes", "bare"])
         self.main: list[str] = []
+        self.has_headline, self.is_finished = chance.random() < 0.85, False
 
     def page(self) -> tuple[str, str]:
         middle = self.some("sidebar", "advert", odds=0.3) + self.article()
-        middle += self.some("extras", "advert", "comments", "form", "sidebar", odds=0.3)
+        middle += self.some("extras", "advert", odds=0.3) + self.some("comments", odds=0.5)
+        middle += self.some("form", "sidebar", odds=0.3)
         wrapper = "<main>{}</main>" if self.style == "semantic" else "<div>{}</div>"
         html = self.some("notice", "header", "menu") + self.perhaps(wrapper, middle, 0.4)
         html += self.some("form", "notice", odds=0.15) + self.some("footer", odds=0.8)
@@ -61,6 +69,10 @@ class _Composer:
         filler = FILLER[: self.chance.randint(3, 6)]
         return " ".join(self.chance.choices(filler, k=self.count(least, most)))
 
+    def name(self) -> str:
+        """A name that means nothing to the model."""
+        return "".join(self.chance.choices("bcdfgklmnprstvz", k=6))
+
     def kept(self, least: int, most: int) -> str:
         self.main.append(self.words(least, most))
         first, _, rest = self.main[-1].partition(" ")
@@ -75,11 +87,32 @@ class _Composer:
 
     def mark(self, part: str, html: str, style: str) -> str:
         tag, names = PARTS[part]
+        name = self.chance.choice(names.split())
+        state = self.chance.choice(STATES) * (part == "article" and self.chance.random() < 0.2)
+        others = f"{self.name() * (self.chance.random() < 0.3)} {state}"
         if style == "bare":
-            return f"<div>{html}</div>"
+            return f'<div class="{others}">{html}</div>'
         if style == "semantic" and tag not in ("div", "section") and self.chance.random() < 0.9:
-            return f"<{tag}>{html}</{tag}>"
-        return f'<div class="{self.chance.choice(names.split())}">{html}</div>'
+            return f'<{tag} class="{name * self.chance.randint(0, 1)} {others}">{html}</{tag}>'
+        name = self.perhaps(f"{{}}-{self.name()}", name, 0.2)
+        tag = self.chance.choice(["div", "section" if part in ("article", "comments") else "div"])
+        if self.chance.random() < 0.2:
+            return f'<{tag} id="{name}">{html}</{tag}>'
+        return f'<{tag} class="{name} {others}">{html}</{tag}>'
+
+    def thread(self, is_marked: bool, inside: bool) -> str:
+        """Readers' comments. Inside the article, something besides their place tells them apart."""
+        caption = self.chance.choice(["", "3 comments", self.words(1, 4)])
+        is_signed = self.chance.random() < 0.6
+        caption = "Comments" if inside and not (is_marked or is_signed) else caption
+        item, line = self.chance.choice(["div", "li", "article"]), self.chance.choice(["b", "div"])
+        item = item if is_signed else self.chance.choice(["div", "span"])
+        posts = (
+            f"<{item}>{f'<{line}>{self.words(1, 4)}</{line}>' * is_signed}"
+            f"<{block}>{self.words(3, 150)}</{block}></{item}>"
+            for block in [self.chance.choice(["p", "p", "div"])] * self.count(1, 8)
+        )
+        return f"<h3>{caption}</h3>{''.join(posts)}"
 
     def furniture(self, part: str, inside: bool = False) -> str:
         style = "bare" if self.style == "semantic" and self.chance.random() < 0.15 else self.style
@@ -88,9 +121,9 @@ class _Composer:
         prose = self.perhaps("<p>{}</p>", self.words(1, 20 if self.style == "bare" else 150), 0.5)
         heading = self.chance.choice(["", f"<h3>{self.words(1, 4)}</h3>"])
         if part == "comments":
-            item = self.chance.choice(["div", "li", "article"])
-            said = [f"<p>{self.words(3, 150)}</p>" for _ in range(self.count(1, 8))]
-            html = heading + "".join(f"<{item}><b>{self.words(1, 3)}</b>{p}</{item}>" for p in said)
+            if self.has_headline and self.is_finished and self.chance.random() < 0.5:
+                style = "bare"
+            html = self.thread(style != "bare", inside)
         elif part == "form":
             html = f"{prose}<label>{self.words(1, 3)}</label><input><button>word</button>"
         elif part == "header":
@@ -103,12 +136,31 @@ class _Composer:
 
     def article(self) -> str:
         html = ""
-        if self.chance.random() < 0.85:
+        if self.has_headline:
             html = self.perhaps("<header>{}</header>", f"<h1>{self.kept(1, 16)}</h1>", 0.15)
         shortest = 25 if self.style == "bare" else self.chance.choice([1, 1, 15])
         longest = shortest * self.chance.choice([4, 20, 300 // shortest])
-        body = "".join(self.passage(shortest, longest) for _ in range(self.count(1, 16)))
-        return self.mark("article", html + self.perhaps("<div>{}</div>", body, 0.3), self.style)
+        parts = [self.passage] * 6 + [self.chapter] * self.chance.choice([0, 1, 6])
+        n_parts = self.count(1, 12)
+        body = "".join(part(shortest, longest) for part in self.chance.choices(parts, k=n_parts))
+        html += self.perhaps("<div>{}</div>", body, 0.3)
+        self.is_finished = True
+        if self.chance.random() < 0.2:
+            html += self.furniture("extras", inside=True)
+        if self.chance.random() < 0.2:
+            html += self.furniture("comments", inside=True)
+        return self.mark("article", html, self.style)
+
+    def chapter(self, shortest: int, longest: int) -> str:
+        """A section of the article, which is named after what it is about."""
+        name = self.chance.choice([*TOPICS, self.name(), self.name()])
+        name = self.perhaps(f"{{}}-{self.name()}", name, 0.6)
+        named = self.chance.choice(["section", "section", "div", "h2"])
+        html, anchor = "", f' id="{name}"' * (named == "h2")
+        if named != "section" or self.chance.random() < 0.7:
+            html = f"<h2{anchor}>{self.kept(1, 6)}</h2>"
+        html += "".join(f"<p>{self.kept(shortest, longest)}</p>" for _ in range(self.count(1, 3)))
+        return html if named == "h2" else f'<{named} id="{name}">{html}</{named}>'
 
     def passage(self, shortest: int, longest: int) -> str:
         html, draw = "", self.chance.random()

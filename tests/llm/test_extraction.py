@@ -7,10 +7,11 @@ import random
 import re
 from itertools import product
 
+import numpy as np
 import pytest
 
 from notevigil.llm import queries
-from notevigil.llm.dom import Page
+from notevigil.llm.dom import Page, node_features
 from notevigil.llm.extraction import decode, fit_extraction_model, main_texts, starter_model
 from notevigil.llm.layouts import sample_layouts
 from notevigil.llm.tables import read_table
@@ -39,6 +40,71 @@ def test_only_the_article_is_left(page):
     assert main_texts([page], starter_model()) == [f"Cats & dogs\n\n{ONE}\n\n{TWO}"]
 
 
+STORY = f"<h1>Cats</h1><p>{ONE}</p><p>{TWO}</p>"
+FRAMES = [
+    f"<nav>{LINKS}</nav><article>{{}}</article>{{}}<footer>Site</footer>",
+    f"<header>{LINKS}</header><main><article>{{}}</article>{{}}</main>",
+    f'<div class="menu">{LINKS}</div><div><div class="post">{{}}</div>{{}}</div>',
+]
+THREADS = [
+    f'<div class="kommentare"><h3>Leser</h3><p>{CHATTER}</p><p>{CHATTER}</p></div>',
+    f"<div>{f'<div><b>Ann, 3 May</b><p>{CHATTER}</p></div>' * 3}</div>",
+    f"<div><h3>2 Comments</h3><div>{CHATTER}</div><div>{CHATTER}</div></div>",
+    f'<div class="meinungen">{f"<div><p>{CHATTER}</p></div>" * 4}</div>',
+]
+
+
+@pytest.mark.parametrize("frame", FRAMES, ids=["article", "main", "classes"])
+def test_sections_stay_whatever_they_are_about_and_unmarked_comments_go(frame):
+    topics = "side-effects discussion related-work legal-background cookie-recipes methods".split()
+    pages = [
+        frame.format(f'{STORY}<section id="{topic}"><h2>More</h2><p>{CHATTER}</p></section>', "")
+        for topic in topics
+    ]
+    story = f"Cats\n\n{ONE}\n\n{TWO}"
+    assert main_texts(pages, starter_model()) == [f"{story}\n\nMore\n\n{CHATTER}"] * len(topics)
+    pages = [frame.format(STORY, thread) for thread in THREADS]
+    pages += [frame.format(STORY + thread, "") for thread in THREADS[::2]]
+    pages += [frame.format(f'{STORY}<div id="related-reading"><h2>More</h2>{LINKS}</div>', "")]
+    assert main_texts(pages, starter_model()) == [story] * len(pages)
+
+
+@pytest.mark.parametrize("names", ["post comments-open", "entry sidebar-right", "ad-free story"])
+def test_an_article_stays_whatever_state_its_classes_name(names):
+    page = f'<nav>{LINKS}</nav><article class="{names}">{STORY}</article><aside>{CHATTER}</aside>'
+    assert main_texts([page], starter_model()) == [f"Cats\n\n{ONE}\n\n{TWO}"]
+
+
+def test_formulas_and_unknown_elements_stay_in_their_paragraph_and_drawings_out():
+    page = """<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> be
+    <x-term>small</x-term><svg><svg><text>a</text></svg><text>b</text></svg>.<x-box><p>Next"""
+    assert list(Page(page).blocks.values()) == ["Let x=2 be small.", "Next"]
+
+
+def test_subtree_features_and_trees_equal_plain_loops():
+    pages, model = [Page(page) for page in PAGES], starter_model()
+    first, together = node_features(pages[:1]), node_features(pages)
+    assert (together == np.hstack([node_features([page]) for page in pages])).all()
+
+    def texts_below(node):
+        children = (at for at, own in enumerate(pages[0].nodes) if at and own[0] == node)
+        own = [pages[0].blocks[node]] if node in pages[0].blocks else []
+        return own + [text for child in children for text in texts_below(child)]
+
+    for node, (values, log_odds) in enumerate(zip(first.T, model.log_odds(first))):
+        assert list(values[:2]) == [len("".join(texts_below(node))), len(texts_below(node))]
+        total = 0
+        for features, thresholds, leaves in zip(model.features, model.thresholds, model.leaves):
+            answers = [str(int(values[own] > cut)) for own, cut in zip(features, thresholds)]
+            total += leaves[int("".join(answers), 2)]
+        assert log_odds == pytest.approx(total)
+
+
+def test_a_block_at_even_odds_is_dropped():
+    assert decode([0, 0, 0], {1, 2}, [1.0, 0.0, 2.0]) == [True, False, True]
+    assert decode([0, 0], {1}, [0.0, 0.0]) == [False, False]
+
+
 def test_held_out_layouts_come_back_exactly():
     pages, texts = zip(*sample_layouts(300, seed=1))
     assert sum(map(str.__eq__, main_texts(pages, starter_model()), texts)) >= 270
