@@ -34,8 +34,8 @@ LEARNING_RATE = 0.2
 # twice as large until they have `GROUP_TOKENS`.
 FIRST_TOKENS, GROUP_TOKENS = 1 << 20, 1 << 23
 
-# A small group takes smaller steps, so that it still takes about this many.
-STEPS_PER_GROUP = 1_000
+# A small group takes smaller steps and then further passes, to come nearer to this many steps.
+STEPS_PER_GROUP, FEWEST_WINDOWS, MOST_PASSES = 1_200, 128, 3
 
 # About how many tokens are cut into windows and shuffled at a time.
 TOKENS_AT_ONCE = 1 << 21
@@ -111,8 +111,7 @@ def fit_language_model(
             .sortWithinPartitions("group", "draw")
         )
         n_windows = counts.sum() * (wave.high - wave.low) / wave.n_groups / shape.stride
-        per_step = int(np.clip(n_windows / STEPS_PER_GROUP, 32, WINDOWS_PER_STEP))
-        _train_wave(groups, wave.n_groups, subwords, learner, per_step)
+        _train_wave(groups, wave.n_groups, subwords, learner, n_windows)
     return model
 
 
@@ -122,14 +121,17 @@ class Learner(NamedTuple):
     model: AttentionModel
     optimiser: Adagrad
 
-    def train(self, sequences: Iterable[np.ndarray], windows_per_step: int) -> None:
-        """Take steps on all the windows of some sequences."""
+    def train(self, sequences: Iterable[np.ndarray], n_windows: float) -> None:
+        """Take steps on all the windows of some sequences, which have about `n_windows`."""
+        per_step = np.clip(n_windows / STEPS_PER_GROUP, FEWEST_WINDOWS, WINDOWS_PER_STEP)
+        n_passes = np.clip(round(STEPS_PER_GROUP * per_step / n_windows), 1, MOST_PASSES)
         random = np.random.default_rng(0)
         for some in _in_portions(sequences):
             windows, real, _ = self.model.shape.windows(some, self.model.end)
-            n_steps = math.ceil(len(windows) / windows_per_step)
-            for step in np.array_split(random.permutation(len(windows)), n_steps):
-                self.model.learn(windows[step], real[step], self.optimiser)
+            for _ in range(n_passes):
+                order = random.permutation(len(windows))
+                for step in np.array_split(order, math.ceil(len(order) / per_step)):
+                    self.model.learn(windows[step], real[step], self.optimiser)
 
     def state(self) -> np.ndarray:
         """All the weights, and the logarithms of the optimiser's sums, as one vector."""
@@ -157,7 +159,7 @@ def _in_portions(sequences: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
 
 
 def _train_wave(
-    groups: DataFrame, n_groups: int, subwords: Subwords, learner: Learner, windows_per_step: int
+    groups: DataFrame, n_groups: int, subwords: Subwords, learner: Learner, n_windows: float
 ) -> None:
     shared = groups.sparkSession.sparkContext.broadcast(learner)
 
@@ -170,7 +172,7 @@ def _train_wave(
         total = np.zeros(length + 1)
         for _, group in itertools.groupby(rows, itemgetter(0)):
             own = copy.deepcopy(shared.value)
-            own.train((ids for _, ids in group), windows_per_step)
+            own.train((ids for _, ids in group), n_windows)
             total[:-1] += np.rint((own.state() - shared.value.state()) / GRAIN)
             total[-1] += 1
         return total

@@ -2,8 +2,8 @@
 
 A text is reduced to its words, so that case, punctuation and line breaks do not matter. Only texts
 with a keyword go further, and a rule's regex only runs on as many words around its own keyword as
-the longest rule can match. So the cost follows the number of keywords found, not the number of rules
-or the length of the text.
+the longest rule can match. So the cost follows the number of keywords found, not the number of
+rules or the length of the text.
 """
 
 from __future__ import annotations

@@ -36,9 +36,11 @@ def test_ordinal_gradients_equal_finite_differences():
 
 def test_grades_equal_the_cumulative_link_written_out():
     weights = np.random.default_rng(0).normal(size=1 << FEATURE_BITS)
-    model, texts = OrdinalModel(np.array([1, 2, 5]), weights, np.array([-1, 1])), ["", prose(1), "a a"]
+    model = OrdinalModel(np.array([1, 2, 5]), weights, np.array([-1, 1]))
+    texts = ["", prose(1), "a a"]
     for text, found in zip(texts, model.predict(pa.array(texts), min_grade=2).to_pylist()):
-        latent = sum(weights[own] * value for _, own, value in zip(*text_features(pa.array([text]))))
+        entries = zip(*text_features(pa.array([text])))
+        latent = sum(weights[feature] * value for _, feature, value in entries)
         second, third = (1 / (1 + np.exp(threshold - latent)) for threshold in (-1, 1))
         expected = 1 * (1 - second) + 2 * (second - third) + 5 * third
         assert list(found.values()) == pytest.approx([expected, second])
@@ -111,7 +113,8 @@ def test_every_text_trains_the_network_equally_often(monkeypatch):
 def test_scores_equal_the_convolution_written_window_by_window():
     model, chance, texts = TextCnn(), np.random.default_rng(0), ["", "One", prose(1, 9)]
     model.ratios = chance.normal(size=model.ratios.shape)
-    model.weights = weights = {n: chance.normal(0, 0.2, own.shape) for n, own in model.weights.items()}
+    weights = {name: chance.normal(0, 0.2, own.shape) for name, own in model.weights.items()}
+    model.weights = weights
     model.ratios[-1] = weights["embeddings"][-1] = 0
     for text, score in zip(texts, model.predict(pa.array(texts))):
         rows = Batch.of(pa.array([text])).rows.T

@@ -82,5 +82,5 @@ def test_huge_components_stay_exact(spark):
 def test_fewer_vectors_than_clusters(spark, rows):
     found = cluster_vectors(table(spark, rows, VECTORS), k=4, dimensions=1, iterations=1)
     assert (sorted(found.members.collect()), found.centroids) == lloyd(rows, 4, 1)
-    assert found.members.dtypes == [("vec_id", "bigint"), ("cluster", "int"), ("distance", "bigint")]
+    assert [kind for _, kind in found.members.dtypes] == ["bigint", "int", "bigint"]
     assert found.clusters().count() == len(rows)

@@ -96,14 +96,15 @@ def test_long_items_are_found_wherever_one_of_their_passages_is_within_budget():
         for number, item in enumerate(items)
         for start in [*range(0, len(item) - 40, 20), len(item) - 40]
     ]
-    expected = [{number for number, own in passages if fewest_edits(own, text) <= 4} for text in texts]
+    expected = [{item for item, own in passages if fewest_edits(own, text) <= 4} for text in texts]
     found = index.search(pa.array(texts)).to_pylist()
     assert [{leak["item_id"] for leak in leaks} for leaks in found] == expected
     assert 20 < expected.count(set()) < 70
 
 
 def test_items_of_any_length_are_found_but_not_inside_other_words():
-    items = ["Who wrote The Master and Margarita?", "Is Pluto a planet?!", "2 + 2?", "x", "谁写的", "?"]
+    items = ["Who wrote The Master and Margarita?", "Is Pluto a planet?!", "2 + 2?"]
+    items += ["x", "谁写的", "?"]
     texts = {
         "so who wrote the master an margarita then": [0],
         "is pluto a planet": [1],
@@ -115,12 +116,15 @@ def test_items_of_any_length_are_found_but_not_inside_other_words():
     index = PassageIndex(pa.table({"item_id": range(len(items)), "text": items}), MatchRule())
     found = index.search(pa.array(list(texts))).to_pylist()
     assert [[leak["item_id"] for leak in leaks] for leaks in found] == list(texts.values())
-    assert [(leak["begin"], leak["end"]) for leak in found[3] + found[4]] == [(4, 6), (0, 0), (4, 6)]
+    spans = [(leak["begin"], leak["end"]) for leak in found[3] + found[4]]
+    assert spans == [(4, 6), (0, 0), (4, 6)]
 
 
 def test_no_text_is_staged_between_the_blocks_of_a_benchmark(spark, monkeypatch):
     staged, stage = set(), decontamination.stage
-    monkeypatch.setattr(decontamination, "stage", lambda own: staged.update(own.columns) or stage(own))
+    monkeypatch.setattr(
+        decontamination, "stage", lambda rows: staged.update(rows.columns) or stage(rows)
+    )
     benchmark = table(spark, [(seed, prose(seed, 20)) for seed in range(3)], ITEMS)
     docs = documents(spark, [None, prose(9), *[f"{prose(0)} {prose(1)} {prose(2)}"] * 2])
     found = sorted(find_leaks(docs, benchmark, block_chars=150).collect())

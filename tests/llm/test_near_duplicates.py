@@ -56,7 +56,9 @@ def test_crowds_chains_and_near_misses_across_small_tiles(
 
 def test_pages_of_one_template_cost_work_in_proportion_to_their_number(spark, monkeypatch):
     dealt, deal = [], near_duplicates._deal
-    monkeypatch.setattr(near_duplicates, "_deal", lambda *own: dealt.append(deal(*own)) or dealt[-1])
+    monkeypatch.setattr(
+        near_duplicates, "_deal", lambda *given: dealt.append(deal(*given)) or dealt[-1]
+    )
     for n_pages in (2_000, 8_000):
         pages = [f"{prose(-1, 80)} {prose(seed, 20)}" for seed in range(2, n_pages + 2)]
         twins = [f"{page} and five more words here" for page in pages[:500]]

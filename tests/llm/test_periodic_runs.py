@@ -70,7 +70,8 @@ def test_runs_in_a_word_that_is_full_of_them(monkeypatch, rule):
     monkeypatch.setattr(periodic_runs, "PROBES_AT_ONCE", 100)
     word = fibonacci_word(900) + [3] * 30
     found = maximal_runs(np.array([9, *word]), np.array([1]), np.array([len(word)]), rule)
-    assert [(start - 1, *rest) for start, *rest in found.T.tolist()] == brute_force(word, rule) != []
+    runs = [(start - 1, *rest) for start, *rest in found.T.tolist()]
+    assert runs == brute_force(word, rule) != []
 
 
 def test_summaries_equal_brute_force_and_runs_stay_inside_their_text(spark):

@@ -85,7 +85,8 @@ def test_hostile_texts_take_linear_time(piece):
 
 def test_shaped_findings_equal_the_plain_patterns(spark, tmp_path):
     patterns = {
-        "assign": r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        "assign": r"""(?ai)(?:password|passwd|secret|token|api_?key)"""
+        r"""["']? *[:=] *["']?([\w+/.=-]+)""",
         "access": "(AKIA[A-Z0-9]+)",
         "hex": "([0-9a-f]+)",
     }
