@@ -4,14 +4,15 @@ Two unit vectors with cosine t each have at least t^2 of their squared length in
 they share. So a vector can list the few ways in which the first shared components could come out:
 its *signatures*. Only vectors with a common signature are compared (prefix filtering; Bayardo et
 al. 2007, Wang et al. 2012). Signatures get longer as the input grows, so the share of pairs
-compared falls. A vector with too many components to list its signatures is compared with all the
-others.
+compared falls. A vector with very many components has too many long signatures and takes shorter
+ones. Two vectors meet at the shorter of their two lengths.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from notevigil.functions.batches import to_lists, to_matrix
-from notevigil.operators.frames import summarise
+from notevigil.functions.batches import positions, to_lists, to_matrix
+from notevigil.operators.frames import collect_bounded, summarise
 from notevigil.operators.joins import join_skewed
 from notevigil.sources.scratch import stage
 
@@ -30,9 +31,8 @@ BLOCK_ROWS = 2_048
 # About how many times smaller a signature's group gets with each further component.
 NARROWING = 4
 
-# Vectors with more signatures than this meet all others in the cell `EVERYONE` instead.
+# A vector takes the greatest length at which it has no more signatures than this.
 MAX_SIGNATURES = 1_024
-EVERYONE = -1
 
 
 class Signatures:
@@ -45,30 +45,34 @@ class Signatures:
         self.length = math.ceil(math.log(crowding, NARROWING)) + 1 if crowding > 8 else 0
         self.n_cells = math.ceil(4 * crowding * math.comb(self.length + 3, 3))
 
-    def cells(self, vectors: np.ndarray) -> Iterator[list[int]]:
-        """The cells of each vector's signatures; none if it has too many."""
-        keys = self._keys(vectors.shape[1])
-        for vector in vectors:
-            own = np.flatnonzero(vector)
-            masses, own_keys = (vector[own] ** 2).tolist(), keys[own].tolist()
-            unfinished, signatures = [(0, 0, 0, self.spare)], []
-            while unfinished and len(signatures) <= MAX_SIGNATURES:
-                place, n_shared, signature, spare = unfinished.pop()
-                if n_shared == self.length or place == len(own):
-                    signatures.append(signature)
-                    continue
-                unfinished.append((place + 1, n_shared + 1, signature + own_keys[place], spare))
-                if masses[place] <= spare:
-                    unfinished.append((place + 1, n_shared, signature, spare - masses[place]))
-            yield [] if unfinished else sorted({key % self.n_cells for key in signatures})
-
-    def meeting_cells(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def cells(self, vector: np.ndarray) -> Iterator[np.ndarray]:
+        """The cells of a vector's signatures, for each length from 0 to the one that it takes."""
+        own = np.flatnonzero(vector)
+        keys = np.r_[self._keys(len(vector))[own], 0]
+        passed = np.r_[0, np.cumsum(vector[own] ** 2)]
+        place, signature, spare = np.zeros(1, int), np.zeros(1, int), np.array([self.spare])
+        for length in range(self.length + 1):
+            yield np.unique(self._cell(signature, length))
+            # The next shared component is any that the spare mass reaches, or none at all.
+            n_ways = np.searchsorted(passed, passed[place] + spare + 1e-12, "right") - place
+            if n_ways.sum() > MAX_SIGNATURES:
+                return
+            before, signature, spare = (np.repeat(of, n_ways) for of in (place, signature, spare))
+            shared = before + positions(n_ways)
+            signature, spare = signature + keys[shared], spare - (passed[shared] - passed[before])
+            place = np.minimum(shared + 1, len(own))
+
+    def meeting_cells(self, left: np.ndarray, right: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The one cell that reports each close pair: that of its true first shared components."""
         shared = (left != 0) & (right != 0)
-        first_shared = shared & (shared.cumsum(1) <= self.length)
-        return first_shared @ self._keys(left.shape[1]) % self.n_cells
+        first_shared = shared & (shared.cumsum(1) <= lengths[:, None])
+        return self._cell(first_shared @ self._keys(left.shape[1]), lengths)
+
+    def _cell(self, signatures: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+        return signatures % self.n_cells + np.int64(self.n_cells) * length
 
     @staticmethod
+    @cache
     def _keys(n_components: int) -> np.ndarray:
         return np.random.default_rng(0).integers(1 << 56, size=n_components)
 
@@ -76,23 +80,31 @@ class Signatures:
 def tiled_points(points: DataFrame, signatures: Signatures, block_rows: int) -> DataFrame:
     """Each point once for every tile (`space`, `cell`, `low`, `high`) that its `block` is part of.
 
-    A cell's points are hashed into blocks, and each two blocks make one tile. In `EVERYONE`, the
-    points that have signatures are guests: their blocks meet the hosts' but not each other.
+    A point is a host in the cells of its own `length`, and a guest in those of the shorter lengths
+    that other points take. A cell's points are hashed into blocks, and each two blocks make one
+    tile, but the guests' blocks do not meet each other.
     """
 
+    @F.arrow_udf("int")
+    def length_of(vectors: pa.Array) -> pa.Array:
+        return pa.array([len([*signatures.cells(own)]) - 1 for own in to_matrix(vectors)], "int32")
+
+    points = stage(points.withColumn("length", length_of("vector")))
+    lengths = collect_bounded(points.select("length").distinct(), signatures.length + 1, "lengths")
+    taken = {row.length for row in lengths}
+
     @F.arrow_udf("array<bigint>")
     def cells_of(vectors: pa.Array) -> pa.Array:
-        cells = [np.array(own, np.int64) for own in signatures.cells(to_matrix(vectors))]
-        return to_lists(np.concatenate(cells), [len(own) for own in cells])
+        cells = [
+            np.concatenate([own for n, own in enumerate(signatures.cells(vector)) if n in taken])
+            for vector in to_matrix(vectors)
+        ]
+        return to_lists(np.concatenate(cells), list(map(len, cells)))
 
     placed = (
         stage(points.withColumn("cells", cells_of("vector")))
-        .selectExpr(
-            "*",
-            "size(cells) > 0 AS is_signed",
-            f"explode(array_append(cells, {EVERYONE}L)) AS cell",
-        )
-        .selectExpr("* EXCEPT (cells)", f"cell = {EVERYONE} AND is_signed AS is_guest")
+        .selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+        .selectExpr("*", f"cell DIV {signatures.n_cells} < length AS is_guest")
     )
     layout = summarise(
         placed,
@@ -107,7 +119,7 @@ def tiled_points(points: DataFrame, signatures: Signatures, block_rows: int) ->
     busy = sizes.where("hosts > 0 AND n_rows > 1")
     return (
         join_skewed(placed, busy, ["space", "cell"], "id", sizes=sizes)
-        .selectExpr("space", "cell", "id", "vector", "is_signed", block, partner)
+        .selectExpr("space", "cell", "id", "vector", "length", block, partner)
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
 
@@ -125,7 +137,7 @@ def close_pairs(
 
     def compare(tile: pa.Table) -> pa.Table:
         cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
-        vectors, signed = to_matrix(tile["vector"]), np.asarray(tile["is_signed"])
+        vectors, lengths = to_matrix(tile["vector"]), np.asarray(tile["length"])
         left, right = (np.flatnonzero(np.asarray(tile["block"]) == block) for block in (low, high))
         one, other = np.nonzero(vectors[left] @ vectors[right].T >= 1 - squared_radius / 2 - 1e-6)
         pairs = np.column_stack([left[one], right[other]])[(one < other) | (low < high)]
@@ -133,7 +145,7 @@ def close_pairs(
         for some in np.array_split(pairs, len(pairs) // (16 * block_rows) + 1):
             mine, theirs = vectors[some.T]
             exact = sum(((mine - theirs) ** 2).T).round(9)
-            home = np.where(signed[some].all(1), signatures.meeting_cells(mine, theirs), EVERYONE)
+            home = signatures.meeting_cells(mine, theirs, lengths[some].min(1))
             keep = (exact <= squared_radius) & (home == cell)
             found.append(some[keep])
             distances.append(exact[keep])

@@ -18,7 +18,7 @@ class KeyedTable:
     """Rows saved by a hash of their key.
 
     A lookup names its shelves in the scan's filter. Folders are then skipped by their names, and
-    row groups by their dictionaries of shelves, so the rows read per key do not grow with the table.
+    row groups by their dictionaries of shelves, so a key costs as few rows in a table of any size.
     """
 
     def __init__(self, rows: DataFrame, key: str, path: str):

@@ -1,4 +1,4 @@
-"""Fitted encoders, saved indexes and fingerprints. The terms and codes are made up for the tests."""
+"""Fitted encoders, saved indexes and fingerprints. Terms and codes are made up for the tests."""
 
 from __future__ import annotations
 
@@ -41,11 +41,13 @@ def test_held_out_synonyms_are_found_more_often_than_by_spelling(spark, awkward_
     for row in sorted(rows, key=lambda row: hashlib.md5(row.term.encode()).hexdigest()):
         by_code[row[:2]].append(row)
     held_out = sorted(own[0] for own in by_code.values() if len(own) > 1)
-    assert held_out == [row for row in rows if row.held_out] == [row for row in rows if row.predicted]
+    assert held_out == [row for row in rows if row.held_out]
+    assert all(row.held_out == bool(row.predicted) == bool(row.spelling_code) for row in rows)
 
     for system in {row.code_system for row in held_out}:
         known = [row for row in rows if row.code_system == system and not row.held_out]
-        meant, spelt = np.array([row.vector for row in known]), encode_trigrams([r.term for r in known])
+        meant = np.array([row.vector for row in known])
+        spelt = encode_trigrams([row.term for row in known])
         for row in (row for row in held_out if row.code_system == system):
             assert row.predicted == nearest(row.vector, known, meant).code
             assert row.spelling_code == nearest(encode_trigrams([row.term]), known, spelt).code
@@ -60,13 +62,15 @@ def test_what_is_learnt_about_a_word_carries_over_to_other_codes(spark, clinic_d
     asked = spark.sql("SELECT 'ADE' AS entity, 'swollen knee' AS text")
     fitted = fit_term_encoder(entries, clinic_data["word_vectors"])
     for encoder, code in ((encode_trigrams, "wrong"), (fitted, "right")):
-        assert Coder(index_terminology(entries, encoder), encoder).nearest(asked).first().code == code
+        coder = Coder(index_terminology(entries, encoder), encoder)
+        assert coder.nearest(asked).first().code == code
 
 
 def test_an_encoder_fitted_to_nothing_still_places_every_text(spark, clinic_data):
-    encoder = fit_term_encoder(spark.createDataFrame([], ENTRIES), clinic_data["word_vectors"].limit(0))
+    nothing = spark.createDataFrame([], ENTRIES)
+    encoder = fit_term_encoder(nothing, clinic_data["word_vectors"].limit(0))
     texts = spark.createDataFrame([("dry  mouth",), ("mouth dry",), ("😀",)], "text string")
-    one, other, rare = (row.vector for row in sorted(with_vectors(texts, "text", encoder).collect()))
+    one, other, rare = (row[1] for row in sorted(with_vectors(texts, "text", encoder).collect()))
     assert one == other and np.linalg.norm([one, rare], axis=1) == pytest.approx(1)
 
 
@@ -74,10 +78,12 @@ def test_reworded_mentions_get_the_code_of_their_term(spark, awkward_dir, awkwar
     def words(text):
         return frozenset(re.findall(r"[\w'-]+|\S", text)) - {"of", "the"}
 
-    rows, codes, matches = coding.code_by_meaning(spark, awkward_dir).collect(), defaultdict(set), {}
+    rows = coding.code_by_meaning(spark, awkward_dir).collect()
     mentions = awkward_db.result("merge_chunks").select(rows[0].__fields__[:5]).to_pydict()
     assert sorted(row[:5] for row in rows) == sorted(zip(*mentions.values()))
-    entries = awkward_db.select("FROM index_terminology WHERE code_system = 'icd10cm'", "index_terminology")
+    of_events = "FROM index_terminology WHERE code_system = 'icd10cm'"
+    entries = awkward_db.select(of_events, "index_terminology")
+    codes, matches = defaultdict(set), {}
     for entry in entries.to_pylist():
         codes[words(entry["term"])].add(entry["code"])
     for row in (row for row in rows if row.entity == "ADE"):
@@ -119,7 +125,8 @@ def test_a_published_resolver_needs_no_terminology_even_in_a_saved_pipeline(
     tables = {kind: clinic_data[kind] for kind in MODEL_SCHEMAS.keys() - {"terminology"}}
     PipelineModel([EntityReporter(tables, **resolver)]).save(f"{tmp_path}/pipeline")
     report = PipelineModel.load(f"{tmp_path}/pipeline").transform(clinic_data["notes"])
-    expected = {"Zorvex": "D1", "Melbin": "D2", "rash": "E1", "dry  mouth": "E2", "zorvex flush": "E3"}
+    expected = {"Zorvex": "D1", "Melbin": "D2", "rash": "E1"}
+    expected |= {"dry  mouth": "E2", "zorvex flush": "E3"}
     assert dict(report["chunks", "code"].collect()) == expected
 
     request.getfixturevalue("nothing_broadcast")

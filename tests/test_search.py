@@ -136,7 +136,7 @@ def test_queries_among_clusters_visit_an_ever_smaller_share_of_the_cells(spark):
 
 
 def spellings(n_words: int) -> list[str]:
-    """Made-up words, each with a longer variant, and a few phrases too long for signatures."""
+    """Made-up words, each with a longer variant, and a few phrases that need short signatures."""
     rng = random.Random(6)
     words = [
         "".join(rng.choices(string.ascii_lowercase, k=rng.randint(1, 14))) for _ in range(n_words)
@@ -165,14 +165,24 @@ def test_close_pairs_equal_brute_force(spark, block_rows):
 def test_signatures_compare_an_ever_smaller_share_of_the_pairs():
     def share_compared(n_words):
         vectors = encode_trigrams(spellings(n_words))
-        cells = list(close_pairs.Signatures(0.25, len(vectors), block_rows=32).cells(vectors))
-        sizes = Counter(itertools.chain(*cells)).values()
-        return (sum(size**2 for size in sizes) + 2 * cells.count([]) * len(cells)) / len(cells) ** 2
+        signatures = close_pairs.Signatures(0.25, len(vectors), block_rows=32)
+        hosts, guests = Counter(), Counter()
+        for *shorter, own in map(signatures.cells, vectors):
+            hosts.update(own.tolist())
+            guests.update(itertools.chain(*shorter))
+        return sum(n * (n + 2 * guests[cell]) for cell, n in hosts.items()) / len(vectors) ** 2
 
     small, medium, large = map(share_compared, (200, 1_000, 5_000))
     assert small > 2 * medium > 4 * large and large < 0.1
 
 
+@pytest.mark.parametrize("squared_radius", [0.25, 0.36])
+def test_no_term_meets_all_others_even_among_ten_million(awkward_db, squared_radius):
+    vectors = np.array(awkward_db.result("index_terminology")["vector"].to_pylist())
+    signatures = close_pairs.Signatures(squared_radius, 10_000_000, close_pairs.BLOCK_ROWS)
+    assert min(len(list(signatures.cells(vector))) - 1 for vector in vectors) >= 2
+
+
 def spread_by_brute_force(labels, vectors):
     added = []
     for round_no in itertools.count(1):

@@ -36,7 +36,7 @@ def test_the_best_path_is_the_first_of_all_the_best(monkeypatch):
         weights, expected = chance.integers(0, 2, (sizes.sum(), 3)).astype(float), []
         for own in np.split(weights, np.cumsum(sizes)[:-1]):
             totals = {
-                path: sum(row[b] + moves[a + 1, b] for row, (a, b) in zip(own, pairwise((-1, *path))))
+                path: sum(row[b] + moves[a + 1, b] for row, a, b in zip(own, (-1, *path), path))
                 for path in product(range(3), repeat=len(own))
             }
             best = max(totals, key=totals.get)
@@ -99,7 +99,8 @@ def test_a_very_long_sentence_and_a_model_without_a_valid_sequence(spark):
     weights = spark.createDataFrame(rows, MODEL_SCHEMAS["tagger_weights"])
     notes = spark.sql("SELECT 1 AS doc_id, 'oh so' || repeat(' ha', 30000) AS text")
     tagger = SequenceTagger(weights, {"good": "good", "stuck": "stuck"})
-    tagged = sorted(tagger.tag_sentences(sentence_frame(notes))["tok_id", "good", "stuck"].collect())
+    tokens = tagger.tag_sentences(sentence_frame(notes))
+    tagged = sorted(tokens.select("tok_id", "good", "stuck").collect())
     assert [row[1:] for row in tagged] == [(tag, None) for tag in ["O", "B-X"] + ["I-X"] * 30_000]
 
 
@@ -117,7 +118,8 @@ def test_transitions_change_the_mentions_of_the_analysis(spark, tmp_path):
     data = DataFolder(spark, clinic.write_folder(tmp_path, notes=notes, tagger_weights=weights))
     for tagger, event in (("weighted", "rash"), ("sequence", "rash everywhere")):
         report = Analyser(data, tagger=tagger).report(current_notes(data["notes"], "text"))
-        assert dict(report["chunks", "relations"].collect()) == {"Zorvex": [event], event: ["Zorvex"]}
+        partners = dict(report.select("chunks", "relations").collect())
+        assert partners == {"Zorvex": [event], event: ["Zorvex"]}
 
 
 @pytest.mark.parametrize("model", ["ade", "drug"])

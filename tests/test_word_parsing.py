@@ -1,4 +1,4 @@
-"""The parser that reads words: always one tree, the same at any size, and right on held-out text."""
+"""The parser that reads words: always one tree, alike at any size, right on held-out text."""
 
 from __future__ import annotations
 
