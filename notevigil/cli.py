@@ -60,7 +60,7 @@ OPTIONS = {
     "lang": {"default": DEFAULT_LANG, "help": "language of the models in a store"},
     "drug-model": {"help": "term list or tagger for drugs"},
     "tagger": {"choices": TAGGERS},
-    "parser": {"help": "fitted parser that reads words, to use in place of the arc weights"},
+    "parser": {"help": "name of a parser that reads words, in place of the arc weights"},
     "resolver": {"help": "published resolver, to use in place of the encoder and the terminology"},
     "save-as": {"default": DEFAULT_NAME, "help": "name of the fitted model in the store"},
     "whole-sentences": {"action": "store_true", "help": "fit the taggers for --tagger sequence"},
@@ -207,7 +207,7 @@ def _refit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the statistical models to a data folder and publish them to a model store."""
     store = ModelStore(spark, args.output, args.lang)
     data = DataFolder(spark, args.data, check=True)
-    refit_models(data, store, whole_sentences=args.whole_sentences)
+    refit_models(data, store, whole_sentences=args.whole_sentences, parser=args.parser)
 
 
 def _training_fold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -263,7 +263,7 @@ JOBS: dict[str, tuple[Job, str]] = {
     "stream-notes": (_stream_notes, f"job {ANALYSIS} {TRIGGER}"),
     "stream-requests": (_stream_requests, f"{REVIEW} {TRIGGER}"),
     "publish": (_publish, "data output lang"),
-    "refit": (_refit, "data output lang whole-sentences"),
+    "refit": (_refit, "data output lang whole-sentences parser"),
     "fit-taggers": (_fit_taggers, "data output lang"),
     "fit-parser": (_fit_parser, "data output lang save-as"),
     "fit-resolver": (_fit_resolver, f"{MODELS} output save-as"),

@@ -19,12 +19,10 @@ FAR, ROOT = 2 * WINDOW, 2 * WINDOW + 1
 
 # What a feature reads of the dependent, of the head and of the arc (after McDonald et al. 2005).
 # `pos+1` is the next token's tag. Among runs of equal tags, `lead` is the word before the token's
-# run, `lead2` the word before the run before, and `trail` the word after. `nth` and `more` count
-# the sentence's earlier and later tokens with the same tag.
+# run, and `lead2` the word before the run before. `nth` and `more` count the sentence's earlier and
+# later tokens with the same tag.
 TEMPLATES = (
     ("pos", "pos", "length"),
-    ("word", "pos", "length"),
-    ("pos", "word", "length"),
     ("pos", "pos", "side"),
     ("word", "pos", "side"),
     ("pos", "word", "side"),
@@ -38,17 +36,9 @@ TEMPLATES = (
     ("pos", "pos word-1", "side"),
     ("pos", "pos word+1", "side"),
     ("word", "pos pos+1", "side"),
-    ("word", "pos lead", "side"),
-    ("pos lead", "word", "side"),
-    ("pos lead2", "word", "side"),
     ("pos lead pos+1", "pos pos+1", "side"),
     ("pos lead2 pos+1", "pos", "side"),
-    ("pos lead", "pos lead", "side"),
-    ("pos lead", "pos lead2", "side"),
-    ("pos trail", "pos trail", "side"),
     ("pos nth more", "pos nth more", "side"),
-    ("pos pos+1 pos+2", "pos", "side"),
-    ("pos", "pos pos+1 pos+2", "side"),
 )
 
 _SIDES = np.r_[OFFSETS[:FAR] > 0, 2, 3].astype(np.uint64)
@@ -110,12 +100,11 @@ class Arcs:
             return values.take(at, mode="clip") * ((first <= at) & (at < first + self._length))
 
         facts = {"word": self._words, "pos": self._tags}
-        for name, step in (("word", -1), ("word", 1), ("pos", -1), ("pos", 1), ("pos", 2)):
+        for name, step in (("word", -1), ("word", 1), ("pos", -1), ("pos", 1)):
             facts[f"{name}{step:+}"] = read(facts[name], token + step)
         opens = (self.position == 0) | (self._tags != facts["pos-1"])
-        edges, run = np.r_[0, np.flatnonzero(opens), len(token)], np.cumsum(opens)
-        around = {"lead": edges[run] - 1, "lead2": edges[run - 1] - 1, "trail": edges[run + 1]}
-        facts |= {name: read(self._words, at) for name, at in around.items()}
+        starts, run = np.r_[0, np.flatnonzero(opens)], np.cumsum(opens)
+        facts["lead"], facts["lead2"] = (read(self._words, starts[run - n] - 1) for n in (0, 1))
 
         alike = self._tags + first.astype(np.uint64)
         order, sizes = np.argsort(alike, kind="stable"), np.unique(alike, return_counts=True)[1]

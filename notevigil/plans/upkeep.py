@@ -86,8 +86,7 @@ class CodedMentions:
         """Save mentions with their first codes, which `old_code` will go on showing."""
         spark, marks = coded_mentions.sparkSession, coded_mentions.schema["distance"].metadata
         refuse_other_encoder(spark, marks.get("encoder"), self._encoder)
-        marked = coded_mentions.withColumn("encoder", F.lit(fingerprint(spark, self._encoder)))
-        self._add_version(marked.selectExpr("*", "code AS old_code"))
+        self._add_version(coded_mentions.selectExpr("*", "code AS old_code"))
 
     def apply_release(self, added_terms: DataFrame) -> None:
         """Recode where an added term is nearer. Applying a release again changes nothing."""
@@ -100,7 +99,7 @@ class CodedMentions:
         for row in saved.select("encoder").take(1):
             refuse_other_encoder(saved.sparkSession, row.encoder, self._encoder)
         index = index_terminology(added_terms, self._encoder)
-        rivals = Coder(index, self._encoder).attach_codes(saved)
+        rivals = Coder(index, self._encoder).attach_codes(saved.drop("encoder"))
         best = rivals.selectExpr("* EXCEPT (code, term, distance)", f"least(held, {match}) AS best")
         self._add_version(best.selectExpr("*", "best.*"))
 
@@ -110,4 +109,5 @@ class CodedMentions:
         return self._versions.latest().selectExpr("* EXCEPT (encoder)", changed)
 
     def _add_version(self, rows: DataFrame) -> None:
-        self._versions.write(rows, max(self._versions.batches(), default=-1) + 1)
+        marked = rows.withColumn("encoder", F.lit(fingerprint(rows.sparkSession, self._encoder)))
+        self._versions.write_version(marked, max(self._versions.batches(), default=-1) + 1)

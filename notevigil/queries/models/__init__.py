@@ -18,7 +18,7 @@ from notevigil.operators.word_parsing import WordParser
 from notevigil.plans.analyser import Analyser
 from notevigil.plans.annotation import export_trees
 from notevigil.plans.reporting import run_report
-from notevigil.plans.resolvers import load_encoder, save_encoder
+from notevigil.plans.resolvers import load_encoder, load_resolver, publish_resolver, save_encoder
 from notevigil.queries.inputs import open_notes, open_store
 from notevigil.session import concurrently
 from notevigil.sources.files import save_table
@@ -105,6 +105,12 @@ def fit_drug_tagger(spark: SparkSession, data_dir: str, store: str | None = None
     return _fit_entity_tagger(DataFolder(spark, data_dir), "drug", store)
 
 
+def fit_tag_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each event and drug tag follows each other one, and the weight that this gives."""
+    targets = {model: taggers.HAND_LABELS[model] for model in taggers.ENTITY_LABELS}
+    return taggers.fit_transitions(_sentences(DataFolder(spark, data_dir), "train"), targets)
+
+
 def tag_whole_sentences(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every token of the notes with its event and drug tag, each sentence tagged as a whole.
 
@@ -188,6 +194,22 @@ def refit_and_report(spark: SparkSession, data_dir: str, store: str | None = Non
     return run_report(data["notes"], models, scratch_folder(spark, "report"), tagger="weighted")
 
 
+def fully_fitted_report(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """The main job with the strongest models that the folder's own data can give.
+
+    Sentences are tagged as a whole, relations are judged in the trees of a parser that reads words,
+    and codes are chosen by meaning. No term list or supplied weight is read.
+    """
+    data, models = DataFolder(spark, data_dir, check=True), open_store(spark, store)
+    refit_models(data, models, given=[], whole_sentences=True, parser=DEFAULT_NAME)
+    encoder = terms.fit_term_encoder(distinct_entries(data["terminology"]), models["word_vectors"])
+    publish_resolver(data["terminology"], encoder, models)
+    options = {"tagger": "sequence", "parser": DEFAULT_NAME, **load_resolver(models)._asdict()}
+    return run_report(data["notes"], models, scratch_folder(spark, "report"), **options)
+
+
 def validate_refitted_models(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:

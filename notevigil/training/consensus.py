@@ -4,7 +4,8 @@ The examples are hashed into blocks of bounded size. In each pass a block is joi
 of just its own features and takes gradient steps on them, and the table becomes the blocks' mean.
 Each block is pulled towards the table, the harder the longer it has disagreed, so all of them end
 at the optimum of the whole (general form consensus; Boyd et al. 2011, section 7.2). No weight is
-collected or broadcast, and no two features share one.
+collected or broadcast, and no two features share one. A single block has nobody to agree with, so
+its first pass is its last.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,23 +75,25 @@ def fit_weights(
         return found.add_column(0, "block", pa.repeat(block["block"][0], len(found)))
 
     proposals = stage(blocks.applyInArrow(lambda block: propose(block, None), schema))
-    least_gap = math.inf if n_blocks > 1 else 0
-    while least_gap:
+    if n_blocks == 1:
+        return proposals.selectExpr("feature", "proposal AS weights")
+    width, last_gap = proposals.selectExpr("size(proposal)").first()[0], math.inf
+    while True:
         # A feature has at most one row per block, so even the commonest is a small group.
-        agreed = proposals.join(_agree(proposals).hint("merge"), "feature")
+        agreed = proposals.join(_agree(proposals, width).hint("merge"), "feature")
         proposals = stage(blocks.cogroup(agreed.groupBy("block")).applyInArrow(propose, schema))
         gap, extent = proposals.selectExpr("sum(gap)", "sum(extent)").first()
         # The gap only stops falling once the blocks' own precision is what limits it.
-        least_gap = gap if TOLERANCE**2 * extent < gap < least_gap else 0
-    return _agree(proposals).select("feature", "weights")
+        if not TOLERANCE**2 * extent < gap < last_gap:
+            return _agree(proposals, width).select("feature", "weights")
+        last_gap = gap
 
 
-def _agree(proposals: DataFrame) -> DataFrame:
+def _agree(proposals: DataFrame, width: int) -> DataFrame:
     """The table of weights. Rounding hides the order in which the proposals were added."""
-    mean = vector_to_array(Summarizer.mean(array_to_vector("proposal"), F.col("stiffness")))
-    agreed = proposals.groupBy("feature").agg(mean.alias("mean"), F.count("*").alias("n_blocks"))
-    rounded = "transform(mean, weight -> rint(weight * 1e9D) / 1e9D) AS weights"
-    return agreed.selectExpr("feature", "n_blocks", rounded)
+    means = (f"sum(proposal[{nth}] * stiffness) / sum(stiffness)" for nth in range(width))
+    weights = f"array({', '.join(f'rint({mean} * 1e9D) / 1e9D' for mean in means)}) AS weights"
+    return summarise(proposals, ["feature"], "count(*) AS n_blocks", weights)
 
 
 def _propose(problem: Problem, shrinkage: float, agreed: pa.Table | None) -> pa.Table:
