@@ -54,6 +54,7 @@ def fit_weights(
     load: str,
     shrinkage: float,
     feature_type: str = "string",
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """The `weights` of each `feature` that minimise the loss plus `shrinkage` / 2 * their squares.
 
@@ -71,7 +72,8 @@ def fit_weights(
         gap double, extent double"""
 
     def propose(block: pa.Table, agreed: pa.Table | None) -> pa.Table:
-        found = _propose(pose(block.sort_by("draw").combine_chunks()), shrinkage, agreed)
+        problem = pose(block.sort_by("draw").combine_chunks())
+        found = _propose(problem, shrinkage, agreed, precision=tolerance**3)
         return found.add_column(0, "block", pa.repeat(block["block"][0], len(found)))
 
     proposals = stage(blocks.applyInArrow(lambda block: propose(block, None), schema))
@@ -84,7 +86,7 @@ def fit_weights(
         proposals = stage(blocks.cogroup(agreed.groupBy("block")).applyInArrow(propose, schema))
         gap, extent = proposals.selectExpr("sum(gap)", "sum(extent)").first()
         # The gap only stops falling once the blocks' own precision is what limits it.
-        if not TOLERANCE**2 * extent < gap < last_gap:
+        if not tolerance**2 * extent < gap < last_gap:
             return _agree(proposals, width).select("feature", "weights")
         last_gap = gap
 
@@ -96,7 +98,9 @@ def _agree(proposals: DataFrame, width: int) -> DataFrame:
     return summarise(proposals, ["feature"], "count(*) AS n_blocks", weights)
 
 
-def _propose(problem: Problem, shrinkage: float, agreed: pa.Table | None) -> pa.Table:
+def _propose(
+    problem: Problem, shrinkage: float, agreed: pa.Table | None, precision: float
+) -> pa.Table:
     """A block's best weights given the table, plus all that it has disagreed by so far."""
     curvature = problem.curvature[:, None]
     stiffness = np.sqrt(shrinkage * (shrinkage + curvature)) / 2
@@ -118,7 +122,7 @@ def _propose(problem: Problem, shrinkage: float, agreed: pa.Table | None) -> pa.
         loss += (ridge * weights**2 + pull * strain**2).sum() / 2
         return loss, (units * (gradient + ridge * weights + pull * strain)).ravel()
 
-    change = units * minimise(objective, np.zeros(table.size), TOLERANCE**3).reshape(table.shape)
+    change = units * minimise(objective, np.zeros(table.size), precision).reshape(table.shape)
     return pa.table(
         {
             "feature": problem.features,
