@@ -120,9 +120,9 @@ def _exact(values: np.ndarray) -> np.ndarray:
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:
-    """Whole numbers in the smallest signed type that holds them all, if there is one."""
+    """Whole numbers in the smallest signed type that holds them all; unbounded ones stay so."""
     kind = np.min_scalar_type(-int(np.abs(values).max()) - 1)
-    return values if kind.hasobject else values.astype(kind)
+    return values if kind.hasobject or values.dtype.hasobject else values.astype(kind)
 
 
 def _load(tile: bytes) -> np.ndarray:

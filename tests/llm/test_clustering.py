@@ -78,6 +78,12 @@ def test_huge_components_stay_exact(spark):
     assert None in [row.inertia for row in found.clusters().collect()]
 
 
+def test_partial_distances_that_only_overflow_together_give_null(spark):
+    rows = [(0, [0.0, 0.0]), (1, [1e7, 1e7])]
+    found = cluster_vectors(table(spark, rows, VECTORS), 1, 2, iterations=0, shard_width=1)
+    assert {row.distance for row in found.members.collect()} == {0, None}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [0.5]), (2, [2.0])]])
 def test_fewer_vectors_than_clusters(spark, rows):
     found = cluster_vectors(table(spark, rows, VECTORS), k=4, dimensions=1, iterations=1)

@@ -120,6 +120,13 @@ def test_items_of_any_length_are_found_but_not_inside_other_words():
     assert spans == [(4, 6), (0, 0), (4, 6)]
 
 
+@pytest.mark.parametrize("items", [[], [""], ["so"]])
+def test_an_index_without_a_single_passage(items):
+    benchmark = pa.table([pa.array(range(len(items)), "int64"), items], ["item_id", "text"])
+    found = PassageIndex(benchmark, MatchRule()).search(pa.array(["", "so", prose(1)]))
+    assert list(map(len, found.to_pylist())) == [0, items.count("so"), 0]
+
+
 def test_no_text_is_staged_between_the_blocks_of_a_benchmark(spark, monkeypatch):
     staged, stage = set(), decontamination.stage
     monkeypatch.setattr(

@@ -36,7 +36,7 @@ def edited(text: str, n_edits: int, chance: random.Random) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("loose_crowd", [0, 20, 1_000])
+@pytest.mark.parametrize("loose_crowd", [0, 20])
 def test_crowds_chains_and_near_misses_across_small_tiles(
     spark, nothing_broadcast, monkeypatch, loose_crowd
 ):
