@@ -14,6 +14,9 @@ from notevigil.llm.fitting import sigmoid
 
 N_BINS = 32
 
+# Examples that are predicted this closely take no part in choosing a tree's questions.
+SETTLED = 0.02
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -41,7 +44,7 @@ def fit_boosted_trees(
     ridge: float = 3.0,
     feature_share: float = 0.3,
 ) -> BoostedTrees:
-    """Newton boosting of the log loss on quantile bins (Friedman 2001).
+    """Newton boosting of the log loss on quantile bins, with influence trimming (Friedman 2001).
 
     Each level chooses among a random `feature_share` of the features, so that the ensemble learns
     several independent reasons for a decision and survives the absence of one.
@@ -58,12 +61,14 @@ def fit_boosted_trees(
     for tree in range(n_trees):
         predicted = sigmoid(log_odds)
         moments = positive - predicted, predicted * (1 - predicted)
-        leaf = np.zeros(len(positive), int)
+        leaf, unsettled = np.zeros(len(positive), int), np.flatnonzero(np.abs(moments[0]) > SETTLED)
+        pulls = [moment[unsettled] for moment in moments]
         for level in range(depth):
             tried = random.permutation(len(values))[: max(1, round(feature_share * len(values)))]
-            cells = leaf * N_BINS
+            cells = leaf[unsettled] * N_BINS
             best = [
-                _best_cut(cells + binned[f], len(cuts[f]), moments, level, ridge) for f in tried
+                _best_cut(cells + binned[f][unsettled], len(cuts[f]), pulls, level, ridge)
+                for f in tried
             ]
             (_, cut), feature = max(zip(best, tried))
             model.features[tree, level], model.thresholds[tree, level] = feature, cuts[feature][cut]

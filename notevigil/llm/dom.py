@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from collections.abc import Callable
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -230,107 +231,159 @@ class Page(HTMLParser):
 
 def node_features(pages: list[Page]) -> np.ndarray:
     """A (feature, node) array for the nodes of all the pages, end to end."""
-    sizes = [len(page.nodes) for page in pages]
-    root = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    table = np.array([node for page in pages for node in page.nodes]).T
-    parent, depth, marks, inherited, furniture, own_chars, *own_counts = table
-    parent, index = parent + root, np.arange(len(root))
-    end = np.array([page.ends[node] for page in pages for node in range(len(page.nodes))]) + root
-
-    def between(
-        values: np.ndarray, start: np.ndarray = index, stop: np.ndarray = end
-    ) -> np.ndarray:
-        totals = np.r_[0, np.cumsum(values)]
-        return totals[stop] - totals[start]
-
-    def ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return part / np.maximum(whole, 1)
-
-    def below(chosen: np.ndarray, stop: np.ndarray = end) -> np.ndarray:
-        """Whether each node lies between a chosen one and its stop."""
-        return np.maximum.accumulate(np.where(chosen, stop, 0)) > index
-
-    def has(mark: str, bits: np.ndarray = marks) -> np.ndarray:
-        return bits & _BIT[mark] > 0
-
-    def of_children(values: np.ndarray) -> np.ndarray:
-        return np.bincount(parent, values * (index != root), len(index))
-
-    chars, blocks = between(own_chars), between(own_chars > 0)
-    linked, stops, inline_tags = map(between, own_counts)
-    around = marks | inherited
-    is_free = around & FURNITURE == 0
-    plain = between((own_chars - own_counts[0]) * is_free)
-    in_article = between(own_chars * is_free * has("article", around))
-    in_main = between(own_chars * is_free * has("main", around))
-    headlines = has("headline")
-    subtree = [
-        chars,
-        blocks,
-        ratio(linked, chars),
-        ratio(stops, chars),
-        ratio(chars, blocks),
-        ratio(chars, end - index + inline_tags),
-        ratio(chars, chars[root]),
-        ratio(plain, chars),
-        ratio(plain, plain[root]),
-        ratio(in_article, chars),
-        between(headlines),
-    ]
-    is_child = (index != root) & (chars > 0)
-    n_children = of_children(is_child)
-    largest_child = np.zeros_like(chars)
-    np.maximum.at(largest_child, parent, chars * is_child)
-    siblings = [
-        n_children,
-        n_children[parent],
-        ratio(chars, chars[parent]),
-        ratio(chars, largest_child[parent]),
-        ratio(between(own_chars, parent, index), chars[parent]),
-    ]
-    setting = [
-        depth,
-        own_chars > 0,
-        in_article[root] > 0,
-        (in_article[root] > 0) & (in_article == 0),
-        (in_main[root] > 0) & (in_main == 0),
-        between(headlines, root, end) - 0.5 * (between(headlines)[root] > 0),
-        np.where(furniture > 0, ratio(chars[furniture + root], chars[root]), -1),
-        ratio(plain[root], chars[root]),
-        marks & FURNITURE > 0,
-        around & (FURNITURE - _BIT["header"]) > 0,
-    ]
+    nodes = _Nodes(pages)
+    subtree, parent = nodes.subtree(), nodes.parent
     above = [values[node] for node in (parent, parent[parent]) for values in subtree[2::2]]
+    around = [*nodes.siblings(), *nodes.setting(), *above, *nodes.regions()]
+    return np.array([*subtree, *around, *nodes.tokens()], np.float32)
+
+
+def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return part / np.maximum(whole, 1)
+
+
+class _Nodes:
+    """The nodes of some pages as arrays. In document order, a subtree is a range of them."""
+
+    def __init__(self, pages: list[Page]):
+        sizes = [len(page.nodes) for page in pages]
+        self.root = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        table = np.array([node for page in pages for node in page.nodes]).T
+        parent, self.depth, self.marks, inherited, furniture, self.own_chars, *own_counts = table
+        self.parent, self.furniture = parent + self.root, furniture + self.root
+        self.index, self.around = np.arange(len(parent)), self.marks | inherited
+        self.end = self.root + [page.ends[at] for page in pages for at in range(len(page.nodes))]
+        self.texts = [text for page in pages for text in page.blocks.values()]
+        self.headlines = self.total(self.has("headline"))
+        self._excuse_wrappers()
+
+        self.chars, self.blocks = self.total(self.own_chars), self.total(self.own_chars > 0)
+        self.linked, self.stops, self.inline_tags = map(self.total, own_counts)
+        self.own_plain = (self.own_chars - own_counts[0]) * (self.around & FURNITURE == 0)
+        self.plain = self.total(self.own_plain)
+        self.in_article = self.total(self.own_plain * self.has("article", self.around))
+
+    def has(self, names: str, marks: np.ndarray | None = None) -> np.ndarray:
+        """Whether the nodes' own marks, or the given ones, hold any of some names."""
+        return (self.marks if marks is None else marks) & sum(map(_BIT.get, names.split())) > 0
+
+    def total(self, values: np.ndarray, *between: np.ndarray) -> np.ndarray:
+        """The sum over each subtree, or else between a start and a stop."""
+        totals, (start, stop) = np.r_[0, np.cumsum(values)], between or (self.index, self.end)
+        return totals[stop] - totals[start]
 
-    # The story is the smallest part that has a headline and running text. A chapter is a heading
-    # with paragraphs, and a thread is a row of signed posts or whatever follows their caption.
-    is_title = (own_chars > 0) & (has("heading", around) | has("headline", around))
-    has_story = (between(headlines) > 0) & (between(own_chars * is_free * ~is_title) > linked)
-    is_story = has_story & (of_children(has_story) == 0)
-    first_leaf = np.minimum.accumulate(np.where(own_chars > 0, index, index[-1])[::-1])[::-1]
-    is_prose = has("paragraph") | has("heading") | has("list") | has("table") | has("section")
-    is_signed = (own_chars < SHORT_LINE) & ~is_title
-    is_post = (blocks > 1) & is_signed[first_leaf] & (linked < chars / 2) & ~has("table", around)
-    is_post &= (chars > own_chars[first_leaf] * 2) & (of_children(has("list")) < 2) & ~has_story
-    is_thread = (of_children(chars * is_post) > 0.6 * chars) & ~has_story
-    is_chapter = (of_children(chars * is_prose) > 0.8 * chars) & (linked < chars / 3)
-    is_chapter &= (is_title[first_leaf] | has("section")) & ~is_thread
-    is_caption = np.zeros(len(index), bool)
-    is_caption[own_chars > 0] = [
-        len(text) < SHORT_LINE and bool(_THREAD_CAPTION.fullmatch(text))
-        for page in pages
-        for text in page.blocks.values()
-    ]
-    captioned = (of_children(is_caption) > 0) & (blocks == 1) & (linked == 0)
-    beside_story = has_story[root] & ~has_story & ~below(is_story)
-    suspect = [
-        below(is_thread) & beside_story,
-        below(captioned, end[parent]) | is_caption[first_leaf] & ~has_story,
-        below(has("doubtful") & ~is_chapter & ~has_story & ~has("heading")),
-        (furniture > 0) & (between(headlines) == 0)[furniture + root],
-    ]
-    regions = [has_story, below(is_story), beside_story, below(is_thread), below(is_chapter)]
-    regions += [*suspect, sum(suspect), below(is_story) & (sum(suspect) == 0)]
-    tokens = [bits & bit > 0 for bits in (marks, around) for bit in _BIT.values()]
-    hashed = [around >> len(MARKS) + number & 1 for number in range(HASHED_MARKS)]
-    return np.array([*subtree, *siblings, *setting, *above, *regions, *tokens, *hashed], np.float32)
+    def of_children(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each node's children."""
+        return np.bincount(self.parent, values * (self.index != self.root), len(values))
+
+    def below(self, chosen: np.ndarray, stop: np.ndarray | None = None) -> np.ndarray:
+        """Whether each node is in the subtree of a chosen one, or else before that one's stop."""
+        return np.maximum.accumulate(chosen * (self.end if stop is None else stop)) > self.index
+
+    def subtree(self) -> list[np.ndarray]:
+        """The size and the densities of each node's text."""
+        chars, plain = self.chars, self.plain
+        return [
+            chars,
+            self.blocks,
+            _ratio(self.linked, chars),
+            _ratio(self.stops, chars),
+            _ratio(chars, self.blocks),
+            _ratio(chars, self.end - self.index + self.inline_tags),
+            _ratio(chars, chars[self.root]),
+            _ratio(plain, chars),
+            _ratio(plain, plain[self.root]),
+            _ratio(self.in_article, chars),
+            self.headlines,
+        ]
+
+    def siblings(self) -> list[np.ndarray]:
+        """How a node compares with those beside it."""
+        chars, parent = self.chars, self.parent
+        n_children, largest_child = self.of_children(chars > 0), np.zeros_like(chars)
+        np.maximum.at(largest_child, parent, chars * (self.index != self.root))
+        return [
+            n_children,
+            n_children[parent],
+            _ratio(chars, chars[parent]),
+            _ratio(chars, largest_child[parent]),
+            _ratio(self.total(self.own_chars, parent, self.index), chars[parent]),
+        ]
+
+    def setting(self) -> list[np.ndarray]:
+        """Where a node stands in its page, and what kind of page that is."""
+        root, chars = self.root, self.chars
+        in_main = self.total(self.own_plain * self.has("main", self.around))
+        return [
+            self.depth,
+            self.own_chars > 0,
+            self.in_article[root] > 0,
+            (self.in_article[root] > 0) & (self.in_article == 0),
+            (in_main[root] > 0) & (in_main == 0),
+            self.total(self.has("headline"), root, self.end) - 0.5 * (self.headlines[root] > 0),
+            np.where(self.furniture > root, _ratio(chars[self.furniture], chars[root]), -1),
+            _ratio(self.plain[root], chars[root]),
+            self.marks & FURNITURE > 0,
+            self.around & (FURNITURE - _BIT["header"]) > 0,
+        ]
+
+    def regions(self) -> list[np.ndarray]:
+        """Which of the parts that their structure gives away a node lies in.
+
+        The story is the smallest part with a headline and text. Unless it is named as the article,
+        it may go on in the prose beside it. A chapter is prose under a heading or in a section, and
+        a thread is a closing row of signed posts, or whatever follows their caption.
+        """
+        chars, plain, parent, below = self.chars, self.plain, self.parent, self.below
+        is_leaf, last = self.own_chars > 0, len(chars) - 1
+        first_leaf = np.minimum.accumulate(np.where(is_leaf, self.index, last)[::-1])[::-1]
+        is_title = is_leaf & self.has("heading headline", self.around)
+        has_story = (self.headlines > 0) & (self.total(self.own_plain * ~is_title) > self.linked)
+        is_story = has_story & (self.of_children(has_story) == 0)
+
+        is_signature = self._is_short_line(lambda text: text[-1] not in ".?!") & ~is_title
+        is_post = is_signature[first_leaf] & (self.blocks > 1) & (2 * self.linked < chars)
+        is_post &= ~self.has("table", self.around) & (self.of_children(self.has("list")) < 2)
+        is_last = self.total(self.own_plain, self.end, self.end[parent]) == 0
+        is_thread = (self.of_children(chars * is_post) > 0.6 * chars) & ~has_story
+        is_caption = self._is_short_line(_THREAD_CAPTION.fullmatch)
+        captioned = (self.of_children(is_caption) > 0) & (self.blocks == 1) & (self.linked == 0)
+
+        in_prose = self.of_children(plain * self.has("paragraph heading list table section"))
+        is_prose = (in_prose > 0.7 * plain) & (3 * self.linked < chars) & ~is_thread
+        is_chapter = is_prose & (is_title[first_leaf] | self.has("section"))
+        is_opening = is_story & ~self.has("article main content")
+        is_standfirst = is_opening & (self.index == parent + 1) & (self.blocks == 2)
+        follows_opening = (self.of_children(is_opening) > 0)[parent]
+        is_frame = self.has("article main content") | (self.of_children(is_standfirst) > 0)
+        in_story = below(is_story | follows_opening & is_frame[parent])
+        suspect = [
+            below(is_thread & (is_last | ~in_story)) & has_story[self.root],
+            below(captioned, self.end[parent]) | is_caption[first_leaf] & (plain > 0) & ~has_story,
+            below(self.has("doubtful") & ~is_chapter & ~has_story & ~self.has("heading")),
+            (self.furniture > self.root) & (self.headlines[self.furniture] == 0),
+        ]
+        beside_story = has_story[self.root] & ~has_story & ~in_story
+        inside = map(below, (is_story, is_thread, is_chapter, is_prose & follows_opening))
+        return [has_story, beside_story, *inside, *suspect, sum(suspect), in_story > sum(suspect)]
+
+    def tokens(self) -> list[np.ndarray]:
+        """The listed marks of a node and of all above it, and the hashed ones."""
+        listed = [self.has(name, marks) for marks in (self.marks, self.around) for name in MARKS]
+        return listed + [self.around >> len(MARKS) + number & 1 for number in range(HASHED_MARKS)]
+
+    def _excuse_wrappers(self) -> None:
+        """Furniture with a headline and paragraphs wraps the article, unless that is elsewhere."""
+        is_free = self.around & FURNITURE == 0
+        is_elsewhere = self.total(is_free & self.has("headline article"))[self.root] > 0
+        wraps = (self.headlines > 0) & (self.total(self.has("paragraph")) > 0)
+        wraps &= ~self.has("header") & ~is_elsewhere
+        self.furniture = np.where(wraps[self.furniture], self.root, self.furniture)
+        self.around &= ~FURNITURE
+        for name in (name for name in MARKS if _BIT[name] & FURNITURE):
+            self.around |= _BIT[name] * self.below(self.has(name) & ~wraps)
+
+    def _is_short_line(self, test: Callable[[str], object]) -> np.ndarray:
+        passes = np.zeros(len(self.index), bool)
+        passes[self.own_chars > 0] = [len(t) < SHORT_LINE and bool(test(t)) for t in self.texts]
+        return passes

@@ -23,7 +23,7 @@ from notevigil.llm.layouts import sample_layouts
 from notevigil.llm.tables import Carried
 from notevigil.llm.words import per_text
 
-STARTER_PAGES = 1_000
+STARTER_PAGES = 2_000
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:

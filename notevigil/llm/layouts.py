@@ -73,8 +73,8 @@ class _Composer:
         """A name that means nothing to the model."""
         return "".join(self.chance.choices("bcdfgklmnprstvz", k=6))
 
-    def kept(self, least: int, most: int) -> str:
-        self.main.append(self.words(least, most))
+    def kept(self, least: int, most: int, ending: str = "") -> str:
+        self.main.append(self.words(least, most) + ending)
         first, _, rest = self.main[-1].partition(" ")
         first = self.perhaps("<a href=/>{}</a>", first, 0.15)
         return f"{first} {self.perhaps('<b>{}</b>', rest, 0.2)}"
@@ -108,7 +108,7 @@ class _Composer:
         item, line = self.chance.choice(["div", "li", "article"]), self.chance.choice(["b", "div"])
         item = item if is_signed else self.chance.choice(["div", "span"])
         posts = (
-            f"<{item}>{f'<{line}>{self.words(1, 4)}</{line}>' * is_signed}"
+            f"<{item}>{f'<{line}>{self.name()[: self.count(2, 6)] * 3}</{line}>' * is_signed}"
             f"<{block}>{self.words(3, 150)}</{block}></{item}>"
             for block in [self.chance.choice(["p", "p", "div"])] * self.count(1, 8)
         )
@@ -140,15 +140,21 @@ class _Composer:
             html = self.perhaps("<header>{}</header>", f"<h1>{self.kept(1, 16)}</h1>", 0.15)
         shortest = 25 if self.style == "bare" else self.chance.choice([1, 1, 15])
         longest = shortest * self.chance.choice([4, 20, 300 // shortest])
+        has_opening = self.has_headline and self.chance.random() < 0.2
+        if has_opening:
+            tag = self.chance.choice(["div", "section"])
+            html = f"<{tag}>{html}<p>{self.kept(shortest, longest)}</p></{tag}>"
         parts = [self.passage] * 6 + [self.chapter] * self.chance.choice([0, 1, 6])
         n_parts = self.count(1, 12)
         body = "".join(part(shortest, longest) for part in self.chance.choices(parts, k=n_parts))
-        html += self.perhaps("<div>{}</div>", body, 0.3)
+        html += self.perhaps("<div>{}</div>", body, 0.6 if has_opening else 0.3)
         self.is_finished = True
         if self.chance.random() < 0.2:
             html += self.furniture("extras", inside=True)
         if self.chance.random() < 0.2:
             html += self.furniture("comments", inside=True)
+        if self.style == "semantic" and self.chance.random() < 0.15:
+            return f"<main>{html}</main>"
         return self.mark("article", html, self.style)
 
     def chapter(self, shortest: int, longest: int) -> str:
@@ -173,6 +179,10 @@ class _Composer:
             html = f"<table>{rows}</table>"
         elif draw < 0.19:
             html = f"<div hidden>{self.words(2, 60)}</div>"
+        elif draw < 0.22:
+            for _ in range(self.count(1, 3)):
+                html += f"<div><b>{self.kept(1, 6, '?')}</b><p>{self.kept(9, 90)}</div>"
+            html = f"<div>{html}</div>"
         tag = self.chance.choices(["p", "div", "blockquote", "pre"], [20, 2, 1, 1])[0]
         html += f"<{tag}>{self.kept(shortest, longest)}</{tag}>"
         if self.chance.random() < 0.12:

@@ -66,6 +66,7 @@ def test_sections_stay_whatever_they_are_about_and_unmarked_comments_go(frame):
     pages = [frame.format(STORY, thread) for thread in THREADS]
     pages += [frame.format(STORY + thread, "") for thread in THREADS[::2]]
     pages += [frame.format(f'{STORY}<div id="related-reading"><h2>More</h2>{LINKS}</div>', "")]
+    pages += [frame.format(STORY, f"<aside><h1>About us</h1><p>{CHATTER}</p></aside>")]
     assert main_texts(pages, starter_model()) == [story] * len(pages)
 
 
@@ -75,6 +76,20 @@ def test_an_article_stays_whatever_state_its_classes_name(names):
     assert main_texts([page], starter_model()) == [f"Cats\n\n{ONE}\n\n{TWO}"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="post"><div><h1>Cats</h1><p>{ONE}</div><div><p>Why?<p>{TWO}</div></div>',
+        f"<main><section><h1>Cats</h1><p>{ONE}</section><section><h2>Why?</h2><p>{TWO}</main>",
+        f"<article><h1>Cats</h1><p>{ONE}<div><div><b>Why?</b><p>{TWO}</div></div></article>",
+    ],
+    ids=["standfirst", "sections", "questions"],
+)
+def test_an_article_goes_on_beyond_its_opening(page):
+    found = main_texts([f"<nav>{LINKS}</nav>{page}<footer>Site</footer>"], starter_model())
+    assert found == [f"Cats\n\n{ONE}\n\nWhy?\n\n{TWO}"]
+
+
 def test_formulas_and_unknown_elements_stay_in_their_paragraph_and_drawings_out():
     page = """<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> be
     <x-term>small</x-term><svg><svg><text>a</text></svg><text>b</text></svg>.<x-box><p>Next"""
