@@ -57,7 +57,7 @@ SENSITIVE_ENDINGS = {
 # Values that only stand where a secret would, and paths to where one is kept.
 PLACEHOLDERS = r"""(?ix)^(?:[x*.\#_-]+ | <.*> | \{.*\} | %.*% | none | null | nil | true | false
     | change_?me | todo | redacted | (?:your|my|example|dummy)[-_\ ].* | [~.]{0,2}/[a-z_./-]+
-    | (?:bearer|basic|token)\ )$"""
+    | (?:bearer|basic|token)\ | .*(?:%s|\{\d*\})(?:\W.*)?)$"""
 
 # What is left of a name's sensitivity for each assignment between it and a literal.
 DECAY = 0.95

@@ -50,6 +50,7 @@ SOURCES = {
     "password = newPassword; secret = load(path); token = $TOKEN_2; pass = ${PW2}": [],
     "Here is the secret: always stir twice. The key: patience.": [],
     'password = "never closed 9': [],
+    'authorization = "Basic %s"; credentials = "{0}:{1}"': [],
     prose(1): [],
 }
 
