@@ -23,6 +23,7 @@ from notevigil.llm import (
 )
 from notevigil.llm.subwords import Subwords
 from notevigil.llm.tables import read_table, spread
+from notevigil.operators.joins import join_skewed
 from notevigil.sources.scratch import stage
 
 N_SHARDS = 16
@@ -95,15 +96,20 @@ def plan_mix(sized: DataFrame) -> DataFrame:
 def shard_mix(mixed: DataFrame) -> DataFrame:
     """Shards of a saved mix, in each of which the slots follow the whole curriculum.
 
-    The tree is not cut by source, so that every shard has its share of all the sources.
+    The tree is not cut by source, so that every shard has its share of all the sources. Positions
+    and slots are worked out on a narrow copy, and a text moves once however often it is taken.
     """
-    schedules = curriculum.schedules_in_turn(mixed, SCHEDULES)
+    row = F.struct(*mixed.drop("text").columns, F.xxhash64("text")).alias("row")
     sharded = sharding.assign_shards(mixed, ["lang", "n_chars"], n_shards=N_SHARDS, slots=False)
     sized = curriculum.with_sizes(sharded.withColumnRenamed("size", "n_bytes"))
-    slotted = sharding.slots_by_position(curriculum.with_positions(sized, schedules))
-    return slotted.select(
-        *mixed.columns, F.col("n_bytes").alias("size"), "shard", "slot", "epoch", "position"
+    takings = stage(sized.select(row, "doc_id", "source", "size", "n_bytes", "shard"))
+    placed = curriculum.with_positions(takings, curriculum.schedules_in_turn(takings, SCHEDULES))
+    slots = sharding.slots_by_position(stage(placed)).selectExpr(
+        "row", "n_bytes AS size", "shard", "slot", "epoch", "position"
     )
+    texts = mixed.select("*", row).dropDuplicates(["row"])
+    joined = join_skewed(stage(slots), texts, ["row"], "shard, slot")
+    return joined.select(*mixed.columns, *slots.columns[1:])
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
