@@ -11,14 +11,16 @@ from dataclasses import dataclass, field
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 
-# What stands before a value: a directive, an XML tag, a setter, or a name and an operator.
+# What stands before a value: a directive, an XML tag, a setter, a name and an operator, or the
+# scheme and user of an address.
 _TARGET = re.compile(
     rf"""(?<![\w.-])(?:
         (?:\#define|ENV|ARG)[ \t]++(?P<declared>\w++)[ \t]++
       | <(?P<element>{_NAME})>(?=[^<\n]++</)
       | -{{0,2}}(?P<name>{_NAME})(?:
             ["']?\]?[ \t]*+(?::[ \t]*+&?(?:[Ss]tr|[Ss]tring|bytes|Final)[ \t]*+(?==)|\[\][ \t]*+)?
-            (?::=|=>|=(?![=~])|:(?!:|//))
+            (?::=|=>|(?P<appends>[+.]=)|=(?![=~])|:(?!:|//))
+          | ://[^\s:/@"']*+:(?=(?P<login>[^\s/@"']++)@)
           | (?P<call>\()))""",
     re.ASCII | re.VERBOSE,
 )
@@ -36,7 +38,8 @@ _BODIES = {
     **{quote: re.compile(rf"(?:[^{quote}\\\n]|\\.)*+(?={quote})") for quote in "\"'`"},
     **{quote * 3: re.compile(rf"(?s).*?(?={quote * 3})") for quote in "\"'"},
 }
-_OPERATOR = r"(?:\+|\.(?=[ $\"'])|\|\||\?\?|or\b|\\\n)\s*+"
+_CONDITION = r"""if\b[^\n]{1,200}?\belse\b|(?<=[ \t])[?:](?=[ \t]++["'])"""
+_OPERATOR = rf"(?:\+|\.(?=[ $\"'])|\|\||\?\?|or\b|\\\n|{_CONDITION})\s*+"
 _JOINT = re.compile(rf"[ \t]*+{_OPERATOR}")
 _JOINT_IN_BRACKETS = re.compile(rf"\s*+(?:{_OPERATOR}|(?=[\"']))")
 
@@ -44,6 +47,15 @@ _VARIABLE = r"\$\{([\w.-]++)(?::-([^{}]*+))?\}|\$([A-Za-z_]\w*+)|%\((\w++)\)s"
 _HOLES, _FORMAT_HOLES = re.compile(_VARIABLE), re.compile(r"\{([\w.]++)()\}")
 _OWNER = re.compile(r"^(?:\*|self\.|this\.)")
 
+_MARGIN = re.compile(r"(?m)^[ \t]*+(?=\S)")
+_SEVERAL_NAMES = re.compile(rf"({_NAME}(?:,[ \t]*+{_NAME})++)[ \t]++:?=(?!=)", re.ASCII)
+_COMMA, _LINE_END = re.compile(r"[ \t]*+,"), re.compile(r"(?m)\)?;?[ \t\r]*+(?=#|//|$)")
+
+# A YAML value that stands in the lines below its name.
+_BLOCK_VALUE = re.compile(
+    r"[|>][-+]?[ \t]*+\r?\n(?P<margin>[ \t]++)(?P<body>[^\r\n]*+(?:\r?\n(?P=margin)[^\r\n]*+)*+)"
+)
+
 
 @dataclass
 class Assignment:
@@ -54,32 +66,111 @@ class Assignment:
     """Where each literal part starts and stops, and whether it is quoted."""
     sources: list[int] = field(default_factory=list)
     """The earlier assignments that it reads, by their places in the text's list."""
+    is_choice: bool = False
+    """Whether it only stands for one or another of its sources."""
+
+
+class _Scope:
+    """The assignments so far, and which of them each name stands for.
+
+    An indented block may be skipped. So once it ends, a name that it assigned anew stands for a
+    choice between its values before and after the block.
+    """
+
+    def __init__(self, text: str):
+        self.found: list[Assignment] = []
+        self.latest: dict[str, int] = {}
+        self._blocks: list[tuple[int, dict[str, int | None]]] = [(0, {})]
+        self._margins = _MARGIN.finditer(text)
+        self._next_line = next(self._margins, None)
+
+    @property
+    def indent(self) -> int:
+        return self._blocks[-1][0]
+
+    def move_to(self, at: int) -> int | None:
+        """Follow the indentation up to a place. On a new line, tell where its text starts."""
+        line_start = None
+        while self._next_line and self._next_line.end() <= at:
+            indent, line_start = len(self._next_line[0]), self._next_line.end()
+            while self.indent > indent:
+                self._end_block()
+            if self.indent < indent:
+                self._blocks.append((indent, {}))
+            self._next_line = next(self._margins, None)
+        return line_start
+
+    def add(self, assignment: Assignment, alias: str | None = None) -> None:
+        for name in filter(None, [assignment.name, alias]):
+            self._blocks[-1][1].setdefault(name, self.latest.get(name))
+            self.latest[name] = len(self.found)
+        self.found.append(assignment)
+
+    def _end_block(self) -> None:
+        for name, before in self._blocks.pop()[1].items():
+            if before is not None:
+                self.found.append(Assignment("", [], [before, self.latest[name]], is_choice=True))
+                self.latest[name] = len(self.found) - 1
 
 
 def read_assignments(text: str) -> list[Assignment]:
-    """The assignments in text order. A name stands for its latest assignment before that point."""
-    found: list[Assignment] = []
-    latest: dict[str, int] = {}
-    read_to = 0
+    """The assignments in text order. A name stands for the values that can reach that point."""
+    scope, read_to, block_end = _Scope(text), 0, 0
     for target in _TARGET.finditer(text):
-        name = target["declared"] or target["element"] or target["name"]
-        if target["call"]:
-            name = "".join(_SETTER.findall(name))
-        if not name or target.start() < read_to:
+        line_start = scope.move_to(target.start())
+        if target["login"]:
+            scope.found.append(login := Assignment("password"))
+            holes = _FORMAT_HOLES if target["login"].startswith("{") else _HOLES
+            _add_parts(text, *target.span("login"), True, holes, login, scope.latest)
             continue
-        # In `name: X` followed by `value: Y`, the first value names the second.
-        if name == "value" and found and found[-1].name in ("name", "key") and found[-1].literals:
-            name = text[slice(*found[-1].literals[0][:2])]
-        opening = _OPENING.match(text, target.end())
-        found.append(Assignment(_OWNER.sub("", name)))
-        read_to = _read_value(text, opening, found[-1], latest)
-        for known_as in filter(None, [found[-1].name, opening["anchor"]]):
-            latest[known_as] = len(found) - 1
-    return found
-
-
-def _read_value(text: str, opening: re.Match, into: Assignment, latest: dict[str, int]) -> int:
-    """Read concatenated terms, and tell where the next assignment may start.
+        if target.start() < read_to or not (name := _name_of(text, target, scope.found)):
+            continue
+        if line_start is not None and (end := _read_tuple(text, line_start, scope)):
+            read_to = end
+            continue
+        own, opening = Assignment(name), _OPENING.match(text, target.end())
+        if target["appends"] and name in scope.latest:
+            own.sources.append(scope.latest[name])
+        block = target.start() >= block_end and _BLOCK_VALUE.match(text, opening.end())
+        if block and len(block["margin"]) > scope.indent:
+            read_to, block_end = block.span("body")
+            _add_parts(text, read_to, block_end, True, _HOLES, own, scope.latest)
+        else:
+            _, read_to = _read_value(text, opening, own, scope.latest)
+        scope.add(own, opening["anchor"])
+    return scope.found
+
+
+def _name_of(text: str, target: re.Match, found: list[Assignment]) -> str:
+    name = target["declared"] or target["element"] or target["name"]
+    if target["call"]:
+        name = "".join(_SETTER.findall(name))
+    # In `name: X` followed by `value: Y`, the first value names the second.
+    if name == "value" and found and found[-1].name in ("name", "key") and found[-1].literals:
+        name = text[slice(*found[-1].literals[0][:2])]
+    return _OWNER.sub("", name)
+
+
+def _read_tuple(text: str, line_start: int, scope: _Scope) -> int | None:
+    """If the line gives several names one value each, add them and tell where the values end."""
+    if not (names := _SEVERAL_NAMES.match(text, line_start)):
+        return None
+    each = [Assignment(_OWNER.sub("", name.strip())) for name in names[1].split(",")]
+    at = names.end()
+    for own in each:
+        at, _ = _read_value(text, _OPENING.match(text, at), own, scope.latest)
+        if not (after := (_LINE_END if own is each[-1] else _COMMA).match(text, at)):
+            return None
+        at = after.end()
+    for own in each:
+        scope.add(own)
+    return at
+
+
+def _read_value(
+    text: str, opening: re.Match, into: Assignment, latest: dict[str, int]
+) -> tuple[int, int]:
+    """Read joined terms, and tell where they end and where the next assignment may start.
 
     That is inside the last term if it is a string or an address, which can hold assignments too.
     """
@@ -93,7 +184,7 @@ def _read_value(text: str, opening: re.Match, into: Assignment, latest: dict[str
             _add_parts(text, *body.span(), True, holes, into, latest)
             at, resume = body.end() + len(term["quote"]), body.start()
         elif term["applied"]:
-            return term.end()
+            return term.end(), term.end()
         else:
             if (variable := _OWNER.sub("", term["bare"])) in latest:
                 into.sources.append(latest[variable])
@@ -104,7 +195,7 @@ def _read_value(text: str, opening: re.Match, into: Assignment, latest: dict[str
         if not (joined := joint.match(text, at)):
             break
         at = joined.end()
-    return resume
+    return at, resume
 
 
 def _add_parts(

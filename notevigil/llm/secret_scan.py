@@ -57,7 +57,7 @@ SENSITIVE_ENDINGS = {
 # Values that only stand where a secret would, and paths to where one is kept.
 PLACEHOLDERS = r"""(?ix)^(?:[x*.\#_-]+ | <.*> | \{.*\} | %.*% | none | null | nil | true | false
     | change_?me | todo | redacted | (?:your|my|example|dummy)[-_\ ].* | [~.]{0,2}/[a-z_./-]+
-    | (?:bearer|basic|token)\ | .*(?:%s|\{\d*\})(?:\W.*)?)$"""
+    | pass(?:word|wd)? | (?:bearer|basic|token)\ | .*(?:%s|\{\d*\})(?:\W.*)?)$"""
 
 # What is left of a name's sensitivity for each assignment between it and a literal.
 DECAY = 0.95
@@ -142,12 +142,13 @@ def bound_literals(text: str) -> Iterator[tuple]:
     assignments, reached = read_assignments(text), []
     for own in assignments:
         n_chars = sum(stop - start for start, stop, _ in own.literals)
-        n_chars += sum(reached[source][2] for source in own.sources)
+        n_chars += (max if own.is_choice else sum)(reached[source][2] for source in own.sources)
         reached.append((own.name, sensitivity(own.name), min(n_chars, LONG_VALUE)))
     for at, own in reversed(list(enumerate(assignments))):
         name, weight, n_chars = reached[at]
+        passed_on = weight if own.is_choice else DECAY * weight
         for source in own.sources:
-            if DECAY * weight >= reached[source][1]:
-                reached[source] = name, DECAY * weight, n_chars
+            if passed_on >= reached[source][1]:
+                reached[source] = name, passed_on, n_chars
         for start, stop, quoted in own.literals if weight else ():
             yield start, stop, text[start:stop], quoted, name, weight, n_chars

@@ -6,6 +6,7 @@ import random
 import re
 import time
 from hashlib import sha256
+from itertools import product
 
 import pytest
 
@@ -43,6 +44,23 @@ SOURCES = {
     'A=plum7tree\nPASSWORD="${A}"': [("PASSWORD", "plum7tree")],
     "base: &shared plum7tree\npassword: *shared": [("password", "plum7tree")],
     'a = "plum7tree"\na = "pear8tree"\nsecret = a\na = "fig9tree"': [("secret", "pear8tree")],
+    'user, password = "ann4", "plum7tree"  # both': [("password", "plum7tree")],
+    'secret, user := "plum7tree", "ann4"': [("secret", "plum7tree")],
+    'a, b = "plum7tree", "ann4"\na, b = b, a\nsecret = b': [("secret", "plum7tree")],
+    'connect(\n  host, password = "plum7tree", port = 5432)': [("password", "plum7tree")],
+    'a = "plum7"\na += "tree8"\ntoken = a': [("token", "plum7"), ("token", "tree8")],
+    'secret = "plum7" if live else "tree8"': [("secret", "plum7"), ("secret", "tree8")],
+    'secret = live ? "plum7" : "tree8";': [("secret", "plum7"), ("secret", "tree8")],
+    'if (x) {\n  a = "plum7";\n} else {\n  a = "tree8";\n}\nsecret = a;': [
+        ("secret", "plum7"), ("secret", "tree8")
+    ],
+    "tls:\n  private_key: |\n    k3y+v4lue\n    k3y\n  port: 1": [
+        ("private_key", "k3y+v4lue\n    k3y")
+    ],
+    "run: |\n  cd app\n  export TOKEN=k3y-v4lue\n": [("TOKEN", "k3y-v4lue")],
+    "url: postgres://ann:plum7tree@h.test:5432/db": [("password", "plum7tree")],
+    'a = "plum7tree"\nurl = f"redis://:{a}@h.test"': [("password", "plum7tree")],
+    "ftp://user:password@h.test or https://h.test:8080/@ann4 or amqp://ann:${PW}@h.test": [],
     'a = "plum7tree"\na = input()\npassword = a': [],
     'password_file = "plum7.txt"; token_count = "12ab"; bypass = "plum7tree"': [],
     'if password == "plum7tree" or secret != "pear8tree": pass': [],
@@ -75,9 +93,31 @@ def test_propagation_equals_running_the_program():
         assert {found[2] for found in bound_literals("\n".join(lines))} == leaked
 
 
-@pytest.mark.parametrize(
-    "piece", ["a=", "a=a+a\n", 'a="', 'a="""', "<a>", "a=?", "a", "a.", 'a="b=c"+', "a=${", "a=("]
-)
+def test_propagation_equals_running_every_branch():
+    chance = random.Random(14)
+
+    def statement(number):
+        name, operator = chance.choice("abc"), chance.choice(["=", "=", "+="])
+        parts = [*chance.sample("abc", chance.randint(0, 1)), repr(f"part{number} ")]
+        return f"{name} {operator} {' + '.join(parts)}"
+
+    for _ in range(300):
+        lines = ["a, b, c = 'partA ', 'partB ', 'partC '"]
+        for n in range(4):
+            lines += [f"if taken[{n}]:", f"    {statement(n)}", f"    {statement(n + 4)}"]
+            lines += [statement(n + 8)] * chance.randint(0, 1)
+        program, leaked = "\n".join([*lines, "password = a"]), set()
+        for taken in product([False, True], repeat=4):
+            exec(program, values := {"taken": taken})
+            leaked.update(values["password"].split())
+        assert {found[2].strip() for found in bound_literals(program)} == leaked
+
+
+HOSTILE = ["a=", "a=a+a\n", 'a="', 'a="""', "<a>", "a=?", "a", "a.", 'a="b=c"+', "a=${", "a=("]
+HOSTILE += ["a,", "a, b = 1,\n", "a://b:", "a: |\n ", "a=1\n a=a\n", "a=b if ", "a, b = (\n"]
+
+
+@pytest.mark.parametrize("piece", HOSTILE)
 def test_hostile_texts_take_linear_time(piece):
     started = time.process_time()
     found = list(bound_literals(f'{piece * 60_000}\n\n;password = "plum7tree"'))
