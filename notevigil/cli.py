@@ -12,10 +12,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from notevigil.functions.encoders import encode_subwords, encode_trigrams
+from notevigil.labels import AUTOMATIC, EVENT_MODEL
 from notevigil.operators.coding import distinct_entries
+from notevigil.operators.confidence import chunk_confidences
 from notevigil.operators.encoding import AnyEncoder, WordVectorEncoder
 from notevigil.operators.notes import current_notes
 from notevigil.operators.reports import REPORT_ORDER
+from notevigil.operators.segmentation import sentence_frame
 from notevigil.plans import annotation, ingest, reporting
 from notevigil.plans.analyser import TAGGERS, Analyser
 from notevigil.plans.resolvers import load_resolver, publish_resolver
@@ -31,7 +34,12 @@ from notevigil.streaming.job import read_arrivals
 from notevigil.streaming.monitors import DailyCounts, PairTotals, SignalAlerts
 from notevigil.streaming.reports import ReportStream, ReviewStream
 from notevigil.training.corpus import distinct_sentences
-from notevigil.training.refit import publish_parser, publish_sequence_taggers, refit_models
+from notevigil.training.refit import (
+    publish_calibrated_taggers,
+    publish_parser,
+    publish_sequence_taggers,
+    refit_models,
+)
 from notevigil.training.terms import fit_term_encoder
 
 NOTE_STREAMS = {
@@ -63,7 +71,8 @@ OPTIONS = {
     "parser": {"help": "name of a parser that reads words, in place of the arc weights"},
     "resolver": {"help": "published resolver, to use in place of the encoder and the terminology"},
     "save-as": {"default": DEFAULT_NAME, "help": "name of the fitted model in the store"},
-    "whole-sentences": {"action": "store_true", "help": "fit the taggers for --tagger sequence"},
+    "whole-sentences": {"action": "store_true", "help": "fit taggers to whole tag sequences"},
+    "calibrated": {"action": "store_true", "help": "fit taggers whose probabilities hold"},
     "event-tagger": {"help": "statistical tagger for events"},
     "label-profile": {"help": "profile that keeps and renames the statistical tagger's labels"},
     "label-pairs": {"nargs": "+", "help": "allowed labels in text order, e.g. Drug_BrandName-ADE"},
@@ -144,6 +153,15 @@ def _parse(spark: SparkSession, args: argparse.Namespace) -> None:
     annotation.export_trees(Analyser(_models(spark, args), parser=args.parser), notes, args.output)
 
 
+def _confidence(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save every chunk that the sequence taggers find, with the probability that it is right."""
+    drugs, events = args.drug_model or AUTOMATIC, args.event_tagger or EVENT_MODEL
+    analyser = Analyser(_models(spark, args), drugs, "sequence", event_tagger=events)
+    notes = current_notes(ingest.read_notes(spark, args.notes), "text")
+    chunks = chunk_confidences(sentence_frame(notes), analyser.entity_finder)
+    save_table(chunks.drop("sent_begin"), f"{args.output}/chunks")
+
+
 def _page(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut a saved report into numbered pages."""
     report = reporting.read_report(spark, args.report)
@@ -216,14 +234,18 @@ def _training_fold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _fit_taggers(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Count the taggers "ade" and "drug" for --tagger sequence, and publish them to a store."""
-    publish_sequence_taggers(_training_fold(spark, args), ModelStore(spark, args.output, args.lang))
+    """Learn the taggers "ade" and "drug" for --tagger sequence, and publish them to a store."""
+    train, store = _training_fold(spark, args), ModelStore(spark, args.output, args.lang)
+    if args.calibrated:
+        publish_calibrated_taggers(train, DataFolder(spark, args.data)["word_vectors"], store)
+    else:
+        publish_sequence_taggers(train, store)
 
 
 def _fit_parser(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit a tagger and a parser that reads words for --parser, and publish them to a store."""
     store = ModelStore(spark, args.output, args.lang)
-    publish_parser(_training_fold(spark, args), store, args.save_as)
+    publish_parser(_training_fold(spark, args), store, args.save_as, args.whole_sentences)
 
 
 def _fit_resolver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -254,6 +276,7 @@ JOBS: dict[str, tuple[Job, str]] = {
     "report": (_report, f"{ANALYSIS} layout"),
     "annotate": (_annotate, f"{ANALYSIS} layers"),
     "parse": (_parse, f"notes output {MODELS} parser"),
+    "confidence": (_confidence, f"notes output {MODELS} drug-model event-tagger"),
     "page": (_page, "report output sort-by page-size"),
     "save-pipeline": (_save_pipeline, f"pipeline drug-model {RULES} layout"),
     "run-pipeline": (_run_pipeline, "pipeline notes output"),
@@ -264,8 +287,8 @@ JOBS: dict[str, tuple[Job, str]] = {
     "stream-requests": (_stream_requests, f"{REVIEW} {TRIGGER}"),
     "publish": (_publish, "data output lang"),
     "refit": (_refit, "data output lang whole-sentences parser"),
-    "fit-taggers": (_fit_taggers, "data output lang"),
-    "fit-parser": (_fit_parser, "data output lang save-as"),
+    "fit-taggers": (_fit_taggers, "data output lang calibrated"),
+    "fit-parser": (_fit_parser, "data output lang save-as whole-sentences"),
     "fit-resolver": (_fit_resolver, f"{MODELS} output save-as"),
     "index": (_index, f"{MODELS} encoder output"),
     "query": (_query, "name data output"),

@@ -24,13 +24,7 @@ from notevigil.operators.frames import collect_bounded, compute_once, scalar_col
 from notevigil.operators.joins import Lookup
 from notevigil.operators.parsing import Parser
 from notevigil.operators.segmentation import gather_tokens
-from notevigil.operators.tagging import (
-    LinearTagger,
-    is_component,
-    token_contexts,
-    vector_size,
-    vector_weights,
-)
+from notevigil.operators.tagging import LinearTagger, is_component, vector_size, vector_weights
 
 # How many tokens before the first mention serve as features.
 WORDS_BEFORE = 3
@@ -149,7 +143,7 @@ def read_context(
 
     The layer is empty for sentences that fail the condition `only`, which are not tagged at all.
     """
-    tokens, fields = pos_tagger.tag(token_contexts(sentences, only=only)), ["tok_id", *reads]
+    tokens, fields = pos_tagger.tag_sentences(sentences, only=only), ["tok_id", *reads]
     if weights is not None:
         tokens, fields = weights.words.join(tokens), fields + weights.token_weights()
     return gather_tokens(tokens, sentences, "context", fields)

@@ -13,10 +13,10 @@ from notevigil.functions.batches import by_position, flat_values, list_sizes, to
 from notevigil.functions.sql import literal
 from notevigil.operators.frames import collect_bounded
 from notevigil.operators.segmentation import gather_tokens
-from notevigil.operators.tagging import MAX_TAGS, LinearTagger, token_contexts
+from notevigil.operators.tagging import AFTER, MAX_TAGS, START, LinearTagger, token_contexts
 
-# In a table of tagger weights, 'after=X' weighs a tag that follows the tag X.
-AFTER, START = "after=", "<s>"
+# Weights are multiplied by this and rounded to whole numbers, so that their sums are exact.
+UNITS = 1e6
 
 # How many pairs of tags a task scores at one time.
 TAG_PAIRS_AT_ONCE = 1 << 21
@@ -43,20 +43,33 @@ class SequenceTagger(LinearTagger):
     def __init__(
         self, weights: DataFrame, outputs: Mapping[str, str], word_vectors: DataFrame | None = None
     ):
-        weights = weights.withColumn("weight", F.expr("rint(weight * 1e6D)"))
+        weights = weights.withColumn("weight", F.rint(F.col("weight") * UNITS))
         super().__init__(weights, outputs, word_vectors)
         own = weights.where(F.col("model").isin(list(outputs)) & F.col("feature").startswith(AFTER))
         rows = own.select("model", "feature", "tag", "weight")
         fetched = collect_bounded(rows, MAX_TAGS * (MAX_TAGS + 1), "transition weights")
         self._transitions = {row[:3]: row.weight for row in fetched}
 
-    def tag_sentences(self, sentences: DataFrame, *extra: str) -> DataFrame:
-        tokens, parts = self._join_weights(token_contexts(sentences))
+    def score_sentences(self, sentences: DataFrame, only: str = "true") -> DataFrame:
+        """Add the layer `scored`: per token and output, what each tag would score, in `UNITS`."""
+        tokens, parts = self._join_weights(token_contexts(sentences, only=only))
         fields = [
             f"{self._scores(model, parts, 1.0)} AS {name}" for model, name in self.outputs.items()
         ]
         scored = tokens.selectExpr("*", *fields)
-        gathered = gather_tokens(scored, sentences, "scored", ["tok_id", *self.outputs.values()])
+        return gather_tokens(scored, sentences, "scored", ["tok_id", *self.outputs.values()])
+
+    def moves(self, model: str) -> np.ndarray:
+        """The transition weights in `UNITS`: a row for the start, and then one for each tag."""
+        tags = self.tags(model)
+
+        def weight(before: str, tag: str) -> float:
+            listed = self._transitions.get((model, AFTER + before, tag), 0.0)
+            return listed if may_follow(before, tag) else -np.inf
+
+        return np.array([[weight(before, tag) for tag in tags] for before in (START, *tags)])
+
+    def tag_sentences(self, sentences: DataFrame, *extra: str, only: str = "true") -> DataFrame:
         paths = {
             f"{name}_path": self._best_path(model, f"flatten(scored.{name})")
             for model, name in self.outputs.items()
@@ -65,17 +78,11 @@ class SequenceTagger(LinearTagger):
             f"get({literal(self.tags(model))}, {name}_path[tok_id]) AS {name}"
             for model, name in self.outputs.items()
         )
-        decoded = gathered.withColumns(paths).drop("scored")
-        return token_contexts(decoded, *extra, *tags).drop(*paths)
+        decoded = self.score_sentences(sentences, only).withColumns(paths).drop("scored")
+        return token_contexts(decoded, *extra, *tags, only=only).drop(*paths)
 
     def _best_path(self, model: str, scores: str) -> Column:
-        tags = self.tags(model)
-
-        def weight(before: str, tag: str) -> float:
-            listed = self._transitions.get((model, AFTER + before, tag), 0.0)
-            return listed if may_follow(before, tag) else -np.inf
-
-        moves = np.array([[weight(before, tag) for tag in tags] for before in (START, *tags)])
+        tags, moves = self.tags(model), self.moves(model)
 
         @F.arrow_udf("array<int>")
         def best_path(scored: pa.Array) -> pa.Array:
@@ -86,6 +93,18 @@ class SequenceTagger(LinearTagger):
         return best_path(F.expr(scores))
 
 
+def load_tagger(weights: DataFrame, outputs: Mapping[str, str]) -> LinearTagger:
+    """The tagger that the weights were fitted for: by sentence if they have transitions."""
+    by_token = LinearTagger(weights, outputs)
+    return SequenceTagger(weights, outputs) if by_token.has_transitions() else by_token
+
+
+def bounded_steps(steps: list[np.ndarray], moves: np.ndarray) -> list[np.ndarray]:
+    """The tokens of successive positions, in pieces of about `TAG_PAIRS_AT_ONCE` tag pairs."""
+    cut = (np.array_split(step, len(step) * moves.size // TAG_PAIRS_AT_ONCE + 1) for step in steps)
+    return [piece for pieces in cut for piece in pieces]
+
+
 def best_paths(scores: np.ndarray, sizes: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """The tag numbers of sentences laid end to end, or -1 where every path is forbidden.
 
@@ -93,9 +112,8 @@ def best_paths(scores: np.ndarray, sizes: np.ndarray, moves: np.ndarray) -> np.n
     the end, so that choosing from the start settles ties at the first difference.
     """
     future, (firsts, *steps) = scores.copy(), by_position(sizes)
-    for step in reversed(steps):
-        for at in np.array_split(step, len(step) * moves.size // TAG_PAIRS_AT_ONCE + 1):
-            future[at - 1] += (future[at, None] + moves[1:]).max(axis=2)
+    for at in reversed(bounded_steps(steps, moves)):
+        future[at - 1] += (future[at, None] + moves[1:]).max(axis=2)
     path = np.zeros(len(scores), np.int32)
     path[firsts] = (future[firsts] + moves[0]).argmax(axis=1)
     for at in steps:

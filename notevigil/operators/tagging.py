@@ -24,6 +24,9 @@ TOKEN_FEATURES = "array({})".format(
     ", ".join(f"'{kind}=' || {kind}" for kind in ("shape", *LEXICAL_KINDS))
 )
 
+# The feature 'after=X' weighs a tag that follows the tag X. Only a sequence tagger applies it.
+AFTER, START = "after=", "<s>"
+
 # The largest tag set, and the largest whose scores are written out one by one. That is faster
 # than a lambda, but only while the generated method is short enough for the JVM to compile.
 MAX_TAGS = 512
@@ -115,15 +118,19 @@ class LinearTagger:
         """A model's tags in sorted order."""
         return [tag for owner, tag in self._dense if owner == model]
 
+    def has_transitions(self) -> bool:
+        """Whether a model weighs how sentences open, as those fitted to whole sentences do."""
+        return any(AFTER + START in own for own in self._dense.values())
+
     def tag(self, tokens: DataFrame) -> DataFrame:
         """Add each model's tag to the rows of `token_contexts`, token by token."""
         tokens, parts = self._join_weights(tokens)
         best = [f"{self._best_tag(model, parts)} AS {name}" for model, name in self.outputs.items()]
         return tokens.selectExpr(f"* EXCEPT ({', '.join(parts)})", *best)
 
-    def tag_sentences(self, sentences: DataFrame, *extra: str) -> DataFrame:
+    def tag_sentences(self, sentences: DataFrame, *extra: str, only: str = "true") -> DataFrame:
         """The `token_contexts` of a sentence frame, with each model's tag."""
-        return self.tag(token_contexts(sentences, *extra))
+        return self.tag(token_contexts(sentences, *extra, only=only))
 
     def _join_weights(self, tokens: DataFrame) -> tuple[DataFrame, list[str]]:
         """The tokens with some arrays over all tags that add up to the scores, and their names."""
@@ -138,8 +145,8 @@ class LinearTagger:
     def _dense_weights(
         weights: DataFrame, n_components: int
     ) -> dict[tuple[str, str], dict[str, float]]:
-        """Every (model, tag) in sorted order, with its bias, shape and vector weights."""
-        named = ["bias", *(f"shape={name}" for name in SHAPES)]
+        """Every (model, tag) in sorted order, with its bias, start, shape and vector weights."""
+        named = ["bias", AFTER + START, *(f"shape={name}" for name in SHAPES)]
         dense = f"array_contains({literal(named)}, feature) OR {is_component('vec', n_components)}"
         entries = f"map_from_entries(collect_set(if({dense}, struct(feature, weight), NULL)))"
         tags = collect_bounded(summarise(weights, ["model", "tag"], entries), MAX_TAGS, "tags")

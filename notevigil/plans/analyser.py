@@ -52,7 +52,7 @@ from notevigil.operators.relations import (
 )
 from notevigil.operators.reports import entity_report, link_partners, pairs_report
 from notevigil.operators.segmentation import sentence_frame
-from notevigil.operators.sequences import SequenceTagger
+from notevigil.operators.sequences import SequenceTagger, load_tagger
 from notevigil.operators.tagging import MAX_TAGS, LinearTagger
 from notevigil.operators.word_parsing import WordParser, tagger_of
 from notevigil.session import concurrently, prepare_session
@@ -193,7 +193,7 @@ class Analyser:
     @cached_property
     def pos_tagger(self) -> LinearTagger:
         model = "pos" if self.parser_name is None else tagger_of(self.parser_name)
-        return LinearTagger(self.models["tagger_weights"], {model: "pos"})
+        return load_tagger(self.models["tagger_weights"], {model: "pos"})
 
     @cached_property
     def parser(self) -> Parser:

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notevigil.operators import confidence
 from notevigil.operators.coding import distinct_entries
 from notevigil.operators.reports import report_changes
 from notevigil.operators.segmentation import sentence_frame
 from notevigil.operators.sequences import SequenceTagger
-from notevigil.operators.tagging import LinearTagger, token_contexts
+from notevigil.operators.tagging import token_contexts
 from notevigil.operators.word_parsing import WordParser
 from notevigil.plans.analyser import Analyser
 from notevigil.plans.annotation import export_trees
@@ -27,6 +28,7 @@ from notevigil.sources.scratch import scratch_folder, stage
 from notevigil.sources.tables import DataFolder
 from notevigil.training import corpus, evaluation, parser, relations, taggers, terms, vectors
 from notevigil.training.refit import (
+    publish_calibrated_taggers,
     publish_entity_taggers,
     publish_parser,
     publish_sequence_taggers,
@@ -59,6 +61,13 @@ def _fit_entity_tagger(data: DataFolder, model: str, store: str | None) -> DataF
     return taggers.tag_labelled(_sentences(data, "test"), tagger)
 
 
+def _fitted_entity_taggers(data: DataFolder, store: str | None) -> SequenceTagger:
+    models, word_vectors = open_store(data.spark, store), data["word_vectors"]
+    publish_calibrated_taggers(_sentences(data, "train"), word_vectors, models)
+    outputs = {model: f"{model}_tag" for model in taggers.ENTITY_LABELS}
+    return SequenceTagger(models["tagger_weights"], outputs, word_vectors)
+
+
 def store_and_load_models(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
@@ -90,8 +99,8 @@ def fit_tagger_weights(spark: SparkSession, data_dir: str, store: str | None = N
 def fit_pos_tagger(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each held-out token's labelled part of speech, and the one a fitted tagger predicts."""
     data = DataFolder(spark, data_dir)
-    weights = _saved("tagger_weights", taggers.fit_pos_tagger(_sentences(data, "train")), store)
-    tagger = LinearTagger(weights, {"pos": "predicted"})
+    fitted = taggers.fit_pos_tagger(_sentences(data, "train"), whole_sentences=True)
+    tagger = SequenceTagger(_saved("tagger_weights", fitted, store), {"pos": "predicted"})
     return taggers.tag_labelled(_sentences(data, "test"), tagger)
 
 
@@ -129,6 +138,22 @@ def tag_whole_sentences(spark: SparkSession, data_dir: str, store: str | None =
     return tokens.selectExpr("doc_id", "sent_id", "tok_id", "token", *tags)
 
 
+def chunk_confidences(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every event and drug that fitted sequence taggers find in the notes, and how likely it is."""
+    data, notes = open_notes(spark, data_dir)
+    tagger = _fitted_entity_taggers(data, store)
+    return confidence.chunk_confidences(sentence_frame(notes), tagger).drop("sent_begin")
+
+
+def confidence_reliability(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """How often the fitted taggers' held-out chunks are right, in each tenth of probability."""
+    data = DataFolder(spark, data_dir)
+    tagger = _fitted_entity_taggers(data, store)
+    return evaluation.confidence_reliability(_sentences(data, "test"), tagger)
+
+
 def fit_arc_weights(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count the arcs of the labelled trees, and save them as the parser's weights."""
     fitted = parser.count_arcs(corpus.valid_trees(_sentences(DataFolder(spark, data_dir), "train")))

@@ -54,8 +54,8 @@ def embed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_pos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token with its part of speech."""
     analyser, notes = open_analysis(spark, data_dir)
-    tokens = tagging.token_contexts(segmentation.sentence_frame(notes))
-    return analyser.pos_tagger.tag(tokens).select("doc_id", "sent_id", "tok_id", "token", "pos")
+    tagged = analyser.pos_tagger.tag_sentences(segmentation.sentence_frame(notes))
+    return tagged.select("doc_id", "sent_id", "tok_id", "token", "pos")
 
 
 def attach_heads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,16 @@ import pytest
 from notevigil import Analyser, DataFolder
 from notevigil.operators import sequences
 from notevigil.operators.notes import current_notes
+from notevigil.operators.relations import read_context
 from notevigil.operators.segmentation import sentence_frame
-from notevigil.operators.sequences import SequenceTagger, best_paths
+from notevigil.operators.sequences import SequenceTagger, best_paths, load_tagger
 from notevigil.operators.tagging import LinearTagger
-from notevigil.queries import models
+from notevigil.queries import models, reports
 from notevigil.sources.schemas import MODEL_SCHEMAS
 from notevigil.training.corpus import distinct_sentences
-from notevigil.training.taggers import fit_entity_tagger, tag_labelled
+from notevigil.training.taggers import fit_entity_tagger, fit_pos_tagger, tag_labelled
 from tests import clinic, scores
+from tests.sql import Database, assert_same_rows
 from tests.test_training import folder_with, rows_of
 
 
@@ -132,3 +134,40 @@ def test_fitted_sequences_are_well_formed_and_no_worse_than_single_tags(spark, m
     assert scores.chunk_f1(rows) >= scores.chunk_f1(singly.toArrow().to_pylist()) >= 0.8
     tags = {(row["sentence_id"], row["tok_id"]): row["predicted"] for row in rows}
     assert all(is_valid(tags.get((key, at - 1), "<s>"), tag) for (key, at), tag in tags.items())
+
+
+def test_a_distant_word_decides_a_part_of_speech_through_the_transitions(spark):
+    rows = [("word=she", "VERB", 9.0), ("word=the", "NOUN", 9.0), ("after=<s>", "NOUN", 0.0)]
+    rows += [(f"after={tag}", tag, 1.0) for tag in ("NOUN", "VERB")]
+    weights = spark.createDataFrame([("m", *row) for row in rows], MODEL_SCHEMAS["tagger_weights"])
+    texts = ["a b c she", "a b c the", "skipped"]
+    sentences = sentence_frame(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+
+    def tags(table):
+        tagged = read_context(sentences, load_tagger(table, {"m": "pos"}), only="size(pieces) > 1")
+        return [row.pos for row in sorted(tagged.select("doc_id", "context.pos").collect())]
+
+    assert tags(weights) == [["VERB"] * 4, ["NOUN"] * 4, []]
+    assert tags(weights.where("feature LIKE 'word=%'"))[0] == ["NOUN", "NOUN", "NOUN", "VERB"]
+
+
+def test_neutral_transitions_between_parts_of_speech_leave_the_report_as_it_is(
+    spark, awkward_dir, awkward_db, tmp_path
+):
+    weights = awkward_db.select(
+        """SELECT model, feature, tag, round(weight, 6) AS weight FROM tagger_weights
+        UNION ALL SELECT 'pos', 'after=<s>', 'NOUN', 0"""
+    )
+    folder = folder_with(awkward_dir, tmp_path, tagger_weights=weights)
+    assert isinstance(Analyser(DataFolder(spark, folder)).pos_tagger, SequenceTagger)
+    report = reports.entity_report(spark, folder).toArrow()
+    assert_same_rows(report, Database(folder).result("entity_report"))
+
+
+def test_parts_of_speech_by_sentence_are_no_worse_than_by_token(spark, medium_dir):
+    labelled = DataFolder(spark, medium_dir)["labelled_sentences"]
+    train, test = (distinct_sentences(labelled, fold) for fold in ("train", "test"))
+    singly = tag_labelled(test, LinearTagger(fit_pos_tagger(train), {"pos": "predicted"}))
+    by_token = scores.accuracy(singly.toArrow().to_pylist(), "gold", "predicted")
+    rows = rows_of(models.fit_pos_tagger, spark, medium_dir)
+    assert scores.accuracy(rows, "gold", "predicted") >= by_token
