@@ -7,6 +7,7 @@ import pytest
 from notevigil.operators.joins import BROADCAST_LIMIT
 from notevigil.operators.word_parsing import WordParser
 from notevigil.training import consensus
+from notevigil.training.parser import fit_word_parser
 
 
 @pytest.fixture
@@ -21,3 +22,14 @@ def test_a_parser_is_broadcast_by_the_size_of_its_arrays(session, capsys):
     parser = WordParser(session.range(1_000).selectExpr("id AS feature", "1D AS weight"))
     parser.parse(session.sql("SELECT array(struct(1L word_key, 2L pos_key)) context")).explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_parser_learns_from_many_blocks_of_trees(session):
+    session.conf.set(consensus.BLOCK_LOAD, 10_000)
+    tagged = session.range(1_000).selectExpr(
+        "transform(array(0, 1, 2), n -> struct(xxhash64(id, n) word_key, "
+        "xxhash64(n = id % 3) pos_key)) AS context",
+        "transform(array(0, 1, 2), n -> int(if(n = id % 3, -1, id % 3))) AS gold_heads",
+    )
+    parsed = WordParser(fit_word_parser(tagged, "words")).parse(tagged)
+    assert parsed.where("heads = gold_heads").count() == 1_000
