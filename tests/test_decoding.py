@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from notevigil.operators.segmentation import sentence_frame
-from notevigil.operators.sequences import SequenceTagger
+from notevigil.operators.sequences import SequenceTagger, best_paths
 from notevigil.sources.schemas import MODEL_SCHEMAS
 
 TEXT = "Zorvex  caused RASH\tin 2 days. Rash. İtch 😀😀 after ΟΔΟΣ caused rash"
@@ -41,3 +43,12 @@ def test_scores_are_looked_up_without_token_rows(tagger, sentences, capsys, only
     joined = tagger.score_sentences(sentences, only)
     expected = joined.selectExpr("sent_id", "flatten(scored.one)", "flatten(scored.two)").collect()
     assert sorted(looked_up.select("sent_id", "one", "two").collect()) == sorted(expected)
+
+
+def test_many_sentences_are_decoded_in_little_memory():
+    scores = np.random.default_rng(0).normal(size=(4_000, 30))
+    tracemalloc.start()
+    path = best_paths(scores, np.full(2_000, 2), np.zeros((31, 30)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (path == scores.argmax(axis=1)).all() and peak < 5 * scores.nbytes
