@@ -8,6 +8,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from notevigil.operators.confidence import chunk_confidences
 from notevigil.operators.segmentation import sentence_frame
 from notevigil.operators.sequences import SequenceTagger, best_paths
 from notevigil.sources.schemas import MODEL_SCHEMAS
@@ -52,3 +53,11 @@ def test_many_sentences_are_decoded_in_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert (path == scores.argmax(axis=1)).all() and peak < 5 * scores.nbytes
+
+
+def test_chunks_are_weighed_without_gathering_tokens(tagger, sentences, capsys):
+    chunks = chunk_confidences(sentences, tagger)
+    chunks.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and "Exchange" not in plan
+    assert {row.chunk == TEXT[row.begin : row.end + 1] for row in chunks.collect()} == {True}

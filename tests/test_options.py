@@ -135,6 +135,7 @@ COMMANDS = [
         "report",
         3,
     ),
+    ([f"confidence {ANALYSE}"], "chunks", 1),
     (["ingest --notes {data}/notes.parquet --output {out}"], "notes", 4),
     ([f"update {ANALYSE} --load {load} --compact" for load in (0, 1)], "report", 5),
     ([f"answer {ANALYSE} --requests {{data}}/review_requests.parquet"], "answers", 7),
