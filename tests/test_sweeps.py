@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from notevigil.operators.joins import BROADCAST_LIMIT
 from notevigil.operators.word_parsing import WordParser
 from notevigil.training import consensus
+from notevigil.training.logistic import fit_logistic
 from notevigil.training.parser import fit_word_parser
+from tests.test_consensus import CLASSES, plain_descent
 
 
 @pytest.fixture
@@ -33,3 +37,16 @@ def test_a_parser_learns_from_many_blocks_of_trees(session):
     )
     parsed = WordParser(fit_word_parser(tagged, "words")).parse(tagged)
     assert parsed.where("heads = gold_heads").count() == 1_000
+
+
+def test_sweeps_end_near_the_optimum_of_the_whole(session):
+    session.conf.set(consensus.BLOCK_LOAD, 3_000)
+    chance, rows = random.Random(3), []
+    for number in range(6_000):
+        tag = CLASSES[number % 3] if chance.random() < 0.6 else chance.choice(CLASSES)
+        rows.append((tag, [f"common {number % 6}"], [chance.gauss(0, 1)]))
+    schema = "tag string, features array<string>, values array<double>"
+    weights = fit_logistic(session.createDataFrame(rows, schema), CLASSES, ["size"]).collect()
+    best = plain_descent(rows)
+    assert len(weights) == len(best)
+    assert {row[:2]: row.weight for row in weights} == pytest.approx(best, abs=0.2)
