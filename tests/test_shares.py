@@ -9,7 +9,7 @@ from notevigil import DataFolder
 from notevigil.operators import segmentation
 from notevigil.operators.notes import current_notes
 from notevigil.operators.shares import TEXT_PER_TASK
-from notevigil.queries import models, reports
+from notevigil.queries import entities, models, reports
 from notevigil.sources.schemas import schema_of
 from tests import clinic
 
@@ -19,6 +19,7 @@ TEXTS = {key: f"Zorvex caused rash on day {key}." for key in range(600)}
 QUERIES = [
     reports.export_annotations,
     models.preview_tagger_switch,
+    entities.misspelt_drug_candidates,
 ]
 
 
