@@ -9,7 +9,7 @@ import pytest
 from notevigil.operators.joins import BROADCAST_LIMIT
 from notevigil.operators.word_parsing import WordParser
 from notevigil.training import consensus
-from notevigil.training.logistic import fit_logistic
+from notevigil.training.logistic import fit_chains, fit_logistic
 from notevigil.training.parser import fit_word_parser
 from tests.test_consensus import CLASSES, plain_descent
 
@@ -39,6 +39,18 @@ def test_a_parser_learns_from_many_blocks_of_trees(session):
     assert parsed.where("heads = gold_heads").count() == 1_000
 
 
+def test_sweeps_give_every_feature_a_weight_and_learn_transitions(session):
+    session.conf.set(consensus.BLOCK_LOAD, 400)
+    sentences = session.range(400).selectExpr(
+        """transform(array('a', 'b', 'c'), tag -> struct(
+            tag, array('id=' || id) AS features, array()::array<float> AS values)) AS examples"""
+    )
+    fitted = {row[:2]: row.weight for row in fit_chains(sentences, CLASSES, []).collect()}
+    assert {f"id={key}" for key in range(400)} <= {feature for feature, _ in fitted}
+    for before, expected in zip(["<s>", "a", "b"], CLASSES):
+        assert max((fitted[f"after={before}", tag], tag) for tag in CLASSES)[1] == expected
+
+
 def test_sweeps_end_near_the_optimum_of_the_whole(session):
     session.conf.set(consensus.BLOCK_LOAD, 3_000)
     chance, rows = random.Random(3), []
