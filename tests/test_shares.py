@@ -20,6 +20,7 @@ QUERIES = [
     reports.export_annotations,
     models.preview_tagger_switch,
     entities.misspelt_drug_candidates,
+    reports.weighted_tagger_report,
 ]
 
 
