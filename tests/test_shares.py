@@ -11,6 +11,7 @@ from notevigil.operators.notes import current_notes
 from notevigil.operators.shares import TEXT_PER_TASK
 from notevigil.queries import entities, models, reports
 from notevigil.sources.schemas import schema_of
+from notevigil.training.corpus import distinct_sentences
 from tests import clinic
 
 SHARE = 1_000
@@ -84,3 +85,9 @@ def test_queries_split_their_notes_share_by_share(session, folder, monkeypatch,
     with pytest.raises(Reached) as reached:
         query(session, folder)
     assert largest_share(reached.value.args[0]) <= 2 * SHARE
+
+
+def test_labelled_sentences_are_dealt_out_in_shares(session, folder):
+    sentences = distinct_sentences(DataFolder(session, folder)["labelled_sentences"], "train")
+    assert sorted(sentences.select("sentence_id", "text").collect()) == sorted(TEXTS.items())
+    assert largest_share(sentences) <= 2 * SHARE
