@@ -22,6 +22,7 @@ QUERIES = [
     models.preview_tagger_switch,
     entities.misspelt_drug_candidates,
     reports.weighted_tagger_report,
+    entities.tag_adverse_events,
 ]
 
 
