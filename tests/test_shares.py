@@ -23,6 +23,7 @@ QUERIES = [
     entities.misspelt_drug_candidates,
     reports.weighted_tagger_report,
     entities.tag_adverse_events,
+    entities.drug_model_agreement,
 ]
 
 
