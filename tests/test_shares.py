@@ -24,6 +24,7 @@ QUERIES = [
     reports.weighted_tagger_report,
     entities.tag_adverse_events,
     entities.drug_model_agreement,
+    entities.label_usage,
 ]
 
 
