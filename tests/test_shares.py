@@ -25,6 +25,7 @@ QUERIES = [
     entities.tag_adverse_events,
     entities.drug_model_agreement,
     entities.label_usage,
+    reports.entity_report_compat,
 ]
 
 
