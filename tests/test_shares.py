@@ -26,6 +26,7 @@ QUERIES = [
     entities.drug_model_agreement,
     entities.label_usage,
     reports.entity_report_compat,
+    entities.drug_model_consensus,
 ]
 
 
