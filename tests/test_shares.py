@@ -28,6 +28,7 @@ QUERIES = [
     reports.entity_report_compat,
     entities.drug_model_consensus,
     safety.site_reporting_rates,
+    reports.annotate_notes,
 ]
 
 
