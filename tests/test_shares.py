@@ -29,6 +29,7 @@ QUERIES = [
     entities.drug_model_consensus,
     safety.site_reporting_rates,
     reports.annotate_notes,
+    reports.run_saved_analyser,
 ]
 
 
