@@ -30,6 +30,7 @@ QUERIES = [
     safety.site_reporting_rates,
     reports.annotate_notes,
     reports.run_saved_analyser,
+    safety.drug_combination_events,
 ]
 
 
