@@ -31,6 +31,7 @@ QUERIES = [
     reports.annotate_notes,
     reports.run_saved_analyser,
     safety.drug_combination_events,
+    safety.drug_event_counts,
 ]
 
 
