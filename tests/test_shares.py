@@ -9,7 +9,7 @@ from notevigil import DataFolder
 from notevigil.operators import segmentation
 from notevigil.operators.notes import current_notes
 from notevigil.operators.shares import TEXT_PER_TASK
-from notevigil.queries import entities, models, reports, safety
+from notevigil.queries import entities, models, relations, reports, safety
 from notevigil.sources.schemas import schema_of
 from notevigil.training.corpus import distinct_sentences
 from tests import clinic
@@ -32,6 +32,7 @@ QUERIES = [
     reports.run_saved_analyser,
     safety.drug_combination_events,
     safety.drug_event_counts,
+    relations.events_per_drug,
 ]
 
 
