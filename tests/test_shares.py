@@ -33,6 +33,7 @@ QUERIES = [
     safety.drug_combination_events,
     safety.drug_event_counts,
     relations.events_per_drug,
+    safety.drug_event_signals,
 ]
 
 
