@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from notevigil import Analyser
+from notevigil.operators.notes import current_notes
 from notevigil.operators.packs import stage_packed
+from notevigil.plans import reporting
 from notevigil.sources.model_store import ModelStore
 from notevigil.sources.schemas import schema_of
 from notevigil.training import refit
@@ -51,3 +54,10 @@ def test_refitting_stages_its_training_sentences_once(
         refit.refit_models(data, ModelStore(spark, str(tmp_path)))
     assert staged == [["packed"]]
     assert reached.value.args[0].collect() == [sentence]
+
+
+def test_the_compatibility_report_stages_its_sentences_as_packs(clinic_data, staged):
+    analyser = Analyser(clinic_data).prepare(clinic_data.spark)
+    staged.clear()
+    reporting.compat_report(analyser, current_notes(clinic_data["notes"], "text"))
+    assert staged == [["packed"]]
