@@ -7,7 +7,7 @@ import pytest
 from notevigil import Analyser
 from notevigil.operators.notes import current_notes
 from notevigil.operators.packs import stage_packed
-from notevigil.plans import reporting
+from notevigil.plans import annotation, reporting
 from notevigil.sources.model_store import ModelStore
 from notevigil.sources.schemas import schema_of
 from notevigil.training import refit
@@ -61,3 +61,10 @@ def test_the_compatibility_report_stages_its_sentences_as_packs(clinic_data, sta
     staged.clear()
     reporting.compat_report(analyser, current_notes(clinic_data["notes"], "text"))
     assert staged == [["packed"]]
+
+
+def test_annotating_stages_its_sentences_as_packs(clinic_data, staged):
+    analyser = Analyser(clinic_data).prepare(clinic_data.spark)
+    staged.clear()
+    annotation.annotate(analyser, current_notes(clinic_data["notes"], "text"))
+    assert staged == [["packed"]]
