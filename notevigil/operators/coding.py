@@ -29,6 +29,7 @@ from notevigil.operators.neighbours import (
     build_index,
     search_blocks,
 )
+from notevigil.operators.packs import stage_packed
 from notevigil.sources.scratch import stage
 
 HAS_TERM = f"coalesce({strip('term')}, '') != ''"
@@ -159,7 +160,7 @@ class Coder:
         if isinstance(self._index, BroadcastIndex) and self._encoder is encode_trigrams:
             return rows.withColumns({name: self._in_task(*own) for name, own in sources.items()})
 
-        rows = stage(rows)
+        rows = stage_packed(rows)
         asked = [
             rows.selectExpr(f"{entity} AS entity", f"lower({chunk}) AS text")
             for entity, chunk in sources.values()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from notevigil import Analyser
+from notevigil.operators.encoding import WordVectorEncoder
 from notevigil.operators.notes import current_notes
 from notevigil.operators.packs import stage_packed
 from notevigil.plans import annotation, reporting
@@ -68,3 +69,11 @@ def test_annotating_stages_its_sentences_as_packs(clinic_data, staged):
     staged.clear()
     annotation.annotate(analyser, current_notes(clinic_data["notes"], "text"))
     assert staged == [["packed"]]
+
+
+def test_mentions_wait_for_their_codes_as_packs(clinic_data, staged):
+    analyser = Analyser(clinic_data, encoder=WordVectorEncoder(clinic_data["word_vectors"]))
+    coded = analyser.coded_mentions(current_notes(clinic_data["notes"], "text"), "chunk = 'rash'")
+    assert coded.select("doc_id", "code").collect() == [(1, "E1")]
+    assert ["packed"] in staged
+    assert not any("doc_id" in columns for columns in staged)
