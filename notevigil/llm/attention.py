@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from notevigil.llm.fitting import Adagrad
+from notevigil.llm.fitting import Adagrad, put_rows
 from notevigil.llm.words import ranges
 
 # Exponentials are taken directly while their sums stay within this factor of 1.
@@ -176,16 +176,17 @@ class AttentionModel:
         return inputs, keys, tokens, queries, attention, context, hidden
 
     def _descend(self, targets: np.ndarray, rows: np.ndarray) -> Descent:
-        steps = []
+        steps, ids = [], targets.take(rows)
         for nodes, branches in zip(self.nodes[1:], self.branches[1:]):
-            rows = rows[nodes.take(targets.take(rows)) >= 0]
-            rows = rows.take(nodes.take(targets.take(rows)).argsort(kind="stable"))
-            ids = targets.take(rows)
-            steps.append((rows, branches.take(ids), nodes.take(ids)))
+            reached = nodes.take(ids)
+            (going,) = (reached >= 0).nonzero()
+            going = going.take(reached.take(going).argsort(kind="stable"))
+            rows, ids = rows.take(going), ids.take(going)
+            steps.append((rows, branches.take(ids), reached.take(going)))
             if not len(rows):
                 break
         rows, branches, nodes = map(np.concatenate, zip(*steps))
-        firsts = np.flatnonzero(np.diff(nodes, prepend=-1))
+        firsts = np.flatnonzero(np.concatenate([nodes[:1] >= 0, nodes[1:] != nodes[:-1]]))
         levels = accumulate((len(step[0]) for step in steps), initial=0)
         runs = _between([*firsts.tolist(), len(rows)])
         return Descent(rows, branches, nodes.take(firsts), runs, _between(list(levels)))
@@ -224,7 +225,7 @@ class AttentionModel:
         for level in below.levels:
             summed = by_hidden.take(below.rows[level], axis=0)
             summed += by_state[level]
-            _whole_rows(by_hidden).put(below.rows[level], _whole_rows(summed))
+            put_rows(by_hidden, below.rows[level], summed)
         return by_hidden
 
 
@@ -250,7 +251,7 @@ def _log_share(odds: np.ndarray, sums: np.ndarray, branches: np.ndarray) -> np.n
 def _errors(odds: np.ndarray, sums: np.ndarray, branches: np.ndarray) -> np.ndarray:
     """The gradient of a softmax's log loss by its logits, made in place of the odds."""
     odds /= sums[:, None]
-    odds.ravel()[_places(odds, branches)] -= 1
+    np.subtract.at(odds.ravel(), _places(odds, branches), odds.dtype.type(1))
     return odds
 
 
@@ -275,10 +276,5 @@ def _row_sums(array: np.ndarray) -> np.ndarray:
     return array.reshape(-1, array.shape[-1]) @ np.ones(array.shape[-1], array.dtype)
 
 
-def _whole_rows(matrix: np.ndarray) -> np.ndarray:
-    """A view with one element per row, which NumPy scatters much faster than a row of numbers."""
-    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")
-
-
 def _between(edges: list[int]) -> list[slice]:
     return list(map(slice, edges, edges[1:]))

@@ -77,6 +77,20 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def take_rows(array: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+    """`array[rows]`, by the quickest way."""
+    return array[rows] if isinstance(rows, slice) else array.take(rows, axis=0)
+
+
+def put_rows(array: np.ndarray, rows: np.ndarray | slice, values: np.ndarray) -> None:
+    """`array[rows] = values`. NumPy scatters a matrix's rows much faster as one element each."""
+    if isinstance(rows, slice) or array.ndim != 2 or not array.flags.c_contiguous:
+        array[rows] = values
+    else:
+        row = f"V{array.shape[1] * array.itemsize}"
+        array.view(row).put(rows, np.ascontiguousarray(values, array.dtype).view(row))
+
+
 class Adagrad:
     """Steps that shrink for each weight as its gradients add up (Duchi et al. 2011)."""
 
@@ -87,11 +101,12 @@ class Adagrad:
     def step(self, name: str, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
         """Move the given distinct rows of one array against their gradient."""
         scale = gradient * gradient
-        scale += self.squares[name][rows]
-        self.squares[name][rows] = scale
+        scale += take_rows(self.squares[name], rows)
+        put_rows(self.squares[name], rows, scale)
         change = np.divide(gradient, np.sqrt(scale, out=scale), out=scale)
         change *= self.rate
-        self.weights[name][rows] -= change
+        moved = take_rows(self.weights[name], rows)
+        put_rows(self.weights[name], rows, np.subtract(moved, change, out=moved))
 
     def step_lookups(self, name: str, gradient: np.ndarray, rows: np.ndarray) -> None:
         """The same for rows that may repeat, as the lookups in an embedding table do."""

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from notevigil.functions.sql import literal
 from notevigil.llm.attention import AttentionModel, Shape
 from notevigil.llm.fitting import Adagrad, sum_over_tasks
-from notevigil.llm.subwords import Subwords
+from notevigil.llm.subwords import Encoder, Subwords
 from notevigil.llm.tables import Carried
-from notevigil.llm.words import per_text
+from notevigil.llm.words import per_text, text_slices
 from notevigil.operators.frames import scalar_columns
 
 WINDOWS_PER_STEP = 512
@@ -43,9 +43,6 @@ TOKENS_AT_ONCE = 1 << 21
 # Changes are added as whole multiples of this, so that the order of adding does not matter.
 GRAIN = 2.0**-24
 
-# Words repeat more in a larger slice, so fewer of them have to be encoded.
-ENCODING_SLICE_BYTES = 4 << 20
-
 
 def encode_texts(docs: DataFrame, subwords: Subwords) -> DataFrame:
     """Replace `text` by `subword_ids`, packed into bytes. A null text is read as empty.
@@ -53,8 +50,8 @@ def encode_texts(docs: DataFrame, subwords: Subwords) -> DataFrame:
     Stage or save the result before training on it, since that reads it several times.
     """
     carried = Carried(docs, "text")
-    shared = docs.sparkSession.sparkContext.broadcast(subwords)
-    ids = per_text(lambda texts: shared.value.encode(texts), "binary", "text", ENCODING_SLICE_BYTES)
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(subwords))
+    ids = per_text(lambda texts: shared.value.encode(texts), "binary")
     return carried.restore(carried.rows.withColumn("subword_ids", ids), "subword_ids").drop("text")
 
 
@@ -92,7 +89,8 @@ def fit_language_model(
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(subwords.size + 1)
         for batch in batches:
-            counts += np.bincount(np.concatenate(subwords.unpack(batch[0])), minlength=len(counts))
+            for some in text_slices(batch[0]):
+                counts += np.bincount(np.concatenate(subwords.unpack(some)), minlength=len(counts))
             counts[-1] += len(batch)
         return counts
 
@@ -131,7 +129,7 @@ class Learner(NamedTuple):
             for _ in range(n_passes):
                 order = random.permutation(len(windows))
                 for step in np.array_split(order, math.ceil(len(order) / per_step)):
-                    self.model.learn(windows[step], real[step], self.optimiser)
+                    self.model.learn(windows.take(step, 0), real.take(step, 0), self.optimiser)
 
     def state(self) -> np.ndarray:
         """All the weights, and the logarithms of the optimiser's sums, as one vector."""

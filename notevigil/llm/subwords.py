@@ -19,6 +19,11 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # A word is encoded together with the space before it; a very long one is encoded in stretches.
 _PIECE = r" ?[^ ]{1,256}"
 
+# The most words and ids that an encoder remembers, in 32 MB and, with two bytes to an id, 16 MB.
+REMEMBERED_WORDS, REMEMBERED_IDS = 1 << 21, 1 << 23
+
+_ENTRY = np.dtype([("hash", np.uint64), ("first", np.int32), ("n_ids", np.int32)])
+
 
 class Subwords:
     """Encodes the words of texts, with A-Z in lower case. The ids run from 0 to below `size`.
@@ -51,19 +56,63 @@ class Subwords:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, packed into bytes as `id_type`. A distinct word is encoded once."""
+        return Encoder(self, n_words=1, n_ids=0).encode(texts)
+
+    def split(self, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the chosen words, end to end, and where each word's begin."""
+        spelled = words.data.take(ranges(words.starts[chosen] - 1, words.lengths[chosen] + 1))
+        ids = self.encoding.encode_to_numpy(spelled.tobytes().decode(), disallowed_special=())
+        return ids, np.flatnonzero(self._starts_word.take(ids))
+
+    def unpack(self, packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+        """The id sequences in a column made by `encode`."""
+        return [np.frombuffer(ids, self.id_type) for ids in packed.to_pylist()]
+
+
+class Encoder:
+    """Encodes like `Subwords.encode`, and remembers words from call to call in bounded memory.
+
+    A word's hash picks its entry, which the latest word holds and which points into a pool of ids.
+    Once the pool is full, everything is forgotten. That costs time and never changes the ids.
+    """
+
+    def __init__(
+        self, subwords: Subwords, n_words: int = REMEMBERED_WORDS, n_ids: int = REMEMBERED_IDS
+    ):
+        self.subwords, self.n_words, self.n_ids = subwords, n_words, n_ids
+        self._entries, self._pool, self._used = None, None, 0
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, packed into bytes."""
+        if self._entries is None or self._used >= self.n_ids:
+            self._entries = np.zeros(self.n_words, _ENTRY)
+            self._pool, self._used = np.empty(self.n_ids, self.subwords.id_type), 0
         words = Words(texts)
-        codes, distinct = pd.factorize(words.hashes())
+        hashes = words.hashes()
+        found = self._entries.take(self._slots(hashes))
+        unknown = np.flatnonzero((found["hash"] != hashes) | (found["n_ids"] == 0))
+        codes, distinct = pd.factorize(hashes.take(unknown))
         example = np.empty(len(distinct), np.int64)
-        example[codes] = np.arange(len(codes))
-        spelled = words.data[ranges(words.starts[example] - 1, words.lengths[example] + 1)]
-        ids = self.encoding.encode_to_numpy(spelled.tobytes().decode(), disallowed_special=())
-        firsts = np.flatnonzero(self._starts_word[ids])
-        n_ids = np.diff(firsts, append=len(ids))[codes]
-        packed = ids.astype(self.id_type)[ranges(firsts[codes], n_ids)]
+        example[codes] = unknown
+        added = self._remember(distinct, *self.subwords.split(words, example))
+        found.put(unknown, added.take(codes))
+
+        n_ids = found["n_ids"].astype(np.int64)
+        packed = self._pool.take(ranges(found["first"], n_ids))
         offsets = (np.r_[0, np.cumsum(n_ids)][words.bounds] * packed.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed)]
         return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
-    def unpack(self, packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-        """The id sequences in a column made by `encode`."""
-        return [np.frombuffer(ids, self.id_type) for ids in packed.to_pylist()]
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes % np.uint64(self.n_words)).view(np.int64)
+
+    def _remember(self, hashes: np.ndarray, ids: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        start, stop = self._used, self._used + len(ids)
+        if stop > len(self._pool):
+            self._pool = np.pad(self._pool, (0, stop - len(self._pool)))
+        self._pool[start:stop], self._used = ids, stop
+        entries = np.empty(len(hashes), _ENTRY)
+        entries["hash"], entries["first"] = hashes, start + firsts
+        entries["n_ids"] = np.diff(firsts, append=len(ids))
+        self._entries.put(self._slots(hashes), entries)
+        return entries

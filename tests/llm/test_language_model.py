@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 
 from notevigil.llm import fitting, language_model, queries
 from notevigil.llm.attention import AttentionModel, Shape
 from notevigil.llm.fitting import Adagrad
-from notevigil.llm.subwords import Subwords
+from notevigil.llm.subwords import Encoder, Subwords
 from notevigil.llm.tables import read_table
 from notevigil.llm.unigram import unigram_scores
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
@@ -130,6 +132,33 @@ def test_subword_ids_decode_to_the_words():
         assert subwords.encoding.decode(ids.tolist()) == "".join(f" {w}" for w in words_of(text))
 
 
+def test_a_task_does_not_split_the_same_words_again_for_each_batch(spark, monkeypatch):
+    per_text = Mock(wraps=language_model.per_text)
+    monkeypatch.setattr(language_model, "per_text", per_text)
+    language_model.encode_texts(documents(spark, ["words"]), Subwords())
+    encode = per_text.call_args.args[0]
+    split, spelled = tiktoken.Encoding.encode_to_numpy, []
+
+    def recorded(encoding, text, **options):
+        spelled.extend(text.split())
+        return split(encoding, text, **options)
+
+    monkeypatch.setattr(tiktoken.Encoding, "encode_to_numpy", recorded)
+    for text in ("the same words", "The same words again", "words again"):
+        encode(pa.array([text]))
+    assert spelled == ["the", "same", "words", "again"]
+
+
+@pytest.mark.parametrize(("n_words", "n_ids"), [(1, 0), (7, 10**6), (4096, 300), (4096, 10**6)])
+def test_ids_do_not_depend_on_what_an_encoder_remembers(n_words, n_ids):
+    subwords = Subwords()
+    encoder = Encoder(subwords, n_words, n_ids)
+    for text in [*(row[1] or "" for row in ODD_ROWS), *map(prose, range(10))] * 2:
+        (ids,) = subwords.unpack(encoder.encode(pa.array([text])))
+        spelled = "".join(f" {word}" for word in words_of(text))
+        assert ids.tolist() == subwords.encoding.encode_ordinary(spelled)
+
+
 @pytest.mark.parametrize("frequent_words", [0, 200])
 def test_unigram_scores_are_exact_wherever_the_frequent_words_end(spark, frequent_words):
     texts = [row[1] for row in ODD_ROWS]
